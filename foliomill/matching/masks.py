@@ -1,0 +1,44 @@
+"""Bit masks under which close sketches are certain to look alike.
+
+This is the covering construction of Pagh, "Locality-sensitive hashing without false negatives" (2016).
+"""
+
+import random
+from functools import cache
+
+from foliomill.matching.labels import SKETCH_BITS
+
+# Sketches of unrelated labels differ in about this many bits, so masks cannot tell more apart.
+_USELESS_RADIUS = 24
+
+
+@cache
+def covering_masks(radius: int, budget: int) -> tuple[int, ...]:
+    """Masks of which at least one hides any given ``radius`` bits, as signed 64-bit numbers.
+
+    More masks each keep more bits, and so let fewer strangers through. If one family exceeds ``budget``,
+    the bits are dealt to groups with smaller families: some group gets no more than its share of the
+    differing bits.
+    """
+    if radius >= _USELESS_RADIUS:
+        return (0,)
+    for groups in range(1, radius + 2):
+        owners = [slot % groups for slot in range(radius + 1)]
+        if sum(2 ** owners.count(group) - 1 for group in range(groups)) <= budget:
+            break
+    masks = set()
+    for group in range(groups):
+        bits = [bit for bit in range(SKETCH_BITS) if owners[bit % len(owners)] == group]
+        masks.update(_family(bits, owners.count(group)))
+    return tuple(sorted(mask - (mask >> 63 << 64) for mask in masks))
+
+
+def _family(bits: list[int], dimension: int) -> list[int]:
+    """Give each bit a binary vector. Fewer than ``dimension`` vectors always have a common normal."""
+    shuffler, vectors = random.Random(dimension), []
+    while len(vectors) < len(bits):
+        vectors += shuffler.sample(range(1, 2**dimension), min(2**dimension - 1, len(bits) - len(vectors)))
+    return [
+        sum(1 << bit for bit, vector in zip(bits, vectors, strict=True) if (vector & normal).bit_count() % 2)
+        for normal in range(1, 2**dimension)
+    ]
