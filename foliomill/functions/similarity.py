@@ -1,14 +1,20 @@
-"""Similarity of two labels, from 0 to 100.
+"""Similarity of two labels, from 0 to 100. Case matters.
 
 Every score is a single division of two whole numbers. Equal fractions therefore give equal doubles,
 and thresholds and ties are decided exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from foliomill.functions.subsequence import whole_ratio, window_ratio
-from foliomill.functions.text import sorted_words
+from foliomill.functions.subsequence import lcs_ratios
+from foliomill.functions.text import WHITE_SPACE
 
 # What a perfect match scores when whole labels, their rearranged words, a window over the longer label
 # or a window over its sorted words are compared. The last is also what one shared word scores.
@@ -21,56 +27,76 @@ SHARED_WORD_WEIGHT = 85.5
 UNEVEN_RATIO = 1.5
 LOPSIDED_RATIO = 8
 
+words_of = re.compile(f"[^{WHITE_SPACE}]+").findall
 
-def are_uneven(size: Column, other_size: Column) -> Column:
-    """True if labels of these lengths are compared by windows at their full weight."""
-    shorter, longer = F.least(size, other_size), F.greatest(size, other_size)
-    return longer.between(UNEVEN_RATIO * shorter, LOPSIDED_RATIO * shorter)
+# Two texts, the weight of their LCS ratio, and whether the first slides over the second.
+_Comparison = tuple[str, str, float, bool]
 
 
-def with_weighted_score(pairs: DataFrame, left: Column, right: Column) -> DataFrame:
-    """Add ``score``: the best of several weighted LCS ratios of two labels. Case matters.
+def weighted_score(left: Column | str, right: Column | str) -> Column:
+    """The best of several weighted ratios of the longest common subsequence (LCS) to the lengths.
 
-    Labels of similar length are compared whole, with their words sorted, and as sets of words. Labels
-    of uneven length are compared whole and by sliding the shorter over the longer, where one shared
-    word already counts. A label without words scores 0.
+    Labels of even length are compared whole, with their words sorted, and as sets of words. Labels of
+    uneven length are compared whole and by sliding the shorter over the longer, where one shared word
+    already counts. A label without words scores 0.
     """
-    shorter, longer = F.least(F.length(left), F.length(right)), F.greatest(F.length(left), F.length(right))
-    words, other_words, shared, even = map(F.col, ("_words", "_other_words", "_shared", "_even"))
-    prepared = pairs.withColumns(
-        {
-            "_words": sorted_words(left),
-            "_other_words": sorted_words(right),
-            "_even": longer < UNEVEN_RATIO * shorter,
-            "_lopsided": longer > LOPSIDED_RATIO * shorter,
-        }
-    ).withColumn("_shared", F.array_intersect(words, other_words))
-
-    def scale(weight: float) -> Column:
-        return F.lit(int(2 * weight))
-
-    def window_scale(weight: float) -> Column:
-        return F.when(F.col("_lopsided"), scale(weight * 2 / 3)).otherwise(scale(weight))
-
-    in_order, other_in_order = F.concat_ws(" ", words), F.concat_ws(" ", other_words)
-    as_set, other_as_set = (F.concat_ws(" ", F.array_union(shared, side)) for side in (words, other_words))
-    shared_size = F.length(F.concat_ws(" ", shared))
-    smaller_set = F.least(F.length(as_set), F.length(other_as_set))
-    shares = F.size(shared) > 0
-    best = F.greatest(
-        whole_ratio(left, right, scale(WHOLE_WEIGHT)),
-        whole_ratio(F.when(even, in_order), other_in_order, scale(WORDS_WEIGHT)),
-        whole_ratio(F.when(even, as_set), other_as_set, scale(WORDS_WEIGHT)),
-        F.when(even & shares, scale(WORDS_WEIGHT) * shared_size.cast("long") / (shared_size + smaller_set)),
-        window_ratio(F.when(~even, left), right, window_scale(WINDOW_WEIGHT)),
-        window_ratio(F.when(~even & ~shares, in_order), other_in_order, window_scale(SHARED_WORD_WEIGHT)),
-        F.when(~even & shares, window_scale(SHARED_WORD_WEIGHT) / 2),
-    )
-    has_words = (F.size(words) > 0) & (F.size(other_words) > 0)
-    return prepared.select(*pairs.columns, F.when(has_words, best).otherwise(0.0).alias("score"))
-
-
-def with_edit_score(pairs: DataFrame, left: Column, right: Column) -> DataFrame:
-    """Add ``score``: the share of the longer label that needs no insertion, deletion or replacement."""
+    return _best_of(_weighted_comparisons, left, right)
+
+
+def plain_score(left: Column | str, right: Column | str) -> Column:
+    """200 times the LCS length over the summed lengths; 0 if a label is empty."""
+    return _best_of(lambda one, other: [(one, other, WHOLE_WEIGHT, False)], left, right)
+
+
+def edit_score(left: Column | str, right: Column | str) -> Column:
+    """The share of the longer label that needs no insertion, deletion or replacement."""
     longer = F.greatest(F.length(left), F.length(right)).cast("long")
-    return pairs.withColumn("score", F.try_divide(100 * (longer - F.levenshtein(left, right)), longer))
+    return F.try_divide(100 * (longer - F.levenshtein(left, right)), longer)
+
+
+def are_uneven(size: str, other: str) -> Column:
+    """True if labels whose lengths are in these columns are compared by windows at their full weight."""
+    shorter = f"least({size}, {other})"
+    return F.expr(f"greatest({size}, {other}) BETWEEN {UNEVEN_RATIO}D * {shorter} AND {LOPSIDED_RATIO}D * {shorter}")
+
+
+def _weighted_comparisons(left: str, right: str) -> Iterator[_Comparison]:
+    short, long = (left, right) if len(left) <= len(right) else (right, left)
+    words, others = sorted(words_of(short)), sorted(words_of(long))
+    if not words or not others:
+        return
+    yield short, long, WHOLE_WEIGHT, False
+    in_order = " ".join(words), " ".join(others)
+    shared = sorted(set(words).intersection(others))
+    if len(long) < UNEVEN_RATIO * len(short):
+        as_sets = " ".join(dict.fromkeys(shared + words)), " ".join(dict.fromkeys(shared + others))
+        for texts in {in_order, as_sets} - {(short, long)}:
+            yield *texts, WORDS_WEIGHT, False
+        if shared:
+            yield " ".join(shared), min(as_sets, key=len), WORDS_WEIGHT, False
+        return
+    thirds = 2 if len(long) > LOPSIDED_RATIO * len(short) else 3
+    yield short, long, WINDOW_WEIGHT * thirds / 3, True
+    for one, other in [(shared[0], shared[0])] if shared else [in_order, in_order[::-1]]:
+        if len(one) <= len(other):
+            yield one, other, SHARED_WORD_WEIGHT * thirds / 3, True
+
+
+def _best_of(comparisons: Callable[[str, str], Iterable[_Comparison]], left: Column | str, right: Column | str) -> Column:
+    """Python only lists the comparisons of a batch; NumPy carries them out together."""
+
+    @F.arrow_udf(DoubleType())
+    def score(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        wanted = {False: [], True: []}
+        for row, labels in enumerate(zip(lefts.to_pylist(), rights.to_pylist(), strict=True)):
+            for one, other, weight, sliding in comparisons(*labels) if all(labels) else ():
+                wanted[sliding].append((row, one, other, 2 * weight))
+        best = np.zeros(len(lefts))
+        for sliding, listed in wanted.items():
+            if listed:
+                rows, *arguments = zip(*listed, strict=True)
+                np.maximum.at(best, list(rows), lcs_ratios(*arguments, sliding))
+        return pa.array(best)
+
+    # Marked only so that a filter on the score does not make Spark compute it twice.
+    return score.asNondeterministic()(left, right)

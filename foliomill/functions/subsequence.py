@@ -1,101 +1,76 @@
-"""Longest common subsequences (LCS) for whole Arrow batches: the one measure that Spark lacks.
+"""Longest common subsequences (LCS) for many pairs of texts at once: the one measure that Spark lacks.
 
 One sweep of the all-substrings method (Alves, Cáceres and Song, 2008) gives the LCS of one text with
 every substring of another, so sliding a window costs no more than comparing the texts once.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 _CELLS_PER_SWEEP = 1 << 16
 
 
-def _ratio_udf(function: Callable) -> Callable:
-    # Marked nondeterministic only so that a filter on the result does not make Spark compute it twice.
-    return F.arrow_udf(function, DoubleType()).asNondeterministic()
+def lcs_ratios(lefts: Sequence[str], rights: Sequence[str], scales: Sequence[int], sliding: bool) -> np.ndarray:
+    """For each pair of non-empty texts, its scale times the LCS length, over the summed lengths.
 
-
-@_ratio_udf
-def whole_ratio(left: pa.Array, right: pa.Array, scale: pa.Array) -> pa.Array:
-    """``scale`` times the LCS length, over the summed lengths. Null if a text is null or empty."""
-    return _ratios(left, right, scale, _whole)
-
-
-@_ratio_udf
-def window_ratio(left: pa.Array, right: pa.Array, scale: pa.Array) -> pa.Array:
-    """The best ``whole_ratio`` of the shorter text against a window of its length over the longer one.
-
-    The window may hang over either end. Texts of equal length are tried both ways.
+    If ``sliding``, the left text is held against its best window over the right one instead. The window
+    has the left text's length, but may hang over either end.
     """
-    left_if_equal = pc.if_else(pc.equal(pc.utf8_length(left), pc.utf8_length(right)), left, None)
-    forth, back = _ratios(left, right, scale, _windows), _ratios(right, left_if_equal, scale, _windows)
-    return pc.max_element_wise(forth, back)
-
-
-def _ratios(left: pa.Array, right: pa.Array, scale: pa.Array, measure: Callable) -> pa.Array:
-    """Apply ``measure`` to groups of pairs of similar size, so that one long text pads no others."""
-    in_order = pc.less_equal(pc.utf8_length(left), pc.utf8_length(right))
-    shorter, longer = pc.if_else(in_order, left, right), pc.if_else(in_order, right, left)
-    short, long = (pc.utf8_length(texts).fill_null(0).to_numpy() for texts in (shorter, longer))
-    scales = scale.to_numpy().astype(np.int64)
-    size_class = np.where(short > 0, 1 + (2 * np.log2(long + 1)).astype(int), 0)
-    ratios = np.zeros(len(left))
-    for size in np.unique(size_class[size_class > 0]):
-        members = np.flatnonzero(size_class == size)
-        step = max(_CELLS_PER_SWEEP // int(long[members].max()), 1)
+    lefts, rights, scales = np.array(lefts, object), np.array(rights, object), np.array(scales, np.int64)
+    heights, widths = (np.fromiter(map(len, texts), np.int64) for texts in (lefts, rights))
+    # Pairs are swept together with others of their size, so that one long text pads no short ones.
+    size_classes = (2 * np.log2(np.maximum(heights, widths))).astype(int)
+    ratios = np.zeros(len(lefts))
+    for size_class in np.unique(size_classes):
+        members = np.flatnonzero(size_classes == size_class)
+        step = max(_CELLS_PER_SWEEP >> (size_class // 2 + 1), 1)
         for rows in np.split(members, range(step, len(members), step)):
             starts = _gain_starts(
-                _code_points(shorter.take(rows), short[rows], padding=-1),
-                _code_points(longer.take(rows), long[rows], padding=-2),
+                _code_points(lefts[rows], heights[rows], padding=-1),
+                _code_points(rights[rows], widths[rows], padding=-2),
             )
-            common, total = measure(starts, short[rows], long[rows])
-            ratios[rows] = (scales[rows] * common / total).max(axis=0)
-    return pa.array(ratios, mask=short == 0)
+            if sliding:
+                common, spans = _windows(starts, heights[rows], widths[rows])
+            else:
+                common, spans = (starts == 0).sum(axis=0, keepdims=True), widths[rows]
+            ratios[rows] = (scales[rows] * common / (heights[rows] + spans)).max(axis=0)
+    return ratios
 
 
-def _code_points(texts: pa.Array, lengths: np.ndarray, padding: int) -> np.ndarray:
+def _code_points(texts: np.ndarray, lengths: np.ndarray, padding: int) -> np.ndarray:
     """A matrix with one column per text."""
     matrix = np.full((len(texts), lengths.max()), padding, np.int32)
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.frombuffer(joined, "<i4")
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.frombuffer("".join(texts).encode("utf-32-le"), "<i4")
     return np.ascontiguousarray(matrix.T)
 
 
-def _gain_starts(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """For each position of the longer text, the first window start from which it adds one to the LCS.
+def _gain_starts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each position of the right text, the first window start from which it adds one to the LCS.
 
-    So LCS(shorter, longer[i:j]) is the number of positions k in [i, j) with ``starts[k] <= i``.
+    So LCS(left, right[i:j]) is the number of positions k in [i, j) with ``starts[k] <= i``. The grid is
+    filled one antidiagonal at a time, whose cells do not depend on each other.
     """
-    height, width = len(shorter), len(longer)
-    starts = np.repeat(np.arange(1, width + 1, dtype=np.int32)[:, None], longer.shape[1], axis=1)
-    backwards, carried = shorter[::-1], np.zeros_like(shorter)
+    height, width = len(left), len(right)
+    starts = np.repeat(np.arange(1, width + 1, dtype=np.int32)[:, None], right.shape[1], axis=1)
+    backwards, carried = left[::-1], np.zeros_like(left)
     for shift in range(1 - height, width):
         columns = slice(max(shift, 0), min(shift + height, width))
         rows = slice(columns.start - shift, columns.stop - shift)
-        gap = carried[rows] - starts[columns]
-        gap *= (gap > 0) | (backwards[rows] == longer[columns])
-        starts[columns] += gap
-        carried[rows] -= gap
+        swap = carried[rows] - starts[columns]
+        swap *= (swap > 0) | (backwards[rows] == right[columns])
+        starts[columns] += swap
+        carried[rows] -= swap
     return starts
 
 
-def _whole(starts: np.ndarray, short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (starts == 0).sum(axis=0, keepdims=True), short + long
-
-
-def _windows(starts: np.ndarray, short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """LCS and summed lengths for every window, from the one before the text to the one after it."""
+def _windows(starts: np.ndarray, height: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The LCS length and the span of every window, by where it ends."""
     position, pair = np.indices(starts.shape)
-    enters = np.maximum(position + 1, np.where(starts > 0, starts + short, 0))
-    leaves = position + 1 + short
-    changes = np.zeros((leaves.max() + 1, starts.shape[1]), np.int32)
+    enters = np.maximum(position + 1, np.where(starts > 0, starts + height, 0))
+    leaves = position + 1 + height
+    changes = np.zeros((leaves.max() + 1, starts.shape[1]), np.int64)
     np.add.at(changes, (enters, pair), 1)
     changes[leaves, pair] -= 1
     ends = np.arange(len(changes))[:, None]
-    widths = np.clip(ends, 0, long) - np.clip(ends - short, 0, long)
-    return changes.cumsum(axis=0), short + widths
+    return changes.cumsum(axis=0), np.clip(ends, 0, width) - np.clip(ends - height, 0, width)

@@ -25,7 +25,7 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
-def sorted_words(text: Column) -> Column:
+def sorted_words(text: Column | str) -> Column:
     """The runs between white space, in code point order, repeats kept."""
     return F.sort_array(F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0))
 

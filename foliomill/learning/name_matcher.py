@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.names import clean_label
-from foliomill.functions.subsequence import whole_ratio
+from foliomill.functions.similarity import plain_score
 from foliomill.learning.training import fit, with_probability
 
 
@@ -35,8 +35,8 @@ def _with_features(pairs: DataFrame) -> DataFrame:
         .withColumns({"_left_words": F.split(left, " "), "_right_words": F.split(right, " ")})
     )
     features = [
-        whole_ratio(left, right, F.lit(2)),
-        whole_ratio(F.concat_ws(" ", F.sort_array(left_words)), F.concat_ws(" ", F.sort_array(right_words)), F.lit(2)),
+        plain_score(left, right),
+        plain_score(F.concat_ws(" ", F.sort_array(left_words)), F.concat_ws(" ", F.sort_array(right_words))),
         F.levenshtein(left, right),
         F.abs(F.length(left) - F.length(right)),
         F.least(F.length(left), F.length(right)),

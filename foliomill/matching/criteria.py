@@ -3,9 +3,9 @@
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
-from foliomill.functions.similarity import SHARED_WORD_WEIGHT, with_edit_score, with_weighted_score
+from foliomill.functions.similarity import SHARED_WORD_WEIGHT, edit_score, weighted_score
 
 DEFAULT_THRESHOLD = 85
 
@@ -42,9 +42,8 @@ class Criteria:
     def shared_word_suffices(self) -> bool:
         return self.reachable_by(SHARED_WORD_WEIGHT)
 
-    def with_score(self, pairs: DataFrame, left: Column, right: Column) -> DataFrame:
-        with_score = with_weighted_score if self.scorer is Scorer.WEIGHTED else with_edit_score
-        return with_score(pairs, left, right)
+    def score(self, left: Column | str, right: Column | str) -> Column:
+        return (weighted_score if self.scorer is Scorer.WEIGHTED else edit_score)(left, right)
 
 
 DEFAULT_CRITERIA = Criteria()

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.names import label
-from foliomill.functions.similarity import with_weighted_score
+from foliomill.functions.similarity import weighted_score
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Add the weighted ``score`` of each pair's labels."""
-    return with_weighted_score(pairs, label(F.col("left_name")), label(F.col("right_name")))
+    return pairs.withColumn("score", weighted_score(label(F.col("left_name")), label(F.col("right_name"))))
 
 
 def threshold_sweep(pairs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The labels that take part in one similarity join, prepared once."""
+"""The labels that take part in one similarity join."""
 
 from dataclasses import dataclass
 from math import ceil
@@ -7,99 +7,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.text import sorted_words
-from foliomill.operators.joins import Measured, measure
+from foliomill.operators.joins import Measured, lookup, measure
 
-# A label's role: it looks for a match, it may be another's match, or both.
-SEEKS, OFFERED, BOTH = 1, 2, 3
+# A label's role: it may be another's match, it looks for a match, or both.
+OFFERED, BOTH, SEEKS = range(3)
 
-SKETCH_BITS = 64
-# Moves the second use of a lower-case letter among the capitals, whose bits are seldom set.
-_REPEAT_STRIDE = 29
 _LABELS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class LabelSet:
-    """Rows of ``id, scope, label, size, role, rank, value, words, forms``.
+    """Checkpointed rows with a ``label``, an integer ``scope``, a ``role`` and an ``id``.
 
-    ``words`` are the label's distinct words. ``forms`` are the three texts that scoring compares (the
-    label, its sorted words, its distinct sorted words), each with its ``span`` and ``letters`` sketch.
+    Ids rise with role and then with rank, so the searches need nothing but numbers: a seeker may match
+    the offers of its scope that have a lower id, and the lowest id wins a tie.
     """
 
     table: Measured
 
     @classmethod
     def of(cls, entries: DataFrame) -> "LabelSet":
-        """Prepare ``scope, label, role, rank, value`` rows.
-
-        Labels match only within a scope. A label that is itself offered matches only those of lower
-        ``rank``, and the lowest rank wins a tie. ``value`` is what a match returns.
-        """
-        words = sorted_words(F.col("label"))
-        texts = F.array("label", F.concat_ws(" ", words), F.concat_ws(" ", F.array_distinct(words)))
-        cores = entries.sparkSession.sparkContext.defaultParallelism
-        rows = entries.repartition(cores, "scope", "label").select(
-            F.monotonically_increasing_id().alias("id"),
-            "scope",
-            "label",
-            F.length("label").alias("size"),
-            "role",
-            "rank",
-            "value",
-            F.array_distinct(words).alias("words"),
-            F.transform(texts, _form).alias("forms"),
+        """Number rows that have a ``label`` and a unique ``rank``, and optionally a ``scope`` and ``role``."""
+        defaults = {"scope": 0, "role": BOTH}
+        entries = entries.withColumns({name: F.lit(defaults[name]) for name in defaults if name not in entries.columns})
+        numbered = (
+            entries.repartitionByRange(entries.sparkSession.sparkContext.defaultParallelism, "role", "rank")
+            .sortWithinPartitions("role", "rank")
+            .withColumns({"id": F.monotonically_increasing_id(), "words": F.array_distinct(sorted_words("label"))})
         )
-        summary = F.collect_set("role").alias("roles"), F.max("size").alias("size"), F.max(F.size("words")).alias("words")
-        return cls(measure(rows, *summary))
+        summary = [
+            "collect_set(role) AS roles",
+            "coalesce(min(nullif(length(concat_ws(' ', words)), 0)), 1) AS shortest",
+            "coalesce(max(size(words)), 0) AS most_words",
+        ]
+        return cls(measure(numbered, *map(F.expr, summary)))
 
     @property
     def rows(self) -> DataFrame:
+        """The entries, with their ``id`` and their distinct, sorted ``words``."""
         return self.table.rows
 
+    @property
+    def seekers(self) -> DataFrame:
+        return self.rows.where(f"role != {OFFERED}")
+
+    @property
+    def offers(self) -> DataFrame:
+        return self.rows.where(f"role != {SEEKS}")
+
     @property
     def count(self) -> int:
         return self.table.count
 
     @property
     def roles(self) -> list[int]:
-        return sorted(self.table.summary["roles"])
+        return sorted(self.table.summary["roles"]) or [BOTH]
 
     @property
-    def longest(self) -> int:
-        return self.table.summary["size"] or 0
+    def shortest(self) -> int:
+        """No label's words, joined by spaces, are shorter than this."""
+        return self.table.summary["shortest"]
 
     @property
     def most_words(self) -> int:
-        return self.table.summary["words"] or 0
+        return self.table.summary["most_words"]
 
     @property
     def tasks(self) -> int:
         """How many tasks a join over these labels' signatures should use."""
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(self.count / _LABELS_PER_TASK))
 
-
-def entry() -> Column:
-    """What a search needs to know of a label on either side of a pair."""
-    return F.struct("id", "scope", "label", "size", "role", "rank", "value")
-
-
-def may_match(seeker: Column, offer: Column) -> Column:
-    """True if the ``entry`` ``seeker`` is allowed to match the ``entry`` ``offer``."""
-    in_order = (seeker["role"] == SEEKS) | ((seeker["role"] == BOTH) & (offer["rank"] < seeker["rank"]))
-    return (seeker["scope"] == offer["scope"]) & (offer["role"] != SEEKS) & in_order
-
-
-def _form(text: Column) -> Column:
-    return F.struct(text.alias("text"), F.length(text).alias("span"), _letter_sketch(text).alias("letters"))
-
-
-def _letter_sketch(text: Column) -> Column:
-    """One bit for each use of each character: order is ignored, and one edit changes at most one bit."""
-
-    def add(state: Column, letter: Column) -> Column:
-        bit = F.when(letter == state["letter"], state["bit"] + _REPEAT_STRIDE).otherwise(F.ascii(letter)) % SKETCH_BITS
-        bits = state["bits"].bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-        return F.struct(letter.alias("letter"), bit.alias("bit"), bits.alias("bits"))
-
-    start = F.expr("named_struct('letter', '', 'bit', 0, 'bits', 0L)")
-    return F.aggregate(F.sort_array(F.split(text, "")), start, add, lambda state: state["bits"])
+    def describe(self, rows: DataFrame, id_column: str, *columns: Column) -> DataFrame:
+        """Add ``columns`` of the entry whose id is in ``id_column``."""
+        return lookup(rows, self.table.select(F.expr(f"id AS {id_column}"), *columns), [id_column])

@@ -4,15 +4,14 @@ Taking names in order and matching each against those seen so far looks sequenti
 seen whatever its own outcome, so its match depends only on which names rank before it: a self-join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliomill.functions.names import is_named, label
-from foliomill.functions.text import is_blank
-from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria, Scorer
-from foliomill.matching.labels import BOTH, OFFERED, LabelSet
+from foliomill.functions.names import clean_label, is_named, label
+from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria
+from foliomill.matching.labels import LabelSet
 from foliomill.matching.search import all_matches, best_matches
 from foliomill.operators.graph import chain_roots, connected_components
 from foliomill.operators.joins import lookup, measure
@@ -38,82 +37,76 @@ def most_frequent_names(pages: DataFrame) -> DataFrame:
 
 def with_labels(names: DataFrame) -> DataFrame:
     """Add each name's ``label``, and in ``label_names`` how many names have it."""
-    # A label can be split into two parts only at its spaces, so these windows are tiny.
-    sharing = F.count("*").over(Window.partitionBy("label"))
-    return names.withColumn("label", label(F.col("name"))).withColumn("label_names", sharing)
-
-
-def match_names(
-    names: DataFrame,
-    criteria: Criteria = DEFAULT_CRITERIA,
-    *,
-    labelled_by: Callable[[Column], Column] = label,
-    last_namesake: bool = True,
-    scope: Column | None = None,
-    settled: Column | None = None,
-) -> DataFrame:
-    """Add to ``name, rank`` rows the best-scoring name of lower rank as ``match``, or else the name itself.
-
-    There is one hop only, and the lowest rank wins a tie. A label that several names share stands for the
-    last of them, or without ``last_namesake`` for the first. Names match only within their ``scope``.
-    ``settled`` names may be matched to, but are neither matched themselves nor returned.
-
-    Also added, and null without a match: ``score``, ``tied`` (another label scored the same) and
-    ``shared_label`` (the winning label belongs to several names).
+    return _labelled(names).withColumn("label_names", F.count("*").over(_namesakes()))
+
+
+def match_names(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA, last_namesake: bool = True) -> DataFrame:
+    """Add to ``name, rank`` rows the best-scoring name of lower rank as ``match``, and its ``score``.
+
+    A name without one is its own match, with a null score. There is one hop only, and the lowest rank wins
+    a tie. With ``last_namesake``, a winning label that several names share stands for the last of them.
+
+    An integer ``scope`` column confines matches to their scope. Rows whose ``role`` column is ``OFFERED``
+    may be matched to, but are neither matched themselves nor returned.
     """
-    labelled = materialize(
-        names.withColumns(
-            {
-                "label": labelled_by(F.col("name")),
-                "scope": F.lit(0) if scope is None else scope,
-                "role": F.lit(BOTH) if settled is None else F.when(settled, OFFERED).otherwise(BOTH),
-            }
-        )
-    )
-    bearer = (F.max_by if last_namesake else F.min_by)("name", "rank")
-    labels = LabelSet.of(
-        labelled.groupBy("scope", "label").agg(
-            F.min_by("role", "rank").alias("role"),
-            F.min("rank").alias("rank"),
-            F.struct(bearer.alias("name"), (F.count("*") > 1).alias("shared")).alias("value"),
-        )
-    )
-    own = labels.table.select("scope", "label", F.col("rank").alias("own_rank"), F.col("value").alias("own_value"))
-    matched = lookup(labelled.where(F.col("role") == BOTH), own, ["scope", "label"]).join(
-        best_matches(labels, criteria), ["scope", "label"], "left"
-    )
+    labels = LabelSet.of(_labelled(names))
+    target = F.max_by("name", "id").over(_namesakes("scope")) if last_namesake else F.col("name")
+    return _with_targets(labels, criteria, target).select(*names.columns, "match", "score")
+
+
+def match_clean_names(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
+    """As ``match_names`` without ``last_namesake``, ignoring case, accents, punctuation and spacing.
 
-    # Only a label's first bearer needs the search: for the others, nothing beats their own label.
-    repeats = F.col("own_rank") < F.col("rank")
-    if criteria.scorer is Scorer.WEIGHTED:
-        repeats &= ~is_blank(F.col("label"))
-    winner = F.when(repeats, F.col("own_value")).otherwise(F.col("value"))
-    return matched.select(
+    Any number of names can share a clean label. Only the first needs the search: for the others, nothing
+    can beat that first one.
+    """
+    cleaned = materialize(names.withColumn("label", clean_label(F.col("name"))))
+    firsts = cleaned.groupBy("label").agg(F.min("rank").alias("rank"), F.min_by("name", "rank").alias("name"))
+    matched = _with_targets(LabelSet.of(firsts), criteria, F.col("name"))
+    repeats = "name != first AND label != ''"
+    return lookup(cleaned, measure(matched.selectExpr("label", "name AS first", "match", "score")), ["label"]).selectExpr(
         *names.columns,
-        F.coalesce(winner["name"], "name").alias("match"),
-        F.when(repeats, 100.0).otherwise(F.col("score")).alias("score"),
-        F.when(repeats, False).otherwise(F.col("tied")).alias("tied"),
-        winner["shared"].alias("shared_label"),
+        f"CASE WHEN {repeats} THEN first WHEN name = first THEN match ELSE name END AS match",
+        f"CASE WHEN {repeats} THEN 100D ELSE score END AS score",
     )
 
 
 def with_matches(pages: DataFrame, name_map: DataFrame) -> DataFrame:
     """Add the ``match`` of each page's ``extract``. It is null for pages without a name."""
-    return lookup(pages, measure(name_map.select(F.col("name").alias("extract"), "match")), ["extract"])
+    return lookup(pages, measure(name_map.selectExpr("name AS extract", "match")), ["extract"])
 
 
 def similar_names(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """Every ``name`` with every ``earlier`` one that matches it, and their ``score``."""
-    pairs = all_matches(_one_label_per_name(names), criteria)
-    return pairs.select(F.col("seeker.value").alias("name"), F.col("offer.value").alias("earlier"), "score")
+    labels = LabelSet.of(_labelled(names))
+    pairs = labels.describe(all_matches(labels, criteria), "seeker", F.col("name"))
+    return labels.describe(pairs, "offer", F.expr("name AS earlier")).select("name", "earlier", "score")
+
 
+def doubtful_matches(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
+    """The rows of the name map that deserve a second look, with three flags.
 
-def doubtful_matches(name_map: DataFrame) -> DataFrame:
-    """The matches that are ``tied``, have a ``shared_label``, or are ``chained``: their target moves on."""
-    measured = measure(name_map.where(F.col("score").isNotNull()))
-    onward = measured.select(F.col("name").alias("match"), (F.col("name") != F.col("match")).alias("chained"))
-    flagged = lookup(measured.rows, onward, ["match"]).fillna(False, ["chained"])
-    return flagged.where("chained OR tied OR shared_label")
+    ``chained``: the match maps to yet another name. ``tied``: another label scores the same.
+    ``shared_label``: several names have the winning label.
+    """
+    labelled = materialize(_labelled(names))
+    labels = LabelSet.of(
+        labelled.groupBy("label").agg(
+            F.min("rank").alias("rank"), F.expr("struct(max_by(name, rank) AS match, count(*) > 1 AS shared) AS bearer")
+        )
+    )
+    best = measure(best_matches(labels, criteria, flag_ties=True))
+    winners = lookup(best.rows, best.select(F.expr("seeker AS offer"), F.lit(True).alias("moves")), ["offer"])
+    winners = labels.describe(winners, "offer", F.col("bearer"))
+    own = labels.rows.selectExpr("id AS seeker", "label", "rank AS first_rank", "bearer AS own")
+    # The later bearers of a shared label all map to the last one, which therefore never moves on.
+    verdict = """IF(
+        rank > first_rank,
+        struct(own.match, 100D AS score, false AS chained, false AS tied, true AS shared_label),
+        struct(bearer.match, score, moves IS NOT NULL AND NOT bearer.shared AS chained, tied, bearer.shared AS shared_label)
+    ) AS verdict"""
+    judged = labelled.join(own.join(winners, "seeker", "left"), "label").selectExpr("name", verdict)
+    return judged.select("name", "verdict.*").where("score IS NOT NULL AND (chained OR tied OR shared_label)")
 
 
 def name_roots(name_map: DataFrame) -> DataFrame:
@@ -126,16 +119,14 @@ def cluster_names(names: DataFrame, criteria: Criteria) -> DataFrame:
 
     A cluster is called by its name of lowest rank.
     """
-    labels = _one_label_per_name(names)
-    links = all_matches(labels, criteria).selectExpr("seeker.id AS node", "offer.id AS other")
+    labels = LabelSet.of(_labelled(names))
+    components = connected_components(all_matches(labels, criteria).selectExpr("seeker AS node", "offer AS other"))
     members = materialize(
-        labels.rows.selectExpr("id AS node", "value AS name", "rank")
-        .join(connected_components(links), "node", "left")
-        .select("name", "rank", F.coalesce("component", "node").alias("component"))
-    )
-    clusters = members.groupBy("component").agg(
-        F.min_by("name", "rank").alias("cluster"), F.count("*").alias("cluster_size")
+        labels.rows.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
+            "id", "name", "coalesce(component, id) AS component"
+        )
     )
+    clusters = members.groupBy("component").agg(F.min_by("name", "id").alias("cluster"), F.count("*").alias("cluster_size"))
     return lookup(members, measure(clusters), ["component"]).select("name", "cluster", "cluster_size")
 
 
@@ -143,6 +134,17 @@ def _named(pages: DataFrame) -> DataFrame:
     return pages.withColumnRenamed("extract", "name").where(is_named(F.col("name")))
 
 
-def _one_label_per_name(names: DataFrame) -> LabelSet:
-    name = F.col("name")
-    return LabelSet.of(names.withColumns({"scope": F.lit(0), "label": label(name), "role": F.lit(BOTH), "value": name}))
+def _labelled(names: DataFrame) -> DataFrame:
+    return names.withColumn("label", label(F.col("name")))
+
+
+def _namesakes(*scope: str) -> WindowSpec:
+    """A label can be divided into two parts only at its spaces, so few names share one."""
+    return Window.partitionBy(*scope, "label")
+
+
+def _with_targets(labels: LabelSet, criteria: Criteria, target: Column) -> DataFrame:
+    """The seekers, with ``target`` of their best offer as ``match``, or else their own name."""
+    best = labels.describe(best_matches(labels, criteria), "offer", target.alias("match"))
+    matched = labels.seekers.join(best.withColumnRenamed("seeker", "id"), "id", "left")
+    return matched.withColumn("match", F.coalesce("match", "name"))

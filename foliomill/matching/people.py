@@ -25,17 +25,16 @@ def identify(
     offers = (
         register.where(is_named(person))
         .groupBy(label(person).alias("label"))
-        .agg(F.min("person_id").alias("person_id"), F.count("*").alias("people"))
-        .select("label", F.lit(OFFERED).alias("role"), F.col("person_id").alias("rank"), F.struct("person_id", "people").alias("value"))
+        .agg(F.min("person_id").alias("person_id"), F.count("*").alias("people"), F.lit(OFFERED).alias("role"))
     )
-    labelled = materialize(names.withColumn("label", label(F.col("name"))))
-    seekers = labelled.select("label", F.lit(SEEKS).alias("role")).distinct()
-    labels = LabelSet.of(offers.unionByName(seekers, allowMissingColumns=True).withColumn("scope", F.lit(0)))
-    if count_ties:
-        best, ties = best_matches_with_ties(labels, criteria, "people"), [F.coalesce("ties", F.lit(0)).alias("tied_people")]
-    else:
-        best, ties = best_matches(labels, criteria), []
-    return labelled.join(best, "label", "left").select(*names.columns, "value.person_id", "score", *ties)
+    seekers = names.select(F.struct("*").alias("row"), label(F.col("name")).alias("label"), F.lit(SEEKS).alias("role"))
+    everyone = offers.unionByName(seekers, allowMissingColumns=True)
+    labels = LabelSet.of(everyone.withColumn("rank", F.struct("person_id", "row.name")))
+    best = best_matches_with_ties(labels, criteria, "people") if count_ties else best_matches(labels, criteria)
+    best = labels.describe(best, "offer", F.col("person_id"))
+    linked = labels.seekers.selectExpr("id AS seeker", "row").join(best, "seeker", "left")
+    ties = ["coalesce(ties, 0) AS tied_people"] if count_ties else []
+    return linked.selectExpr("row.*", "person_id", "score", *ties)
 
 
 def extracted_names(pages: DataFrame) -> DataFrame:

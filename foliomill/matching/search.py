@@ -1,87 +1,75 @@
-"""Similarity searches over a set of labels: all matches, the best one, or the best one with its ties."""
+"""Similarity searches over a set of labels. Each returns ``seeker`` and ``offer`` ids with their ``score``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.similarity import SHARED_WORD_WEIGHT, are_uneven
-from foliomill.functions.text import sorted_words
 from foliomill.matching import shared_words
+from foliomill.matching.candidates import candidate_pairs
 from foliomill.matching.criteria import Criteria
-from foliomill.matching.labels import LabelSet, entry, may_match
-from foliomill.matching.signatures import candidate_pairs
+from foliomill.matching.labels import LabelSet
 from foliomill.operators.joins import lookup, measure
 
+_WINNER = "max_by(offer, struct(score, -offer))"
+
 
 def all_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
-    """Every match, once, as ``seeker, offer, score``."""
+    """Every match, once."""
     scored = _scored_matches(labels, criteria)
     if not criteria.shared_word_suffices:
         return scored
-    ids = {"seeker_id": F.col("seeker.id"), "offer_id": F.col("offer.id")}
-    close = measure(scored.withColumns(ids))
-    sharing = lookup(shared_words.all_offers(labels).withColumns(ids), close.select(*ids, "score"), list(ids))
-    return close.rows.drop(*ids).union(_at_shared_word_score(sharing.where(F.col("score").isNull())))
-
+    close = measure(scored)
+    others = lookup(shared_words.all_offers(labels), close, ["seeker", "offer"]).where("score IS NULL")
+    return close.rows.union(_at_shared_word_score(others))
 
-def best_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
-    """Per seeker ``scope`` and ``label`` that has a match: the winner's ``value`` and ``score``.
 
-    ``tied`` tells whether another label reaches that score too.
-    """
+def best_matches(labels: LabelSet, criteria: Criteria, flag_ties: bool = False) -> DataFrame:
+    """Each seeker's best match, if it has any. ``flag_ties`` adds ``tied``: another offer scores the same."""
     matches = _scored_matches(labels, criteria)
     if criteria.shared_word_suffices:
-        matches = matches.union(_at_shared_word_score(shared_words.earliest_offers(labels, keep=2)))
-    score, offer = F.col("score"), F.col("offer.id")
-    return matches.groupBy("seeker.scope", "seeker.label").agg(
-        _winner().alias("value"),
-        F.max(score).alias("score"),
-        (F.min(F.struct(-score, offer))["id"] != F.max(F.struct(score, offer))["id"]).alias("tied"),
-    )
+        matches = matches.union(_at_shared_word_score(shared_words.earliest_offers(labels, 2 if flag_ties else 1)))
+    aggregates = [f"{_WINNER} AS offer", "max(score) AS score"]
+    if flag_ties:
+        aggregates.append(f"{_WINNER} != max_by(offer, struct(score, offer)) AS tied")
+    return matches.groupBy("seeker").agg(*map(F.expr, aggregates))
 
 
 def best_matches_with_ties(labels: LabelSet, criteria: Criteria, weight: str) -> DataFrame:
-    """As ``best_matches``, with ``ties``: the sum of ``value[weight]`` over all offers with the best score.
+    """As ``best_matches``, with ``ties``: the sum of the ``weight`` column over all offers with that score.
 
     No seeker may be offered itself.
     """
-    matches = _scored_matches(labels, criteria).withColumn("ties", F.col("offer.value")[weight])
+    matches = _scored_matches(labels, criteria)
+    for side in ("seeker", "offer"):
+        details = F.expr(f"struct({weight} AS weight, words, length(label) AS size) AS {side}_details")
+        matches = labels.describe(matches, side, details)
+    columns = "seeker", "offer", "score", "offer_details.weight AS ties"
     if criteria.shared_word_suffices:
-        by_word_alone = (F.col("score") == SHARED_WORD_WEIGHT) & _share_a_word_unevenly()
-        earliest = _at_shared_word_score(shared_words.earliest_offers(labels, keep=1))
-        matches = matches.where(~by_word_alone).union(earliest.withColumn("ties", F.lit(0)))
-    best = (
-        matches.groupBy("seeker.id", "seeker.scope", "seeker.label", "score")
-        .agg(_winner().alias("value"), F.sum("ties").alias("ties"))
-        .groupBy("id", "scope", "label")
-        .agg(F.max(F.struct("score", "value", "ties")).alias("best"))
-        .select("id", "scope", "label", "best.*")
+        uneven = are_uneven("seeker_details.size", "offer_details.size")
+        by_word = F.expr(f"score = {SHARED_WORD_WEIGHT} AND arrays_overlap(seeker_details.words, offer_details.words)")
+        earliest = _at_shared_word_score(shared_words.earliest_offers(labels)).withColumn("ties", F.lit(0))
+        totals = shared_words.offer_totals(labels, weight).selectExpr("seeker", "NULL", f"{SHARED_WORD_WEIGHT}D", "total")
+        # The totals already count the pairs that owe their score to a shared word.
+        tallies = matches.where(~(uneven & by_word)).selectExpr(*columns).union(earliest).union(totals)
+    else:
+        tallies = matches.selectExpr(*columns)
+    return (
+        tallies.groupBy("seeker", "score")
+        .agg(F.min("offer").alias("offer"), F.sum("ties").alias("ties"))
+        .groupBy("seeker")
+        .agg(F.max(F.struct("score", "offer", "ties")).alias("best"))
+        .select("seeker", "best.*")
     )
-    if criteria.shared_word_suffices:
-        totals = shared_words.offer_totals(labels, weight).withColumn("score", F.lit(SHARED_WORD_WEIGHT))
-        best = best.join(totals, ["id", "score"], "left").withColumn("ties", F.expr("ties + coalesce(total, 0)"))
-    return best.select("scope", "label", "value", "score", "ties")
 
 
 def _scored_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
     """The candidates of the signature join that reach the threshold, with their true scores."""
     pairs = candidate_pairs(labels, criteria)
-    for side in ("low", "high"):
-        pairs = lookup(pairs, labels.table.select(F.col("id").alias(side), entry().alias(f"{side}_entry")), [side])
-    seeker, offer = F.col("seeker"), F.col("offer")
-    allowed = pairs.selectExpr("stack(2, low_entry, high_entry, high_entry, low_entry) AS (seeker, offer)").where(
-        may_match(seeker, offer)
-    )
-    return criteria.with_score(allowed, seeker["label"], offer["label"]).where(F.col("score") >= criteria.threshold)
-
-
-def _winner() -> Column:
-    return F.min(F.struct(-F.col("score"), "offer.rank", "offer.value"))["value"]
+    for side in ("seeker", "offer"):
+        pairs = labels.describe(pairs, side, F.expr(f"label AS {side}_label"))
+    scored = pairs.select("seeker", "offer", criteria.score("seeker_label", "offer_label").alias("score"))
+    return scored.where(F.col("score") >= criteria.threshold)
 
 
 def _at_shared_word_score(pairs: DataFrame) -> DataFrame:
-    return pairs.select("seeker", "offer", F.lit(SHARED_WORD_WEIGHT).alias("score"))
-
-
-def _share_a_word_unevenly() -> Column:
-    share = F.arrays_overlap(sorted_words(F.col("seeker.label")), sorted_words(F.col("offer.label")))
-    return are_uneven(F.col("seeker.size"), F.col("offer.size")) & share
+    return pairs.selectExpr("seeker", "offer", f"{SHARED_WORD_WEIGHT}D AS score")

@@ -5,93 +5,88 @@ too. A common word makes very many of them, so they are reduced by word and leng
 listed one by one only for a caller who wants the pairs themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.similarity import are_uneven
-from foliomill.matching.labels import OFFERED, SEEKS, LabelSet, entry, may_match
+from foliomill.matching.labels import LabelSet
 from foliomill.operators.joins import LOOKUP_TILE_ROWS, PAIR_TILE_ROWS, setting, tiled_join
 
-_MOST_WORDS_FOR_SUBSETS = 6
+_MOST_WORDS_FOR_SETS = 6
 
 
-def earliest_offers(labels: LabelSet, keep: int) -> DataFrame:
-    """Pairs ``seeker, offer`` that include each seeker's ``keep`` offers of lowest rank."""
-    place = F.row_number().over(Window.partitionBy("scope", "word", "offer.size").orderBy("offer.rank"))
-    earliest = _by_word(_offers(labels), "offer").withColumn("place", place).where(F.col("place") <= keep)
-    pairs = _join_to_classes(labels, _by_word(_seekers(labels), "seeker"), earliest)
-    uneven = are_uneven(F.col("seeker.size"), F.col("offer.size"))
-    return pairs.where(uneven & may_match(F.col("seeker"), F.col("offer"))).select("seeker", "offer")
+def earliest_offers(labels: LabelSet, keep: int = 1) -> DataFrame:
+    """Pairs of ``seeker`` and ``offer`` ids that include each seeker's ``keep`` earliest offers."""
+    # Spark applies such a limit before the shuffle too, so a common word fills no task.
+    place = "row_number() OVER (PARTITION BY scope, word, offer_size ORDER BY offer) AS place"
+    earliest = _by_word(labels.offers, "offer").selectExpr("*", place).where(f"place <= {keep}")
+    pairs = _uneven_classes(labels, _by_word(labels.seekers, "seeker"), earliest)
+    return pairs.where("offer < seeker").select("seeker", "offer")
 
 
 def all_offers(labels: LabelSet) -> DataFrame:
-    """Every pair ``seeker, offer``, once."""
-    return _pairs(labels, _seekers(labels), _offers(labels))
+    """Every pair of ``seeker`` and ``offer`` ids, once."""
+    return _pairs(labels, labels.seekers, labels.offers)
 
 
 def offer_totals(labels: LabelSet, weight: str) -> DataFrame:
-    """Per seeker ``id``, the ``total`` of its offers' ``value[weight]``. No seeker may be offered itself.
+    """Per ``seeker``, the ``total`` of its offers' ``weight`` column. No seeker may be offered itself.
 
     Inclusion and exclusion over sets of words counts an offer once, however many words it shares,
     without listing any pair. A label with many words has too many such sets, so its pairs are listed.
     """
-    seekers, offers = _seekers(labels), _offers(labels)
-    wordy = F.size("words") > _MOST_WORDS_FOR_SUBSETS
+    seekers, offers = labels.seekers, labels.offers
+    wordy = F.size("words") > _MOST_WORDS_FOR_SETS
     classes = (
-        _by_word_set(offers.where(~wordy))
-        .groupBy("scope", "word", F.col("size").alias("offer_size"))
-        .agg(F.sum(F.col("sign") * F.col("value")[weight]).alias("total"))
+        _by_word_set(offers.where(~wordy), "offer")
+        .groupBy("scope", "word", "offer_size")
+        .agg(F.expr(f"sum(sign * {weight}) AS total"))
     )
-    totals = (
-        _join_to_classes(labels, _by_word_set(seekers.where(~wordy)).select("id", "scope", "word", "size"), classes)
-        .where(are_uneven(F.col("size"), F.col("offer_size")))
-        .select("id", "total")
-    )
-    if labels.most_words > _MOST_WORDS_FOR_SUBSETS:
-        listed = _pairs(labels, seekers.where(wordy), offers).union(_pairs(labels, seekers.where(~wordy), offers.where(wordy)))
-        totals = totals.union(listed.select("seeker.id", F.col("offer.value")[weight]))
-    return totals.groupBy("id").agg(F.sum("total").alias("total"))
+    totals = _uneven_classes(labels, _by_word_set(seekers.where(~wordy), "seeker"), classes).select("seeker", "total")
+    if labels.most_words > _MOST_WORDS_FOR_SETS:
+        for pairs in _pairs(labels, seekers.where(wordy), offers), _pairs(labels, seekers.where(~wordy), offers.where(wordy)):
+            totals = totals.union(labels.describe(pairs, "offer", F.col(weight)).select("seeker", weight))
+    return totals.groupBy("seeker").agg(F.sum("total").alias("total"))
 
 
 def _pairs(labels: LabelSet, seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    """Seekers first learn which lengths suit them, so the join meets no labels of even length."""
-    offered = _by_word(offers, "offer", F.col("size").alias("offer_size"), F.col("words").alias("offer_words"))
-    lengths = offered.select("scope", "word", "offer_size").distinct()
-    seeking = _join_to_classes(labels, _by_word(seekers, "seeker", F.col("words")), lengths).where(
-        are_uneven(F.col("seeker.size"), F.col("offer_size"))
-    )
-    tile_rows = setting(seekers.sparkSession, PAIR_TILE_ROWS)
+    """Seekers first learn which lengths suit them, so that the join meets no labels of even length."""
+    offered = _by_word(offers, "offer")
+    sizes = offered.select("scope", "word", "offer_size").distinct()
     pairs = tiled_join(
-        seeking, offered, ["scope", "word", "offer_size"], tile_rows, rows_per_key=labels.count, tasks=labels.tasks
+        _uneven_classes(labels, _by_word(seekers, "seeker"), sizes),
+        offered,
+        ["scope", "word", "offer_size"],
+        setting(seekers.sparkSession, PAIR_TILE_ROWS),
+        rows_per_key=labels.count,
+        tasks=labels.tasks,
     )
-    is_first_shared = F.col("word") == F.array_min(F.array_intersect("words", "offer_words"))
-    return pairs.where(may_match(F.col("seeker"), F.col("offer")) & is_first_shared).select("seeker", "offer")
+    is_first_shared = "word = array_min(array_intersect(seeker_words, offer_words))"
+    return pairs.where(f"offer < seeker AND {is_first_shared}").select("seeker", "offer")
 
 
-def _join_to_classes(labels: LabelSet, seekers: DataFrame, classes: DataFrame) -> DataFrame:
+def _uneven_classes(labels: LabelSet, seekers: DataFrame, classes: DataFrame) -> DataFrame:
     """Join to a table that has, per word, only a row or two for each length."""
     tile_rows = setting(seekers.sparkSession, LOOKUP_TILE_ROWS)
-    return tiled_join(seekers, classes, ["scope", "word"], tile_rows, rows_per_key=labels.count)
-
-
-def _seekers(labels: LabelSet) -> DataFrame:
-    return labels.rows.where(F.col("role") != OFFERED)
-
-
-def _offers(labels: LabelSet) -> DataFrame:
-    return labels.rows.where(F.col("role") != SEEKS)
+    joined = tiled_join(seekers, classes, ["scope", "word"], tile_rows, rows_per_key=labels.count)
+    return joined.where(are_uneven("seeker_size", "offer_size"))
 
 
-def _by_word(rows: DataFrame, side: str, *extra: Column) -> DataFrame:
-    return rows.select("scope", F.explode("words").alias("word"), entry().alias(side), *extra)
+def _by_word(rows: DataFrame, side: str) -> DataFrame:
+    own = f"id AS {side}", f"length(label) AS {side}_size", f"words AS {side}_words"
+    return rows.selectExpr("scope", "explode(words) AS word", *own)
 
 
-def _by_word_set(rows: DataFrame) -> DataFrame:
+def _by_word_set(rows: DataFrame, side: str) -> DataFrame:
     """One row per non-empty set of a label's words, joined into ``word``, with its inclusion ``sign``."""
-    choices = F.expr("sequence(1, shiftleft(1, size(words)) - 1)")
-    chosen = F.filter("words", lambda _, index: F.bit_get("choice", index) == 1)
     return (
-        rows.where(F.size("words") > 0)
-        .withColumn("choice", F.explode(choices))
-        .withColumns({"word": F.concat_ws(" ", chosen), "sign": F.bit_count("choice") % 2 * 2 - 1})
+        rows.where("size(words) > 0")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS choice")
+        .selectExpr(
+            "*",
+            f"id AS {side}",
+            f"length(label) AS {side}_size",
+            "concat_ws(' ', filter(words, (word, place) -> bit_get(choice, place) = 1)) AS word",
+            "bit_count(choice) % 2 * 2 - 1 AS sign",
+        )
     )

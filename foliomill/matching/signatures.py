@@ -1,225 +1,163 @@
-"""Find the pairs of labels worth scoring with one equi-join, without missing any.
+"""A label's signatures: numbers of which two matching labels are bound to share one.
 
-Each way in which two labels can reach the threshold is a route with signatures of its own, such that
-the two are bound to share one. In a route one label, the guest, is nearly contained in the other, the
-host. Signatures draw on the whole label, so a common first name does not put its bearers in one bucket.
+There is a route for each way in which two labels can reach the threshold. On a route one label, the
+guest, is nearly contained in the other, the host, and some guest signature equals some host signature.
+Signatures draw on the whole label, so a common first name does not put its bearers in one bucket.
 
 Labels of uneven length that merely share a word have no route; see ``shared_words``.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 from math import ceil
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from foliomill.functions import similarity
-from foliomill.matching.criteria import Criteria
-from foliomill.matching.labels import BOTH, LabelSet
-from foliomill.matching.masks import covering_masks
-from foliomill.operators.joins import PAIR_TILE_ROWS, setting, tiled_join
-
-_LABEL, _SORTED, _DISTINCT = range(3)
-_GRAM_SIZES = (16, 12, 8, 6, 4, 2, 1)
-_LONG_SPAN = 256
-_FEWEST_MASKS, _MOST_MASKS = 16, 512
+from foliomill.matching.criteria import Criteria, Scorer
+from foliomill.matching.sketches import covering_masks, letter_sketch
+
+LETTERS, WORDS, FRAGMENTS = range(3)
+
 # Keeps floating-point error from tightening a bound.
-_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
+
+_GRAM_SIZES = (12, 8, 4, 2, 1)
+
+
+class Signatures(NamedTuple):
+    """The signatures of one text on one route. A host may lack ``spare`` of a guest's letters."""
+
+    route: int
+    span: int
+    letters: int
+    spare: int
+    signatures: list[int]
+
+
+@dataclass(frozen=True)
+class Signer:
+    """Signs the guests or the hosts among labels whose words span at least ``shortest`` characters."""
+
+    criteria: Criteria
+    for_host: bool
+    mask_budget: int
+    shortest: int = 1
+
+    def __call__(self, label: str) -> list[Signatures]:
+        if self.criteria.scorer is Scorer.EDIT_DISTANCE:
+            return [self._by_letters(len(label), letter_sketch(label))]
+        words = sorted(similarity.words_of(label))
+        if not words:
+            return []
+        in_order, as_set = " ".join(words), " ".join(dict.fromkeys(words))
+        sketches = {text: letter_sketch(text) for text in {label, in_order, as_set}}
+        signed = [self._by_letters(*form) for form in {(len(text), sketch) for text, sketch in sketches.items()}]
+        if self.criteria.reachable_by(similarity.WORDS_WEIGHT):
+            signed.append(self._by_words(as_set, sketches[as_set]))
+        for text, weight in {in_order: similarity.SHARED_WORD_WEIGHT, label: similarity.WINDOW_WEIGHT}.items():
+            if self.criteria.reachable_by(weight):
+                edits = _window_edits(len(text), self.criteria.threshold, weight)
+                grams = self._host_grams(text, len(label)) if self.for_host else _guest_grams(text, edits)
+                signed.append(Signatures(FRAGMENTS, len(text), sketches[text], edits, _hashed(grams, FRAGMENTS)))
+        return signed
+
+    def _by_letters(self, span: int, letters: int) -> Signatures:
+        """For labels that are alike as a whole, in any order of their words.
+
+        They use nearly the same letters, so their sketches differ in a few bits and agree under one of
+        the masks for the longer one's span.
+        """
+        certain_from = self.criteria.certain_from or self.criteria.threshold
+        masks = _salted_masks(span, self.for_host, certain_from - TOLERANCE, self.mask_budget)
+        spare = _droppable(span, self.criteria.threshold / similarity.WHOLE_WEIGHT)
+        return Signatures(LETTERS, span, letters, spare, [(letters & mask) ^ salt for mask, salt in masks])
+
+    def _by_words(self, as_set: str, letters: int) -> Signatures:
+        """For labels of even length whose shared words make up nearly all of the guest.
+
+        The signature is the longest two of those words, an empty word standing in for the second. A guest
+        has only the pairs that it can reach by giving up a few characters' worth of longer words.
+        """
+        spare = _droppable(len(as_set), self.criteria.threshold / similarity.WORDS_WEIGHT)
+        words = [*sorted(as_set.split(" "), key=len, reverse=True), ""]
+        pairs, span_before = [], -1
+        for index, second in enumerate(words):
+            firsts = [first for first in words[:index] if self.for_host or span_before - len(first) <= spare]
+            pairs += [f"{first} {second}" for first in firsts]
+            span_before += len(second) + 1
+        return Signatures(WORDS, len(as_set), letters, spare, _hashed(pairs, WORDS))
+
+    def _host_grams(self, text: str, size: int) -> Iterator[str]:
+        """All grams that ``_guest_grams`` can have picked from a text that nearly occurs in this one."""
+        for gram, gapped in _gram_shapes(size, len(text), self.shortest, self.criteria.threshold):
+            for start in range(len(text) - gram + 1):
+                yield text[start : start + gram]
+                for gap in range(start + 1, start + gram) if gapped else ():
+                    yield text[start:gap] + text[gap + 1 : start + gram + 1]
+
+
+def _guest_grams(text: str, edits: int) -> Iterator[str]:
+    """For labels of uneven length, where the guest nearly occurs in the host.
+
+    The guest is cut into so many pieces that one has at most one edit. Skipping the right character of
+    that piece leaves a gram of the host, or one with a gap.
+    """
+    width, gram = _pieces(len(text), edits)
+    reach = gram + (edits > 0)
+    for offset in range(0, len(text) - width + 1, width):
+        piece = text[offset : offset + width]
+        # Around a space a gram takes in two words, and is far rarer than any gram of one common word.
+        start = max(min(piece.find(" ") - reach // 2, width - reach), 0)
+        stretch = piece[start : start + reach]
+        yield from [stretch[:skip] + stretch[skip + 1 :] for skip in range(reach)] if edits else [stretch]
 
 
-class _Route(NamedTuple):
-    """Signatures of both sides, and a cheap test that every true pair of the route passes.
+def _window_edits(span: int, threshold: float, weight: float) -> int:
+    """The most insertions and deletions between a text and a window that matches it."""
+    return int(2 * span * (1 - threshold / weight) + TOLERANCE)
 
-    Both sides have a ``signature``, a ``span`` and ``letters``. Guests also have ``spare``, the number of
-    their letters that the host may lack.
-    """
 
-    guests: DataFrame
-    hosts: DataFrame
-    plausible: Column
-
-
-def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
-    """Distinct pairs ``low`` < ``high`` of label ids that include every match that has a route."""
-    threshold = criteria.threshold - _TOLERANCE
-    routes = [_letter_route(labels, threshold, (criteria.certain_from or criteria.threshold) - _TOLERANCE)]
-    if criteria.reachable_by(similarity.WORDS_WEIGHT):
-        routes.append(_word_route(labels, threshold))
-    if criteria.reachable_by(similarity.WINDOW_WEIGHT):
-        routes.append(_fragment_route(labels, threshold))
-
-    # The host's role is part of the key, so labels that may not match each other never meet.
-    role = F.col("role")
-    partners = F.filter(F.lit(labels.roles or [BOTH]), lambda other: (other != role) | (role == BOTH))
-    key = F.xxhash64("route", "scope", "host_role", "signature").alias("key")
-    guests = _stacked([route.guests for route in routes], "spare").withColumn("host_role", F.explode(partners))
-    hosts = _stacked([route.hosts for route in routes]).withColumn("host_role", role)
-    meetings = tiled_join(
-        guests.select(key, "route", "spare", *_side("guest")),
-        hosts.select(key, *_side("host")),
-        ["key"],
-        setting(labels.rows.sparkSession, PAIR_TILE_ROWS),
-        rows_per_key=labels.count,
-        tasks=labels.tasks,
-    )
-    plausible = F.coalesce(*[F.when(F.col("route") == index, route.plausible) for index, route in enumerate(routes)])
-    return (
-        meetings.where((_lacking("guest", "host") <= F.col("spare")) & (F.col("guest_id") != F.col("host_id")) & plausible)
-        .selectExpr("least(guest_id, host_id) AS low", "greatest(guest_id, host_id) AS high")
-        .distinct()
-    )
-
-
-def _stacked(sides: list[DataFrame], *extra: str) -> DataFrame:
-    columns = ["id", "scope", "role", "size", "signature", "span", "letters", *extra]
-    return reduce(DataFrame.union, [side.select(F.lit(index).alias("route"), *columns) for index, side in enumerate(sides)])
-
-
-def _side(side: str) -> list[Column]:
-    return [F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "span", "letters")]
-
-
-def _lacking(side: str, other: str) -> Column:
-    """At most the number of one side's letters that the other side lacks."""
-    return F.expr(f"bit_count({side}_letters & ~{other}_letters)")
-
-
-def _letter_route(labels: LabelSet, threshold: float, certain_from: float) -> _Route:
-    """Labels that are alike as a whole, in any order of their words.
-
-    They use nearly the same letters, so their sketches differ in a few bits and agree under one of the
-    masks for the longer one's length. The more labels there are, the more masks pay off.
-    """
-    budget = min(max(round(labels.count ** (1 / 3) / 1.5), _FEWEST_MASKS), _MOST_MASKS)
-    masks = _mask_table(min(labels.longest, _LONG_SPAN), certain_from, budget)
-    forms = F.array_distinct(F.transform("forms", lambda form: form.dropFields("text")))
-    masked = (
-        labels.rows.select("*", F.inline(forms))
-        .withColumn("mask_span", F.least("span", F.lit(_LONG_SPAN)))
-        .join(F.broadcast(labels.rows.sparkSession.createDataFrame(masks)), "mask_span")
-        .withColumn("signature", F.expr("xxhash64(radius, mask, letters & mask)"))
-    )
-    needed = threshold * (F.col("guest_span") + F.col("host_span")) / 200
-    common = F.least(F.col("guest_span") - _lacking("guest", "host"), F.col("host_span") - _lacking("host", "guest"))
-    return _Route(masked.withColumn("spare", _droppable(threshold / 100)), masked.where("for_host"), common >= needed)
-
-
-def _mask_table(longest: int, threshold: float, budget: int) -> pa.Table:
-    """The masks that a text of each span uses. Its size depends on no data beyond ``_LONG_SPAN``."""
-    rows = {}
-    for host in range(1, longest + 1):
-        common = {guest: ceil(threshold * (guest + host) / 200) for guest in range(1, host + 1)}
-        edits = {guest: guest + host - 2 * needed for guest, needed in common.items() if needed <= guest}
-        radius = max(edits.values()) if host < _LONG_SPAN else _LONG_SPAN
-        for guest in edits:
-            rows[guest, radius] = rows.get((guest, radius)) or guest == host
-    schema = pa.schema({"mask_span": pa.int32(), "radius": pa.int32(), "mask": pa.int64(), "for_host": pa.bool_()})
-    entries = [
-        {"mask_span": span, "radius": radius, "mask": mask, "for_host": for_host}
-        for (span, radius), for_host in rows.items()
-        for mask in covering_masks(radius, budget)
-    ]
-    return pa.Table.from_pylist(entries, schema)
-
-
-def _droppable(ratio: float) -> Column:
-    """How many characters a text of ``span`` can lose and still have this LCS ratio with what is left."""
-    return F.floor(F.col("span") * (1 - ratio / (2 - ratio))).cast("int")
-
-
-def _word_route(labels: LabelSet, threshold: float) -> _Route:
-    """Labels of even length whose shared words make up nearly all of the guest.
-
-    The signature is the longest two of those words, an empty word standing in for the second. The guest
-    offers only the pairs that it can reach by giving up a few characters' worth of longer words.
-    """
-    longest_first = F.sort_array(F.transform("words", lambda word: F.struct(-F.length(word), word.alias("word"))))
-    pairs = (
-        labels.rows.withColumns({"form": F.col("forms")[_DISTINCT], "words": F.array_append(longest_first["word"], "")})
-        .select("*", "form.*", F.posexplode("words").alias("index", "second"))
-        .withColumn("before", F.slice("words", 1, F.col("index")))
-        .withColumn("span_before", F.length(F.concat_ws(" ", "before")))
-        .withColumn("first", F.explode("before"))
-        .withColumn("signature", F.xxhash64("first", "second"))
-    )
-    guests = pairs.withColumn("spare", _droppable(threshold / similarity.WORDS_WEIGHT))
-    even = F.greatest("guest_size", "host_size") < similarity.UNEVEN_RATIO * F.least("guest_size", "host_size")
-    return _Route(guests.where("span_before - length(first) <= spare"), pairs, even)
-
-
-def _fragment_route(labels: LabelSet, threshold: float) -> _Route:
-    """Labels of uneven length of which the guest, as it is or with sorted words, nearly occurs in the host.
-
-    The guest is cut into so many pieces that one has at most one edit. The signatures are grams of that
-    piece with one character skipped, and hosts offer all their grams of the sizes that guests ask for.
-    """
-    worded = labels.rows.where(F.size("words") > 0)
-    pieces = _guest_pieces(worded, threshold)
-    stretch = F.col("gram") + F.least("spare", F.lit(1))
-    # Around a space a gram takes in two words, and is far rarer than any gram of one common word.
-    centered = F.instr("piece", " ") - F.floor(stretch / 2)
-    start = F.greatest(F.least(centered, F.length("piece") - stretch + 1), F.lit(1))
-    guests = _with_gram_signatures(pieces.withColumn("stretch", F.substr("piece", start, stretch)), F.col("spare") > 0, 0)
-    hosts = _host_grams(worded, _wanted_grams(pieces))
-    return _Route(guests, hosts, similarity.are_uneven(F.col("guest_size"), F.col("host_size")))
-
-
-def _guest_pieces(rows: DataFrame, threshold: float) -> DataFrame:
-    """One row per ``piece``, with the ``gram`` size that it can fill. ``spare`` bounds the guest's edits."""
-    weight = F.when(F.col("form") == _LABEL, similarity.WINDOW_WEIGHT).otherwise(similarity.SHARED_WORD_WEIGHT)
-    count = F.floor(F.col("spare") / 2) + 1
-    width = F.floor(F.col("span") / count)
-    usable = width - F.least("spare", F.lit(1))
-    return (
-        _label_and_sorted(rows)
-        .where(weight >= threshold)
-        .withColumn("spare", F.floor(2 * F.col("span") * (1 - threshold / weight)).cast("int"))
-        .withColumn("index", F.explode(F.sequence(F.lit(0), count - 1)))
-        .withColumns(
-            {
-                "piece": F.substr("text", F.col("index") * width + 1, width),
-                "gram": F.coalesce(*[F.when(usable >= size, size) for size in _GRAM_SIZES]),
-            }
-        )
-    )
-
-
-def _wanted_grams(pieces: DataFrame) -> Column:
-    """A constant array, at most two entries per gram size, of the grams that hosts of some sizes owe."""
-    size = F.col("size")
-    # White space can pad a label so much that it is the longer one although its words are shorter.
-    padded = size >= similarity.UNEVEN_RATIO * F.col("span")
-    wanted = pieces.groupBy("gram", (F.col("spare") > 1).alias("gapped")).agg(
-        F.min(F.when(padded, F.col("span")).otherwise(F.ceil(similarity.UNEVEN_RATIO * size))).alias("from_size"),
-        F.max(similarity.LOPSIDED_RATIO * size).alias("to_size"),
-    )
-    entries = ", ".join(f"struct{tuple(row)}" for row in sorted(wanted.collect()))
-    return F.expr(f"array({entries})").cast(f"array<{wanted.schema.simpleString()}>")
-
-
-def _host_grams(rows: DataFrame, wanted: Column) -> DataFrame:
-    stretches = (
-        _label_and_sorted(rows)
-        .withColumn("letters", F.col("letters").bitwiseOR(F.col("forms")[_SORTED]["letters"]))
-        .select("*", F.inline(wanted))
-        .where("size BETWEEN from_size AND to_size AND span >= gram")
-        .withColumn("start", F.explode(F.expr("sequence(1, span - gram + 1)")))
-        .withColumn("stretch", F.expr("substr(text, start, gram + 1)"))
-        # A stretch within one word is the same in the label, which has offered it already.
-        .where((F.col("form") == _LABEL) | F.col("stretch").contains(" "))
-    )
-    return _with_gram_signatures(stretches, F.col("gapped"), 1)
-
-
-def _label_and_sorted(rows: DataFrame) -> DataFrame:
-    forms = rows.select("*", F.posexplode(F.slice("forms", 1, 2)).alias("form", "fields")).select("*", "fields.*")
-    return forms.where((F.col("form") == _LABEL) | (F.col("text") != F.col("label")))
-
-
-def _with_gram_signatures(stretches: DataFrame, skipping: Column, first_skip: int) -> DataFrame:
-    """Sign the first ``gram`` characters of each ``stretch`` and, if ``skipping``, those left by each skip."""
-    skips = F.sequence(F.when(skipping, first_skip).otherwise(F.col("gram")), "gram")
-    gram = F.expr("concat(left(stretch, skip), substr(stretch, skip + 2))")
-    return stretches.withColumn("skip", F.explode(skips)).withColumn("signature", F.xxhash64(gram))
+def _pieces(span: int, edits: int) -> tuple[int, int]:
+    """The width of a guest's pieces, and the size of the grams that they can fill."""
+    width = span // (edits // 2 + 1)
+    return width, next(gram for gram in _GRAM_SIZES if gram + (edits > 0) <= width)
+
+
+@cache
+def _gram_shapes(size: int, span: int, shortest: int, threshold: float) -> set[tuple[int, bool]]:
+    """The gram sizes of all possible guests, and whether the host may have a gap in such a gram."""
+    longest_guest = {similarity.WINDOW_WEIGHT: int(size / similarity.UNEVEN_RATIO), similarity.SHARED_WORD_WEIGHT: span}
+    return {
+        (_pieces(guest, edits)[1], edits > 1)
+        for weight, longest in longest_guest.items()
+        if threshold <= weight
+        for guest in range(shortest, longest + 1)
+        for edits in [_window_edits(guest, threshold, weight)]
+    }
+
+
+@cache
+def _salted_masks(span: int, for_host: bool, threshold: float, budget: int) -> list[tuple[int, int]]:
+    """A host has the masks for its own span, and a guest those for every span that its host may have."""
+    host_spans = [span] if for_host else range(span, int(span * (200 / threshold - 1)) + 1)
+    radii = {_most_edits(host_span, threshold) for host_span in host_spans}
+    return [(mask, *_hashed([f"{radius} {mask}"], LETTERS)) for radius in radii for mask in covering_masks(radius, budget)]
+
+
+@cache
+def _most_edits(span: int, threshold: float) -> int:
+    """The most insertions and deletions between a text and a matching one that is no longer."""
+    common = {guest: ceil(threshold * (guest + span) / 200) for guest in range(1, span + 1)}
+    return max(guest + span - 2 * needed for guest, needed in common.items() if needed <= guest)
+
+
+def _droppable(span: int, ratio: float) -> int:
+    """How many characters a text can lose and still have this LCS ratio with what is left."""
+    return int(span * (1 - ratio / (2 - ratio)) + TOLERANCE)
+
+
+def _hashed(texts: Iterator[str] | list[str], route: int) -> list[int]:
+    return [xxh3_64_intdigest(text, route) >> 1 for text in set(texts)]

@@ -1,20 +1,30 @@
-"""Bit masks under which close sketches are certain to look alike.
+"""64-bit sketches of the letters in a text, and masks under which close sketches are certain to agree.
 
-This is the covering construction of Pagh, "Locality-sensitive hashing without false negatives" (2016).
+The masks are the covering construction of Pagh, "Locality-sensitive hashing without false negatives" (2016).
 """
 
 import random
 from functools import cache
 
-from foliomill.matching.labels import SKETCH_BITS
-
+_BITS = 64
+# Moves the second use of a lower-case letter among the capitals, whose bits are seldom set.
+_REPEAT_STRIDE = 29
 # Sketches of unrelated labels differ in about this many bits, so masks cannot tell more apart.
 _USELESS_RADIUS = 24
 
 
+def letter_sketch(text: str) -> int:
+    """One bit for each use of each character: order is ignored, and one edit changes at most one bit."""
+    sketch, bit, previous = 0, 0, None
+    for letter in sorted(text):
+        bit = (bit + _REPEAT_STRIDE if letter == previous else ord(letter)) % _BITS
+        sketch, previous = sketch | 1 << bit, letter
+    return _signed(sketch)
+
+
 @cache
 def covering_masks(radius: int, budget: int) -> tuple[int, ...]:
-    """Masks of which at least one hides any given ``radius`` bits, as signed 64-bit numbers.
+    """Masks of which at least one hides any given ``radius`` bits.
 
     More masks each keep more bits, and so let fewer strangers through. If one family exceeds ``budget``,
     the bits are dealt to groups with smaller families: some group gets no more than its share of the
@@ -28,9 +38,9 @@ def covering_masks(radius: int, budget: int) -> tuple[int, ...]:
             break
     masks = set()
     for group in range(groups):
-        bits = [bit for bit in range(SKETCH_BITS) if owners[bit % len(owners)] == group]
+        bits = [bit for bit in range(_BITS) if owners[bit % len(owners)] == group]
         masks.update(_family(bits, owners.count(group)))
-    return tuple(sorted(mask - (mask >> 63 << 64) for mask in masks))
+    return tuple(sorted(map(_signed, masks)))
 
 
 def _family(bits: list[int], dimension: int) -> list[int]:
@@ -42,3 +52,7 @@ def _family(bits: list[int], dimension: int) -> list[int]:
         sum(1 << bit for bit, vector in zip(bits, vectors, strict=True) if (vector & normal).bit_count() % 2)
         for normal in range(1, 2**dimension)
     ]
+
+
+def _signed(bits: int) -> int:
+    return bits - (bits >> (_BITS - 1) << _BITS)

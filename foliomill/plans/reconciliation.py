@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.names import name_parts
 from foliomill.matching import people
 from foliomill.matching.criteria import DEFAULT_THRESHOLD, Criteria
+from foliomill.matching.labels import BOTH, OFFERED
 from foliomill.matching.name_maps import first_seen_names, match_names, with_matches
 from foliomill.operators.pages import PAGE_KEY, distinct_pages
 from foliomill.operators.sections import index_by_person, sections, sections_by_match
@@ -58,9 +59,9 @@ def extend_name_map(pages: DataFrame, table: str, threshold: float = DEFAULT_THR
     if old is None:
         added = match_names(names, Criteria(threshold))
     else:
-        everyone = old.select("name", "rank").union(names.join(old, "name", "left_anti"))
-        is_old = F.col("rank.generation") < generation
-        added = match_names(everyone, Criteria(threshold), last_namesake=False, settled=is_old)
+        settled = old.select("name", "rank", F.lit(OFFERED).alias("role"))
+        new = names.join(old, "name", "left_anti").withColumn("role", F.lit(BOTH))
+        added = match_names(settled.union(new), Criteria(threshold), last_namesake=False)
     return stored.append(added.select("name", "match", "score", "rank"))
 
 

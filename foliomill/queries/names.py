@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.functions.names import clean_label, has_extract, name_parts
+from foliomill.functions.names import has_extract, name_parts
 from foliomill.matching import evaluation, name_maps
 from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.operators.pages import PAGE_KEY
@@ -58,7 +58,7 @@ def name_map_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_map_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name map that ignores case, accents, punctuation and spacing."""
-    return _flat_map(name_maps.match_names(_names(spark, data_dir), labelled_by=clean_label, last_namesake=False))
+    return _flat_map(name_maps.match_clean_names(_names(spark, data_dir)))
 
 
 def name_map_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def name_map_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that deserve a second look: chains, ties and shared labels."""
-    doubtful = name_maps.doubtful_matches(name_maps.match_names(_names(spark, data_dir)))
+    doubtful = name_maps.doubtful_matches(_names(spark, data_dir))
     return _flat_map(doubtful, "chained", "tied", "shared_label")
 
 

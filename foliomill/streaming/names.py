@@ -33,7 +33,7 @@ def maintain_daily_name_maps(
             names = materialize(names)
             earlier = maps.read().join(names.select("batch_date").distinct(), "batch_date", "left_semi")
             names = _first_sightings(names.union(earlier.select(names.columns)))
-        revised = match_names(names, criteria, scope=F.col("batch_date"))
+        revised = match_names(names.withColumn("scope", F.unix_date("batch_date")), criteria)
         maps.upsert(revised.select("batch_date", "name", "match", "score", "rank"))
 
     for_each_batch(pages.select(*_POSITION, "extract"), checkpoint, revise)
