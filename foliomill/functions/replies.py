@@ -70,7 +70,9 @@ def lenient_name(entries: Column) -> Column:
 
 
 def _lenient_text(entries: Column, key: str) -> Column:
-    value = F.try_element_at(F.filter(entries, lambda entry: F.lower(entry["key"]) == key), F.lit(-1))["value"]
-    value = F.coalesce(F.try_variant_get(value, "$[0]", "variant"), value)
-    text = F.when(F.schema_of_variant(value) == "STRING", trimmed(value.cast("string")))
-    return F.nullif(text, F.lit(""))
+    def text_of(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.nullif(trimmed(value.cast("string")), F.lit("")))
+
+    values = F.filter(entries, lambda entry: F.lower(entry["key"]) == key)["value"]
+    unlisted = F.transform(values, lambda value: F.coalesce(F.try_variant_get(value, "$[0]", "variant"), value))
+    return F.try_element_at(F.transform(unlisted, text_of), F.lit(-1))

@@ -1,17 +1,21 @@
 """Learn from labelled pairs whether ``left_name`` and ``right_name`` mean the same person."""
 
-from collections.abc import Callable
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.names import clean_label
 from foliomill.functions.similarity import plain_score
 from foliomill.learning.training import fit, with_probability
 
+# Measures of two words x and y: their likeness; their likeness over the length of the shorter, which is
+# high for initials and short forms; and how many letters one adds to the end of the other.
+_LIKENESS = "1 - try_divide(levenshtein(x, y), greatest(length(x), length(y)))"
+_OPENING_LIKENESS = "1 - try_divide(levenshtein(left(x, length(y)), left(y, length(x))), least(length(x), length(y)))"
+_SURPLUS = "IF(startswith(x, y) OR startswith(y, x), abs(length(x) - length(y)), -1)"
+
 
 def train_matcher(pairs: DataFrame, location: str) -> PipelineModel:
     """Fit a random forest to the pairs that have a ``same_person`` verdict, and save it at ``location``."""
@@ -29,46 +33,29 @@ def judge_pairs(pairs: DataFrame, matcher: PipelineModel) -> DataFrame:
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     """Describe how well the words of two names pair up. Swapping the names changes no feature."""
-    left, right, left_words, right_words = map(F.col, ("_left", "_right", "_left_words", "_right_words"))
-    prepared = (
-        pairs.withColumns({"_left": clean_label(F.col("left_name")), "_right": clean_label(F.col("right_name"))})
-        .withColumns({"_left_words": F.split(left, " "), "_right_words": F.split(right, " ")})
+    prepared = pairs.select(
+        F.struct("*").alias("pair"), clean_label(F.col("left_name")).alias("a"), clean_label(F.col("right_name")).alias("b")
+    ).selectExpr("*", "split(a, ' ') AS a_words", "split(b, ' ') AS b_words")
+    in_order = [F.concat_ws(" ", F.sort_array(words)) for words in ("a_words", "b_words")]
+    scored = prepared.withColumns({"whole": plain_score("a", "b"), "in_order": plain_score(*in_order)})
+    overall = """array(
+        whole, in_order, levenshtein(a, b), abs(length(a) - length(b)), least(length(a), length(b)),
+        least(size(a_words), size(b_words)), greatest(size(a_words), size(b_words))
+    )"""
+    ends = [f"zip_with({_ends('a_words')}, {_ends('b_words')}, (x, y) -> {measure})" for measure in (_LIKENESS, _OPENING_LIKENESS, _SURPLUS)]
+    pairings = [_pairing(likeness) for likeness in (_LIKENESS, _OPENING_LIKENESS)]
+    features = F.expr(f"transform(concat({', '.join([overall, *ends, *pairings])}), feature -> coalesce(feature, 0D))")
+    return scored.select("pair.*", array_to_vector(features).alias("features"))
+
+
+def _ends(words: str) -> str:
+    return f"array(element_at({words}, 1), element_at({words}, -1))"
+
+
+def _pairing(likeness: str) -> str:
+    """SQL for how good the second-best and the worst word's best counterparts in the other name are."""
+    forth, back = (
+        f"sort_array(transform({words}, x -> array_max(transform({others}, y -> {likeness}))), false)"
+        for words, others in (("a_words", "b_words"), ("b_words", "a_words"))
     )
-    features = [
-        plain_score(left, right),
-        plain_score(F.concat_ws(" ", F.sort_array(left_words)), F.concat_ws(" ", F.sort_array(right_words))),
-        F.levenshtein(left, right),
-        F.abs(F.length(left) - F.length(right)),
-        F.least(F.length(left), F.length(right)),
-        F.least(F.size(left_words), F.size(right_words)),
-        F.greatest(F.size(left_words), F.size(right_words)),
-    ]
-    for end in (1, -1):
-        word, other = F.element_at(left_words, end), F.element_at(right_words, end)
-        features += [_likeness(word, other), _opening_likeness(word, other), _surplus(word, other)]
-    for likeness in (_likeness, _opening_likeness):
-        forth, back = _best_per_word(left_words, right_words, likeness), _best_per_word(right_words, left_words, likeness)
-        features += [F.least(F.get(forth, 1), F.get(back, 1)), F.greatest(F.array_min(forth), F.array_min(back))]
-    vector = array_to_vector(F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]))
-    return prepared.select(*pairs.columns, vector.alias("features"))
-
-
-def _best_per_word(words: Column, others: Column, likeness: Callable[[Column, Column], Column]) -> Column:
-    """Each word's likeness to its best counterpart, highest first."""
-    best = F.transform(words, lambda word: F.array_max(F.transform(others, lambda other: likeness(word, other))))
-    return F.sort_array(best, asc=False)
-
-
-def _likeness(word: Column, other: Column) -> Column:
-    return 1 - F.try_divide(F.levenshtein(word, other), F.greatest(F.length(word), F.length(other)))
-
-
-def _opening_likeness(word: Column, other: Column) -> Column:
-    """Likeness over the length of the shorter word, which is high for initials and short forms."""
-    return _likeness(F.left(word, F.length(other)), F.left(other, F.length(word)))
-
-
-def _surplus(word: Column, other: Column) -> Column:
-    """How many letters one word adds to the end of the other, or -1 if it is no such extension."""
-    extends = word.startswith(other) | other.startswith(word)
-    return F.when(extends, F.abs(F.length(word) - F.length(other))).otherwise(-1)
+    return f"array(least(get({forth}, 1), get({back}, 1)), greatest(array_min({forth}), array_min({back})))"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.names import is_named
-from foliomill.learning.training import CAPITAL, clue_classifier, fit, spaced_tokens, with_probability
+from foliomill.learning.training import CAPITAL, fit_to_clues, spaced_tokens, with_probability
 
 # Each token's shape: capitalised words become "X", other words "x" and numbers "9".
 _SHAPES = {rf" {CAPITAL}[^ ]*": " X", r" \p{Ll}[^ ]*": " x", r" \p{N}[^ ]*": " 9"}
@@ -16,8 +16,8 @@ def train_screen(pages: DataFrame, location: str) -> PipelineModel:
     """Fit a classifier to the pages that have both content and a reply, and save it at ``location``."""
     labelled = pages.where(F.col("content").isNotNull() & F.col("extract").isNotNull())
     nameless = (~is_named(F.col("extract"))).cast("double")
-    examples = _with_clues(labelled).select("path", "page_number", "clues", nameless.alias("label"))
-    return fit(clue_classifier(buckets=1 << 14, penalty=0.003), examples, location)
+    examples = _with_clues(labelled).select("clues", nameless.alias("label"))
+    return fit_to_clues(examples, location, buckets=1 << 14, penalty=0.003)
 
 
 def screen_pages(pages: DataFrame, screen: PipelineModel) -> DataFrame:

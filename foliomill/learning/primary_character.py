@@ -5,25 +5,46 @@ candidate. A classifier rates each by its words and their surroundings, and the
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.learning.training import CAPITAL, WORD_CHARACTERS, clue_classifier, fit, spaced_tokens, with_probability
+from foliomill.learning.training import CAPITAL, WORD_CHARACTERS, fit_to_clues, spaced_tokens, with_probability
 from foliomill.operators.pages import PAGE_KEY
 
-# How many words of a candidate form the first name and the last name.
-_DIVISIONS = "array(struct(1, 0), struct(0, 1), struct(1, 1), struct(2, 1), struct(1, 2))"
-# Seven tokens of which the third is capitalised. Looking ahead lets these windows overlap.
-_WINDOW = rf" (?=([^ ]++ [^ ]++ {CAPITAL}[^ ]*+(?: [^ ]++){{4}}))"
-_START = 2
+# Six tokens around a capitalised one. Looking ahead lets these windows overlap.
+_TOKENS = ("earlier", "before", "word1", "word2", "word3", "word4")
+_WINDOW = rf" (?=([^ ]++ [^ ]++ {CAPITAL}[^ ]*+(?: [^ ]++){{3}}))"
+
+# The candidates that start at ``word1``.
+_DIVISIONS = """stack(5,
+    'F',   word1,                 NULL,                  1, word1, word2, word2_capital, word1_mentions,
+    'L',   NULL,                  word1,                 1, word1, word2, word2_capital, word1_mentions,
+    'FL',  word1,                 word2,                 2, word2, word3, word3_capital, word2_mentions,
+    'FFL', word1 || ' ' || word2, word3,                 3, word3, word4, word4_capital, word3_mentions,
+    'FLL', word1,                 word2 || ' ' || word3, 3, word3, word4, word4_capital, word3_mentions
+) AS (division, firstname, lastname, size, closing, after, after_capital, closing_mentions)"""
+
+_CLUES = (
+    "division",
+    "word1, firstname IS NULL",
+    "closing, lastname IS NULL",
+    "right(closing, 2), lastname IS NULL",
+    "division, IF(size = 3, word2, '')",
+    "division, word2_capital",
+    "before",
+    "earlier, before",
+    "after",
+    "size, before_capital, after_capital",
+    "size, word1_mentions, closing_mentions",
+)
 _LEAST_PROBABILITY = 0.05
 
 
 def train_extractor(pages: DataFrame, location: str) -> PipelineModel:
     """Fit the classifier to pages whose ``extract`` is the right answer, and save it at ``location``."""
-    candidates = _candidates(pages.where(F.col("extract").isNotNull()), "extract").where(F.col("name").isNotNull())
-    examples = candidates.select(*PAGE_KEY, "clues", (F.col("name") == F.col("extract")).cast("double").alias("label"))
-    return fit(clue_classifier(buckets=1 << 16, penalty=1e-5), examples, location)
+    candidates = _candidates(pages.where("extract IS NOT NULL"))
+    examples = candidates.selectExpr("clues", "double(name <=> extract) AS label")
+    return fit_to_clues(examples, location, buckets=1 << 16, penalty=1e-5)
 
 
 def predict_names(pages: DataFrame, extractor: PipelineModel) -> DataFrame:
@@ -33,53 +54,27 @@ def predict_names(pages: DataFrame, extractor: PipelineModel) -> DataFrame:
     return rated.groupBy(*PAGE_KEY).agg(F.max(likely)["name"].alias("extract"))
 
 
-def _candidates(pages: DataFrame, *kept: str) -> DataFrame:
-    """One row per candidate ``name`` with its ``clues``; a page without any keeps one row with a null name."""
-    first, last, tokens = F.col("first"), F.col("last"), F.col("tokens")
-
-    def token(offset: Column | int) -> Column:
-        return F.get(tokens, _START + offset)
-
-    def fits(division: Column) -> Column:
-        size = division["col1"] + division["col2"]
-        return (size == 1) | (_is_capitalized(token(size - 1)) & token(1).rlike(f"^[{WORD_CHARACTERS}]"))
-
-    def words(offset: Column | int, count: Column) -> Column:
-        return F.when(count > 0, F.concat_ws(" ", F.slice(tokens, _START + 1 + offset, count)))
-
-    def mentions(word: Column) -> Column:
-        removed = F.octet_length("text") - F.octet_length(F.replace("text", word))
-        return F.least(F.floor(removed / F.octet_length(word)), F.lit(3))
-
-    size = first + last
-    opening, closing, before, after = token(0), token(size - 1), token(-1), token(size)
-    clues = {
-        "division": [first, last],
-        "opening": [opening, F.least(first, F.lit(1))],
-        "closing": [closing, F.least(last, F.lit(1))],
-        "middle": [F.when(size == 3, token(1)), first],
-        "middle shape": [size, first, _is_capitalized(token(1))],
-        "ending": [F.right(closing, F.lit(2)), F.least(last, F.lit(1))],
-        "before": [before],
-        "two before": [token(-2), before],
-        "after": [after],
-        "neighbours": [_is_capitalized(before), _is_capitalized(after), size],
-        "mentions": [mentions(opening), mentions(closing), size],
-    }
-    name = F.struct(words(0, first).alias("firstname"), words(first, last).alias("lastname"))
-    return (
-        pages.select(*PAGE_KEY, *kept, F.concat(F.lit(" ^ ^ "), spaced_tokens(F.col("content")), F.lit(" $ $ $ $")).alias("text"))
+def _candidates(pages: DataFrame) -> DataFrame:
+    """One row per candidate ``name``, with its ``clues``. A page without any stays, with a null name."""
+    text = F.concat(F.lit(" ^ ^ "), spaced_tokens(F.col("content")), F.lit(" $ $ $"))
+    windows = (
+        pages.withColumn("text", text)
+        .withColumn("capitals", F.concat_ws("", F.regexp_extract_all("text", F.lit(f" {CAPITAL}[^ ]*+"), 0)))
         .withColumn("window", F.explode_outer(F.regexp_extract_all("text", F.lit(_WINDOW))))
         .withColumn("tokens", F.split("window", " "))
-        .select("*", F.inline_outer(F.filter(F.expr(_DIVISIONS), fits)).alias("first", "last"))
-        .select(
-            *PAGE_KEY,
-            *kept,
-            F.when(tokens.isNotNull(), name).alias("name"),
-            F.array(*[F.concat_ws(" ", F.lit(kind), *parts) for kind, parts in clues.items()]).alias("clues"),
-        )
+        .selectExpr("*", *[f"tokens[{index}] AS {token}" for index, token in enumerate(_TOKENS)])
+        .withColumns({f"{token}_capital": F.col(token).rlike(f"^{CAPITAL}") for token in _TOKENS[1:]})
+        .withColumn("unbroken", F.col("word2").rlike(f"^[{WORD_CHARACTERS}]"))
+        .selectExpr("*", *[f"{_mentions(word)} AS {word}_mentions" for word in ("word1", "word2", "word3")])
+    )
+    clues = ", ".join(f"hash({kind}, {clue})" for kind, clue in enumerate(_CLUES))
+    return (
+        windows.selectExpr("*", _DIVISIONS)
+        .where("size = 1 OR (size = 2 AND word2_capital) OR (size = 3 AND word3_capital AND unbroken)")
+        .selectExpr(*pages.columns, "IF(word1 IS NULL, NULL, struct(firstname, lastname)) AS name", f"array({clues}) AS clues")
     )
 
 
-def _is_capitalized(token: Column) -> Column:
-    return token.rlike(f"^{CAPITAL}")
+def _mentions(word: str) -> str:
+    """SQL for whether a word occurs once, twice or more often among the page's capitalised words."""
+    return f"least((octet_length(capitals) - octet_length(replace(capitals, {word}))) DIV octet_length({word}), 3)"

@@ -25,14 +25,14 @@ def spaced_tokens(text: Column) -> Column:
     return single_spaced(F.regexp_replace(text, rf"[^{WORD_CHARACTERS} \n]", " $0 "))
 
 
-def clue_classifier(buckets: int, penalty: float) -> Pipeline:
-    """Logistic regression on hashed ``clues``. Clues are left unscaled, so the penalty mutes the rare ones."""
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets, binary=True),
-            LogisticRegression(regParam=penalty, standardization=False, maxIter=40),
-        ]
-    )
+def fit_to_clues(examples: DataFrame, location: str, buckets: int, penalty: float) -> PipelineModel:
+    """Fit a logistic regression to ``clues, label`` rows, equal ones merged into one weighted row.
+
+    Clues are hashed and left unscaled, so the penalty mutes the rare ones.
+    """
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets, binary=True)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=30)
+    return fit(Pipeline(stages=[hashing, regression]), examples.groupBy("clues", "label").count(), location)
 
 
 def fit(estimator: Pipeline, examples: DataFrame, location: str) -> PipelineModel:
@@ -40,13 +40,13 @@ def fit(estimator: Pipeline, examples: DataFrame, location: str) -> PipelineMode
 
     The examples are first put in an order that depends only on their values, to make training repeatable.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
     order = F.xxhash64(*examples.columns)
-    model = estimator.fit(materialize(examples.repartition(cores, order).sortWithinPartitions(order)))
+    model = estimator.fit(materialize(examples.repartition(order).sortWithinPartitions(order)))
     model.save(location)
     return model
 
 
 def with_probability(featured: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's ``probability`` for the label 1."""
-    return model.transform(featured).select(*featured.columns, F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)).alias("probability"))
+    """Add the model's ``probability`` for the label 1, which is 0 if training never saw that label."""
+    probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
+    return model.transform(featured).select(*featured.columns, probability.alias("probability"))

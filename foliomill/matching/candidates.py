@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from foliomill.functions.similarity import UNEVEN_RATIO, are_uneven
 from foliomill.matching.criteria import Criteria
-from foliomill.matching.labels import BOTH, SEEKS, LabelSet
+from foliomill.matching.labels import BOTH, LabelSet
 from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Signer
 from foliomill.operators.joins import PAIR_TILE_ROWS, setting, tiled_join
 
@@ -29,19 +29,18 @@ def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
     """Distinct pairs of ``seeker`` and ``offer`` ids that include every match that has a route."""
     # Masks cost time in proportion to the labels, and save it in proportion to their square.
     budget = min(max(int(labels.count ** (1 / 3) / 1.5), _FEWEST_MASKS), _MOST_MASKS)
-    guests, hosts = (_signed(labels, Signer(criteria, for_host, budget, labels.shortest)) for for_host in (False, True))
+    signers = [Signer(criteria, for_host, budget, labels.shortest) for for_host in (False, True)]
+
+    def guests_and_hosts(rows: DataFrame) -> list[DataFrame]:
+        return [_by_signature(rows, signer, labels.roles) for signer in signers]
 
-    # A pool is the hosts of one scope and role. Guests visit only pools that they may match, so a large
-    # register is never compared with itself.
-    roles = ", ".join(map(str, labels.roles))
-    visited = f"explode(filter(array({roles}), other -> other != role OR role = {BOTH})) AS host_role"
     meetings = tiled_join(
-        _by_signature(guests.selectExpr("*", visited), "guest", "route", "spare"),
-        _by_signature(hosts.withColumnRenamed("role", "host_role"), "host"),
-        ["signature", "pool"],
-        setting(labels.rows.sparkSession, PAIR_TILE_ROWS),
+        *guests_and_hosts(labels.rows),
+        on=["key"],
+        tile_rows=setting(labels.rows.sparkSession, PAIR_TILE_ROWS),
         rows_per_key=labels.count,
         tasks=labels.tasks,
+        probe=lambda fraction: guests_and_hosts(labels.rows.sample(fraction, seed=0)),
     )
     return (
         meetings.where(_plausible(criteria.threshold))
@@ -50,17 +49,26 @@ def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
     )
 
 
-def _signed(labels: LabelSet, signer: Signer) -> DataFrame:
+def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFrame:
+    """One narrow row per signature.
+
+    The key includes the scope and the host's role, and guests ask only for roles that they may match.
+    So a large register is never compared with itself.
+    """
+
     @F.arrow_udf(from_arrow_type(_SIGNED))
     def sign(batch: pa.Array) -> pa.Array:
         return pa.array([signer(label) for label in batch.to_pylist()], _SIGNED)
 
-    return labels.rows.select("id", "scope", "role", F.expr("length(label) AS size"), F.inline(sign("label")))
-
-
-def _by_signature(signed: DataFrame, side: str, *extra: str) -> DataFrame:
+    partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
+    side, host_role, extra = ("host", "role", []) if signer.for_host else ("guest", partners, ["route", "spare"])
     own = [f"{name} AS {side}_{name}" for name in ("id", "size", "span", "letters")]
-    return signed.selectExpr("explode(signatures) AS signature", f"scope * {SEEKS + 1}L + host_role AS pool", *own, *extra)
+    return (
+        rows.select("id", "scope", "role", F.expr("length(label) AS size"), F.inline(sign("label")))
+        .selectExpr("*", f"{host_role} AS host_role")
+        .selectExpr("*", "explode(signatures) AS signature")
+        .selectExpr("xxhash64(signature, scope, host_role) AS key", *own, *extra)
+    )
 
 
 def _plausible(threshold: float) -> Column:

@@ -7,7 +7,6 @@ Signatures draw on the whole label, so a common first name does not put its bear
 Labels of uneven length that merely share a word have no route; see ``shared_words``.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from math import ceil
@@ -57,12 +56,11 @@ class Signer:
         signed = [self._by_letters(*form) for form in {(len(text), sketch) for text, sketch in sketches.items()}]
         if self.criteria.reachable_by(similarity.WORDS_WEIGHT):
             signed.append(self._by_words(as_set, sketches[as_set]))
-        for text, weight in {in_order: similarity.SHARED_WORD_WEIGHT, label: similarity.WINDOW_WEIGHT}.items():
-            if self.criteria.reachable_by(weight):
-                edits = _window_edits(len(text), self.criteria.threshold, weight)
-                grams = self._host_grams(text, len(label)) if self.for_host else _guest_grams(text, edits)
-                signed.append(Signatures(FRAGMENTS, len(text), sketches[text], edits, _hashed(grams, FRAGMENTS)))
-        return signed
+        weights = {in_order: similarity.SHARED_WORD_WEIGHT, label: similarity.WINDOW_WEIGHT}
+        weights = {text: weight for text, weight in weights.items() if self.criteria.reachable_by(weight)}
+        if self.for_host:
+            return [*signed, self._by_all_grams(list(weights), len(label), sketches[label] | sketches[in_order])]
+        return signed + [self._by_chosen_grams(text, weight, sketches[text]) for text, weight in weights.items()]
 
     def _by_letters(self, span: int, letters: int) -> Signatures:
         """For labels that are alike as a whole, in any order of their words.
@@ -90,29 +88,32 @@ class Signer:
             span_before += len(second) + 1
         return Signatures(WORDS, len(as_set), letters, spare, _hashed(pairs, WORDS))
 
-    def _host_grams(self, text: str, size: int) -> Iterator[str]:
-        """All grams that ``_guest_grams`` can have picked from a text that nearly occurs in this one."""
-        for gram, gapped in _gram_shapes(size, len(text), self.shortest, self.criteria.threshold):
-            for start in range(len(text) - gram + 1):
-                yield text[start : start + gram]
-                for gap in range(start + 1, start + gram) if gapped else ():
-                    yield text[start:gap] + text[gap + 1 : start + gram + 1]
+    def _by_chosen_grams(self, text: str, weight: float, letters: int) -> Signatures:
+        """For labels of uneven length, where the guest, as it is or with sorted words, nearly occurs in the host.
 
-
-def _guest_grams(text: str, edits: int) -> Iterator[str]:
-    """For labels of uneven length, where the guest nearly occurs in the host.
-
-    The guest is cut into so many pieces that one has at most one edit. Skipping the right character of
-    that piece leaves a gram of the host, or one with a gap.
-    """
-    width, gram = _pieces(len(text), edits)
-    reach = gram + (edits > 0)
-    for offset in range(0, len(text) - width + 1, width):
-        piece = text[offset : offset + width]
-        # Around a space a gram takes in two words, and is far rarer than any gram of one common word.
-        start = max(min(piece.find(" ") - reach // 2, width - reach), 0)
-        stretch = piece[start : start + reach]
-        yield from [stretch[:skip] + stretch[skip + 1 :] for skip in range(reach)] if edits else [stretch]
+        The guest is cut into so many pieces that one has at most one edit. Skipping the right character of
+        that piece leaves a gram of the host, or one with a gap.
+        """
+        edits = _window_edits(len(text), self.criteria.threshold, weight)
+        width, gram = _pieces(len(text), edits)
+        reach, grams = gram + (edits > 0), []
+        for offset in range(0, len(text) - width + 1, width):
+            piece = text[offset : offset + width]
+            # Around a space a gram takes in two words, and is far rarer than any gram of one common word.
+            start = max(min(piece.find(" ") - reach // 2, width - reach), 0)
+            stretch = piece[start : start + reach]
+            grams += [stretch[:skip] + stretch[skip + 1 :] for skip in range(reach)] if edits else [stretch]
+        return Signatures(FRAGMENTS, len(text), letters, edits, _hashed(grams, FRAGMENTS + (edits > 1)))
+
+    def _by_all_grams(self, texts: list[str], size: int, letters: int) -> Signatures:
+        """A host's answer to ``_by_chosen_grams``: every gram that a guest can have chosen."""
+        signatures = []
+        for gram, gapped in _gram_shapes(size, self.shortest, self.criteria.threshold):
+            grams = [text[start : start + gram + gapped] for text in texts for start in range(len(text) - gram + 1)]
+            if gapped:
+                grams = [stretch[:gap] + stretch[gap + 1 :] for stretch in grams for gap in range(1, gram + 1)]
+            signatures += _hashed(grams, FRAGMENTS + gapped)
+        return Signatures(FRAGMENTS, size, letters, 0, signatures)
 
 
 def _window_edits(span: int, threshold: float, weight: float) -> int:
@@ -127,9 +128,9 @@ def _pieces(span: int, edits: int) -> tuple[int, int]:
 
 
 @cache
-def _gram_shapes(size: int, span: int, shortest: int, threshold: float) -> set[tuple[int, bool]]:
+def _gram_shapes(size: int, shortest: int, threshold: float) -> set[tuple[int, bool]]:
     """The gram sizes of all possible guests, and whether the host may have a gap in such a gram."""
-    longest_guest = {similarity.WINDOW_WEIGHT: int(size / similarity.UNEVEN_RATIO), similarity.SHARED_WORD_WEIGHT: span}
+    longest_guest = {similarity.WINDOW_WEIGHT: int(size / similarity.UNEVEN_RATIO), similarity.SHARED_WORD_WEIGHT: size}
     return {
         (_pieces(guest, edits)[1], edits > 1)
         for weight, longest in longest_guest.items()
@@ -159,5 +160,5 @@ def _droppable(span: int, ratio: float) -> int:
     return int(span * (1 - ratio / (2 - ratio)) + TOLERANCE)
 
 
-def _hashed(texts: Iterator[str] | list[str], route: int) -> list[int]:
-    return [xxh3_64_intdigest(text, route) >> 1 for text in set(texts)]
+def _hashed(texts: list[str], seed: int) -> list[int]:
+    return [xxh3_64_intdigest(text, seed) >> 1 for text in set(texts)]

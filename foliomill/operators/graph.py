@@ -1,13 +1,18 @@
-"""Chains and clusters over tables of links. Each step is checkpointed, so lineage stays short."""
+"""Chains and clusters over tables of links. Each step is written out, so lineage stays short."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.joins import Measured, lookup, measure
+from foliomill.session import materialize_as_table
 
-_JUMPS_PER_STEP = 3
+_JUMPS_PER_STEP = 4
+_BATCHES_AT_A_TIME = 200
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -19,7 +24,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     is_root = F.col("node") == F.col("target")
     progress = [F.count_if(~F.col("done")).alias("open"), F.max("hops").alias("longest")]
     start = links.select("node", "target", (~is_root).cast("long").alias("hops"), is_root.alias("done"))
-    state = measure(start, *progress)
+    state = _step(start, *progress)
     while state.summary["open"]:
         if state.summary["longest"] > state.count:
             raise ValueError("The links hold a cycle.")
@@ -29,39 +34,51 @@ def chain_roots(links: DataFrame) -> DataFrame:
             jumped = lookup(jumped, onward, ["target"], "inner").selectExpr(
                 "node", "next.target", "hops + next.hops AS hops", "next.done"
             )
-        state = measure(state.rows.where("done").unionByName(jumped).hint("rebalance"), *progress)
+        state = _step(state.rows.where("done").unionByName(jumped).hint("rebalance"), *progress)
     return state.rows.select("node", F.col("target").alias("root"), F.col("hops").cast("int"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of a ``node, other`` edge table with one node of its ``component``.
+    """Label each ``node`` of a ``node, other`` table of whole numbers with one node of its ``component``.
 
-    In each step every node merges into the neighbour with the lowest hash, and the edges between merged
-    nodes form the next, smaller graph (randomised contraction; Bögeholz, Brand and Todor, 2020). A hub
-    costs only a pre-aggregated minimum, and the steps are logarithmic in the number of nodes.
+    In each step the nodes draw lots, and each merges into the luckiest node that the edges of any one
+    partition connect it with. The edges between merged nodes form the next, much smaller graph
+    (randomised contraction; Bögeholz, Brand and Todor, 2020). Edges are partitioned by both ends, so a
+    hub is spread over all tasks, and the steps are at worst logarithmic in the number of nodes.
     """
-    graph = measure(_both_ways(edges))
+    graph = _step(edges.select("node", "other").distinct())
     merges: list[Measured] = []
-    for step in count():
-        closed = graph.rows.select("node", F.explode(F.array("node", "other")).alias("other"))
-        lowest = F.min(F.struct(F.xxhash64("other", F.lit(step)), "other"))["other"]
-        merged = measure(closed.groupBy("node").agg(lowest.alias("component")))
-        merges.append(merged)
+    while graph.count or not merges:
+        lots = [f"xxhash64({end}, {len(merges)}) AS {end}_lot" for end in ("node", "other")]
+        local = graph.rows.selectExpr("*", *lots).mapInArrow(_local_components, "node long, component long, lot long")
+        merges.append(_step(local.groupBy("node").agg(F.min_by("component", "lot").alias("component"))))
         contracted = graph.rows
         for _ in range(2):
-            contracted = lookup(contracted, merged, ["node"]).selectExpr("other AS node", "component AS other")
-        graph = measure(contracted.where("node != other").distinct())
-        if not graph.count:
-            break
+            contracted = lookup(contracted, merges[-1], ["node"]).selectExpr("other AS node", "component AS other")
+        graph = _step(contracted.where("node != other").distinct())
 
     components = merges.pop().rows
     for merged in reversed(merges):
-        final = components.selectExpr("node AS component", "component AS final")
-        components = merged.rows.join(final, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        final = _step(components.selectExpr("node AS component", "component AS final"))
+        components = lookup(merged.rows, final, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+def _step(rows: DataFrame, *summary: Column) -> Measured:
+    return measure(rows, *summary, keep=materialize_as_table)
+
+
+def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each node the luckiest node of its component among the edges at hand, a bounded number at a time."""
+    while held := list(islice(batches, _BATCHES_AT_A_TIME)):
+        edges = pa.Table.from_batches(held)
+        ends, lots = (np.concatenate([edges[f"node{kind}"], edges[f"other{kind}"]]) for kind in ("", "_lot"))
+        nodes, first, ends = np.unique(ends, return_index=True, return_inverse=True)
+        by_luck = np.argsort(lots[first])
+        nodes, lots, ends = nodes[by_luck], lots[first][by_luck], np.argsort(by_luck)[ends].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes[root], "lot": lots[root]})

@@ -1,7 +1,8 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ class Measured:
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
-def measure(rows: DataFrame, *summary: Column) -> Measured:
+def measure(rows: DataFrame, *summary: Column, keep: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
     """Checkpoint ``rows`` and take their size, along with any ``summary`` aggregates."""
-    rows = materialize(rows)
+    rows = keep(rows)
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     totals = rows.agg(F.count("*"), F.sum(row_bytes), *summary).collect()[0]
     return Measured(rows, totals[0], totals[1] or 0, totals)
@@ -68,17 +69,22 @@ def tiled_join(
     *,
     rows_per_key: int | None = None,
     tasks: int | None = None,
+    probe: Callable[[float], Sequence[DataFrame]] | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which no task gets much more than ``tile_rows`` rows of one key.
 
     The rows of a crowded key are cut into parts on both sides, and each combination of parts is joined
     on its own. Every pair of rows meets in exactly one such tile, so the result is that of a plain join.
-    A known bound on ``rows_per_key`` spares the search for crowded keys. ``tasks`` fixes the parallelism
-    of a join that multiplies rows, whose cost Spark cannot tell from its input.
+
+    Crowded keys are found by counting a fraction of both sides; an error there affects only the balance.
+    ``probe`` may supply that fraction more cheaply, and a known bound on ``rows_per_key`` may spare the
+    count. ``tasks`` fixes the parallelism of a join whose cost Spark cannot tell from its input.
     """
     on = list(on)
     if rows_per_key is None or rows_per_key > tile_rows:
-        crowded = measure(_crowded_keys(left, right, on, tile_rows, split_right=how == "inner"))
+        fraction = min(_ROWS_PROBED_PER_TILE / tile_rows, 1.0)
+        probed = probe(fraction) if probe else [side.sample(fraction, seed=0) for side in (left, right)]
+        crowded = measure(_crowded_keys(probed if how == "inner" else probed[:1], on, fraction * tile_rows))
         if crowded.count:
             left = _dealt_to_tiles(left, crowded, on, own="_left", other="_right")
             right = _dealt_to_tiles(right, crowded, on, own="_right", other="_left")
@@ -88,25 +94,14 @@ def tiled_join(
     return left.join(right.hint("merge"), on, how).drop("_left_part", "_right_part")
 
 
-def _crowded_keys(
-    left: DataFrame, right: DataFrame, on: list[str], tile_rows: int, split_right: bool
-) -> DataFrame:
-    """Estimate into how many parts each side of a key must be cut. An error here only affects balance."""
-    fraction = min(_ROWS_PROBED_PER_TILE / tile_rows, 1.0)
-    key = F.xxhash64(*on).alias("_key")
-    keys = left.select(key, F.lit(True).alias("is_left"))
-    if split_right:
-        keys = keys.union(right.select(key, F.lit(False)))
-
-    def parts(side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(side) / (fraction * tile_rows)), F.lit(1))
-
-    return (
-        keys.sample(fraction, seed=0)
-        .groupBy("_key")
-        .agg(parts(F.col("is_left")).alias("_left_parts"), parts(~F.col("is_left")).alias("_right_parts"))
-        .where("_left_parts * _right_parts > 1")
-    )
+def _crowded_keys(sides: Sequence[DataFrame], on: list[str], rows_per_part: float) -> DataFrame:
+    """Into how many parts each side of a key must be cut, for the keys that need more than one tile."""
+    keys = [side.select(F.xxhash64(*on).alias("_key"), F.lit(index).alias("side")) for index, side in enumerate(sides)]
+    parts = [
+        F.expr(f"greatest(ceil(count_if(side = {index}) / {rows_per_part}D), 1) AS {side}_parts")
+        for index, side in enumerate(("_left", "_right"))
+    ]
+    return reduce(DataFrame.union, keys).groupBy("_key").agg(*parts).where("_left_parts * _right_parts > 1")
 
 
 def _dealt_to_tiles(rows: DataFrame, crowded: Measured, on: list[str], own: str, other: str) -> DataFrame:

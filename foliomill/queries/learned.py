@@ -40,6 +40,6 @@ def learned_nameless_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The pages with content to learn from, and the held-out ones without their answers."""
     pages = distinct_pages(read_dataset(spark, data_dir, "page_extracts").where(F.col("content").isNotNull()))
-    pages = pages.repartition(spark.sparkContext.defaultParallelism, *PAGE_KEY)
+    pages = pages.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(*PAGE_KEY))
     held_out = is_held_out_file(F.col("path"))
     return pages.where(~held_out), pages.where(held_out).drop("extract")

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomill.sources.files import glob_escaped
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -58,6 +60,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but through Parquet files; loops must use this.
+
+    A checkpoint inherits its plan's size estimate, and a join multiplies estimates. After a dozen steps
+    they have millions of digits, and Spark spends hours multiplying them.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(folder))
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """Return the Hadoop file system and path objects for ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

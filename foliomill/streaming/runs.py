@@ -3,12 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def append_to_table(stream: DataFrame, checkpoint: str, table: str, table_format: str = "parquet") -> None:
     """Append everything available to a catalog table. The sink's commit log makes it exactly once."""
-    _until_caught_up(stream, checkpoint).format(table_format).toTable(table).awaitTermination()
+    _until_caught_up(stream, checkpoint, lambda writer: writer.format(table_format).toTable(table))
     stream.sparkSession.catalog.refreshTable(table)
 
 
@@ -25,8 +27,20 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, f"{query_id}-{batch_id}")
 
-    _until_caught_up(stream, checkpoint).outputMode(mode).foreachBatch(process).start().awaitTermination()
+    _until_caught_up(stream, checkpoint, lambda writer: writer.outputMode(mode).foreachBatch(process).start())
 
 
-def _until_caught_up(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def _until_caught_up(
+    stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]
+) -> None:
+    spark = stream.sparkSession
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    # By default a file stream spends a whole task on looking up each file of a batch. A query copies
+    # the session's settings as it starts, so the caller's value is put back at once.
+    own_value = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(own_value), spark.sparkContext.defaultParallelism))
+    try:
+        query = start(writer)
+    finally:
+        spark.conf.set(_LISTING_TASKS, own_value)
+    query.awaitTermination()
