@@ -26,6 +26,7 @@ _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r
 _INHERITED = (b"/Resources", b"/MediaBox", b"/CropBox", b"/Rotate")
 _LETTER_BOX = [b"0", b"0", b"612", b"792"]
 _POINTS_PER_INCH = 72
+_MAX_NESTING = 100
 _MALFORMED = (ValueError, LookupError, TypeError, AttributeError, ArithmeticError, zlib.error)
 
 
@@ -167,7 +168,7 @@ def _leaves(objects: Objects) -> Iterator[dict]:
 
 def _value_at(data: bytes, at: int) -> tuple[object, int]:
     unclosed: list[list] = []
-    while token := _TOKEN.match(data, at):
+    while len(unclosed) < _MAX_NESTING and (token := _TOKEN.match(data, at)):
         at = token.end()
         value = int(token[1]) if token[1] else token[2]
         if value in (b"<<", b"["):

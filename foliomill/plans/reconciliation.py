@@ -22,24 +22,24 @@ def stored_names(spark: SparkSession, table: str) -> DataFrame:
 
 def stored_sections(spark: SparkSession, table: str, pages_per_part: int | None = None) -> DataFrame:
     """Each document's pages and texts per extracted name."""
-    return sections(spark.table(table), pages_per_part=pages_per_part)
+    return sections(StoredTable(spark, table).read(), pages_per_part=pages_per_part)
 
 
 def reconcile(spark: SparkSession, table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every row of the page ``table``, with the preferred spelling of its name as ``match``."""
-    pages = spark.table(table)
+    pages = StoredTable(spark, table).read()
     return with_matches(pages, _name_map(pages, threshold))
 
 
 def reconciled_sections(spark: SparkSession, table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each document's pages and joined text per preferred name."""
-    pages = spark.table(table)
+    pages = StoredTable(spark, table).read()
     return sections_by_match(with_matches(distinct_pages(pages), _name_map(pages, threshold)))
 
 
 def person_index(spark: SparkSession, table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The whole archive by preferred name."""
-    pages = spark.table(table)
+    pages = StoredTable(spark, table).read()
     return index_by_person(with_matches(distinct_pages(pages), _name_map(pages, threshold)))
 
 

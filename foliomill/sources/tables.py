@@ -37,9 +37,7 @@ class StoredTable:
         self.spark = spark
         self.name = checked_name(name)
         self.key = list(key)
-        database, _, table = name.rpartition(".")
-        location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-        self._folder = f"{location.rstrip('/')}/{table.lower()}_history"
+        self._folder = table_folder(spark, f"{name}_history")
 
     def exists(self) -> bool:
         return bool(self._finished_changes())
@@ -135,6 +133,13 @@ def checked_name(name: str) -> str:
     return name
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where a table of this name belongs in its database's folder."""
+    database, _, table = checked_name(name).rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{location.rstrip('/')}/{table.lower()}"
+
+
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
     name = f"foliomill_{uuid.uuid4().hex}"

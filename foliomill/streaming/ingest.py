@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint
-from foliomill.functions.paths import file_name_of
+from foliomill.functions.paths import file_name_of, folder_of
 from foliomill.operators.documents import PageReader, pages_of
 from foliomill.operators.extraction import with_extract
 from foliomill.plans.ingest import publish_quarantine, quarantine_of, text_table_of
+from foliomill.session import hadoop_path
 from foliomill.sources.datasets import ANY_FILE_AGE
 from foliomill.sources.files import glob_escaped
 from foliomill.sources.folders import Folder, list_folder, with_file_details
@@ -29,12 +30,17 @@ def stream_folder(spark: SparkSession, folder: Folder | str, files_per_batch: in
     delivers a path once, even if it is rewritten, and skips names that start with ``_`` or ``.``.
     """
     folder = Folder.of(folder)
+    file_system, root = hadoop_path(spark, folder.location)
+    is_direct_child = folder_of(F.col("path")).endswith(file_system.makeQualified(root).toUri().getPath().rstrip("/"))
     return (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", ANY_FILE_AGE)
+        # Without this, Spark 4.1 repeats all files of a batch for each name that holds a character like "[".
+        .option("recursiveFileLookup", True)
         .load(glob_escaped(folder.location))
+        .where(is_direct_child)
         .select(
             F.concat(F.lit(folder.scheme + folder.prefix), file_name_of(F.col("path"))).alias("path"),
             F.col("modificationTime").alias("modification_time"),

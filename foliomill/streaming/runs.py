@@ -5,13 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foliomill.sources.tables import table_folder
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def append_to_table(stream: DataFrame, checkpoint: str, table: str, table_format: str = "parquet") -> None:
     """Append everything available to a catalog table. The sink's commit log makes it exactly once."""
-    _until_caught_up(stream, checkpoint, lambda writer: writer.format(table_format).toTable(table))
-    stream.sparkSession.catalog.refreshTable(table)
+    spark = stream.sparkSession
+    # With its folder named, the table is found again by a later session whose catalog does not persist.
+    options = {} if spark.catalog.tableExists(table) else {"path": table_folder(spark, table)}
+    _until_caught_up(stream, checkpoint, lambda writer: writer.toTable(table, table_format, **options))
+    spark.catalog.refreshTable(table)
 
 
 def for_each_batch(

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from foliomill.operators import joins
 from foliomill.session import SHARED_FOLDER_SETTING, build_session
 from foliomill.shipping import ship_package
 from foliomill.sources.tables import scratch_database
@@ -53,3 +54,16 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
+    """Make small inputs take the paths meant for large ones: no broadcasts, and tiny tiles."""
+    configure(
+        {
+            joins.BROADCAST_BYTES: -1,
+            joins.LOOKUP_TILE_ROWS: 5,
+            joins.PAIR_TILE_ROWS: 5,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )

@@ -32,7 +32,7 @@ def as_tuples(value):
 
 
 def rows_of(result):
-    return [as_tuples(row) for row in result.toArrow().to_pylist()]
+    return list(zip(*[as_tuples(column.to_pylist()) for column in result.toArrow().columns], strict=True))
 
 
 def assert_rows(result, expected):
