@@ -82,7 +82,9 @@ def _weighted_comparisons(left: str, right: str) -> Iterator[_Comparison]:
             yield one, other, SHARED_WORD_WEIGHT * thirds / 3, True
 
 
-def _best_of(comparisons: Callable[[str, str], Iterable[_Comparison]], left: Column | str, right: Column | str) -> Column:
+def _best_of(
+    comparisons: Callable[[str, str], Iterable[_Comparison]], left: Column | str, right: Column | str
+) -> Column:
     """Python only lists the comparisons of a batch; NumPy carries them out together."""
 
     @F.arrow_udf(DoubleType())

@@ -33,23 +33,25 @@ def judge_pairs(pairs: DataFrame, matcher: PipelineModel) -> DataFrame:
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     """Describe how well the words of two names pair up. Swapping the names changes no feature."""
-    prepared = pairs.select(
-        F.struct("*").alias("pair"), clean_label(F.col("left_name")).alias("a"), clean_label(F.col("right_name")).alias("b")
-    ).selectExpr("*", "split(a, ' ') AS a_words", "split(b, ' ') AS b_words")
+    a, b = (clean_label(F.col(name)) for name in ("left_name", "right_name"))
+    cleaned = pairs.select(F.struct("*").alias("pair"), a.alias("a"), b.alias("b"))
+    prepared = cleaned.selectExpr("*", "split(a, ' ') AS a_words", "split(b, ' ') AS b_words")
     in_order = [F.concat_ws(" ", F.sort_array(words)) for words in ("a_words", "b_words")]
     scored = prepared.withColumns({"whole": plain_score("a", "b"), "in_order": plain_score(*in_order)})
     overall = """array(
         whole, in_order, levenshtein(a, b), abs(length(a) - length(b)), least(length(a), length(b)),
         least(size(a_words), size(b_words)), greatest(size(a_words), size(b_words))
     )"""
-    ends = [f"zip_with({_ends('a_words')}, {_ends('b_words')}, (x, y) -> {measure})" for measure in (_LIKENESS, _OPENING_LIKENESS, _SURPLUS)]
+    ends = [_at_both_ends(measure) for measure in (_LIKENESS, _OPENING_LIKENESS, _SURPLUS)]
     pairings = [_pairing(likeness) for likeness in (_LIKENESS, _OPENING_LIKENESS)]
     features = F.expr(f"transform(concat({', '.join([overall, *ends, *pairings])}), feature -> coalesce(feature, 0D))")
     return scored.select("pair.*", array_to_vector(features).alias("features"))
 
 
-def _ends(words: str) -> str:
-    return f"array(element_at({words}, 1), element_at({words}, -1))"
+def _at_both_ends(measure: str) -> str:
+    """SQL for a measure of the two first words and of the two last words."""
+    ends = ", ".join(f"array(element_at({words}, 1), element_at({words}, -1))" for words in ("a_words", "b_words"))
+    return f"zip_with({ends}, (x, y) -> {measure})"
 
 
 def _pairing(likeness: str) -> str:

@@ -67,11 +67,12 @@ def _candidates(pages: DataFrame) -> DataFrame:
         .withColumn("unbroken", F.col("word2").rlike(f"^[{WORD_CHARACTERS}]"))
         .selectExpr("*", *[f"{_mentions(word)} AS {word}_mentions" for word in ("word1", "word2", "word3")])
     )
+    name = "IF(word1 IS NULL, NULL, struct(firstname, lastname))"
     clues = ", ".join(f"hash({kind}, {clue})" for kind, clue in enumerate(_CLUES))
     return (
         windows.selectExpr("*", _DIVISIONS)
         .where("size = 1 OR (size = 2 AND word2_capital) OR (size = 3 AND word3_capital AND unbroken)")
-        .selectExpr(*pages.columns, "IF(word1 IS NULL, NULL, struct(firstname, lastname)) AS name", f"array({clues}) AS clues")
+        .selectExpr(*pages.columns, f"{name} AS name", f"array({clues}) AS clues")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.text import sorted_words
 from foliomill.operators.joins import Measured, lookup, measure
+from foliomill.session import materialize
 
 # A label's role: it may be another's match, it looks for a match, or both.
 OFFERED, BOTH, SEEKS = range(3)
@@ -79,4 +80,7 @@ class LabelSet:
 
     def describe(self, rows: DataFrame, id_column: str, *columns: Column) -> DataFrame:
         """Add ``columns`` of the entry whose id is in ``id_column``."""
+        if not self.table.is_small:
+            # The search for hot ids must not run the join that produced them a second time.
+            rows = materialize(rows)
         return lookup(rows, self.table.select(F.expr(f"id AS {id_column}"), *columns), [id_column])

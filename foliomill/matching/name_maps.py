@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foliomill.functions.names import clean_label, is_named, label
+from foliomill.functions.text import is_blank
 from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria
 from foliomill.matching.labels import LabelSet
 from foliomill.matching.search import all_matches, best_matches
@@ -63,8 +64,9 @@ def match_clean_names(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -
     cleaned = materialize(names.withColumn("label", clean_label(F.col("name"))))
     firsts = cleaned.groupBy("label").agg(F.min("rank").alias("rank"), F.min_by("name", "rank").alias("name"))
     matched = _with_targets(LabelSet.of(firsts), criteria, F.col("name"))
+    by_label = measure(matched.selectExpr("label", "name AS first", "match", "score"))
     repeats = "name != first AND label != ''"
-    return lookup(cleaned, measure(matched.selectExpr("label", "name AS first", "match", "score")), ["label"]).selectExpr(
+    return lookup(cleaned, by_label, ["label"]).selectExpr(
         *names.columns,
         f"CASE WHEN {repeats} THEN first WHEN name = first THEN match ELSE name END AS match",
         f"CASE WHEN {repeats} THEN 100D ELSE score END AS score",
@@ -89,24 +91,21 @@ def doubtful_matches(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) ->
     ``chained``: the match maps to yet another name. ``tied``: another label scores the same.
     ``shared_label``: several names have the winning label.
     """
-    labelled = materialize(_labelled(names))
-    labels = LabelSet.of(
-        labelled.groupBy("label").agg(
-            F.min("rank").alias("rank"), F.expr("struct(max_by(name, rank) AS match, count(*) > 1 AS shared) AS bearer")
-        )
-    )
+    bearers = {"first_rank": F.min("rank"), "last": F.max_by("name", "rank"), "bearers": F.count("*")}
+    worded = _labelled(names).where(~is_blank(F.col("label")))
+    described = materialize(worded.withColumns({name: value.over(_namesakes()) for name, value in bearers.items()}))
+
+    # Ties are between labels, so only each label's first bearer takes part in the search.
+    labels = LabelSet.of(described.where("rank = first_rank"))
     best = measure(best_matches(labels, criteria, flag_ties=True))
-    winners = lookup(best.rows, best.select(F.expr("seeker AS offer"), F.lit(True).alias("moves")), ["offer"])
-    winners = labels.describe(winners, "offer", F.col("bearer"))
-    own = labels.rows.selectExpr("id AS seeker", "label", "rank AS first_rank", "bearer AS own")
-    # The later bearers of a shared label all map to the last one, which therefore never moves on.
-    verdict = """IF(
-        rank > first_rank,
-        struct(own.match, 100D AS score, false AS chained, false AS tied, true AS shared_label),
-        struct(bearer.match, score, moves IS NOT NULL AND NOT bearer.shared AS chained, tied, bearer.shared AS shared_label)
-    ) AS verdict"""
-    judged = labelled.join(own.join(winners, "seeker", "left"), "label").selectExpr("name", verdict)
-    return judged.select("name", "verdict.*").where("score IS NOT NULL AND (chained OR tied OR shared_label)")
+    matched = lookup(best.rows, best.select(F.expr("seeker AS offer"), F.expr("true AS moves_on")), ["offer"])
+    matched = labels.describe(matched, "offer", F.expr("last AS match"), F.expr("bearers > 1 AS shared_label"))
+    firsts = labels.describe(matched, "seeker", F.col("name")).selectExpr(
+        "name", "match", "score", "moves_on IS NOT NULL AND NOT shared_label AS chained", "tied", "shared_label"
+    )
+    # The later bearers all map to the last one, which therefore never moves on.
+    later = described.where("rank > first_rank").selectExpr("name", "last", "100D", "false", "false", "true")
+    return firsts.where("chained OR tied OR shared_label").union(later)
 
 
 def name_roots(name_map: DataFrame) -> DataFrame:
@@ -126,7 +125,9 @@ def cluster_names(names: DataFrame, criteria: Criteria) -> DataFrame:
             "id", "name", "coalesce(component, id) AS component"
         )
     )
-    clusters = members.groupBy("component").agg(F.min_by("name", "id").alias("cluster"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min_by("name", "id").alias("cluster"), F.count("*").alias("cluster_size")
+    )
     return lookup(members, measure(clusters), ["component"]).select("name", "cluster", "cluster_size")
 
 

@@ -19,8 +19,8 @@ def all_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
     if not criteria.shared_word_suffices:
         return scored
     close = measure(scored)
-    others = lookup(shared_words.all_offers(labels), close, ["seeker", "offer"]).where("score IS NULL")
-    return close.rows.union(_at_shared_word_score(others))
+    sharing = lookup(shared_words.all_offers(labels), close, ["seeker", "offer"], rows_per_key=1)
+    return close.rows.union(_at_shared_word_score(sharing.where("score IS NULL")))
 
 
 def best_matches(labels: LabelSet, criteria: Criteria, flag_ties: bool = False) -> DataFrame:
@@ -43,16 +43,16 @@ def best_matches_with_ties(labels: LabelSet, criteria: Criteria, weight: str) ->
     for side in ("seeker", "offer"):
         details = F.expr(f"struct({weight} AS weight, words, length(label) AS size) AS {side}_details")
         matches = labels.describe(matches, side, details)
-    columns = "seeker", "offer", "score", "offer_details.weight AS ties"
+    tallies = matches.withColumn("ties", F.col("offer_details.weight"))
     if criteria.shared_word_suffices:
-        uneven = are_uneven("seeker_details.size", "offer_details.size")
+        # Pairs that owe their score to a shared word are not counted one by one, but in totals per seeker.
         by_word = F.expr(f"score = {SHARED_WORD_WEIGHT} AND arrays_overlap(seeker_details.words, offer_details.words)")
-        earliest = _at_shared_word_score(shared_words.earliest_offers(labels)).withColumn("ties", F.lit(0))
-        totals = shared_words.offer_totals(labels, weight).selectExpr("seeker", "NULL", f"{SHARED_WORD_WEIGHT}D", "total")
-        # The totals already count the pairs that owe their score to a shared word.
-        tallies = matches.where(~(uneven & by_word)).selectExpr(*columns).union(earliest).union(totals)
-    else:
-        tallies = matches.selectExpr(*columns)
+        totals = shared_words.offer_totals(labels, weight).withColumn("score", F.lit(SHARED_WORD_WEIGHT))
+        tallies = (
+            tallies.where(~(by_word & are_uneven("seeker_details.size", "offer_details.size")))
+            .unionByName(totals.withColumnRenamed("total", "ties"), allowMissingColumns=True)
+            .unionByName(_at_shared_word_score(shared_words.earliest_offers(labels)), allowMissingColumns=True)
+        )
     return (
         tallies.groupBy("seeker", "score")
         .agg(F.min("offer").alias("offer"), F.sum("ties").alias("ties"))

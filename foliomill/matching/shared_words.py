@@ -44,8 +44,9 @@ def offer_totals(labels: LabelSet, weight: str) -> DataFrame:
     )
     totals = _uneven_classes(labels, _by_word_set(seekers.where(~wordy), "seeker"), classes).select("seeker", "total")
     if labels.most_words > _MOST_WORDS_FOR_SETS:
-        for pairs in _pairs(labels, seekers.where(wordy), offers), _pairs(labels, seekers.where(~wordy), offers.where(wordy)):
-            totals = totals.union(labels.describe(pairs, "offer", F.col(weight)).select("seeker", weight))
+        listed = _pairs(labels, seekers.where(wordy), offers)
+        listed = listed.union(_pairs(labels, seekers.where(~wordy), offers.where(wordy)))
+        totals = totals.union(labels.describe(listed, "offer", F.col(weight)).select("seeker", weight))
     return totals.groupBy("seeker").agg(F.sum("total").alias("total"))
 
 

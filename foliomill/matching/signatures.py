@@ -145,7 +145,8 @@ def _salted_masks(span: int, for_host: bool, threshold: float, budget: int) -> l
     """A host has the masks for its own span, and a guest those for every span that its host may have."""
     host_spans = [span] if for_host else range(span, int(span * (200 / threshold - 1)) + 1)
     radii = {_most_edits(host_span, threshold) for host_span in host_spans}
-    return [(mask, *_hashed([f"{radius} {mask}"], LETTERS)) for radius in radii for mask in covering_masks(radius, budget)]
+    masks = [(radius, mask) for radius in radii for mask in covering_masks(radius, budget)]
+    return [(mask, *_hashed([f"{radius} {mask}"], LETTERS)) for radius, mask in masks]
 
 
 @cache

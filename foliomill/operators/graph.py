@@ -60,7 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop().rows
     for merged in reversed(merges):
         final = _step(components.selectExpr("node AS component", "component AS final"))
-        components = lookup(merged.rows, final, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+        followed = lookup(merged.rows, final, ["component"])
+        components = followed.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 

@@ -53,11 +53,17 @@ def measure(rows: DataFrame, *summary: Column, keep: Callable[[DataFrame], DataF
     return Measured(rows, totals[0], totals[1] or 0, totals)
 
 
-def lookup(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with few rows per key: by broadcast if it is small, else with hot keys split."""
+def lookup(
+    rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left", rows_per_key: int | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table with few rows per key: by broadcast if it is small, else with hot keys split.
+
+    Finding the hot keys reads the key columns of ``rows`` one more time, unless ``rows_per_key`` rules them out.
+    """
     if table.is_small:
         return rows.join(table.join_side(), list(on), how)
-    return tiled_join(rows, table.rows, on, setting(rows.sparkSession, LOOKUP_TILE_ROWS), how)
+    tile_rows = setting(rows.sparkSession, LOOKUP_TILE_ROWS)
+    return tiled_join(rows, table.rows, on, tile_rows, how, rows_per_key=rows_per_key)
 
 
 def tiled_join(

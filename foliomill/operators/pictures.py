@@ -30,12 +30,11 @@ def inspect_jpegs(decoded: DataFrame) -> DataFrame:
     The others get the status ``not_jpeg`` or ``truncated``.
     """
     payload = F.col("payload")
-    sized = decoded.withColumn(
-        "size", jpeg_size(F.when(F.startswith(payload, F.lit(JPEG_START)) & F.endswith(payload, F.lit(JPEG_END)), payload))
-    )
+    starts, ends = F.startswith(payload, F.lit(JPEG_START)), F.endswith(payload, F.lit(JPEG_END))
+    sized = decoded.withColumn("size", jpeg_size(F.when(starts & ends, payload)))
     status = (
         F.when(F.col("status") != OK, F.col("status"))
-        .when(~F.startswith(payload, F.lit(JPEG_START)), "not_jpeg")
+        .when(~starts, "not_jpeg")
         .when(F.col("size").isNull(), "truncated")
         .otherwise(OK)
     )

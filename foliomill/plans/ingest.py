@@ -57,14 +57,15 @@ def extracted_pages(outcomes: DataFrame, model: Endpoint) -> DataFrame:
 def store_page_texts(documents: DataFrame, table: str, reader: PageReader, waves: int = 1) -> DataFrame:
     """Read the documents that ``table`` does not hold yet into it, and return all its pages.
 
-    The files are committed in ``waves`` equal shares, so a stop loses the work of one share at most.
+    All files are read, and committed in ``waves`` equal shares, so a stop loses the work of one share at most.
     """
     spark = documents.sparkSession
     stage = StoredTable(spark, table)
     if stage.exists():
         documents = documents.join(stage.read().select("path").distinct(), "path", "left_anti")
     for wave in range(waves):
-        stage.append(reader(documents.where(F.pmod(F.xxhash64("path"), F.lit(waves)) == wave)))
+        share = documents.where(F.pmod(F.xxhash64("path"), F.lit(waves)) == wave) if waves > 1 else documents
+        stage.append(reader(share))
     publish_quarantine(spark, quarantine_of(table), table)
     return docs.pages_of(spark.table(table))
 
@@ -100,7 +101,6 @@ def validate_documents(documents: DataFrame, quarantine: str, strict: bool = Fal
 
 def publish_quarantine(spark: SparkSession, view: str, *outcome_tables: str) -> None:
     """Show the problems in stored outcomes as a view, which cannot fall out of step with them."""
-    selects = [
-        f"SELECT path, status, reason FROM {checked_name(table)} WHERE status != '{docs.OK}'" for table in outcome_tables
-    ]
-    spark.sql(f"CREATE OR REPLACE VIEW {checked_name(view)} AS {' UNION ALL '.join(selects)}")
+    select = f"SELECT path, status, reason FROM {{}} WHERE status != '{docs.OK}'"
+    problems = " UNION ALL ".join(select.format(checked_name(table)) for table in outcome_tables)
+    spark.sql(f"CREATE OR REPLACE VIEW {checked_name(view)} AS {problems}")

@@ -70,7 +70,8 @@ def link_people(
 ) -> DataFrame:
     """Replace ``table`` by the pages with their ``person_id``, and return the link of each distinct name."""
     links = materialize(people.identify(people.extracted_names(pages), register, Criteria(threshold), count_ties=True))
-    StoredTable(pages.sparkSession, table).replace(people.with_person_ids(pages, links).select(*pages.columns, "person_id"))
+    linked = people.with_person_ids(pages, links)
+    StoredTable(pages.sparkSession, table).replace(linked.select(*pages.columns, "person_id"))
     return links
 
 

@@ -7,7 +7,7 @@ from foliomill.backends.recognizers import text_layer
 from foliomill.backends.renderers import SinglePageRenderer
 from foliomill.backends.stand_ins import stand_in
 from foliomill.functions.images import to_base64
-from foliomill.functions.names import name_parts
+from foliomill.functions.names import NAME_PARTS, name_parts
 from foliomill.operators import layout, pictures
 from foliomill.operators.documents import embedded_scans, pages_of, read_text_layers, split_pages
 from foliomill.operators.pages import PAGE_KEY
@@ -27,7 +27,8 @@ def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_pages_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per page of each readable file, with its size at 300 dpi and its payload as base64."""
-    pages = ingest.store_page_payloads(_pdf_files(spark, data_dir), scratch_table(spark, "payloads"), SinglePageRenderer())
+    table = scratch_table(spark, "payloads")
+    pages = ingest.store_page_payloads(_pdf_files(spark, data_dir), table, SinglePageRenderer())
     return pages.select(*PAGE_KEY, "width_px", "height_px", to_base64(F.col("payload")).alias("page_encoded_img"))
 
 
@@ -56,7 +57,8 @@ def encode_page_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored picture's status, byte count, digest and pixel size."""
-    return pictures.inspect_jpegs(pictures.decode_pictures(read_dataset(spark, data_dir, "page_images"))).drop("payload")
+    decoded = pictures.decode_pictures(read_dataset(spark, data_dir, "page_images"))
+    return pictures.inspect_jpegs(decoded).drop("payload")
 
 
 def line_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +91,8 @@ def split_pdfs_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, table = _ingested(spark, data_dir)
     folder = new_folder(spark, "sections")
     written = publishing.write_person_pdfs(documents, table, folder)
-    return written.join(publishing.read_back(written, folder).hint("merge"), ["file_name", "page_number"]).select(
-        "path", "source_page", "firstname", "lastname", "page_number", "content", F.col("file_name").alias("output_file")
-    )
+    read = written.join(publishing.read_back(written, folder).hint("merge"), ["file_name", "page_number"])
+    return read.selectExpr("path", "source_page", *NAME_PARTS, "page_number", "content", "file_name AS output_file")
 
 
 def reingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint
 from foliomill.functions.paths import file_name_of, folder_of
-from foliomill.operators.documents import PageReader, pages_of
+from foliomill.operators.documents import PageReader, pages_of, problems_of, validate
 from foliomill.operators.extraction import with_extract
 from foliomill.plans.ingest import publish_quarantine, quarantine_of, text_table_of
 from foliomill.session import hadoop_path
@@ -75,12 +75,9 @@ def ingest_new_files(
 def _record_empty_files(spark: SparkSession, folder: Folder, table: str) -> str:
     """The file source marks an empty file as seen without giving a row for it, so look for them."""
     stored = StoredTable(spark, f"{table}_empty_files")
-    empty = (
-        with_file_details(list_folder(spark, folder))
-        .where(F.col("length") == 0)
-        .select(F.concat(F.lit(folder.scheme), "path").alias("path"), F.lit("empty").alias("status"), F.lit("the file has no bytes").alias("reason"))
-    )
+    listing = with_file_details(list_folder(spark, folder))
+    empty = listing.where("length = 0").select(F.concat(F.lit(folder.scheme), "path").alias("path"))
     if stored.exists():
         empty = empty.join(stored.read(), "path", "left_anti")
-    stored.append(empty.hint("rebalance"))
+    stored.append(problems_of(validate(empty.hint("rebalance").withColumn("content", F.lit(b"")))))
     return stored.name

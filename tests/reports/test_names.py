@@ -65,7 +65,9 @@ def test_match_threshold_sweep(spark, data_dir, pair_scores):
     assert_rows(reports.match_threshold_sweep(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("report", "threshold"), [(reports.similar_name_pairs, 85), (reports.similar_name_pairs_approx, 90)])
+@pytest.mark.parametrize(
+    ("report", "threshold"), [(reports.similar_name_pairs, 85), (reports.similar_name_pairs_approx, 90)]
+)
 def test_similar_name_pairs(spark, data_dir, names, report, threshold):
     expected = [(*late, *early, score) for late, early, score in plain.similar_pairs(names, threshold)]
     assert_rows(report(spark, data_dir), expected)

@@ -18,6 +18,7 @@ from tests.helpers import assert_rows, frame, rows_of
 from tests.plain import pdfs
 
 DOCUMENTS = "path string, content binary"
+PICTURES = "path string, page struct<page_number: int, page_encoded_img: string>"
 
 
 def test_a_listing_leaves_out_no_file(spark, tmp_path):
@@ -34,10 +35,16 @@ def test_a_listing_leaves_out_no_file(spark, tmp_path):
 
 def test_requested_paths_cannot_leave_the_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    contents = {"outside.pdf": pdfs.with_texts("x"), "inbox/a.pdf": pdfs.with_texts("x", "y"), "inbox/none.pdf": pdfs.with_texts(), "inbox/bad": b"?"}
+    contents = {
+        "outside.pdf": pdfs.with_texts("x"),
+        "inbox/a.pdf": pdfs.with_texts("x", "y"),
+        "inbox/none.pdf": pdfs.with_texts(),
+        "inbox/bad": b"?",
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    missing = ["/inbox/A.pdf", "/inbox/a.pdf ", "/inbox/../outside.pdf", "/inbox/", "/inbox/..", "a.pdf", "", "/inbox/\0", "/inbox/" + "x" * 300]
+    missing = ["a.pdf", ""]
+    missing += [f"/inbox/{name}" for name in ("A.pdf", "a.pdf ", "../outside.pdf", "", "..", "\0", "x" * 300)]
     asked = [*missing, None, "vol:/inbox/a.pdf", "/inbox/a.pdf", "/inbox/none.pdf", "/inbox/bad"]
     paths = frame(spark, [(path,) for path in asked], "path string")
     result = split_listed_files(paths, Folder(str(tmp_path / "inbox"), "vol:/inbox"), SinglePageRenderer(), dpi=72)
@@ -88,7 +95,7 @@ def test_pictures_are_told_apart(spark):
         base64.b64encode(b"\xff\xd8" + thumbnail + b"\xff\xd9").decode(): "truncated",
     }
     stored = [(status, (1, encoded)) for encoded, status in cases.items()]
-    decoded = pictures.decode_pictures(frame(spark, stored, "path string, page struct<page_number: int, page_encoded_img: string>"))
+    decoded = pictures.decode_pictures(frame(spark, stored, PICTURES))
     inspected = pictures.inspect_jpegs(decoded)
     expected = [(status, status, *((640, 40, jpeg) if status == "ok" else [None] * 3)) for status in cases.values()]
     assert_rows(inspected.select("path", "status", "width", "height", "payload"), expected)
@@ -118,6 +125,7 @@ def test_real_rendering_and_recognition():
     drawing = pdfs.stream(b"BT /F1 24 Tf 72 700 Td (Nora Quill) Tj ET")
     font = b"<</Font <</F1 <</Type /Font /Subtype /Type1 /BaseFont /Helvetica>>>>>>"
     page = b"<</Type /Page /Parent 2 0 R /MediaBox [0 0 612 792] /Resources %s /Contents 4 0 R>>" % font
-    content = pdfs.assemble([b"<</Type /Catalog /Pages 2 0 R>>", b"<</Type /Pages /Kids [3 0 R] /Count 1>>", page, drawing])
+    tree = b"<</Type /Pages /Kids [3 0 R] /Count 1>>"
+    content = pdfs.assemble([b"<</Type /Catalog /Pages 2 0 R>>", tree, page, drawing])
     (rendered,) = JpegRenderer().render(content, 300)
     assert "Nora Quill" in TesseractRecognizer()(rendered.payload)

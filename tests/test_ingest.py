@@ -18,6 +18,7 @@ from tests.helpers import PAGES, assert_rows, frame, rows_of
 from tests.plain.pdfs import with_texts
 
 DOCUMENTS = "path string, content binary"
+SCAN_READER = ScanReader(SinglePageRenderer(), text_layer)
 
 
 def failing_on(word):
@@ -46,7 +47,8 @@ def test_a_batch_run_replaces_the_table_or_leaves_it_alone(spark, tmp_path, tabl
 
     (tmp_path / "a.pdf").write_bytes(with_texts("named Old", "named Older", "named Oldest"))
     run(stand_in())
-    for name, content in {"a.pdf": with_texts("named Ada", ""), "_b": with_texts("named Bo"), "c": b"", "d": b"?"}.items():
+    files = {"a.pdf": with_texts("named Ada", ""), "_b": with_texts("named Bo"), "c": b"", "d": b"?"}
+    for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     expected = [("a.pdf", 1, "Ada"), ("a.pdf", 2, None), ("_b", 1, "Bo")]
     assert_rows(names_in(run(stand_in())), expected)
@@ -70,7 +72,8 @@ def test_the_text_stage_resumes_where_it_stopped(spark, table):
 
     with pytest.raises(KeyboardInterrupt):
         ingest.store_page_texts(files, table, reader, waves=2)
-    assert_rows(ingest.store_page_texts(files, table, reader), [(str(number), 1, "x", False) for number in range(1, 12)])
+    resumed = ingest.store_page_texts(files, table, reader)
+    assert_rows(resumed, [(str(number), 1, "x", False) for number in range(1, 12)])
     assert read[0] and sorted(read[2]) == sorted(read[1])
     assert_rows(quarantined(spark, table), [("0", "empty")])
 
@@ -80,8 +83,10 @@ def test_deliveries_replace_whole_files_once(spark, table):
     files = frame(spark, [(path, old) for path in ("same", "shorter", "emptied", "spoilt")], DOCUMENTS)
     ingest.ingest_documents(files, table, read_text_layers, stand_in())
     new = with_texts("named New")
-    arrivals = [("same", new), ("same", old), ("shorter", new), ("emptied", with_texts()), ("spoilt", b"?"), ("added", new)]
-    deliveries = frame(spark, [(number, *row) for number, row in enumerate(arrivals)] * 2, f"arrival_id long, {DOCUMENTS}")
+    arrivals = [("same", new), ("same", old), ("shorter", new), ("emptied", with_texts())]
+    arrivals += [("spoilt", b"?"), ("added", new)]
+    numbered = [(number, *row) for number, row in enumerate(arrivals)]
+    deliveries = frame(spark, numbered * 2, f"arrival_id long, {DOCUMENTS}")
     expected = [(path, number, "Old", "kept") for path in ("same", "spoilt") for number in (1, 2)]
     expected += [("shorter", 1, "New", "replaced"), ("added", 1, "New", "added")]
     updated = upkeep.apply_deliveries(deliveries, table, read_text_layers, failing_on("Old"))
@@ -92,7 +97,12 @@ def test_deliveries_replace_whole_files_once(spark, table):
 
 
 def test_only_nameless_pages_are_asked_again(spark, table):
-    stored = [("a", 1, "named Kept", ("", None)), ("a", 2, "named Ada", None), ("a", 3, "", (None, None)), ("b", 1, None, None)]
+    stored = [
+        ("a", 1, "named Kept", ("", None)),
+        ("a", 2, "named Ada", None),
+        ("a", 3, "", (None, None)),
+        ("b", 1, None, None),
+    ]
     StoredTable(spark, table).replace(frame(spark, stored, PAGES))
     result = upkeep.retry_nameless_pages(spark, table, failing_on("Kept"))
     mended = [stored[0], ("a", 2, "named Ada", ("Ada", None)), *stored[2:]]
@@ -102,13 +112,13 @@ def test_only_nameless_pages_are_asked_again(spark, table):
     assert_rows(spark.table(table), mended)
 
 
-@pytest.mark.parametrize("reader", [read_text_layers, ScanReader(SinglePageRenderer(), text_layer)], ids=["layers", "scans"])
+@pytest.mark.parametrize("reader", [read_text_layers, SCAN_READER], ids=["layers", "scans"])
 def test_incremental_runs_read_each_file_once(spark, tmp_path, table, reader):
-    inbox = tmp_path / "in [box]"
+    inbox, checkpoint = tmp_path / "in [box]", str(tmp_path / "checkpoint")
     inbox.mkdir()
 
     def run(model):
-        return ingest_new_files(spark, str(inbox), str(tmp_path / "checkpoint"), table, reader, model, files_per_batch=3)
+        return ingest_new_files(spark, str(inbox), checkpoint, table, reader, model, files_per_batch=3)
 
     (inbox / "a {1}+%20#[2].PDF").write_bytes(with_texts("named Ada"))
     (inbox / "_hidden.pdf").write_bytes(with_texts("named Hidden"))
@@ -141,4 +151,5 @@ def test_the_command_line(spark, tmp_path, table):
     main(["reconcile", table, f"{table}_matched", "--threshold", "90"])
     grouped = spark.table(f"{table}_sections").select("extract.firstname", "pages")
     assert_rows(grouped, [("Jon", [1]), (None, [2]), ("John", [3])])
-    assert_rows(spark.table(f"{table}_matched").select("page_number", "match.firstname"), [(1, "Jon"), (2, None), (3, "Jon")])
+    matched = spark.table(f"{table}_matched").select("page_number", "match.firstname")
+    assert_rows(matched, [(1, "Jon"), (2, None), (3, "Jon")])

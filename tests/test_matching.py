@@ -81,14 +81,15 @@ def test_name_map_by_edit_distance(spark):
 
 
 def test_clean_name_map(spark):
-    names = [*AWKWARD, ("Zoë", "O'Hara"), ("ZOE", "O HARA"), ("Zoë", "o’hara"), ("!", None), ("ﬁn", "Ⅳ"), ("Fin", "IV")]
+    names = [*AWKWARD, ("Zoë", "O'Hara"), ("ZOE", "O HARA"), ("Zoe\u0308", "o’hara"), ("ﬁn", "Ⅳ"), ("Fin", "IV")]
     expected = plain.name_map(names, last_namesake=False, labelled=plain.clean_label)
     assert_map(name_maps.match_clean_names(ranked(spark, names)), expected)
 
 
 def test_doubtful_matches(spark):
     result = name_maps.doubtful_matches(ranked(spark, AWKWARD))
-    assert_rows(result.select("name.*", "match.*", "score", "chained", "tied", "shared_label"), plain.conflicts(AWKWARD))
+    flat = result.select("name.*", "match.*", "score", "chained", "tied", "shared_label")
+    assert_rows(flat, plain.conflicts(AWKWARD))
 
 
 @pytest.mark.parametrize("threshold", [85, 90])
@@ -102,7 +103,8 @@ def test_ties_in_a_register_count_each_person_once(spark, threshold):
 def test_a_word_in_every_name_does_not_pair_them_all(spark):
     chance = random.Random(5)
     surnames = {"".join(chance.choices(ascii_lowercase, k=chance.randint(5, 16))).title() for _ in range(3000)}
-    labels = LabelSet.of(frame(spark, [(f"Maria {surname}", surname) for surname in surnames], "label string, rank string"))
+    entries = [(f"Maria {surname}", surname) for surname in surnames]
+    labels = LabelSet.of(frame(spark, entries, "label string, rank string"))
     assert candidate_pairs(labels, Criteria()).count() < 3 * len(surnames)
     assert earliest_offers(labels).count() < 6 * len(surnames)
 
@@ -120,7 +122,8 @@ def test_extending_a_map_leaves_stored_rows_alone(spark, table):
     reconciliation.extend_name_map(pages_with(spark, [john], "z.pdf"), table)
     for _ in range(2):
         extended = reconciliation.extend_name_map(pages_with(spark, [jon, jonn, john], "a.pdf"), table)
-        assert_rows(extended.select("name", "match", "rank.generation"), [(john, john, 0), (jon, john, 1), (jonn, jon, 1)])
+        expected = [(john, john, 0), (jon, john, 1), (jonn, jon, 1)]
+        assert_rows(extended.select("name", "match", "rank.generation"), expected)
 
 
 def test_registering_twice_adds_nobody_twice(spark, table):

@@ -29,6 +29,7 @@ PAGES = [
     ((300, 600), "", None),
     ((2481, 3508), "a (b) (c) \\ café\n\a\n\n/I1 Do /Encrypt endobj", None),
 ]
+CHANGED_BYTE = st.tuples(st.integers(0, len(pdfs.assemble(OBJECTS)) - 1), st.sampled_from(b"0159 R/[]<>()\xff"))
 
 
 def described(content):
@@ -70,7 +71,7 @@ def test_bad_files_are_told_apart(status, content):
     assert raised.value.status == status
 
 
-@given(st.lists(st.tuples(st.integers(0, len(pdfs.assemble(OBJECTS)) - 1), st.sampled_from(b"0159 R/[]<>()\xff")), max_size=4))
+@given(st.lists(CHANGED_BYTE, max_size=4))
 @settings(max_examples=1500, deadline=None)
 def test_damage_never_raises_anything_else(changes):
     content = bytearray(pdfs.assemble(OBJECTS))

@@ -92,8 +92,12 @@ def test_reports_on_names_read_no_page_text(spark, pages, tmp_path, configure):
 
 
 def test_estimates_beyond_the_exact_range_ignore_repeats_and_order(spark):
-    pages = spark.range(90_000).selectExpr("concat('/f/', id) AS path", "struct(string(id) AS firstname, '' AS lastname) AS extract")
-    once, twice = (sorted(rows_of(sizing.distinct_counts(rows).drop("row_count"))) for rows in (pages, pages.union(pages).repartition(3)))
+    def estimates(rows):
+        return sorted(rows_of(sizing.distinct_counts(rows).drop("row_count")))
+
+    name = "struct(string(id) AS firstname, '' AS lastname) AS extract"
+    pages = spark.range(90_000).selectExpr("concat('/f/', id) AS path", name)
+    once, twice = estimates(pages), estimates(pages.union(pages).repartition(3))
     assert once == twice and once[0][1:] == pytest.approx((90_000, 90_000), rel=0.05)
 
 

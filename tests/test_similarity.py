@@ -32,7 +32,9 @@ def test_the_plain_lcs_follows_the_definition(left, right):
     def longest(one, other):
         if not one or not other:
             return 0
-        return 1 + longest(one[1:], other[1:]) if one[0] == other[0] else max(longest(one[1:], other), longest(one, other[1:]))
+        if one[0] == other[0]:
+            return 1 + longest(one[1:], other[1:])
+        return max(longest(one[1:], other), longest(one, other[1:]))
 
     assert plain.common_length(left, right) == longest(left, right)
 
@@ -64,7 +66,8 @@ def test_known_scores(spark):
 
 def test_scores_equal_exact_fractions(spark):
     pairs = frame(spark, list(related_pairs(1, 3000)), "left string, right string")
-    for left, right, weighted, edit in rows_of(pairs.select("*", weighted_score(*pairs.columns), edit_score(*pairs.columns))):
+    scored = pairs.select("*", weighted_score("left", "right"), edit_score("left", "right"))
+    for left, right, weighted, edit in rows_of(scored):
         assert (weighted, edit) == (float(plain.weighted_score(left, right)), float(plain.edit_score(left, right)))
 
 

@@ -33,7 +33,8 @@ def test_a_large_table_is_joined_with_its_hot_key_spread(spark, configure):
 
 
 def test_every_pair_meets_in_exactly_one_tile(spark):
-    left, right = [(number % 7 // 5, number % 20) for number in range(40)], [(number % 3, number) for number in range(30)]
+    left = [(number % 7 // 5, number % 20) for number in range(40)]
+    right = [(number % 3, number) for number in range(30)]
     joined = tiled_join(frame(spark, left, "key int, a int"), frame(spark, right, "key int, b int"), ["key"], 4)
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
@@ -64,7 +65,7 @@ def test_components_span_partitions(spark, configure):
     chance = random.Random(2)
     path, hub = [(node, node + 1) for node in range(400)], [(1000, node) for node in range(1001, 1300)]
     edges = path + hub + [(chance.randint(2000, 2300), chance.randint(2000, 2300)) for _ in range(150)] * 2
-    found = dict(rows_of(connected_components(frame(spark, edges, "node long, other long")).select("node", "component")))
+    found = dict(rows_of(connected_components(frame(spark, edges, "node long, other long"))))
     expected = clusters(sorted({node for edge in edges for node in edge}), edges)
     assert found.keys() == expected.keys()
     assert all(found[node] in members and found[node] == found[members[0]] for node, members in expected.items())
