@@ -7,7 +7,8 @@ spelled: a dict, a list, a ``Stream``, an ``int`` that points to another object,
 import re
 import zlib
 from collections.abc import Iterator
-from fractions import Fraction
+from decimal import Decimal
+from functools import lru_cache
 from math import ceil
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ _STREAM_START = re.compile(rb"\s*stream\r?\n")
 _STREAM_END = re.compile(rb"\s*endstream")
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
-_DRAWING = re.compile(rb"\(|%[^\r\n]*|(/[^\s()<>\[\]/%]+)\s+Do\b")
+_DRAWING = re.compile(rb"\((?:(?P<plain>[^()\\]*)\)\s*Tj\b)?|%[^\r\n]*|(?P<drawn>/[^\s()<>\[\]/%]+)\s+Do\b")
 _SHOW = re.compile(rb"\s*Tj\b")
 _ESCAPE = re.compile(r"\\([0-7]{1,3})|\\(\r\n|.)", re.DOTALL)
 
@@ -26,7 +27,8 @@ _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r
 _INHERITED = (b"/Resources", b"/MediaBox", b"/CropBox", b"/Rotate")
 _LETTER_BOX = [b"0", b"0", b"612", b"792"]
 _POINTS_PER_INCH = 72
-_MAX_NESTING = 100
+# Beyond these limits a file can only be broken or hostile.
+_MAX_NESTING, _MAX_POINTS, _MAX_DRAWING_BYTES = 100, 10**7, 1 << 29
 _MALFORMED = (ValueError, LookupError, TypeError, AttributeError, ArithmeticError, zlib.error)
 
 
@@ -119,11 +121,11 @@ class Page:
 
     def __init__(self, objects: Objects, attributes: dict):
         self.objects, self.attributes = objects, attributes
-        box = objects.resolve(attributes.get(b"/MediaBox", _LETTER_BOX))
-        left, bottom, right, top = (Fraction(objects.resolve(edge).decode()) for edge in box)
-        sides = abs(right - left), abs(top - bottom)
+        sides = _sides(*map(objects.resolve, objects.resolve(attributes.get(b"/MediaBox", _LETTER_BOX))))
         sideways = int(objects.resolve(attributes.get(b"/Rotate", b"0"))) % 180 == 90
         self._sides = sides[::-1] if sideways else sides
+        contents = objects.resolve(attributes.get(b"/Contents", []))
+        self._streams = [objects.resolve(item) for item in contents] if isinstance(contents, list) else [contents]
 
     def pixel_size(self, dpi: int) -> tuple[int, int]:
         width, height = (ceil(side * dpi / _POINTS_PER_INCH) for side in self._sides)
@@ -131,17 +133,17 @@ class Page:
 
     def drawing(self) -> bytes:
         """The decoded content stream."""
-        contents = self.objects.resolve(self.attributes.get(b"/Contents", []))
-        streams = map(self.objects.resolve, contents) if isinstance(contents, list) else [contents]
-        return b"\n".join(map(_decoded, streams))
+        return b"\n".join(map(_decoded, self._streams))
 
     def layers(self) -> tuple[str, bytes | None]:
         """The strings that the page shows, joined by line feeds, and the image that it draws, if any."""
         drawing, shown, image, at = self.drawing(), [], None, 0
         while found := _DRAWING.search(drawing, at):
             at = found.end()
-            if found[1]:
-                drawn = self.objects.find(self.attributes, b"/Resources", b"/XObject", found[1])
+            if found["plain"] is not None:
+                shown.append(found["plain"].decode("latin-1"))
+            elif found["drawn"]:
+                drawn = self.objects.find(self.attributes, b"/Resources", b"/XObject", found["drawn"])
                 if isinstance(drawn, Stream) and drawn.header.get(b"/Subtype") == b"/Image":
                     image = drawn.data
             elif found[0] == b"(":
@@ -151,6 +153,16 @@ class Page:
         return "\n".join(shown), image
 
 
+@lru_cache(maxsize=64)
+def _sides(*box: bytes) -> tuple[Decimal, Decimal]:
+    """A box's width and height, as decimals so that rounding up to pixels is exact."""
+    left, bottom, right, top = (Decimal(edge.decode()) for edge in box)
+    sides = abs(right - left), abs(top - bottom)
+    if not all(side < _MAX_POINTS for side in sides):
+        raise ValueError("a page is impossibly large")
+    return sides
+
+
 def _leaves(objects: Objects) -> Iterator[dict]:
     pending, visited = [(objects.resolve(objects.trailer[b"/Root"])[b"/Pages"], {})], set()
     while pending:
@@ -205,7 +217,11 @@ def _unescape(escape: re.Match) -> str:
 def _decoded(stream: Stream) -> bytes:
     coding = stream.header.get(b"/Filter")
     if coding in (b"/FlateDecode", [b"/FlateDecode"]):
-        return zlib.decompress(stream.data)
+        inflater = zlib.decompressobj()
+        drawing = inflater.decompress(stream.data, _MAX_DRAWING_BYTES)
+        if not inflater.eof:
+            raise ValueError("a content stream is cut off or has no end")
+        return drawing
     if coding:
         raise ValueError(f"a content stream has the unknown filter {coding}")
     return stream.data

@@ -21,11 +21,15 @@ def to_base64(content: Column) -> Column:
     return F.regexp_replace(F.base64(content), "\r\n", "")
 
 
+def unfolded(text: Column) -> Column:
+    """Base64 text without the white space that folding it into lines has added."""
+    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
+
+
 def from_base64(text: Column) -> Column:
-    """Decode standard, padded base64, ignoring white space. Anything else gives null."""
-    packed = F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
-    valid = (F.length(packed) % 4 == 0) & packed.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
-    return F.when(valid, F.unbase64(packed))
+    """Decode standard, padded base64 on one line. Anything else gives null, where Spark would guess or fail."""
+    valid = (F.octet_length(text) % 4 == 0) & text.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+    return F.when(valid, F.unbase64(text))
 
 
 def frame_size(jpeg: bytes) -> tuple[int, int] | None:

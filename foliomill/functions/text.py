@@ -22,7 +22,8 @@ def is_blank(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    # Lone spaces, by far the most runs, are not matched at all.
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))", " "))
 
 
 def sorted_words(text: Column | str) -> Column:

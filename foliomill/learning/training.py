@@ -41,7 +41,10 @@ def fit(estimator: Pipeline, examples: DataFrame, location: str) -> PipelineMode
     The examples are first put in an order that depends only on their values, to make training repeatable.
     """
     order = F.xxhash64(*examples.columns)
-    model = estimator.fit(materialize(examples.repartition(order).sortWithinPartitions(order)))
+    examples = materialize(examples.repartition(order).sortWithinPartitions(order))
+    if examples.isEmpty():
+        raise ValueError("There are no labelled rows to learn from.")
+    model = estimator.fit(examples)
     model.save(location)
     return model
 

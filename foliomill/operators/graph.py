@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foliomill.operators.joins import Measured, lookup, measure
 from foliomill.session import materialize_as_table
 
-_JUMPS_PER_STEP = 4
+_JUMPS_PER_STEP = 8
 _BATCHES_AT_A_TIME = 200
 
 

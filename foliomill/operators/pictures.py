@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.backends.recognizers import Recognizer
-from foliomill.functions.images import JPEG_END, JPEG_START, from_base64, jpeg_size, to_base64
-from foliomill.functions.text import is_blank
+from foliomill.functions.images import JPEG_END, JPEG_START, from_base64, jpeg_size, to_base64, unfolded
 from foliomill.operators.documents import OK, recognized
 from foliomill.operators.flat_map import flat_map
 
@@ -18,9 +17,11 @@ def encode_pictures(pages: DataFrame) -> DataFrame:
 
 def decode_pictures(pictures: DataFrame) -> DataFrame:
     """Return ``path``, ``page_number``, the ``payload`` and a ``status``: ok, missing or bad_base64."""
-    text = F.col("page.page_encoded_img")
-    decoded = pictures.withColumns({"blank": is_blank(text), "payload": F.when(~is_blank(text), from_base64(text))})
-    status = F.when(F.col("blank"), "missing").when(F.col("payload").isNull(), "bad_base64").otherwise(OK)
+    text = F.col("text")
+    decoded = pictures.withColumn("text", unfolded(F.col("page.page_encoded_img"))).withColumn(
+        "payload", F.when(text != "", from_base64(text))
+    )
+    status = F.when(F.col("payload").isNotNull(), OK).when(text != "", "bad_base64").otherwise("missing")
     return decoded.select("path", "page.page_number", status.alias("status"), "payload")
 
 

@@ -71,6 +71,11 @@ def read_file(location: str) -> bytes | None:
         return source.read()
 
 
+def create_folder(folder: str) -> None:
+    file_system, path = locate(folder)
+    file_system.create_dir(path)
+
+
 @contextmanager
 def replacing_file(folder: str, file_name: str) -> Iterator[pa.NativeFile]:
     """Open a file that takes the place of ``folder/file_name`` only once it is complete.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foliomill.backends.pdf_reader import Stream, read_pages
 from foliomill.backends.pdf_writer import PdfWriter
 from foliomill.session import materialize
-from foliomill.sources.files import replacing_file
+from foliomill.sources.files import create_folder, replacing_file
 
 # In points: an A4 page, where the first row starts, and the row height of 10 mm.
 _A4 = [b"0", b"0", b"595.28", b"841.89"]
@@ -77,6 +77,7 @@ def _write(
         while entries := list(islice(manifest, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(entries, _MANIFEST)
 
+    create_folder(folder)
     return materialize(
         pages.select("file_name", "page_number", "payload")
         .repartition(pages.sparkSession.sparkContext.defaultParallelism, "file_name")

@@ -12,7 +12,7 @@ from foliomill.functions.paths import file_name_of, folder_of
 from foliomill.operators.documents import PageReader, pages_of, problems_of, validate
 from foliomill.operators.extraction import with_extract
 from foliomill.plans.ingest import publish_quarantine, quarantine_of, text_table_of
-from foliomill.session import hadoop_path
+from foliomill.session import hadoop_path, overridden
 from foliomill.sources.datasets import ANY_FILE_AGE
 from foliomill.sources.files import glob_escaped
 from foliomill.sources.folders import Folder, list_folder, with_file_details
@@ -64,7 +64,9 @@ def ingest_new_files(
     """Append the pages of all files not seen under ``checkpoint`` to ``table``, and return it."""
     folder, text_table = Folder.of(folder), text_table_of(table)
     outcomes = reader(stream_folder(spark, folder, files_per_batch))
-    append_to_table(outcomes, f"{checkpoint}/text", text_table, table_format)
+    # Spark's default cost of 4 MB per opened file would give a task, and an output file, per 32 small PDFs.
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "128k"}):
+        append_to_table(outcomes, f"{checkpoint}/text", text_table, table_format)
     publish_quarantine(spark, quarantine_of(table), text_table, _record_empty_files(spark, folder, table))
 
     pages = pages_of(spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(text_table)).select(_STREAM_COLUMNS)

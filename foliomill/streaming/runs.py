@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foliomill.session import overridden
 from foliomill.sources.tables import table_folder
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -40,12 +41,6 @@ def _until_caught_up(
 ) -> None:
     spark = stream.sparkSession
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    # By default a file stream spends a whole task on looking up each file of a batch. A query copies
-    # the session's settings as it starts, so the caller's value is put back at once.
-    own_value = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(own_value), spark.sparkContext.defaultParallelism))
-    try:
-        query = start(writer)
-    finally:
-        spark.conf.set(_LISTING_TASKS, own_value)
-    query.awaitTermination()
+    # By default a file stream spends a whole task on looking up each file of a batch.
+    with overridden(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        start(writer).awaitTermination()
