@@ -44,4 +44,4 @@ def stand_in(rule: Callable[[str], dict] = first_introduced, max_prompt_chars: i
             return Refusal("too_long")
         return json.dumps(rule(prompt.partition(CONTEXT_MARKER)[2]), ensure_ascii=False, separators=(",", ":"))
 
-    return Endpoint(f"stand-in-{rule.__name__}", lambda prompts: [answer(prompt) for prompt in prompts])
+    return Endpoint("stand-in", lambda prompts: [answer(prompt) for prompt in prompts])

@@ -6,6 +6,7 @@ and thresholds and ties are decided exactly.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,26 +63,35 @@ def are_uneven(size: str, other: str) -> Column:
 
 def _weighted_comparisons(left: str, right: str) -> Iterator[_Comparison]:
     short, long = (left, right) if len(left) <= len(right) else (right, left)
-    words, others = sorted(words_of(short)), sorted(words_of(long))
-    if not words or not others:
+    (words, in_order), (other_words, other_in_order) = _rearranged(short), _rearranged(long)
+    if not words or not other_words:
         return
     yield short, long, WHOLE_WEIGHT, False
-    in_order = " ".join(words), " ".join(others)
-    shared = sorted(set(words).intersection(others))
+    shared = {word: None for word in words if word in other_words}
     if len(long) < UNEVEN_RATIO * len(short):
-        as_sets = " ".join(dict.fromkeys(shared + words)), " ".join(dict.fromkeys(shared + others))
-        for texts in {in_order, as_sets} - {(short, long)}:
-            yield *texts, WORDS_WEIGHT, False
+        as_set, other_as_set = " ".join(shared | words), " ".join(shared | other_words)
+        for one, other in {(in_order, other_in_order), (as_set, other_as_set)} - {(short, long)}:
+            yield one, other, WORDS_WEIGHT, False
         if shared:
-            yield " ".join(shared), min(as_sets, key=len), WORDS_WEIGHT, False
+            yield " ".join(shared), min(as_set, other_as_set, key=len), WORDS_WEIGHT, False
         return
     thirds = 2 if len(long) > LOPSIDED_RATIO * len(short) else 3
     yield short, long, WINDOW_WEIGHT * thirds / 3, True
-    for one, other in [(shared[0], shared[0])] if shared else [in_order, in_order[::-1]]:
+    if shared:
+        yield min(shared), min(shared), SHARED_WORD_WEIGHT * thirds / 3, False
+        return
+    for one, other in (in_order, other_in_order), (other_in_order, in_order):
         if len(one) <= len(other):
             yield one, other, SHARED_WORD_WEIGHT * thirds / 3, True
 
 
+@lru_cache(maxsize=1 << 15)
+def _rearranged(label: str) -> tuple[dict[str, None], str]:
+    """A label's distinct words as an ordered set, and the text of all its words, both sorted."""
+    words = sorted(words_of(label))
+    return dict.fromkeys(words), " ".join(words)
+
+
 def _best_of(
     comparisons: Callable[[str, str], Iterable[_Comparison]], left: Column | str, right: Column | str
 ) -> Column:

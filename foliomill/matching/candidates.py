@@ -1,5 +1,7 @@
 """Find the pairs of labels worth scoring with one equi-join on their signatures."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +9,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from foliomill.functions.similarity import UNEVEN_RATIO, are_uneven
 from foliomill.matching.criteria import Criteria
-from foliomill.matching.labels import BOTH, LabelSet
+from foliomill.matching.labels import BOTH, OFFERED, LabelSet
 from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Signer
-from foliomill.operators.joins import PAIR_TILE_ROWS, setting, tiled_join
+from foliomill.operators.joins import tiled_join
+from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
 
 _FEWEST_MASKS, _MOST_MASKS = 16, 512
+_TRIAL_LABELS = 2000
 _SIGNED = pa.list_(
     pa.struct(
         {
@@ -37,18 +41,30 @@ def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
     meetings = tiled_join(
         *guests_and_hosts(labels.rows),
         on=["key"],
-        tile_rows=setting(labels.rows.sparkSession, PAIR_TILE_ROWS),
+        tile_rows=PAIR_TILE_ROWS.of(labels.rows.sparkSession),
         rows_per_key=labels.count,
         tasks=labels.tasks,
         probe=lambda fraction: guests_and_hosts(labels.rows.sample(fraction, seed=0)),
     )
     return (
         meetings.where(_plausible(criteria.threshold))
+        .where(f"IF(guest_id > host_id, guest_role, host_role) != {OFFERED}" if OFFERED in labels.roles else "true")
         .selectExpr("greatest(guest_id, host_id) AS seeker", "least(guest_id, host_id) AS offer")
         .distinct()
     )
 
 
+def are_dense(labels: LabelSet, criteria: Criteria) -> bool:
+    """Tell from a trial on a few labels whether scoring all candidates would cost more than finding them."""
+    spark = labels.rows.sparkSession
+    if labels.count <= PAIR_TILE_ROWS.of(spark):
+        return False
+    fraction = min(_TRIAL_LABELS / labels.count, 1.0)
+    trial = replace(labels.table, rows=labels.rows.sample(fraction, seed=0), count=int(fraction * labels.count))
+    expected = candidate_pairs(replace(labels, table=trial), criteria).count() / fraction**2
+    return expected > DENSE_CANDIDATES.of(spark) * labels.count
+
+
 def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFrame:
     """One narrow row per signature.
 
@@ -61,13 +77,13 @@ def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFram
         return pa.array([signer(label) for label in batch.to_pylist()], _SIGNED)
 
     partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
-    side, host_role, extra = ("host", "role", []) if signer.for_host else ("guest", partners, ["route", "spare"])
-    own = [f"{name} AS {side}_{name}" for name in ("id", "size", "span", "letters")]
+    side, wanted_role, extra = ("host", "role", []) if signer.for_host else ("guest", partners, ["route", "spare"])
+    own = [f"{name} AS {side}_{name}" for name in ("id", "role", "size", "span", "letters")]
     return (
         rows.select("id", "scope", "role", F.expr("length(label) AS size"), F.inline(sign("label")))
-        .selectExpr("*", f"{host_role} AS host_role")
+        .selectExpr("*", f"{wanted_role} AS wanted_role")
         .selectExpr("*", "explode(signatures) AS signature")
-        .selectExpr("xxhash64(signature, scope, host_role) AS key", *own, *extra)
+        .selectExpr("xxhash64(signature, scope, wanted_role) AS key", *own, *extra)
     )
 
 

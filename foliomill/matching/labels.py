@@ -1,6 +1,6 @@
 """The labels that take part in one similarity join."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -20,15 +20,22 @@ _LABELS_PER_TASK = 20_000
 class LabelSet:
     """Checkpointed rows with a ``label``, an integer ``scope``, a ``role`` and an ``id``.
 
-    Ids rise with role and then with rank, so the searches need nothing but numbers: a seeker may match
-    the offers of its scope that have a lower id, and the lowest id wins a tie.
+    Ids rise with rank, so the searches need nothing but numbers: a seeker may match the offers of its
+    scope that have a lower id, and the lowest id wins a tie. No label has more than ``most_words`` distinct
+    words, and in none do they span fewer than ``shortest`` characters.
     """
 
     table: Measured
+    roles: list[int]
+    shortest: int
+    most_words: int
 
     @classmethod
     def of(cls, entries: DataFrame) -> "LabelSet":
-        """Number rows that have a ``label`` and a unique ``rank``, and optionally a ``scope`` and ``role``."""
+        """Number rows that have a ``label`` and a unique ``rank``, and optionally a ``scope`` and ``role``.
+
+        Labels that are only offered rank before all others, and those that only seek behind.
+        """
         defaults = {"scope": 0, "role": BOTH}
         entries = entries.withColumns({name: F.lit(defaults[name]) for name in defaults if name not in entries.columns})
         numbered = (
@@ -41,7 +48,8 @@ class LabelSet:
             "coalesce(min(nullif(length(concat_ws(' ', words)), 0)), 1) AS shortest",
             "coalesce(max(size(words)), 0) AS most_words",
         ]
-        return cls(measure(numbered, *map(F.expr, summary)))
+        table = measure(numbered, *map(F.expr, summary))
+        return cls(table, sorted(table.summary.roles) or [BOTH], table.summary.shortest, table.summary.most_words)
 
     @property
     def rows(self) -> DataFrame:
@@ -60,24 +68,19 @@ class LabelSet:
     def count(self) -> int:
         return self.table.count
 
-    @property
-    def roles(self) -> list[int]:
-        return sorted(self.table.summary["roles"]) or [BOTH]
-
-    @property
-    def shortest(self) -> int:
-        """No label's words, joined by spaces, are shorter than this."""
-        return self.table.summary["shortest"]
-
-    @property
-    def most_words(self) -> int:
-        return self.table.summary["most_words"]
-
     @property
     def tasks(self) -> int:
         """How many tasks a join over these labels' signatures should use."""
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(self.count / _LABELS_PER_TASK))
 
+    def without_seekers(self, matches: Measured) -> "LabelSet":
+        """The same labels, of which those that are a ``seeker`` in ``matches`` seek no more."""
+        done = matches.select(F.expr("seeker AS id"), F.expr("true AS done"))
+        marked = lookup(self.rows, done, ["id"], rows_per_key=1)
+        role = F.expr(f"IF(done, {OFFERED}, role)")
+        rows = marked.where(f"done IS NULL OR role != {SEEKS}").withColumn("role", role).drop("done")
+        return replace(self, table=replace(self.table, rows=materialize(rows)), roles=sorted({OFFERED, *self.roles}))
+
     def describe(self, rows: DataFrame, id_column: str, *columns: Column) -> DataFrame:
         """Add ``columns`` of the entry whose id is in ``id_column``."""
         if not self.table.is_small:

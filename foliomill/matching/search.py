@@ -1,15 +1,19 @@
 """Similarity searches over a set of labels. Each returns ``seeker`` and ``offer`` ids with their ``score``."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.similarity import SHARED_WORD_WEIGHT, are_uneven
 from foliomill.matching import shared_words
-from foliomill.matching.candidates import candidate_pairs
+from foliomill.matching.candidates import are_dense, candidate_pairs
 from foliomill.matching.criteria import Criteria
 from foliomill.matching.labels import LabelSet
 from foliomill.operators.joins import lookup, measure
 
+_EARLY_THRESHOLDS = (93, 89)
 _WINNER = "max_by(offer, struct(score, -offer))"
 
 
@@ -25,6 +29,36 @@ def all_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
 
 def best_matches(labels: LabelSet, criteria: Criteria, flag_ties: bool = False) -> DataFrame:
     """Each seeker's best match, if it has any. ``flag_ties`` adds ``tied``: another offer scores the same."""
+    return _closest_first(labels, criteria, partial(_best, flag_ties=flag_ties))
+
+
+def best_matches_with_ties(labels: LabelSet, criteria: Criteria, weight: str) -> DataFrame:
+    """As ``best_matches``, with ``ties``: the sum of the ``weight`` column over all offers with that score.
+
+    No seeker may be offered itself.
+    """
+    return _closest_first(labels, criteria, partial(_best_with_ties, weight=weight))
+
+
+def _closest_first(
+    labels: LabelSet, criteria: Criteria, search: Callable[[LabelSet, Criteria], DataFrame]
+) -> DataFrame:
+    """Where many labels resemble each other, search at high thresholds first.
+
+    Thousands of spellings of one name all match one another, but nearly each has a very close match,
+    which is cheap to find and which nothing found later can beat. Only the rest search further.
+    """
+    settled = []
+    for threshold in _EARLY_THRESHOLDS:
+        if threshold <= criteria.threshold or not are_dense(labels, criteria):
+            break
+        found = measure(search(labels, Criteria(threshold, criteria.scorer)))
+        settled.append(found.rows)
+        labels = labels.without_seekers(found)
+    return reduce(DataFrame.unionByName, settled, search(labels, criteria))
+
+
+def _best(labels: LabelSet, criteria: Criteria, flag_ties: bool) -> DataFrame:
     matches = _scored_matches(labels, criteria)
     if criteria.shared_word_suffices:
         matches = matches.union(_at_shared_word_score(shared_words.earliest_offers(labels, 2 if flag_ties else 1)))
@@ -34,11 +68,7 @@ def best_matches(labels: LabelSet, criteria: Criteria, flag_ties: bool = False)
     return matches.groupBy("seeker").agg(*map(F.expr, aggregates))
 
 
-def best_matches_with_ties(labels: LabelSet, criteria: Criteria, weight: str) -> DataFrame:
-    """As ``best_matches``, with ``ties``: the sum of the ``weight`` column over all offers with that score.
-
-    No seeker may be offered itself.
-    """
+def _best_with_ties(labels: LabelSet, criteria: Criteria, weight: str) -> DataFrame:
     matches = _scored_matches(labels, criteria)
     for side in ("seeker", "offer"):
         details = F.expr(f"struct({weight} AS weight, words, length(label) AS size) AS {side}_details")

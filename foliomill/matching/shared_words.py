@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.similarity import are_uneven
 from foliomill.matching.labels import LabelSet
-from foliomill.operators.joins import LOOKUP_TILE_ROWS, PAIR_TILE_ROWS, setting, tiled_join
+from foliomill.operators.joins import tiled_join
+from foliomill.settings import LOOKUP_TILE_ROWS, PAIR_TILE_ROWS
 
 _MOST_WORDS_FOR_SETS = 6
 
@@ -58,7 +59,7 @@ def _pairs(labels: LabelSet, seekers: DataFrame, offers: DataFrame) -> DataFrame
         _uneven_classes(labels, _by_word(seekers, "seeker"), sizes),
         offered,
         ["scope", "word", "offer_size"],
-        setting(seekers.sparkSession, PAIR_TILE_ROWS),
+        PAIR_TILE_ROWS.of(seekers.sparkSession),
         rows_per_key=labels.count,
         tasks=labels.tasks,
     )
@@ -68,7 +69,7 @@ def _pairs(labels: LabelSet, seekers: DataFrame, offers: DataFrame) -> DataFrame
 
 def _uneven_classes(labels: LabelSet, seekers: DataFrame, classes: DataFrame) -> DataFrame:
     """Join to a table that has, per word, only a row or two for each length."""
-    tile_rows = setting(seekers.sparkSession, LOOKUP_TILE_ROWS)
+    tile_rows = LOOKUP_TILE_ROWS.of(seekers.sparkSession)
     joined = tiled_join(seekers, classes, ["scope", "word"], tile_rows, rows_per_key=labels.count)
     return joined.where(are_uneven("seeker_size", "offer_size"))
 

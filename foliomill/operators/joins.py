@@ -4,25 +4,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foliomill.session import materialize
-
-# Session settings and their defaults.
-BROADCAST_BYTES = "spark.foliomill.broadcastBytes"
-LOOKUP_TILE_ROWS = "spark.foliomill.lookupTileRows"
-PAIR_TILE_ROWS = "spark.foliomill.pairTileRows"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, LOOKUP_TILE_ROWS: 200_000, PAIR_TILE_ROWS: 10_000}
+from foliomill.settings import BROADCAST_BYTES, LOOKUP_TILE_ROWS
 
 _ROW_OVERHEAD_BYTES = 32
 _ROWS_PROBED_PER_TILE = 100
 
 
-def setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows whose true size is known, so that a broadcast never rests on an estimate."""
@@ -34,7 +25,7 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
-        return self.bytes <= setting(self.rows.sparkSession, BROADCAST_BYTES)
+        return self.bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
     def select(self, *columns: Column | str) -> "Measured":
         """Pick or rearrange columns; the measured size remains an upper bound."""
@@ -62,7 +53,7 @@ def lookup(
     """
     if table.is_small:
         return rows.join(table.join_side(), list(on), how)
-    tile_rows = setting(rows.sparkSession, LOOKUP_TILE_ROWS)
+    tile_rows = LOOKUP_TILE_ROWS.of(rows.sparkSession)
     return tiled_join(rows, table.rows, on, tile_rows, how, rows_per_key=rows_per_key)
 
 

@@ -1,6 +1,7 @@
 """Ready-made reports over a folder of Parquet datasets. Each is a function of ``(spark, data_dir)``.
 
-They use the offline backends, and keep whatever they store in the session's shared folder.
+They use the offline backends, unless those of ``scans`` are configured, and keep whatever they store in
+the session's shared folder.
 """
 
 from importlib.resources import files

@@ -3,54 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.backends.recognizers import text_layer
 from foliomill.backends.renderers import SinglePageRenderer
 from foliomill.backends.stand_ins import stand_in
 from foliomill.functions.images import to_base64
 from foliomill.functions.names import NAME_PARTS, name_parts
 from foliomill.operators import layout, pictures
-from foliomill.operators.documents import embedded_scans, pages_of, read_text_layers, split_pages
+from foliomill.operators.documents import embedded_scans, pages_of, read_text_layers
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.plans import ingest, publishing, upkeep
 from foliomill.plans.end_to_end import Archive, publish_and_reconcile
-from foliomill.queries.inputs import read_without_scheme, scratch_table
+from foliomill.queries.inputs import pdf_documents, scratch_table, without_scheme
 from foliomill.session import new_folder
-from foliomill.sources.datasets import read_dataset, spread
+from foliomill.sources.datasets import read_dataset
 from foliomill.sources.folders import Folder
 
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's status and page count; the bad ones are also written to a quarantine table."""
-    checked = ingest.validate_documents(_pdf_files(spark, data_dir), scratch_table(spark, "quarantine"))
+    checked = ingest.validate_documents(pdf_documents(spark, data_dir), scratch_table(spark, "quarantine"))
     return checked.select("path", "status", "page_count")
 
 
 def split_pages_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per page of each readable file, with its size at 300 dpi and its payload as base64."""
     table = scratch_table(spark, "payloads")
-    pages = ingest.store_page_payloads(_pdf_files(spark, data_dir), table, SinglePageRenderer())
+    pages = ingest.store_page_payloads(pdf_documents(spark, data_dir), table, SinglePageRenderer())
     return pages.select(*PAGE_KEY, "width_px", "height_px", to_base64(F.col("payload")).alias("page_encoded_img"))
 
 
 def page_text_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored text layer of every page, with the pages marked that need real recognition."""
-    stored = ingest.store_page_texts(_pdf_files(spark, data_dir), scratch_table(spark, "texts"), read_text_layers)
+    stored = ingest.store_page_texts(pdf_documents(spark, data_dir), scratch_table(spark, "texts"), read_text_layers)
     return stored.select(*PAGE_KEY, "content", "needs_ocr")
 
 
-def recognize_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's text by the route that scans take: split, encode as base64, decode and recognise.
-
-    The payloads are one-page PDF files and the recogniser reads their text layer; no OCR is involved.
-    """
-    stored_form = pictures.encode_pictures(pages_of(split_pages(_pdf_files(spark, data_dir), SinglePageRenderer())))
-    return pictures.recognize_pictures(stored_form, text_layer).select(*PAGE_KEY, "status", "content")
-
-
 def encode_page_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JPEG scan of each page that has one, as base64."""
     payload = F.col("payload")
-    return pages_of(embedded_scans(_pdf_files(spark, data_dir))).select(
+    return pages_of(embedded_scans(pdf_documents(spark, data_dir))).select(
         *PAGE_KEY, to_base64(payload).alias("page_encoded_img"), F.length(payload).cast("long").alias("byte_count")
     )
 
@@ -98,21 +88,17 @@ def split_pdfs_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
 def reingest_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page table after later deliveries have been upserted into it."""
     _, table = _ingested(spark, data_dir)
-    deliveries = read_without_scheme(spark, data_dir, "pdf_arrivals")
+    deliveries = without_scheme(read_dataset(spark, data_dir, "pdf_arrivals"))
     updated = upkeep.apply_deliveries(deliveries, table, read_text_layers, stand_in())
     return updated.select(*PAGE_KEY, "content", *name_parts(), "action")
 
 
-def _pdf_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_dataset(spark, data_dir, "pdf_files").select("path", "content"))
-
-
 def _drafts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_dataset(spark, data_dir, "draft_sheets"), read_dataset(spark, data_dir, "font_widths")
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    documents = spread(read_without_scheme(spark, data_dir, "pdf_files").select("path", "content"))
+    documents = without_scheme(pdf_documents(spark, data_dir))
     table = scratch_table(spark, "pages")
     ingest.ingest_documents(documents, table, read_text_layers, stand_in())
     return documents, table

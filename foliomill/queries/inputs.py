@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.paths import without_prefix
-from foliomill.sources.datasets import read_dataset
+from foliomill.sources.datasets import read_dataset, spread
 from foliomill.sources.tables import StoredTable, scratch_database
 
 # The storage scheme in the datasets' paths.
 SCHEME = "vol:"
 
 
-def read_without_scheme(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_dataset(spark, data_dir, name).withColumn("path", without_prefix(F.col("path"), SCHEME))
+def without_scheme(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("path", without_prefix(F.col("path"), SCHEME))
+
+
+def pdf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source files' ``path`` and ``content``."""
+    return spread(read_dataset(spark, data_dir, "pdf_files").select("path", "content"))
 
 
 def named_dataset(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -22,6 +22,12 @@ def entity_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("path", has_extract(), *name_parts(), "contents", "pages")
 
 
+def entity_section_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sections cut at every hundredth page, so that no row grows with the length of a document."""
+    grouped = sections.sections(distinct_pages(_pages(spark, data_dir)), pages_per_part=100)
+    return grouped.select("path", has_extract(), *name_parts(), "part", "contents", "pages")
+
+
 def entity_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page ranges that each person occupies in each document."""
     return sections.page_ranges(_pages(spark, data_dir))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from foliomill.operators import joins
+from foliomill import settings
 from foliomill.session import SHARED_FOLDER_SETTING, build_session
 from foliomill.shipping import ship_package
 from foliomill.sources.tables import scratch_database
@@ -43,8 +43,8 @@ def configure(spark):
     """Change session settings for one test."""
     originals = {}
 
-    def change(settings):
-        for name, value in settings.items():
+    def change(values):
+        for name, value in values.items():
             originals.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
@@ -61,9 +61,9 @@ def as_if_huge(configure):
     """Make small inputs take the paths meant for large ones: no broadcasts, and tiny tiles."""
     configure(
         {
-            joins.BROADCAST_BYTES: -1,
-            joins.LOOKUP_TILE_ROWS: 5,
-            joins.PAIR_TILE_ROWS: 5,
+            settings.BROADCAST_BYTES.name: -1,
+            settings.LOOKUP_TILE_ROWS.name: 5,
+            settings.PAIR_TILE_ROWS.name: 5,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

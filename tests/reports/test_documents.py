@@ -4,10 +4,12 @@ import hashlib
 import re
 import struct
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
-from foliomill.queries import documents
+from foliomill.backends.renderers import SinglePageRenderer
+from foliomill.queries import documents, scans
 from tests.helpers import assert_rows, dataset, rows_of
 from tests.plain import names, pdfs
 from tests.plain.replies import introduced_name
@@ -49,12 +51,25 @@ def test_page_text_stage(spark, data_dir, pages):
 
 def test_recognize_page_payloads(spark, data_dir, pages):
     expected = [(*key, "ok", page.text) for key, page in pages.items()]
-    assert_rows(documents.recognize_page_payloads(spark, data_dir), expected)
+    assert_rows(scans.recognize_page_payloads(spark, data_dir), expected)
+
+
+def test_every_page_is_rendered_to_the_stored_form(spark, data_dir, pages, monkeypatch):
+    monkeypatch.setattr(scans, "JpegRenderer", SinglePageRenderer)
+    result = scans.render_page_images(spark, data_dir)
+    assert_rows(result.where("page.page_encoded_img != ''").select("path", "page.page_number"), pages)
+
+
+def test_every_stored_picture_reaches_the_recogniser_or_is_reported(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(scans, "TesseractRecognizer", Mock(return_value=lambda picture: f" {len(picture)}\f"))
+    decoded = rows_of(documents.decode_page_images(spark, data_dir).select("path", "status", "byte_count"))
+    expected = [(path, "ok", f" {size}\f") if size else (path, status, None) for path, status, size in decoded]
+    assert_rows(scans.ocr_page_images(spark, data_dir).select("path", "status", "content"), expected)
 
 
 def test_encode_page_scans(spark, data_dir, pages):
-    scans = {key: page.scan for key, page in pages.items() if page.scan}
-    expected = [(*key, base64.b64encode(scan).decode(), len(scan)) for key, scan in scans.items()]
+    drawn = {key: page.scan for key, page in pages.items() if page.scan}
+    expected = [(*key, base64.b64encode(scan).decode(), len(scan)) for key, scan in drawn.items()]
     assert_rows(documents.encode_page_scans(spark, data_dir), expected)
 
 
@@ -113,7 +128,8 @@ def test_split_pdfs_by_person(spark, data_dir, pages):
     assert len(files) == len({file[-1] for file in files}) == len(section_sizes)
 
 
-def test_reingest_changed_files(spark, data_dir):
+@pytest.mark.parametrize("report", [documents.reingest_changed_files, scans.scanned_ingest])
+def test_ingest_with_later_deliveries(spark, data_dir, report):
     files = {row["path"]: (row["content"], "kept") for row in dataset(data_dir, "pdf_files")}
     arrivals = sorted(dataset(data_dir, "pdf_arrivals"), key=lambda row: row["arrival_id"])
     for path, content in {row["path"]: row["content"] for row in arrivals}.items():
@@ -124,4 +140,4 @@ def test_reingest_changed_files(spark, data_dir):
         for path, (content, action) in files.items()
         for number, page in enumerate(pdfs.read(content)[1], 1)
     ]
-    assert_rows(documents.reingest_changed_files(spark, data_dir), expected)
+    assert_rows(report(spark, data_dir).drop("text_from", "endpoint"), expected)

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from foliomill.queries import extraction, streams
+from foliomill.queries import extraction, scans, streams
 from tests.helpers import assert_rows, dataset
 from tests.plain import replies
 
@@ -27,6 +27,16 @@ def by_page(requests):
     return grouped
 
 
+def test_hosted_model_extraction_names_its_stand_in(spark, data_dir):
+    texts = {(row["path"], row["page_number"]): row["content"] for row in dataset(data_dir, "page_texts")}
+    expected = [
+        (*page, "stand-in", *(("skipped", "blank") if text is None else ("ok", "parsed")), *name)
+        for page, text in texts.items()
+        for name in [replies.introduced_name(text or "")]
+    ]
+    assert_rows(scans.hosted_model_extraction(spark, data_dir), expected)
+
+
 def test_parse_replies(spark, data_dir):
     expected = [(row["request_id"], *replies.parse(row["reply"])) for row in dataset(data_dir, "model_replies")]
     assert_rows(extraction.parse_replies(spark, data_dir), expected)

@@ -12,10 +12,11 @@ from foliomill.backends.stand_ins import stand_in
 from foliomill.cli import main
 from foliomill.operators.documents import ScanReader, read_text_layers
 from foliomill.plans import ingest, upkeep
+from foliomill.plans.publishing import write_person_pdfs
 from foliomill.sources.tables import StoredTable
 from foliomill.streaming.ingest import ingest_new_files
 from tests.helpers import PAGES, assert_rows, frame, rows_of
-from tests.plain.pdfs import with_texts
+from tests.plain.pdfs import read, with_texts
 
 DOCUMENTS = "path string, content binary"
 SCAN_READER = ScanReader(SinglePageRenderer(), text_layer)
@@ -62,11 +63,11 @@ def test_a_batch_run_replaces_the_table_or_leaves_it_alone(spark, tmp_path, tabl
 
 def test_the_text_stage_resumes_where_it_stopped(spark, table):
     files = frame(spark, [(str(number), with_texts("x") if number else b"") for number in range(12)], DOCUMENTS)
-    read = []
+    shares = []
 
     def reader(documents):
-        read.append(rows_of(documents.select("path")))
-        if len(read) == 2:
+        shares.append(rows_of(documents.select("path")))
+        if len(shares) == 2:
             raise KeyboardInterrupt
         return read_text_layers(documents)
 
@@ -74,7 +75,7 @@ def test_the_text_stage_resumes_where_it_stopped(spark, table):
         ingest.store_page_texts(files, table, reader, waves=2)
     resumed = ingest.store_page_texts(files, table, reader)
     assert_rows(resumed, [(str(number), 1, "x", False) for number in range(1, 12)])
-    assert read[0] and sorted(read[2]) == sorted(read[1])
+    assert shares[0] and sorted(shares[2]) == sorted(shares[1])
     assert_rows(quarantined(spark, table), [("0", "empty")])
 
 
@@ -96,6 +97,36 @@ def test_deliveries_replace_whole_files_once(spark, table):
     assert_rows(quarantined(spark, table), [("spoilt", "not_pdf")])
 
 
+def test_merging_replaces_whole_files_and_can_be_repeated(spark, table):
+    stored = [(path, number, "old", ("Old", None)) for path in ("/a", "/b") for number in (1, 2)]
+    StoredTable(spark, table).replace(frame(spark, stored, PAGES))
+    versions = [("vol:/a", 3, "older", None, 1), ("vol:/a", 1, None, None, 2), ("vol:/vol:", 1, "new", None, 1)]
+    streamed = frame(spark, versions * 2, f"{PAGES}, modification_time timestamp")
+    expected = [("/a", 1, None, None, "stream"), ("/vol:", 1, "new", None, "stream")]
+    expected += [(*row, "batch") for row in stored[2:]]
+    for _ in range(2):
+        assert_rows(upkeep.merge_streamed_pages(streamed, table, "vol:"), expected)
+
+
+def test_validation_fills_the_quarantine_or_fails(spark, table):
+    files = [("none", with_texts()), ("two", with_texts("", "")), ("locked", with_texts(trailer=b" /Encrypt 9 0 R"))]
+    checked = ingest.validate_documents(frame(spark, files, DOCUMENTS), table)
+    assert_rows(checked.select("path", "page_count"), [("none", 0), ("two", 2), ("locked", None)])
+    assert_rows(spark.table(table), [("locked", "encrypted", "the trailer has an /Encrypt entry")])
+    with pytest.raises(PySparkException, match="Cannot read locked"):
+        ingest.validate_documents(frame(spark, files, DOCUMENTS), table, strict=True)
+
+
+def test_sections_that_look_alike_get_files_of_their_own(spark, table, tmp_path):
+    bundle = with_texts("named Zoé", "", "named Zoë", "named Zoé")
+    files = frame(spark, [("/x/a.pdf", bundle), ("/y/a.pdf", bundle), ("/bad", b"?")], DOCUMENTS)
+    ingest.ingest_documents(files, table, read_text_layers, stand_in())
+    for _ in range(2):
+        write_person_pdfs(files, table, str(tmp_path))
+    written = sorted([page.text for page in read(path.read_bytes())[1]] for path in tmp_path.glob("*.pdf"))
+    assert written == sorted([[""], ["named Zoé", "named Zoé"], ["named Zoë"]] * 2)
+
+
 def test_only_nameless_pages_are_asked_again(spark, table):
     stored = [
         ("a", 1, "named Kept", ("", None)),

@@ -10,6 +10,7 @@ from foliomill.matching.evaluation import threshold_sweep
 from foliomill.matching.labels import LabelSet
 from foliomill.matching.shared_words import earliest_offers
 from foliomill.plans import reconciliation
+from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
 from foliomill.sources.tables import StoredTable
 from tests import spellings
 from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of
@@ -75,6 +76,46 @@ def test_name_map_without_any_broadcast(spark):
     assert "Broadcast" not in plan_of(result) and "Cartesian" not in plan_of(result)
 
 
+@pytest.fixture
+def as_if_dense(configure):
+    configure({PAIR_TILE_ROWS.name: 100, DENSE_CANDIDATES.name: 0})
+
+
+@pytest.mark.usefixtures("as_if_dense")
+def test_searching_closest_first_changes_no_match(spark):
+    assert_map(name_maps.match_names(ranked(spark, AWKWARD)), plain.name_map(AWKWARD))
+
+
+@pytest.mark.usefixtures("as_if_dense")
+def test_searching_closest_first_changes_no_tie(spark):
+    test_ties_in_a_register_count_each_person_once(spark, 85)
+
+
+def test_an_approximate_map_loses_only_weak_matches(spark):
+    exact = plain.name_map(AWKWARD)
+    result = name_maps.match_names(ranked(spark, AWKWARD), Criteria(certain_from=90))
+    for name, match, score in rows_of(result.select("name", "match", "score")):
+        if exact[name][1] is None or exact[name][1] >= 90:
+            assert (match, score) == exact[name]
+        elif score is not None:
+            assert 85 <= score == float(plain.weighted_score(plain.label(name), plain.label(match)))
+
+
+def test_chains_and_clusters(spark):
+    jon, john, marshes, nora = ("Jon", "Marsh"), ("John", "Marsh"), ("John", "Marshes"), (None, "Quill")
+    name_map = frame(spark, [(jon, jon), (john, jon), (marshes, john), (nora, nora)], f"name {NAME}, match {NAME}")
+    assert_rows(name_maps.name_roots(name_map), [(jon, jon, 0), (john, jon, 1), (marshes, jon, 2), (nora, nora, 0)])
+    clusters = name_maps.cluster_names(ranked(spark, [marshes, nora, jon, john]), Criteria(90))
+    assert_rows(clusters, [(marshes, marshes, 3), (jon, marshes, 3), (john, marshes, 3), (nora, nora, 1)])
+
+
+def test_repeated_rows_do_not_make_a_name_frequent(spark):
+    rare, common = ("Jon", "Marsh"), ("John", "Marsh")
+    rows = [("a", 1, "", rare)] * 3 + [("b", 1, "", common), ("b", 2, "", common), ("b", 3, "", (None, None))]
+    names = name_maps.most_frequent_names(frame(spark, rows, PAGES))
+    assert rows_of(names.orderBy("rank").select("name.*")) == [common, rare]
+
+
 def test_name_map_by_edit_distance(spark):
     result = name_maps.match_names(ranked(spark, AWKWARD), Criteria(scorer=Scorer.EDIT_DISTANCE))
     assert_map(result, plain.name_map(AWKWARD, score=plain.edit_score))

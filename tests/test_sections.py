@@ -2,9 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.functions.paths import folder_of
+from foliomill.functions.prompts import CONTEXT_MARKER
 from foliomill.operators import quality, sections, sizing
 from foliomill.operators.running import BLOCK_SIZE
-from tests.helpers import PAGES, assert_rows, frame, plan_of, rows_of
+from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of
 
 ADA, BO, NOBODY = ("Ada", "Byron"), ("Bo", None), (None, None)
 FAR = 3 * BLOCK_SIZE
@@ -67,6 +68,30 @@ def test_the_primary_character_wins_ties_by_coming_first(spark):
     assert_rows(sections.primary_characters(frame(spark, rows, PAGES)), [("a", *BO, 1, 3, 2), ("b", *NOBODY, 0, 1, 0)])
 
 
+def test_spellings_are_grouped_by_their_match(spark):
+    ade = ("Ade", "Byron")
+    rows = [
+        ("b", 2, "two", ade, ADA),
+        ("b", 1, "one", ADA, ADA),
+        ("a", 1, None, ade, ADA),
+        ("a", 2, "x", ade, ADA),
+        ("a", 3, None, None, None),
+        ("a", 4, None, NOBODY, None),
+    ]
+    matched = frame(spark, rows, f"{PAGES}, match {NAME}")
+    expected = [("b", ADA, [1, 2], "onetwo", 2), ("a", ADA, [1, 2], "x", 1), ("a", None, [3, 4], "", 0)]
+    assert_rows(sections.sections_by_match(matched), expected)
+    assert_rows(sections.index_by_person(matched), [(ADA, ["Ada Byron", "Ade Byron"], 2, 4, "a")])
+
+
+def test_prompt_sizes_count_code_points(spark):
+    rows = [("/f/a", "𠮷" * size) for size in range(100)] + [("/g/a", None)]
+    texts = frame(spark, rows, "path string, content string")
+    base = len(CONTEXT_MARKER)
+    expected = [("/f", 100, 4950 + 100 * base, base + 99, base + 49, base + 89, base + 98)]
+    assert_rows(sizing.prompt_sizes(texts, instruction=""), expected)
+
+
 def test_audit(pages):
     assert_rows(quality.audit(pages), [("a", 6, 1, 7, [6], 2, 2), ("b", 4, 0, FAR, [1, *range(4, FAR - 1)], 0, 3)])
 
