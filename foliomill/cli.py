@@ -17,7 +17,7 @@ from foliomill.plans import ingest, publishing, reconciliation
 from foliomill.session import build_session
 from foliomill.shipping import ship_package
 from foliomill.sources.folders import list_folder
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import StoredTable, read_table
 from foliomill.streaming.ingest import ingest_new_files
 
 
@@ -46,13 +46,13 @@ def _render(spark: SparkSession, options: Namespace) -> None:
 
 def _recognize(spark: SparkSession, options: Namespace) -> None:
     """Store the recognised text of a table of page pictures."""
-    pictures = StoredTable(spark, options.source).read().repartition(spark.sparkContext.defaultParallelism)
+    pictures = read_table(spark, options.source).repartition(spark.sparkContext.defaultParallelism)
     StoredTable(spark, options.table).replace(recognize_pictures(pictures, TesseractRecognizer(options.tesseract)))
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Store a table of page texts with each page's primary character."""
-    texts = StoredTable(spark, options.source).read().drop("extract")
+    texts = read_table(spark, options.source).drop("extract")
     StoredTable(spark, options.table).replace(with_extract(texts, _model(options)))
 
 

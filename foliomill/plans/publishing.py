@@ -11,7 +11,7 @@ from foliomill.operators.layout import flowing_rows, glyph_widths, paged_rows
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.sources.folders import Folder
 from foliomill.sources.pdf_sink import write_page_pdfs, write_text_pdfs
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import read_table
 
 _READABLE_NAME_CHARS = 120
 
@@ -31,7 +31,7 @@ def write_person_pdfs(documents: DataFrame, table: str, folder: str) -> DataFram
 
     Returns, for each ``path`` and ``source_page``, its name, its ``file_name`` and its new ``page_number``.
     """
-    pages = StoredTable(documents.sparkSession, table).read()
+    pages = read_table(documents.sparkSession, table)
     assigned = pages.select(*PAGE_KEY, *name_parts()).withColumn("file_name", _section_file_name())
     payloads = pages_of(split_pages(documents, SinglePageRenderer()))
     manifest = write_page_pdfs(payloads.join(assigned.hint("merge"), PAGE_KEY), folder)

@@ -11,7 +11,7 @@ from foliomill.matching.name_maps import first_seen_names, match_names, with_mat
 from foliomill.operators.pages import PAGE_KEY, distinct_pages
 from foliomill.operators.sections import index_by_person, sections, sections_by_match
 from foliomill.session import materialize
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import StoredTable, read_table
 
 
 def stored_names(spark: SparkSession, table: str) -> DataFrame:
@@ -22,24 +22,24 @@ def stored_names(spark: SparkSession, table: str) -> DataFrame:
 
 def stored_sections(spark: SparkSession, table: str, pages_per_part: int | None = None) -> DataFrame:
     """Each document's pages and texts per extracted name."""
-    return sections(StoredTable(spark, table).read(), pages_per_part=pages_per_part)
+    return sections(read_table(spark, table), pages_per_part=pages_per_part)
 
 
 def reconcile(spark: SparkSession, table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every row of the page ``table``, with the preferred spelling of its name as ``match``."""
-    pages = StoredTable(spark, table).read()
+    pages = read_table(spark, table)
     return with_matches(pages, _name_map(pages, threshold))
 
 
 def reconciled_sections(spark: SparkSession, table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each document's pages and joined text per preferred name."""
-    pages = StoredTable(spark, table).read()
+    pages = read_table(spark, table)
     return sections_by_match(with_matches(distinct_pages(pages), _name_map(pages, threshold)))
 
 
 def person_index(spark: SparkSession, table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The whole archive by preferred name."""
-    pages = StoredTable(spark, table).read()
+    pages = read_table(spark, table)
     return index_by_person(with_matches(distinct_pages(pages), _name_map(pages, threshold)))
 
 

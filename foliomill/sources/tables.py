@@ -126,6 +126,17 @@ class StoredTable:
         )
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read any table or view. One that a job stored is found even if the catalog does not persist."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    folder = table_folder(spark, name)
+    file_system, stream_log = hadoop_path(spark, f"{folder}/_spark_metadata")
+    if file_system.exists(stream_log):
+        return spark.catalog.createTable(name, folder, "parquet")
+    return StoredTable(spark, name).read()
+
+
 def checked_name(name: str) -> str:
     """Return a table name that is safe to put into SQL text."""
     if not _TABLE_NAME.fullmatch(name):

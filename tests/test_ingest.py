@@ -13,7 +13,7 @@ from foliomill.cli import main
 from foliomill.operators.documents import ScanReader, read_text_layers
 from foliomill.plans import ingest, upkeep
 from foliomill.plans.publishing import write_person_pdfs
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import StoredTable, read_table
 from foliomill.streaming.ingest import ingest_new_files
 from tests.helpers import PAGES, assert_rows, frame, rows_of
 from tests.plain.pdfs import read, with_texts
@@ -168,6 +168,8 @@ def test_incremental_runs_read_each_file_once(spark, tmp_path, table, reader):
     assert_rows(names_in(run(failing_on("Ada"))), expected)
     assert_rows(names_in(run(failing_on("named"))), expected)
     assert_rows(quarantined(spark, table), [("empty", "empty"), ("bad", "not_pdf")])
+    spark.sql(f"DROP TABLE {table}")
+    assert_rows(names_in(read_table(spark, table)), expected)
 
 
 def test_the_command_line(spark, tmp_path, table):
