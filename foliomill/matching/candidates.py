@@ -46,12 +46,10 @@ def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
         tasks=labels.tasks,
         probe=lambda fraction: guests_and_hosts(labels.rows.sample(fraction, seed=0)),
     )
-    return (
-        meetings.where(_plausible(criteria.threshold))
-        .where(f"IF(guest_id > host_id, guest_role, host_role) != {OFFERED}" if OFFERED in labels.roles else "true")
-        .selectExpr("greatest(guest_id, host_id) AS seeker", "least(guest_id, host_id) AS offer")
-        .distinct()
-    )
+    pairs = meetings.where(_plausible(criteria.threshold))
+    if OFFERED in labels.roles:
+        pairs = pairs.where(f"IF(guest_id > host_id, guest_role, host_role) != {OFFERED}")
+    return pairs.selectExpr("greatest(guest_id, host_id) AS seeker", "least(guest_id, host_id) AS offer").distinct()
 
 
 def are_dense(labels: LabelSet, criteria: Criteria) -> bool:

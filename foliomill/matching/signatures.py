@@ -9,9 +9,9 @@ Labels of uneven length that merely share a word have no route; see ``shared_wor
 
 from dataclasses import dataclass
 from functools import cache
-from math import ceil
 from typing import NamedTuple
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from foliomill.functions import similarity
@@ -152,8 +152,9 @@ def _salted_masks(span: int, for_host: bool, threshold: float, budget: int) -> l
 @cache
 def _most_edits(span: int, threshold: float) -> int:
     """The most insertions and deletions between a text and a matching one that is no longer."""
-    common = {guest: ceil(threshold * (guest + span) / 200) for guest in range(1, span + 1)}
-    return max(guest + span - 2 * needed for guest, needed in common.items() if needed <= guest)
+    totals = np.arange(span + 1, 2 * span + 1)
+    common = np.ceil(threshold * totals / 200)
+    return int((totals - 2 * common)[common <= totals - span].max())
 
 
 def _droppable(span: int, ratio: float) -> int:

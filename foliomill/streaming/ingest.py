@@ -26,11 +26,12 @@ _STREAM_COLUMNS = ["path", "modification_time", "length", "content", "file_path"
 def stream_folder(spark: SparkSession, folder: Folder | str, files_per_batch: int = 100_000) -> DataFrame:
     """New files as a stream of ``path, modification_time, length, content, file_path``.
 
-    ``path`` keeps its scheme, and ``file_path`` is where the file was really read. Spark's file source
-    delivers a path once, even if it is rewritten, and skips names that start with ``_`` or ``.``.
+    ``path`` keeps its scheme, and ``file_path`` is where the file was really read. A path is delivered
+    once, even if it is rewritten. Subfolders and names that start with ``_`` or ``.`` are skipped.
     """
     folder = Folder.of(folder)
     file_system, root = hadoop_path(spark, folder.location)
+    file_name = file_name_of(F.col("path"))
     is_direct_child = folder_of(F.col("path")).endswith(file_system.makeQualified(root).toUri().getPath().rstrip("/"))
     return (
         spark.readStream.format("binaryFile")
@@ -40,9 +41,9 @@ def stream_folder(spark: SparkSession, folder: Folder | str, files_per_batch: in
         # Without this, Spark 4.1 repeats all files of a batch for each name that holds a character like "[".
         .option("recursiveFileLookup", True)
         .load(glob_escaped(folder.location))
-        .where(is_direct_child)
+        .where(is_direct_child & ~file_name.rlike("^[_.]"))
         .select(
-            F.concat(F.lit(folder.scheme + folder.prefix), file_name_of(F.col("path"))).alias("path"),
+            F.concat(F.lit(folder.scheme + folder.prefix), file_name).alias("path"),
             F.col("modificationTime").alias("modification_time"),
             "length",
             "content",

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from foliomill.session import overridden
 from foliomill.sources.tables import table_folder
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Settings whose defaults ignore the size of the cluster: 200 partitions of state, fixed for the life of a
+# checkpoint, and a whole task to look up each file of a batch.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 def append_to_table(stream: DataFrame, checkpoint: str, table: str, table_format: str = "parquet") -> None:
@@ -41,6 +43,5 @@ def _until_caught_up(
 ) -> None:
     spark = stream.sparkSession
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    # By default a file stream spends a whole task on looking up each file of a batch.
-    with overridden(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+    with overridden(spark, dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)):
         start(writer).awaitTermination()
