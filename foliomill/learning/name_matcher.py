@@ -25,10 +25,10 @@ def train_matcher(pairs: DataFrame, location: str) -> PipelineModel:
     return fit(Pipeline(stages=[forest]), examples, location)
 
 
-def judge_pairs(pairs: DataFrame, matcher: PipelineModel) -> DataFrame:
+def rate_pairs(pairs: DataFrame, matcher: PipelineModel) -> DataFrame:
     """Add the ``probability`` that each pair means one person, and the verdict ``predicted``."""
-    judged = with_probability(_with_features(pairs), matcher).drop("features")
-    return judged.withColumn("predicted", F.col("probability") >= 0.5)
+    rated = with_probability(_with_features(pairs), matcher).drop("features")
+    return rated.withColumn("predicted", F.col("probability") >= 0.5)
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:

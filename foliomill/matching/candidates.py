@@ -1,7 +1,5 @@
 """Find the pairs of labels worth scoring with one equi-join on their signatures."""
 
-from dataclasses import replace
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +45,8 @@ def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
         probe=lambda fraction: guests_and_hosts(labels.rows.sample(fraction, seed=0)),
     )
     pairs = meetings.where(_plausible(criteria.threshold))
+    if "group" in labels.rows.columns:
+        pairs = pairs.where("guest_group != host_group")
     if OFFERED in labels.roles:
         pairs = pairs.where(f"IF(guest_id > host_id, guest_role, host_role) != {OFFERED}")
     return pairs.selectExpr("greatest(guest_id, host_id) AS seeker", "least(guest_id, host_id) AS offer").distinct()
@@ -58,8 +58,8 @@ def are_dense(labels: LabelSet, criteria: Criteria) -> bool:
     if labels.count <= PAIR_TILE_ROWS.of(spark):
         return False
     fraction = min(_TRIAL_LABELS / labels.count, 1.0)
-    trial = replace(labels.table, rows=labels.rows.sample(fraction, seed=0), count=int(fraction * labels.count))
-    expected = candidate_pairs(replace(labels, table=trial), criteria).count() / fraction**2
+    trial = labels.with_rows(labels.rows.sample(fraction, seed=0), fraction)
+    expected = candidate_pairs(trial, criteria).count() / fraction**2
     return expected > DENSE_CANDIDATES.of(spark) * labels.count
 
 
@@ -76,9 +76,10 @@ def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFram
 
     partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
     side, wanted_role, extra = ("host", "role", []) if signer.for_host else ("guest", partners, ["route", "spare"])
-    own = [f"{name} AS {side}_{name}" for name in ("id", "role", "size", "span", "letters")]
+    carried = [name for name in ("id", "role", "group") if name in rows.columns]
+    own = [f"{name} AS {side}_{name}" for name in (*carried, "size", "span", "letters")]
     return (
-        rows.select("id", "scope", "role", F.expr("length(label) AS size"), F.inline(sign("label")))
+        rows.select(*carried, "scope", F.expr("length(label) AS size"), F.inline(sign("label")))
         .selectExpr("*", f"{wanted_role} AS wanted_role")
         .selectExpr("*", "explode(signatures) AS signature")
         .selectExpr("xxhash64(signature, scope, wanted_role) AS key", *own, *extra)

@@ -73,13 +73,22 @@ class LabelSet:
         """How many tasks a join over these labels' signatures should use."""
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(self.count / _LABELS_PER_TASK))
 
+    def with_rows(self, rows: DataFrame, share: float = 1.0) -> "LabelSet":
+        """This set with changed rows, or with a ``share`` of them. Its bounds still hold."""
+        return replace(self, table=replace(self.table, rows=rows, count=ceil(share * self.count)))
+
     def without_seekers(self, matches: Measured) -> "LabelSet":
         """The same labels, of which those that are a ``seeker`` in ``matches`` seek no more."""
         done = matches.select(F.expr("seeker AS id"), F.expr("true AS done"))
         marked = lookup(self.rows, done, ["id"], rows_per_key=1)
         role = F.expr(f"IF(done, {OFFERED}, role)")
         rows = marked.where(f"done IS NULL OR role != {SEEKS}").withColumn("role", role).drop("done")
-        return replace(self, table=replace(self.table, rows=materialize(rows)), roles=sorted({OFFERED, *self.roles}))
+        return replace(self.with_rows(materialize(rows)), roles=sorted({OFFERED, *self.roles}))
+
+    def with_groups(self, components: DataFrame) -> "LabelSet":
+        """The same labels, with a ``group`` from ``node, component`` rows. No search looks within a group."""
+        rows = self.rows.join(components.withColumnRenamed("node", "id"), "id", "left")
+        return self.with_rows(materialize(rows.withColumn("group", F.coalesce("component", "id")).drop("component")))
 
     def describe(self, rows: DataFrame, id_column: str, *columns: Column) -> DataFrame:
         """Add ``columns`` of the entry whose id is in ``id_column``."""

@@ -13,8 +13,8 @@ from foliomill.functions.names import clean_label, is_named, label
 from foliomill.functions.text import is_blank
 from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria
 from foliomill.matching.labels import LabelSet
-from foliomill.matching.search import all_matches, best_matches
-from foliomill.operators.graph import chain_roots, connected_components
+from foliomill.matching.search import all_matches, best_matches, linked_groups
+from foliomill.operators.graph import chain_roots
 from foliomill.operators.joins import lookup, measure
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.session import materialize
@@ -118,17 +118,9 @@ def cluster_names(names: DataFrame, criteria: Criteria) -> DataFrame:
 
     A cluster is called by its name of lowest rank.
     """
-    labels = LabelSet.of(_labelled(names))
-    components = connected_components(all_matches(labels, criteria).selectExpr("seeker AS node", "offer AS other"))
-    members = materialize(
-        labels.rows.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-            "id", "name", "coalesce(component, id) AS component"
-        )
-    )
-    clusters = members.groupBy("component").agg(
-        F.min_by("name", "id").alias("cluster"), F.count("*").alias("cluster_size")
-    )
-    return lookup(members, measure(clusters), ["component"]).select("name", "cluster", "cluster_size")
+    members = linked_groups(LabelSet.of(_labelled(names)), criteria)
+    clusters = members.groupBy("group").agg(F.min_by("name", "id").alias("cluster"), F.count("*").alias("cluster_size"))
+    return lookup(members, measure(clusters), ["group"]).select("name", "cluster", "cluster_size")
 
 
 def _named(pages: DataFrame) -> DataFrame:

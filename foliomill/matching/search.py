@@ -1,4 +1,4 @@
-"""Similarity searches over a set of labels. Each returns ``seeker`` and ``offer`` ids with their ``score``."""
+"""Similarity searches over a set of labels. A match is a ``seeker`` id, an ``offer`` id and their ``score``."""
 
 from collections.abc import Callable
 from functools import partial, reduce
@@ -11,6 +11,7 @@ from foliomill.matching import shared_words
 from foliomill.matching.candidates import are_dense, candidate_pairs
 from foliomill.matching.criteria import Criteria
 from foliomill.matching.labels import LabelSet
+from foliomill.operators.graph import connected_components
 from foliomill.operators.joins import lookup, measure
 
 _EARLY_THRESHOLDS = (93, 89)
@@ -40,6 +41,26 @@ def best_matches_with_ties(labels: LabelSet, criteria: Criteria, weight: str) ->
     return _closest_first(labels, criteria, partial(_best_with_ties, weight=weight))
 
 
+def linked_groups(labels: LabelSet, criteria: Criteria) -> DataFrame:
+    """The labels' rows, each with the ``group`` of all that are linked to it by matches over any number of steps.
+
+    Where many labels resemble each other, the closest links are followed first. The far more numerous
+    weaker ones inside the resulting groups can add nothing, and are never scored.
+    """
+    for threshold in _EARLY_THRESHOLDS:
+        if threshold <= criteria.threshold or not are_dense(labels, criteria):
+            break
+        labels = _regrouped(labels, Criteria(threshold, criteria.scorer))
+    return _regrouped(labels, criteria).rows
+
+
+def _regrouped(labels: LabelSet, criteria: Criteria) -> LabelSet:
+    links = all_matches(labels, criteria).selectExpr("seeker AS node", "offer AS other")
+    if "group" in labels.rows.columns:
+        links = links.union(labels.rows.select("id", "group"))
+    return labels.with_groups(connected_components(links))
+
+
 def _closest_first(
     labels: LabelSet, criteria: Criteria, search: Callable[[LabelSet, Criteria], DataFrame]
 ) -> DataFrame:

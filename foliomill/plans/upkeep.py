@@ -42,13 +42,13 @@ def apply_deliveries(deliveries: DataFrame, table: str, reader: PageReader, mode
         .where("readable")
         .drop("readable")
     )
-    judged = lookup(outcomes.drop("action"), readable, ["path"])
-    accepted = judged.where(F.col("action").isNotNull()).drop("action")
+    marked = lookup(outcomes.drop("action"), readable, ["path"])
+    accepted = marked.where(F.col("action").isNotNull()).drop("action")
 
     # The digests are stored last, so after a stop the same deliveries are simply applied again.
     updated = pages.upsert(extracted_pages(accepted, model), remove=readable.rows)
     texts.upsert(accepted)
-    texts.append(judged.where(F.col("action").isNull() & (F.col("status") != OK)).drop("action").hint("rebalance"))
+    texts.append(marked.where(F.col("action").isNull() & (F.col("status") != OK)).drop("action").hint("rebalance"))
     return lookup(updated, readable, ["path"]).fillna("kept", ["action"])
 
 

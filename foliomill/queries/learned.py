@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.names import name_parts
-from foliomill.learning.name_matcher import judge_pairs, train_matcher
+from foliomill.learning.name_matcher import rate_pairs, train_matcher
 from foliomill.learning.nameless_pages import screen_pages, train_screen
 from foliomill.learning.primary_character import predict_names, train_extractor
 from foliomill.learning.training import is_held_out_file
@@ -20,7 +20,7 @@ def learned_name_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.col("pair_id") % _ONE_PAIR_HELD_OUT_IN == 0
     pairs = spread(read_dataset(spark, data_dir, "name_pair_labels"))
     matcher = train_matcher(pairs.where(~held_out), new_folder(spark, "name-matcher"))
-    return judge_pairs(pairs, matcher).select("pair_id", held_out.alias("held_out"), "probability", "predicted")
+    return rate_pairs(pairs, matcher).select("pair_id", held_out.alias("held_out"), "probability", "predicted")
 
 
 def learned_primary_character(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Make the package importable on executors that do not have it installed."""
 
 import io
-import weakref
 import zipfile
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from foliomill.session import new_folder
 from foliomill.sources.files import replacing_file
 
 _PACKAGE = Path(__file__).parent
-_served_contexts = weakref.WeakSet()
+_ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -19,14 +18,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Nothing is sent if the package was itself loaded from an archive, as with ``--py-files``.
     """
-    if spark.sparkContext in _served_contexts or not _PACKAGE.is_dir():
+    if not _PACKAGE.is_dir() or any(added.endswith(_ARCHIVE) for added in spark.sparkContext.listFiles):
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, file_name = new_folder(spark, "package"), f"{_PACKAGE.name}-modules.zip"
-    with replacing_file(folder, file_name) as sink:
+    folder = new_folder(spark, "package")
+    with replacing_file(folder, _ARCHIVE) as sink:
         sink.write(packed.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{file_name}")
-    _served_contexts.add(spark.sparkContext)
+    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")

@@ -1,4 +1,4 @@
-"""Reports whose results are judged by their error: sketches and learned models."""
+"""Reports whose results are measured by their error: sketches and learned models."""
 
 import hashlib
 from collections import defaultdict
@@ -55,8 +55,8 @@ def test_name_matcher_on_held_out_pairs(spark, data_dir):
     result = rows_of(learned.learned_name_matcher(spark, data_dir))
     assert sorted(row[:2] for row in result) == sorted((pair_id, pair_id % 5 == 0) for pair_id in verdicts)
     assert all(0 <= probability <= 1 and predicted == (probability >= 0.5) for *_, probability, predicted in result)
-    judged = [(verdicts[row[0]], row[3]) for row in result if row[1] and verdicts[row[0]] is not None]
-    f1_score = 2 * judged.count((True, True)) / sum(truth + predicted for truth, predicted in judged)
+    compared = [(verdicts[row[0]], row[3]) for row in result if row[1] and verdicts[row[0]] is not None]
+    f1_score = 2 * compared.count((True, True)) / sum(truth + predicted for truth, predicted in compared)
     print(f"F1 {f1_score:.3f}")
     assert f1_score >= 0.86
 

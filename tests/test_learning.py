@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.ml import PipelineModel
 
-from foliomill.learning.name_matcher import judge_pairs, train_matcher
+from foliomill.learning.name_matcher import rate_pairs, train_matcher
 from foliomill.learning.nameless_pages import screen_pages, train_screen
 from foliomill.learning.primary_character import predict_names, train_extractor
 from tests.helpers import NAME, PAGES, assert_rows, frame, rows_of
@@ -37,8 +37,8 @@ def test_the_matcher_tells_misspellings_from_relatives(spark, tmp_path, names):
         (2, ("Theodora", "Quill"), ("Maximus", "Quill"), None),
         (3, (None, None), ("", "x y " * 60), None),
     ]
-    judged = judge_pairs(frame(spark, unseen, PAIRS), PipelineModel.load(str(tmp_path / "model")))
-    chances = dict(rows_of(judged.select("pair_id", "probability")))
+    rated = rate_pairs(frame(spark, unseen, PAIRS), PipelineModel.load(str(tmp_path / "model")))
+    chances = dict(rows_of(rated.select("pair_id", "probability")))
     assert chances[1] > 0.5 > chances[2] and 0 <= chances[3] <= 1
 
 

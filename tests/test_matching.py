@@ -91,6 +91,13 @@ def test_searching_closest_first_changes_no_tie(spark):
     test_ties_in_a_register_count_each_person_once(spark, 85)
 
 
+@pytest.mark.usefixtures("as_if_dense")
+def test_linking_closest_first_changes_no_cluster(spark):
+    clusters = plain.clusters(AWKWARD, [pair[:2] for pair in plain.similar_pairs(AWKWARD, 90)])
+    expected = [(name, members[0], len(members)) for name, members in clusters.items()]
+    assert_rows(name_maps.cluster_names(ranked(spark, AWKWARD), Criteria(90)), expected)
+
+
 def test_an_approximate_map_loses_only_weak_matches(spark):
     exact = plain.name_map(AWKWARD)
     result = name_maps.match_names(ranked(spark, AWKWARD), Criteria(certain_from=90))
