@@ -5,10 +5,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from foliomill.functions.similarity import UNEVEN_RATIO, are_uneven
+from foliomill.functions.similarity import UNEVEN_RATIO
 from foliomill.matching.criteria import Criteria
 from foliomill.matching.labels import BOTH, OFFERED, LabelSet
 from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Signer
+from foliomill.matching.sketches import Sketch
 from foliomill.operators.joins import tiled_join
 from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
 
@@ -18,8 +19,7 @@ _SIGNED = pa.list_(
     pa.struct(
         {
             "route": pa.int8(),
-            "span": pa.int32(),
-            "letters": pa.int64(),
+            "sketch": pa.struct({"span": pa.int32(), "letters": pa.int64(), "pairs": pa.int64()}),
             "spare": pa.int32(),
             "signatures": pa.list_(pa.int64()),
         }
@@ -77,10 +77,10 @@ def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFram
     partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
     side, wanted_role, extra = ("host", "role", []) if signer.for_host else ("guest", partners, ["route", "spare"])
     carried = [name for name in ("id", "role", "group") if name in rows.columns]
-    own = [f"{name} AS {side}_{name}" for name in (*carried, "size", "span", "letters")]
+    own = [f"{name} AS {side}_{name}" for name in (*carried, "size", *Sketch._fields)]
     return (
         rows.select(*carried, "scope", F.expr("length(label) AS size"), F.inline(sign("label")))
-        .selectExpr("*", f"{wanted_role} AS wanted_role")
+        .selectExpr("*", "sketch.*", f"{wanted_role} AS wanted_role")
         .selectExpr("*", "explode(signatures) AS signature")
         .selectExpr("xxhash64(signature, scope, wanted_role) AS key", *own, *extra)
     )
@@ -88,10 +88,21 @@ def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFram
 
 def _plausible(threshold: float) -> Column:
     """A few machine instructions on sketches and lengths, which turn away nearly all chance meetings."""
-    guest_only, host_only = "bit_count(guest_letters & ~host_letters)", "bit_count(host_letters & ~guest_letters)"
-    common = f"least(guest_span - {guest_only}, host_span - {host_only})"
-    alike = f"200D * {common} >= {threshold - TOLERANCE}D * (guest_span + host_span)"
+
+    def lacking(kind: str, side: str, other: str) -> str:
+        return f"bit_count({side}_{kind} & ~{other}_{kind})"
+
+    # Each side's missing letters, and its missing pairs, cap the length of the common subsequence.
+    caps = [
+        cap
+        for side, other in (("guest", "host"), ("host", "guest"))
+        for cap in (
+            f"3 * ({side}_span - {lacking('letters', side, other)})",
+            f"2 * {side}_span + {other}_span - {lacking('pairs', side, other)}",
+        )
+    ]
+    alike = f"least({', '.join(caps)}) >= {3 * (threshold - TOLERANCE) / 200}D * (guest_span + host_span)"
+    contained = f"{lacking('pairs', 'guest', 'host')} <= 2 * spare + 2"
     even = f"greatest(guest_size, host_size) < {UNEVEN_RATIO}D * least(guest_size, host_size)"
-    by_route = F.expr(f"CASE route WHEN {LETTERS} THEN {alike} WHEN {WORDS} THEN {even} END")
-    fits = F.coalesce(by_route, are_uneven("guest_size", "host_size"))
-    return F.expr(f"{guest_only} <= spare AND guest_id != host_id") & fits
+    fits = f"IF(route = {LETTERS}, {alike}, {contained} AND ({even}) = (route = {WORDS}))"
+    return F.expr(f"{lacking('letters', 'guest', 'host')} <= spare AND guest_id != host_id AND {fits}")

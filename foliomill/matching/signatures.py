@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from foliomill.functions import similarity
 from foliomill.matching.criteria import Criteria, Scorer
-from foliomill.matching.sketches import covering_masks, letter_sketch
+from foliomill.matching.sketches import Sketch, covering_masks
 
 LETTERS, WORDS, FRAGMENTS = range(3)
 
@@ -30,8 +30,7 @@ class Signatures(NamedTuple):
     """The signatures of one text on one route. A host may lack ``spare`` of a guest's letters."""
 
     route: int
-    span: int
-    letters: int
+    sketch: Sketch
     spare: int
     signatures: list[int]
 
@@ -47,33 +46,35 @@ class Signer:
 
     def __call__(self, label: str) -> list[Signatures]:
         if self.criteria.scorer is Scorer.EDIT_DISTANCE:
-            return [self._by_letters(len(label), letter_sketch(label))]
+            return [self._by_letters(Sketch.of(label))]
         words = sorted(similarity.words_of(label))
         if not words:
             return []
         in_order, as_set = " ".join(words), " ".join(dict.fromkeys(words))
-        sketches = {text: letter_sketch(text) for text in {label, in_order, as_set}}
-        signed = [self._by_letters(*form) for form in {(len(text), sketch) for text, sketch in sketches.items()}]
+        sketches = {text: Sketch.of(text) for text in {label, in_order, as_set}}
+        signed = [self._by_letters(sketch) for sketch in set(sketches.values())]
         if self.criteria.reachable_by(similarity.WORDS_WEIGHT):
             signed.append(self._by_words(as_set, sketches[as_set]))
         weights = {in_order: similarity.SHARED_WORD_WEIGHT, label: similarity.WINDOW_WEIGHT}
         weights = {text: weight for text, weight in weights.items() if self.criteria.reachable_by(weight)}
         if self.for_host:
-            return [*signed, self._by_all_grams(list(weights), len(label), sketches[label] | sketches[in_order])]
+            plain, ordered = sketches[label], sketches[in_order]
+            either = Sketch(plain.span, plain.letters | ordered.letters, plain.pairs | ordered.pairs)
+            return [*signed, self._by_all_grams(list(weights), either)]
         return signed + [self._by_chosen_grams(text, weight, sketches[text]) for text, weight in weights.items()]
 
-    def _by_letters(self, span: int, letters: int) -> Signatures:
+    def _by_letters(self, sketch: Sketch) -> Signatures:
         """For labels that are alike as a whole, in any order of their words.
 
         They use nearly the same letters, so their sketches differ in a few bits and agree under one of
         the masks for the longer one's span.
         """
         certain_from = self.criteria.certain_from or self.criteria.threshold
-        masks = _salted_masks(span, self.for_host, certain_from - TOLERANCE, self.mask_budget)
-        spare = _droppable(span, self.criteria.threshold / similarity.WHOLE_WEIGHT)
-        return Signatures(LETTERS, span, letters, spare, [(letters & mask) ^ salt for mask, salt in masks])
+        masks = _salted_masks(sketch.span, self.for_host, certain_from - TOLERANCE, self.mask_budget)
+        spare = _droppable(sketch.span, self.criteria.threshold / similarity.WHOLE_WEIGHT)
+        return Signatures(LETTERS, sketch, spare, [(sketch.letters & mask) ^ salt for mask, salt in masks])
 
-    def _by_words(self, as_set: str, letters: int) -> Signatures:
+    def _by_words(self, as_set: str, sketch: Sketch) -> Signatures:
         """For labels of even length whose shared words make up nearly all of the guest.
 
         The signature is the longest two of those words, an empty word standing in for the second. A guest
@@ -86,9 +87,9 @@ class Signer:
             firsts = [first for first in words[:index] if self.for_host or span_before - len(first) <= spare]
             pairs += [f"{first} {second}" for first in firsts]
             span_before += len(second) + 1
-        return Signatures(WORDS, len(as_set), letters, spare, _hashed(pairs, WORDS))
+        return Signatures(WORDS, sketch, spare, _hashed(pairs, WORDS))
 
-    def _by_chosen_grams(self, text: str, weight: float, letters: int) -> Signatures:
+    def _by_chosen_grams(self, text: str, weight: float, sketch: Sketch) -> Signatures:
         """For labels of uneven length, where the guest, as it is or with sorted words, nearly occurs in the host.
 
         The guest is cut into so many pieces that one has at most one edit. Skipping the right character of
@@ -103,17 +104,17 @@ class Signer:
             start = max(min(piece.find(" ") - reach // 2, width - reach), 0)
             stretch = piece[start : start + reach]
             grams += [stretch[:skip] + stretch[skip + 1 :] for skip in range(reach)] if edits else [stretch]
-        return Signatures(FRAGMENTS, len(text), letters, edits, _hashed(grams, FRAGMENTS + (edits > 1)))
+        return Signatures(FRAGMENTS, sketch, edits, _hashed(grams, FRAGMENTS + (edits > 1)))
 
-    def _by_all_grams(self, texts: list[str], size: int, letters: int) -> Signatures:
+    def _by_all_grams(self, texts: list[str], sketch: Sketch) -> Signatures:
         """A host's answer to ``_by_chosen_grams``: every gram that a guest can have chosen."""
         signatures = []
-        for gram, gapped in _gram_shapes(size, self.shortest, self.criteria.threshold):
+        for gram, gapped in _gram_shapes(sketch.span, self.shortest, self.criteria.threshold):
             grams = [text[start : start + gram + gapped] for text in texts for start in range(len(text) - gram + 1)]
             if gapped:
                 grams = [stretch[:gap] + stretch[gap + 1 :] for stretch in grams for gap in range(1, gram + 1)]
             signatures += _hashed(grams, FRAGMENTS + gapped)
-        return Signatures(FRAGMENTS, size, letters, 0, signatures)
+        return Signatures(FRAGMENTS, sketch, 0, signatures)
 
 
 def _window_edits(span: int, threshold: float, weight: float) -> int:

@@ -1,25 +1,43 @@
-"""64-bit sketches of the letters in a text, and masks under which close sketches are certain to agree.
+"""64-bit sketches of the characters in a text, and masks under which close sketches are certain to agree.
 
 The masks are the covering construction of Pagh, "Locality-sensitive hashing without false negatives" (2016).
 """
 
 import random
 from functools import cache
+from itertools import pairwise
+from typing import NamedTuple
 
 _BITS = 64
 # Moves the second use of a lower-case letter among the capitals, whose bits are seldom set.
 _REPEAT_STRIDE = 29
+_PAIR_STRIDE = 27
+_SPACE = ord(" ")
 # Sketches of unrelated labels differ in about this many bits, so masks cannot tell more apart.
 _USELESS_RADIUS = 24
 
 
-def letter_sketch(text: str) -> int:
-    """One bit for each use of each character: order is ignored, and one edit changes at most one bit."""
-    sketch, bit, previous = 0, 0, None
-    for letter in sorted(text):
-        bit = (bit + _REPEAT_STRIDE if letter == previous else ord(letter)) % _BITS
-        sketch, previous = sketch | 1 << bit, letter
-    return _signed(sketch)
+class Sketch(NamedTuple):
+    """What the join knows of a text. Rearranging the text's words changes none of it.
+
+    ``letters`` has one bit for each use of each character, so one edit changes at most one bit. ``pairs``
+    has one for each two neighbouring characters: a deletion clears at most two, and an insertion one.
+    """
+
+    span: int
+    letters: int
+    pairs: int
+
+    @classmethod
+    def of(cls, text: str) -> "Sketch":
+        codes = list(map(ord, text))
+        letters = pairs = bit = 0
+        for previous, code in pairwise([None, *sorted(codes)]):
+            bit = (bit + _REPEAT_STRIDE if code == previous else code) % _BITS
+            letters |= 1 << bit
+        for previous, code in pairwise([_SPACE, *codes, _SPACE]):
+            pairs |= 1 << (previous * _PAIR_STRIDE + code) % _BITS
+        return cls(len(text), _signed(letters), _signed(pairs))
 
 
 @cache

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
-from functools import cache
+from functools import cache, lru_cache
 from itertools import combinations
 from unicodedata import category, normalize
 
@@ -18,10 +18,13 @@ def clean_label(name):
     return " ".join("".join(letter if letter.isalpha() or letter.isdecimal() else " " for letter in text).split())
 
 
+@lru_cache(maxsize=10_000)
+def places_in(text):
+    return {letter: sum(1 << index for index, other in enumerate(text) if other == letter) for letter in set(text)}
+
+
 def common_length(left, right):
-    places = {}
-    for index, letter in enumerate(left):
-        places[letter] = places.get(letter, 0) | 1 << index
+    places = places_in(left)
     row = everything = (1 << len(left)) - 1
     for letter in right:
         hits = row & places.get(letter, 0)

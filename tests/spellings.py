@@ -32,6 +32,14 @@ def variant(chance: random.Random, letters: str, text: str) -> str:
     return text
 
 
+def related_pairs(seed: int, count: int):
+    """Labels, each with a variant of itself."""
+    chance = random.Random(seed)
+    for letters in chance.choices(ALPHABETS, k=count):
+        text = variant(chance, letters, phrase(chance, letters))
+        yield text or " ", variant(chance, letters, text) or " "
+
+
 def families(seed: int, count: int, size: int) -> list[tuple]:
     """Distinct names in random order: ``count`` originals with up to ``size`` spellings each."""
     chance, names = random.Random(seed), [("", ""), (" ", ""), ("", " "), ("None", None), (None, "None"), ("-", "?")]

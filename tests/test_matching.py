@@ -2,12 +2,14 @@ import random
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from foliomill.matching import name_maps, people
 from foliomill.matching.candidates import candidate_pairs
 from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.matching.evaluation import threshold_sweep
 from foliomill.matching.labels import LabelSet
+from foliomill.matching.search import all_matches
 from foliomill.matching.shared_words import earliest_offers
 from foliomill.plans import reconciliation
 from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
@@ -148,6 +150,16 @@ def test_ties_in_a_register_count_each_person_once(spark, threshold):
     assert_rows(result, [(name, *plain.identify(name, register, threshold)) for name in AWKWARD])
 
 
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(72.5), Criteria(scorer=Scorer.EDIT_DISTANCE)])
+def test_the_join_agrees_with_direct_scoring_on_many_borderline_pairs(spark, criteria):
+    rows = [(scope, *pair) for scope, pair in enumerate(spellings.related_pairs(4, 4500))]
+    pairs = frame(spark, rows, "scope int, left string, right string")
+    labels = LabelSet.of(pairs.selectExpr("scope", "stack(2, left, 2 * scope, right, 2 * scope + 1) AS (label, rank)"))
+    found = labels.describe(all_matches(labels, criteria), "seeker", F.col("scope")).select("scope", "score")
+    scores = rows_of(pairs.select("scope", criteria.score("left", "right")))
+    assert_rows(found, [(scope, score) for scope, score in scores if score >= criteria.threshold])
+
+
 def test_a_word_in_every_name_does_not_pair_them_all(spark):
     chance = random.Random(5)
     surnames = {"".join(chance.choices(ascii_lowercase, k=chance.randint(5, 16))).title() for _ in range(3000)}

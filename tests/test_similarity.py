@@ -1,4 +1,3 @@
-import random
 from functools import cache
 
 import pytest
@@ -9,7 +8,7 @@ from foliomill.functions.similarity import edit_score, weighted_score
 from foliomill.functions.subsequence import lcs_ratios
 from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.matching.signatures import Signer
-from foliomill.matching.sketches import covering_masks, letter_sketch
+from foliomill.matching.sketches import Sketch, covering_masks
 from tests import spellings
 from tests.helpers import assert_rows, frame, rows_of
 from tests.plain import names as plain
@@ -18,13 +17,6 @@ TEXTS = st.text("abc \0𠮷", min_size=1, max_size=90)
 ALL_BITS = 2**64 - 1
 
 
-def related_pairs(seed, count):
-    chance = random.Random(seed)
-    for letters in chance.choices(spellings.ALPHABETS, k=count):
-        text = spellings.variant(chance, letters, spellings.phrase(chance, letters))
-        yield text or " ", spellings.variant(chance, letters, text) or " "
-
-
 @given(TEXTS, TEXTS)
 @settings(deadline=None)
 def test_the_plain_lcs_follows_the_definition(left, right):
@@ -65,7 +57,7 @@ def test_known_scores(spark):
 
 
 def test_scores_equal_exact_fractions(spark):
-    pairs = frame(spark, list(related_pairs(1, 3000)), "left string, right string")
+    pairs = frame(spark, list(spellings.related_pairs(1, 3000)), "left string, right string")
     scored = pairs.select("*", weighted_score("left", "right"), edit_score("left", "right"))
     for left, right, weighted, edit in rows_of(scored):
         assert (weighted, edit) == (float(plain.weighted_score(left, right)), float(plain.edit_score(left, right)))
@@ -78,10 +70,15 @@ def test_some_mask_hides_any_bits_within_its_radius(bits, budget):
     assert any(not mask & differing for mask in covering_masks(len(bits), budget))
 
 
-@given(TEXTS, st.characters())
-def test_one_more_letter_sets_at_most_one_more_bit(text, letter):
-    before, after = letter_sketch(text) & ALL_BITS, letter_sketch(letter + text[::-1]) & ALL_BITS
-    assert before & after == before and (before ^ after).bit_count() <= 1
+@given(TEXTS, st.characters(), TEXTS)
+def test_one_more_letter_changes_few_bits(start, letter, end):
+    def lacking(bits, others):
+        return (bits & ~others & ALL_BITS).bit_count()
+
+    short, long = Sketch.of(start + end), Sketch.of(start + letter + end)
+    assert lacking(short.letters, long.letters) == 0 and lacking(long.letters, short.letters) <= 1
+    assert lacking(short.pairs, long.pairs) <= 1 and lacking(long.pairs, short.pairs) <= 2
+    assert Sketch.of(f"{start} {end}") == Sketch.of(f"{end} {start}")
 
 
 @pytest.mark.parametrize("scorer", Scorer)
@@ -90,7 +87,7 @@ def test_matching_labels_share_a_signature(scorer):
         return {item for group in Signer(criteria, for_host, 32)(text) for item in group.signatures}
 
     checked = 0
-    for left, right in related_pairs(2, 4000):
+    for left, right in spellings.related_pairs(2, 4000):
         score = (plain.weighted_score if scorer is Scorer.WEIGHTED else plain.edit_score)(left, right)
         if score <= 60 or (score == 85.5 and set(left.split()) & set(right.split())):
             continue
