@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from foliomill.session import materialize
 from foliomill.settings import BROADCAST_BYTES, LOOKUP_TILE_ROWS
@@ -103,8 +104,10 @@ def _crowded_keys(sides: Sequence[DataFrame], on: list[str], rows_per_part: floa
 
 def _dealt_to_tiles(rows: DataFrame, crowded: Measured, on: list[str], own: str, other: str) -> DataFrame:
     """Put each row in one part of its own side, and copy it to every part of the other side."""
-    # The partition number spreads identical rows; unlike a random salt it is the same when a task is rerun.
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
+    # Unlike a random salt, this one is the same when a task is rerun. Texts are left out of it, so that
+    # Spark need not read them just for that, and the partition number spreads rows that look alike.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    salt = F.xxhash64(*numbers, F.spark_partition_id())
     own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
     return (
         rows.withColumns({"_key": F.xxhash64(*on), "_salt": salt})

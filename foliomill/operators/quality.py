@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.names import is_named, name_parts
 from foliomill.functions.text import is_blank, normalized, single_spaced
-from foliomill.operators.pages import PAGE_KEY
+from foliomill.operators.pages import PAGE_KEY, as_batch_pages
 from foliomill.operators.sections import run_edges
 
 
@@ -71,19 +71,22 @@ def grounding(pages: DataFrame) -> DataFrame:
     return checked.distinct().withColumn("grounded", F.coalesce(F.least("first_found", "last_found"), F.lit(False)))
 
 
-def compare_pages(batch: DataFrame, stream: DataFrame) -> DataFrame:
-    """Give every page of either table a ``status``. Texts are compared by digest, and so never shuffled."""
+def compare_pages(batch: DataFrame, streamed: DataFrame, scheme: str) -> DataFrame:
+    """Give a ``status`` to every page of the batch table and of the streamed files' latest versions.
 
-    def digests(pages: DataFrame, side: str) -> DataFrame:
-        summary = F.struct(F.unhex(F.sha2("content", 256)).alias("text"), "extract")
-        return pages.select(*PAGE_KEY, summary.alias(side)).distinct()
+    ``scheme`` is what streamed paths have in front. Texts are compared by digest, and so never shuffled.
+    """
+    batch, streamed = (pages.withColumn("content", F.unhex(F.sha2("content", 256))) for pages in (batch, streamed))
+
+    def packed(pages: DataFrame, side: str) -> DataFrame:
+        return pages.select(*PAGE_KEY, F.struct("content", "extract").alias(side)).distinct()
 
     status = (
         F.when(F.col("stream").isNull(), "batch_only")
         .when(F.col("batch").isNull(), "stream_only")
-        .when(~F.col("batch.text").eqNullSafe(F.col("stream.text")), "text_differs")
+        .when(~F.col("batch.content").eqNullSafe(F.col("stream.content")), "text_differs")
         .when(~F.col("batch.extract").eqNullSafe(F.col("stream.extract")), "name_differs")
         .otherwise("same")
     )
-    both = digests(batch, "batch").join(digests(stream, "stream"), PAGE_KEY, "full")
+    both = packed(batch, "batch").join(packed(as_batch_pages(streamed, scheme), "stream"), PAGE_KEY, "full")
     return both.select(*PAGE_KEY, status.alias("status"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.backends.renderers import SinglePageRenderer
 from foliomill.functions.names import name_parts
 from foliomill.functions.paths import file_name_of
-from foliomill.operators.documents import pages_of, read_text_layers, split_pages
+from foliomill.operators.documents import fail_on_problems, pages_of, read_text_layers, split_pages
 from foliomill.operators.layout import flowing_rows, glyph_widths, paged_rows
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.sources.folders import Folder
@@ -42,8 +42,9 @@ def read_back(manifest: DataFrame, folder: str) -> DataFrame:
     """Open the files of a manifest again: ``file_name``, ``page_number`` and the text layer as ``content``."""
     cores = manifest.sparkSession.sparkContext.defaultParallelism
     written = manifest.where(F.col("page_number") == 1).select("file_name").repartition(cores, "file_name")
-    outcomes = read_text_layers(written.withColumn("location", Folder(folder).location_of(F.col("file_name"))))
-    return pages_of(outcomes).select("file_name", "page_number", "content")
+    location = Folder(folder).location_of(F.col("file_name"))
+    outcomes = read_text_layers(written.withColumns({"path": location, "location": location}))
+    return pages_of(fail_on_problems(outcomes)).select("file_name", "page_number", "content")
 
 
 def _section_file_name() -> Column:

@@ -23,19 +23,8 @@ def apply_deliveries(deliveries: DataFrame, table: str, reader: PageReader, mode
     """
     spark = deliveries.sparkSession
     pages, texts = StoredTable(spark, table), StoredTable(spark, text_table_of(table))
-    seen = texts.read().select("path", "sha256").distinct()
-    last = (
-        deliveries.groupBy("path")
-        .agg(F.max(F.struct("arrival_id", F.sha2("content", 256).alias("sha256"))).alias("last"))
-        .select("path", "last.*")
-    )
-    known = seen.select("path", F.lit("replaced").alias("action")).distinct()
-    wanted = last.join(seen, ["path", "sha256"], "left_anti").join(known, "path", "left").fillna("added", ["action"])
-    changed = lookup(deliveries, measure(wanted.select("arrival_id", "action")), ["arrival_id"], "inner")
-
-    documents = changed.select("path", "action", "content").dropDuplicates(["path"])
-    cores = spark.sparkContext.defaultParallelism
-    outcomes = materialize(reader(documents).repartition(cores, *PAGE_KEY))
+    documents = _changed_files(deliveries, texts.read())
+    outcomes = materialize(reader(documents).repartition(spark.sparkContext.defaultParallelism, *PAGE_KEY))
     readable = measure(
         outcomes.groupBy("path", "action")
         .agg(F.every((F.col("status") == OK) | F.col("page_number").isNotNull()).alias("readable"))
@@ -52,6 +41,22 @@ def apply_deliveries(deliveries: DataFrame, table: str, reader: PageReader, mode
     return lookup(updated, readable, ["path"]).fillna("kept", ["action"])
 
 
+def _changed_files(deliveries: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each path's last delivery and its ``action``, unless those bytes are among the stored ``outcomes``."""
+    seen = outcomes.select("path", "sha256").distinct()
+    known = seen.select("path", F.lit("replaced").alias("action")).distinct()
+    wanted = (
+        deliveries.groupBy("path")
+        .agg(F.max(F.struct("arrival_id", F.sha2("content", 256).alias("sha256"))).alias("last"))
+        .select("path", "last.*")
+        .join(seen, ["path", "sha256"], "left_anti")
+        .join(known, "path", "left")
+        .select("arrival_id", F.coalesce("action", F.lit("added")).alias("action"))
+    )
+    changed = lookup(deliveries, measure(wanted), ["arrival_id"], "inner")
+    return changed.select("path", "action", "content").dropDuplicates(["path"])
+
+
 def merge_streamed_pages(streamed: DataFrame, table: str, scheme: str) -> DataFrame:
     """Let each streamed file's latest version replace that file in ``table``.
 
@@ -74,7 +79,7 @@ def retry_nameless_pages(spark: SparkSession, table: str, model: Endpoint) -> Da
     found = measure(asked.where(is_named(F.col("extract"))).select(*PAGE_KEY, F.col("extract").alias("found")))
     if found.count:
         touched = lookup(before, measure(found.rows.select("path").distinct()), ["path"], "inner")
-        mended = lookup(touched, found, PAGE_KEY).withColumn("extract", F.coalesce("found", "extract"))
-        pages.upsert(mended.select(PAGE_COLUMNS))
+        mended = lookup(touched, found, PAGE_KEY, rows_per_key=1)
+        pages.upsert(mended.withColumn("extract", F.coalesce("found", "extract")).select(before.columns))
     action = F.when(F.col("found").isNotNull(), "recovered").when(needs_retry, "still_nameless").otherwise("kept")
-    return lookup(pages.read(), found, PAGE_KEY).select(*PAGE_COLUMNS, action.alias("action"))
+    return lookup(pages.read(), found, PAGE_KEY, rows_per_key=1).select(*PAGE_COLUMNS, action.alias("action"))

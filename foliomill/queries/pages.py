@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.functions.names import has_extract, name_parts
 from foliomill.operators import quality, sections, sizing
-from foliomill.operators.pages import PAGE_KEY, as_batch_pages, distinct_pages
+from foliomill.operators.pages import PAGE_KEY, distinct_pages
 from foliomill.plans.reconciliation import stored_names, stored_sections
 from foliomill.plans.upkeep import merge_streamed_pages
 from foliomill.queries.inputs import SCHEME, named_dataset, working_copy
@@ -60,8 +60,7 @@ def distinct_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_stream_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the batch and the incremental page table differ, page by page."""
-    streamed = as_batch_pages(read_dataset(spark, data_dir, "streamed_pages"), SCHEME)
-    return quality.compare_pages(_pages(spark, data_dir), streamed)
+    return quality.compare_pages(_pages(spark, data_dir), read_dataset(spark, data_dir, "streamed_pages"), SCHEME)
 
 
 def merge_stream_into_batch(spark: SparkSession, data_dir: str) -> DataFrame:

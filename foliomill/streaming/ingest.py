@@ -12,7 +12,7 @@ from foliomill.functions.paths import file_name_of, folder_of
 from foliomill.operators.documents import PageReader, pages_of, problems_of, validate
 from foliomill.operators.extraction import with_extract
 from foliomill.plans.ingest import publish_quarantine, quarantine_of, text_table_of
-from foliomill.session import hadoop_path, overridden
+from foliomill.session import hadoop_path, materialize, overridden
 from foliomill.sources.datasets import ANY_FILE_AGE
 from foliomill.sources.files import glob_escaped
 from foliomill.sources.folders import Folder, list_folder, with_file_details
@@ -81,6 +81,9 @@ def _record_empty_files(spark: SparkSession, folder: Folder, table: str) -> str:
     listing = with_file_details(list_folder(spark, folder))
     empty = listing.where("length = 0").select(F.concat(F.lit(folder.scheme), "path").alias("path"))
     if stored.exists():
-        empty = empty.join(stored.read(), "path", "left_anti")
-    stored.append(problems_of(validate(empty.hint("rebalance").withColumn("content", F.lit(b"")))))
+        empty = materialize(empty.join(stored.read(), "path", "left_anti"))
+        if empty.isEmpty():
+            return stored.name
+    documents = empty.hint("rebalance").withColumn("content", F.lit(b""))
+    stored.append(problems_of(validate(documents)))
     return stored.name

@@ -108,6 +108,17 @@ def test_grounding_ignores_case_and_form_but_not_accents(spark):
     assert_rows(result, [(number, *case[2:]) for number, case in enumerate(cases)])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_tables_are_compared_by_their_latest_versions(spark):
+    batch = [("/a", 1, None, ADA), ("/a", 2, "", None), ("/a", 3, None, None), ("/a", 4, "x", BO)]
+    newest = [(1, None, ADA), (2, None, BO), (3, None, NOBODY), (5, "x", BO)]
+    versions = [("vol:/a", *page, 2) for page in newest * 2] + [("vol:/a", 4, "x", BO, 1)]
+    streamed = frame(spark, versions, f"{PAGES}, modification_time timestamp")
+    statuses = ["same", "text_differs", "name_differs", "batch_only", "stream_only"]
+    compared = quality.compare_pages(frame(spark, batch, PAGES), streamed, "vol:")
+    assert_rows(compared, [("/a", number, status) for number, status in enumerate(statuses, 1)])
+
+
 def test_reports_on_names_read_no_page_text(spark, pages, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     pages.write.parquet(str(tmp_path / "pages"))

@@ -32,6 +32,14 @@ def test_a_large_table_is_joined_with_its_hot_key_spread(spark, configure):
     assert max(count for _, count in loads) < 200
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_splitting_a_hot_key_reads_no_unused_text(spark, tmp_path):
+    spark.range(50).selectExpr("0L AS id", "id AS number", "'text' AS content").write.parquet(str(tmp_path / "rows"))
+    joined = lookup(spark.read.parquet(str(tmp_path / "rows")), measure(spark.range(3)), ["id"])
+    plan = plan_of(joined.select("number"))
+    assert "_left_part" in plan and "content" not in plan
+
+
 def test_every_pair_meets_in_exactly_one_tile(spark):
     left = [(number % 7 // 5, number % 20) for number in range(40)]
     right = [(number % 3, number) for number in range(30)]
