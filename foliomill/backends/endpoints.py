@@ -28,6 +28,9 @@ class Endpoint:
     One call carries at most ``prompts_per_call`` prompts and, unless a single prompt is longer,
     ``chars_per_call`` characters. At most ``calls_per_task`` times ``max_tasks`` calls are under way in
     the whole cluster; without ``max_tasks``, every core runs a task.
+
+    A call that fails ``attempts`` times is recorded as failed. More than ``tolerated_failures`` of those in
+    one task mean an outage and fail the job, before it can store a table without names.
     """
 
     name: str
@@ -38,6 +41,7 @@ class Endpoint:
     max_tasks: int | None = None
     attempts: int = 4
     backoff_seconds: float = 1.0
+    tolerated_failures: int = 50
 
 
 def chat_endpoint(

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 
 from foliomill.functions.similarity import SHARED_WORD_WEIGHT, edit_score, weighted_score
 
+# The lowest score at which two names count as spellings of one.
 DEFAULT_THRESHOLD = 85
 
 # Up to this score a label matches any text, however long, that contains it, so nothing can be ruled out.

@@ -20,7 +20,9 @@ from foliomill.operators.flat_map import flat_map
 from foliomill.sources.files import read_file
 
 OK = "ok"
+# The resolution at which pages are rendered for recognition.
 DEFAULT_DPI = 300
+# How many pages of one file a task renders in a row.
 PAGES_PER_PART = 32
 
 # Turns documents into outcomes with ``page_number``, ``content`` and ``needs_ocr``.

@@ -6,7 +6,7 @@ import time
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,13 +29,13 @@ def with_replies(rows: DataFrame, prompt: Column, endpoint: Endpoint) -> DataFra
 
     @F.arrow_udf("status string, reply string")
     def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        call = partial(_call_with_retries, endpoint, count(1))
         with ThreadPoolExecutor(endpoint.calls_per_task) as pool:
             for batch in batches:
                 prompts = batch.dictionary_encode()
-                calls = _calls(prompts.dictionary.to_pylist(), endpoint)
-                replies = chain.from_iterable(pool.map(partial(_call_with_retries, endpoint), calls))
-                answers = [(reply.status, None) if isinstance(reply, Refusal) else ("ok", reply) for reply in replies]
-                yield pa.array([*answers, ("skipped", None)], _ANSWER).take(prompts.indices.fill_null(len(answers)))
+                replies = chain.from_iterable(pool.map(call, _calls(prompts.dictionary.to_pylist(), endpoint)))
+                answers = pa.array([*map(_answer, replies), ("skipped", None)], _ANSWER)
+                yield answers.take(prompts.indices.fill_null(len(answers) - 1))
 
     if endpoint.max_tasks:
         rows = rows.repartition(endpoint.max_tasks)
@@ -57,6 +57,10 @@ def with_shared_replies(rows: DataFrame, prompt: Column, endpoint: Endpoint) ->
     return lookup(keyed, replies, ["_digest"]).drop("_digest")
 
 
+def _answer(reply: str | Refusal) -> tuple[str, str | None]:
+    return (reply.status, None) if isinstance(reply, Refusal) else ("ok", reply)
+
+
 def _calls(prompts: list[str], endpoint: Endpoint) -> Iterator[list[str]]:
     call, chars = [], 0
     for prompt in prompts:
@@ -69,7 +73,7 @@ def _calls(prompts: list[str], endpoint: Endpoint) -> Iterator[list[str]]:
         yield call
 
 
-def _call_with_retries(endpoint: Endpoint, prompts: list[str]) -> Sequence[str | Refusal]:
+def _call_with_retries(endpoint: Endpoint, failures: Iterator[int], prompts: list[str]) -> Sequence[str | Refusal]:
     for attempt in range(endpoint.attempts):
         if attempt:
             time.sleep(endpoint.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
@@ -81,4 +85,6 @@ def _call_with_retries(endpoint: Endpoint, prompts: list[str]) -> Sequence[str |
         if len(replies) != len(prompts):
             raise ValueError(f"{endpoint.name} gave {len(replies)} replies to {len(prompts)} prompts.")
         return replies
+    if next(failures) > endpoint.tolerated_failures:
+        raise ConnectionError(f"{endpoint.name} is out of service: too many calls have failed for good.")
     return [Refusal("failed")] * len(prompts)
