@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.paths import without_prefix
 from foliomill.operators.joins import lookup, measure
 
+FILE_KEY = ["path"]
 PAGE_KEY = ["path", "page_number"]
 PAGE_COLUMNS = [*PAGE_KEY, "content", "extract"]
 

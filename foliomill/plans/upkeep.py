@@ -1,4 +1,4 @@
-"""Jobs that bring a stored page table up to date. Each changes it in one commit, by whole files."""
+"""Jobs that bring a stored page table up to date. Each changes it in one commit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from foliomill.functions.paths import without_prefix
 from foliomill.operators.documents import OK, PageReader
 from foliomill.operators.extraction import with_extract
 from foliomill.operators.joins import lookup, measure
-from foliomill.operators.pages import PAGE_COLUMNS, PAGE_KEY, as_batch_pages, distinct_pages
+from foliomill.operators.pages import FILE_KEY, PAGE_COLUMNS, PAGE_KEY, as_batch_pages, distinct_pages
 from foliomill.plans.ingest import extracted_pages, text_table_of
 from foliomill.session import materialize
 from foliomill.sources.tables import StoredTable
@@ -35,8 +35,8 @@ def apply_deliveries(deliveries: DataFrame, table: str, reader: PageReader, mode
     accepted = marked.where(F.col("action").isNotNull()).drop("action")
 
     # The digests are stored last, so after a stop the same deliveries are simply applied again.
-    updated = pages.upsert(extracted_pages(accepted, model), remove=readable.rows)
-    texts.upsert(accepted)
+    updated = pages.upsert(extracted_pages(accepted, model), FILE_KEY, remove=readable.rows)
+    texts.upsert(accepted, FILE_KEY)
     texts.append(marked.where(F.col("action").isNull() & (F.col("status") != OK)).drop("action").hint("rebalance"))
     return lookup(updated, readable, ["path"]).fillna("kept", ["action"])
 
@@ -62,7 +62,8 @@ def merge_streamed_pages(streamed: DataFrame, table: str, scheme: str) -> DataFr
 
     ``scheme`` is what streamed paths have in front. Returns the table with an ``origin``: stream or batch.
     """
-    merged = StoredTable(streamed.sparkSession, table).upsert(distinct_pages(as_batch_pages(streamed, scheme)))
+    newest = distinct_pages(as_batch_pages(streamed, scheme))
+    merged = StoredTable(streamed.sparkSession, table).upsert(newest, FILE_KEY)
     paths = streamed.select(without_prefix(F.col("path"), scheme).alias("path"), F.lit("stream").alias("origin"))
     return lookup(merged, measure(paths.distinct()), ["path"]).fillna("batch", ["origin"])
 
@@ -73,13 +74,10 @@ def retry_nameless_pages(spark: SparkSession, table: str, model: Endpoint) -> Da
     Returns the table with an ``action``: recovered, still_nameless or kept.
     """
     pages = StoredTable(spark, table)
-    before = pages.read()
     needs_retry = F.col("content").isNotNull() & ~is_named(F.col("extract"))
-    asked = with_extract(before.where(needs_retry).drop("extract"), model)
-    found = measure(asked.where(is_named(F.col("extract"))).select(*PAGE_KEY, F.col("extract").alias("found")))
-    if found.count:
-        touched = lookup(before, measure(found.rows.select("path").distinct()), ["path"], "inner")
-        mended = lookup(touched, found, PAGE_KEY, rows_per_key=1)
-        pages.upsert(mended.withColumn("extract", F.coalesce("found", "extract")).select(before.columns))
-    action = F.when(F.col("found").isNotNull(), "recovered").when(needs_retry, "still_nameless").otherwise("kept")
-    return lookup(pages.read(), found, PAGE_KEY, rows_per_key=1).select(*PAGE_COLUMNS, action.alias("action"))
+    asked = with_extract(pages.read().where(needs_retry).drop("extract"), model)
+    recovered = materialize(asked.where(is_named(F.col("extract"))))
+    marks = measure(recovered.select(*PAGE_KEY, F.lit(True).alias("recovered")).distinct())
+    marked = lookup(pages.upsert(recovered, PAGE_KEY), marks, PAGE_KEY, rows_per_key=1)
+    action = F.when(F.col("recovered"), "recovered").when(needs_retry, "still_nameless").otherwise("kept")
+    return marked.select(*PAGE_COLUMNS, action.alias("action"))

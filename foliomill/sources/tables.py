@@ -7,6 +7,7 @@ rows. A change costs only its own rows, a stopped job leaves the table as it was
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
 class _Change(NamedTuple):
-    """One write. Its fields, joined by dots, name its folder."""
+    """One write. Its fields, joined by dots, name its folder. An upsert's tag lists its key columns."""
 
     number: str
     kind: str
@@ -32,11 +33,9 @@ class _Change(NamedTuple):
 class StoredTable:
     """A table in its database's folder, readable as ``spark.table(name)``. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, name: str, key: Sequence[str] = ("path",)):
-        """``key`` names the columns by which ``upsert`` replaces rows; by default whole files."""
+    def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = checked_name(name)
-        self.key = list(key)
         self._folder = table_folder(spark, f"{name}_history")
 
     def exists(self) -> bool:
@@ -59,12 +58,12 @@ class StoredTable:
             return self.read()
         return self._commit(rows, "append", tag)
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace all stored rows with their keys, and drop those with a key in ``remove``."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
+        """Let ``rows`` replace all stored rows with the same ``key``, and drop those whose key is in ``remove``."""
         if remove is not None:
-            tombstones = remove.select(*self.key, F.lit(True).alias("_removed"))
+            tombstones = remove.select(*key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self._commit(rows, "upsert")
+        return self._commit(rows, "upsert", "-".join(key))
 
     def compact(self) -> list[str]:
         """Rewrite the current rows as one partition, and return the folders that are no longer read."""
@@ -88,7 +87,7 @@ class StoredTable:
         if not changes and self.spark.catalog.tableExists(self.name):
             raise ValueError(f"{self.name} was not stored by this package; copy it to a new name first.")
         number = int(changes[-1].number) + 1 if changes else 1
-        change = _Change(f"{number:09d}", kind if changes or tag else "replace", tag, uuid.uuid4().hex)
+        change = _Change(f"{number:09d}", kind, tag, uuid.uuid4().hex)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder_of(change))
         self._publish(_live([*changes, change]), rows.schema)
@@ -109,22 +108,10 @@ class StoredTable:
         self.spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {partitions}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} COMMENT '{changes[-1].attempt}' AS "
-            f"SELECT * EXCEPT (_removed, _change) FROM {history} stored {self._superseded(history, changes)} "
+            f"SELECT * EXCEPT (_removed, _change) FROM {history} stored {_superseded(history, changes)} "
             f"WHERE _change <= {changes[-1].number} AND _removed IS NULL"
         )
 
-    def _superseded(self, history: str, changes: list[_Change]) -> str:
-        """SQL for the join that hides rows whose key was upserted later."""
-        upserts = ", ".join(change.number for change in changes if change.kind == "upsert")
-        if not upserts:
-            return ""
-        key = ", ".join(self.key)
-        same_key = " AND ".join(f"stored.{column} <=> later.{column}" for column in self.key)
-        return (
-            f"LEFT ANTI JOIN (SELECT {key}, max(_change) AS _latest FROM {history} "
-            f"WHERE _change IN ({upserts}) GROUP BY {key}) later ON {same_key} AND _change < _latest"
-        )
-
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read any table or view. One that a job stored is found even if the catalog does not persist."""
@@ -164,5 +151,22 @@ def _live(changes: list[_Change]) -> list[_Change]:
     return changes[start:]
 
 
+def _superseded(history: str, changes: list[_Change]) -> str:
+    """SQL for the joins that hide rows whose key was upserted later."""
+    upserts = defaultdict(list)
+    for change in changes[1:]:
+        if change.kind == "upsert":
+            upserts[change.tag].append(change.number)
+    joins = []
+    for tag, numbers in upserts.items():
+        key, later = tag.replace("-", ", "), f"later_{numbers[0]}"
+        same_key = " AND ".join(f"stored.{column} <=> {later}.{column}" for column in tag.split("-"))
+        joins.append(
+            f"LEFT ANTI JOIN (SELECT {key}, max(_change) AS _latest FROM {history} "
+            f"WHERE _change IN ({', '.join(numbers)}) GROUP BY {key}) {later} ON {same_key} AND _change < _latest"
+        )
+    return " ".join(joins)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -45,7 +45,7 @@ def maintain_file_ledger(deliveries: DataFrame, originals: DataFrame, checkpoint
         original = F.col("original")
         state = F.when(original.isNull(), "new").when(original == F.col("sha256"), "unchanged").otherwise("changed")
         entries = batch.join(known, "path", "left").select("path", state.alias("state"), *batch.columns[1:])
-        StoredTable(batch.sparkSession, table).upsert(entries)
+        StoredTable(batch.sparkSession, table).upsert(entries, ["path"])
 
     for_each_batch(accounts, checkpoint, record, mode="update")
     return deliveries.sparkSession.table(table)
@@ -69,7 +69,7 @@ def maintain_reply_health(log: DataFrame, checkpoint: str, table: str) -> DataFr
     )
 
     def record(batch: DataFrame, _: str) -> None:
-        StoredTable(batch.sparkSession, table, key).upsert(batch)
+        StoredTable(batch.sparkSession, table).upsert(batch, key)
 
     for_each_batch(counts, checkpoint, record, mode="update")
     return log.sparkSession.table(table)

@@ -25,7 +25,7 @@ def maintain_daily_name_maps(
     """
 
     def revise(batch: DataFrame, _: str) -> None:
-        maps = StoredTable(batch.sparkSession, table, key=["batch_date"])
+        maps = StoredTable(batch.sparkSession, table)
         day = utc_date(F.col("modification_time")).alias("batch_date")
         sightings = batch.select(day, F.col("extract").alias("name"), F.struct(*_POSITION).alias("rank"))
         names = _first_sightings(sightings.where(is_named(F.col("name"))))
@@ -34,7 +34,7 @@ def maintain_daily_name_maps(
             earlier = maps.read().join(names.select("batch_date").distinct(), "batch_date", "left_semi")
             names = _first_sightings(names.union(earlier.select(names.columns)))
         revised = match_names(names.withColumn("scope", F.unix_date("batch_date")), criteria)
-        maps.upsert(revised.select("batch_date", "name", "match", "score", "rank"))
+        maps.upsert(revised.select("batch_date", "name", "match", "score", "rank"), ["batch_date"])
 
     for_each_batch(pages.select(*_POSITION, "extract"), checkpoint, revise)
     return pages.sparkSession.table(table)

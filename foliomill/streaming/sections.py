@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.operators.pages import PAGE_COLUMNS, distinct_pages, latest_versions
+from foliomill.operators.pages import FILE_KEY, PAGE_COLUMNS, distinct_pages, latest_versions
 from foliomill.operators.sections import sections
 from foliomill.session import materialize
 from foliomill.sources.tables import StoredTable
@@ -25,7 +25,7 @@ def maintain_sections(pages: DataFrame, checkpoint: str, table: str) -> DataFram
             touched = stored.read().join(batch.select("path").distinct(), "path", "left_semi")
             unfolded = F.inline(F.arrays_zip("pages", "contents")).alias("page_number", "content")
             batch = materialize(batch.unionByName(touched.select(*_SECTION_KEY, unfolded)))
-        stored.upsert(sections(distinct_pages(latest_versions(batch)), _SECTION_KEY))
+        stored.upsert(sections(distinct_pages(latest_versions(batch)), _SECTION_KEY), FILE_KEY)
 
     for_each_batch(pages.select(*PAGE_COLUMNS, "modification_time"), checkpoint, revise)
     return pages.sparkSession.table(table)
