@@ -14,7 +14,7 @@ from foliomill.plans import ingest, publishing, upkeep
 from foliomill.plans.end_to_end import Archive, publish_and_reconcile
 from foliomill.queries.inputs import pdf_documents, scratch_table, without_scheme
 from foliomill.session import new_folder
-from foliomill.sources.datasets import read_dataset
+from foliomill.sources.datasets import read_dataset, spread
 from foliomill.sources.folders import Folder
 
 
@@ -47,7 +47,7 @@ def encode_page_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored picture's status, byte count, digest and pixel size."""
-    decoded = pictures.decode_pictures(read_dataset(spark, data_dir, "page_images"))
+    decoded = pictures.decode_pictures(spread(read_dataset(spark, data_dir, "page_images")))
     return pictures.inspect_jpegs(decoded).drop("payload")
 
 

@@ -12,7 +12,7 @@ from foliomill.operators.pages import PAGE_KEY, distinct_pages
 from foliomill.plans.replies import rebuild_pages, store_replies
 from foliomill.plans.upkeep import retry_nameless_pages
 from foliomill.queries.inputs import scratch_table, working_copy
-from foliomill.sources.datasets import read_dataset
+from foliomill.sources.datasets import read_dataset, spread
 
 _MAX_PROMPT_CHARS = 2000
 
@@ -36,7 +36,7 @@ def model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's primary character."""
-    extracted = with_extract(read_dataset(spark, data_dir, "page_texts"), stand_in())
+    extracted = with_extract(spread(read_dataset(spark, data_dir, "page_texts")), stand_in())
     return extracted.select(*PAGE_KEY, has_extract(), *name_parts())
 
 
@@ -55,13 +55,13 @@ def page_person_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged reply's outcome and name."""
-    parsed = reply_log.with_parsed_names(read_dataset(spark, data_dir, "model_replies"))
+    parsed = reply_log.with_parsed_names(spread(read_dataset(spark, data_dir, "model_replies")))
     return parsed.select("request_id", "outcome", *name_parts())
 
 
 def repair_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names recovered from fenced, prefixed, list-valued or wrongly cased replies."""
-    return reply_log.repaired_names(read_dataset(spark, data_dir, "model_replies"))
+    return reply_log.repaired_names(spread(read_dataset(spark, data_dir, "model_replies")))
 
 
 def reply_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

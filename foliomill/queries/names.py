@@ -9,7 +9,7 @@ from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.plans import reconciliation
 from foliomill.queries.inputs import named_dataset, scratch_table, working_copy
-from foliomill.sources.datasets import read_dataset
+from foliomill.sources.datasets import read_dataset, spread
 
 # From this score on, two names are spelled alike; one shared word cannot reach it.
 _CLOSE_SCORE = 90
@@ -23,12 +23,12 @@ def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted similarity of each given pair of names."""
-    return evaluation.score_pairs(read_dataset(spark, data_dir, "name_pair_labels")).select("pair_id", "score")
+    return evaluation.score_pairs(_labelled_pairs(spark, data_dir)).select("pair_id", "score")
 
 
 def match_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of matching at every threshold."""
-    return evaluation.threshold_sweep(read_dataset(spark, data_dir, "name_pair_labels"))
+    return evaluation.threshold_sweep(_labelled_pairs(spark, data_dir))
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "page_extracts")
 
 
+def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_dataset(spark, data_dir, "name_pair_labels"))
+
+
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_maps.first_seen_names(_pages(spark, data_dir))
 

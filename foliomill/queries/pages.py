@@ -8,7 +8,7 @@ from foliomill.operators.pages import PAGE_KEY, distinct_pages
 from foliomill.plans.reconciliation import stored_names, stored_sections
 from foliomill.plans.upkeep import merge_streamed_pages
 from foliomill.queries.inputs import SCHEME, named_dataset, working_copy
-from foliomill.sources.datasets import read_dataset
+from foliomill.sources.datasets import read_dataset, spread
 
 
 def stored_names_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def page_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extracted name appears on its page."""
-    return quality.grounding(_pages(spark, data_dir))
+    return quality.grounding(spread(_pages(spark, data_dir)))
 
 
 def distinct_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
