@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from foliomill.session import new_folder
+from foliomill.session import hadoop_path, new_folder
 from foliomill.sources.files import replacing_file
 
 _PACKAGE = Path(__file__).parent
@@ -27,4 +27,5 @@ def ship_package(spark: SparkSession) -> None:
     folder = new_folder(spark, "package")
     with replacing_file(folder, _ARCHIVE) as sink:
         sink.write(packed.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
+    _, path = hadoop_path(spark, f"{folder}/{_ARCHIVE}")
+    spark.sparkContext.addPyFile(path.toUri().toString())

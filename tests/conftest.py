@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             # Results must not depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared") / "with space"),
         }
     )
     session.sparkContext.setLogLevel("OFF")
