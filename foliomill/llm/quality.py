@@ -58,7 +58,7 @@ class QualityModel:
         return F.arrow_udf(compute, "double")(statistics)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.02, shrinkage: float = 0.02) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> DataFrame:
     """Fit on the documents that ``labels`` (``doc_id, label``) covers, and return ``doc_id, score`` for every row.
 
     A score depends on the text alone; null texts score as empty ones. A repeated row counts as often as it comes,
