@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.text import sorted_words
 from foliomill.operators.joins import Measured, lookup, measure
-from foliomill.session import materialize
+from foliomill.session import materialize, task_count
 
 # A label's role: it may be another's match, it looks for a match, or both.
 OFFERED, BOTH, SEEKS = range(3)
@@ -49,7 +49,8 @@ class LabelSet:
             "coalesce(max(size(words)), 0) AS most_words",
         ]
         table = measure(numbered, *map(F.expr, summary))
-        return cls(table, sorted(table.summary.roles) or [BOTH], table.summary.shortest, table.summary.most_words)
+        found = table.summary
+        return cls(table, sorted(found["roles"]) or [BOTH], found["shortest"], found["most_words"])
 
     @property
     def rows(self) -> DataFrame:
@@ -71,7 +72,7 @@ class LabelSet:
     @property
     def tasks(self) -> int:
         """How many tasks a join over these labels' signatures should use."""
-        return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(self.count / _LABELS_PER_TASK))
+        return task_count(self.rows.sparkSession, self.count, _LABELS_PER_TASK)
 
     def with_rows(self, rows: DataFrame, share: float = 1.0) -> "LabelSet":
         """This set with changed rows, or with a ``share`` of them. Its bounds still hold."""

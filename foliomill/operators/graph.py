@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.joins import Measured, lookup, measure
-from foliomill.session import materialize_as_table
+from foliomill.steps import store
 
 _JUMPS_PER_STEP = 8
 _BATCHES_AT_A_TIME = 200
+_EDGES_PER_TASK = 500_000
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -43,14 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step the nodes draw lots, and each merges into the luckiest node that the edges of any one
     partition connect it with. The edges between merged nodes form the next, much smaller graph
-    (randomised contraction; Bögeholz, Brand and Todor, 2020). Edges are partitioned by both ends, so a
-    hub is spread over all tasks, and the steps are at worst logarithmic in the number of nodes.
+    (randomised contraction; Bögeholz, Brand and Todor, 2020). Edges are never partitioned by one end, so
+    a hub is spread over all tasks, and the steps are at worst logarithmic in the number of nodes.
     """
-    graph = _step(edges.select("node", "other").distinct())
+    graph = _step(edges.select("node", "other"))
     merges: list[Measured] = []
     while graph.count or not merges:
         lots = [f"xxhash64({end}, {len(merges)}) AS {end}_lot" for end in ("node", "other")]
-        local = graph.rows.selectExpr("*", *lots).mapInArrow(_local_components, "node long, component long, lot long")
+        # The more edges a task sees, the further it contracts them.
+        dealt = graph.rows.coalesce(graph.count // _EDGES_PER_TASK + 1)
+        local = dealt.selectExpr("*", *lots).mapInArrow(_local_components, "node long, component long, lot long")
         merges.append(_step(local.groupBy("node").agg(F.min_by("component", "lot").alias("component"))))
         contracted = graph.rows
         for _ in range(2):
@@ -66,7 +69,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _step(rows: DataFrame, *summary: Column) -> Measured:
-    return measure(rows, *summary, keep=materialize_as_table)
+    """A checkpoint would inherit its plan's size estimate, which each join squares until planning takes hours."""
+    return measure(rows, *summary, keep=lambda observed: store(observed).rows)
 
 
 def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

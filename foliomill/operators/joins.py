@@ -3,15 +3,27 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    DatetimeType,
+    DecimalType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from foliomill.session import materialize
 from foliomill.settings import BROADCAST_BYTES, LOOKUP_TILE_ROWS
 
 _ROW_OVERHEAD_BYTES = 32
+_WORD_BYTES = 8
 _ROWS_PROBED_PER_TILE = 100
 
 
@@ -22,7 +34,7 @@ class Measured:
     rows: DataFrame
     count: int
     bytes: int
-    summary: Row
+    summary: dict[str, Any]
 
     @property
     def is_small(self) -> bool:
@@ -38,11 +50,28 @@ class Measured:
 
 
 def measure(rows: DataFrame, *summary: Column, keep: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
-    """Checkpoint ``rows`` and take their size, along with any ``summary`` aggregates."""
-    rows = keep(rows)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    totals = rows.agg(F.count("*"), F.sum(row_bytes), *summary).collect()[0]
-    return Measured(rows, totals[0], totals[1] or 0, totals)
+    """Checkpoint ``rows``, taking their size and any named ``summary`` aggregates in the same pass."""
+    observation = Observation()
+    row_bytes = _bytes_of(F.struct("*"), rows.schema) + F.lit(_ROW_OVERHEAD_BYTES)
+    kept = keep(rows.observe(observation, F.count("*").alias("_count"), F.sum(row_bytes).alias("_bytes"), *summary))
+    taken = observation.get
+    return Measured(kept, taken.pop("_count"), taken.pop("_bytes") or 0, taken)
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column | int:
+    """An upper bound on the room that a value takes in one of Spark's rows."""
+    if isinstance(data_type, StructType):
+        return 2 * _WORD_BYTES + sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, NumericType | BooleanType | DatetimeType):
+        return 4 * _WORD_BYTES if isinstance(data_type, DecimalType) else _WORD_BYTES
+    if isinstance(data_type, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    elif isinstance(data_type, ArrayType):
+        nothing = F.lit(0).cast("long")
+        content = F.aggregate(value, nothing, lambda total, item: total + 1 + _bytes_of(item, data_type.elementType))
+    else:
+        content = _WORD_BYTES * F.octet_length(value.cast("string")).cast("long")
+    return 4 * _WORD_BYTES + F.coalesce(content, F.lit(0))
 
 
 def lookup(
@@ -69,7 +98,7 @@ def tiled_join(
     tasks: int | None = None,
     probe: Callable[[float], Sequence[DataFrame]] | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which no task gets much more than ``tile_rows`` rows of one key.
+    """An inner, left, semi or anti equi-join in which no task gets much more than ``tile_rows`` rows of one key.
 
     The rows of a crowded key are cut into parts on both sides, and each combination of parts is joined
     on its own. Every pair of rows meets in exactly one such tile, so the result is that of a plain join.

@@ -4,11 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.sources.files import glob_escaped
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -57,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if current is None or not current.startswith(_qualified(spark, configured) + "/"):
+        if current is None or not current.startswith(qualified(spark, configured) + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
         if context.master.split("[")[0] != "local":
@@ -77,15 +76,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """As ``materialize``, but through Parquet files; loops must use this.
-
-    A checkpoint inherits its plan's size estimate, and a join multiplies estimates. After a dozen steps
-    they have millions of digits, and Spark spends hours multiplying them.
-    """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escaped(folder))
+def task_count(spark: SparkSession, items: int, per_task: int) -> int:
+    """Enough tasks to occupy every core, and to lose the work on ``per_task`` items at most when one fails."""
+    return max(spark.sparkContext.defaultParallelism, ceil(items / per_task))
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -94,6 +87,7 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
+    """Spell out a location as Spark understands it; one without a scheme lies on ``fs.defaultFS``."""
     file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
