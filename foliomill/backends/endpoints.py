@@ -29,8 +29,8 @@ class Endpoint:
     ``chars_per_call`` characters. At most ``calls_per_task`` times ``max_tasks`` calls are under way in
     the whole cluster; without ``max_tasks``, every core runs a task.
 
-    A call that fails ``attempts`` times is recorded as failed. More than ``tolerated_failures`` of those in
-    one task mean an outage and fail the job, before it can store a table without names.
+    A call that fails ``attempts`` times fails the job, before it can store a table that lacks names. With
+    ``skip_failed_calls`` the job goes on instead, and the call's rows get the status ``failed``.
     """
 
     name: str
@@ -41,7 +41,7 @@ class Endpoint:
     max_tasks: int | None = None
     attempts: int = 4
     backoff_seconds: float = 1.0
-    tolerated_failures: int = 50
+    skip_failed_calls: bool = False
 
 
 def chat_endpoint(

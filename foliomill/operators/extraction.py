@@ -23,17 +23,19 @@ def with_extract(
 ) -> DataFrame:
     """Add ``extract``, a struct of ``schema``; by default the page's primary character.
 
-    It is null where there was no reply or a blank one, and has null fields after a corrupt one. If
-    ``invalid`` names a column, that column tells whether a replied value did not fit its type.
+    It is null where there was no reply or a blank one, and has null fields after a corrupt one.
+    ``extract_status`` is ``ok`` if the model replied, and else tells why it did not; see ``with_replies``.
+    If ``invalid`` names a column, that column tells whether a replied value did not fit its type.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     parsed = F.col("parsed")
-    asked = with_replies(pages.select(F.struct("*").alias("page")), prompt(F.col("page")[context], instruction), model)
+    wrapped = pages.drop("extract", "extract_status").select(F.struct("*").alias("page"))
+    asked = with_replies(wrapped, prompt(F.col("page")[context], instruction), model)
     extracted = asked.withColumn("parsed", parse_reply(F.col("reply"), schema)).withColumn(
         "extract", typed_fields(parsed, schema)
     )
     flags = [has_invalid_field(parsed, F.col("extract"), schema).alias(invalid)] if invalid else []
-    return extracted.select("page.*", "extract", *flags)
+    return extracted.select("page.*", "extract", F.col("status").alias("extract_status"), *flags)
 
 
 def person_mentions(pages: DataFrame, model: Endpoint, instruction: str = EVERY_PERSON) -> DataFrame:

@@ -6,7 +6,7 @@ import time
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain, count
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,22 +14,25 @@ from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint, PassingFailure, Refusal
 from foliomill.operators.joins import lookup, measure
+from foliomill.session import task_count
+from foliomill.steps import store
 
 _ANSWER = pa.struct({"status": pa.string(), "reply": pa.string()})
+_PROMPTS_PER_TASK = 20_000
 _log = logging.getLogger(__name__)
 
 
 def with_replies(rows: DataFrame, prompt: Column, endpoint: Endpoint) -> DataFrame:
     """Add ``status`` and ``reply``, in batch or in a stream.
 
-    The status is ``ok``, ``skipped`` for a null prompt, ``failed`` when all attempts failed, or the
-    status of the endpoint's refusal. Only prompts cross into Python. Store the result before using
+    The status is ``ok``, ``skipped`` for a null prompt, the status of the endpoint's refusal, or ``failed``
+    if the endpoint skips failed calls. Only prompts cross into Python. Store the result before using
     it twice: every evaluation asks the model again.
     """
 
     @F.arrow_udf("status string, reply string")
     def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        call = partial(_call_with_retries, endpoint, count(1))
+        call = partial(_call_with_retries, endpoint)
         with ThreadPoolExecutor(endpoint.calls_per_task) as pool:
             for batch in batches:
                 prompts = batch.dictionary_encode()
@@ -50,13 +53,25 @@ def with_shared_replies(rows: DataFrame, prompt: Column, endpoint: Endpoint) ->
     Equal prompts then get equal replies even from a model that samples.
     """
     keyed = rows.withColumn("_digest", F.coalesce(F.sha2(prompt, 256), F.lit("")))
-    distinct = keyed.select("_digest", prompt.alias("_prompt")).dropDuplicates(["_digest"])
-    if not endpoint.max_tasks:
-        distinct = distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    replies = measure(with_replies(distinct, F.col("_prompt"), endpoint).drop("_prompt"))
+    distinct = store(keyed.select("_digest", prompt.alias("_prompt")).dropDuplicates(["_digest"]))
+    dealt = dealt_for_asking(distinct.rows, distinct.count, endpoint)
+    replies = measure(with_replies(dealt, F.col("_prompt"), endpoint).drop("_prompt"))
+    distinct.discard()
     return lookup(keyed, replies, ["_digest"]).drop("_digest")
 
 
+def dealt_for_asking(stored: DataFrame, count: int, endpoint: Endpoint) -> DataFrame:
+    """Deal ``count`` stored rows anew, unless their tasks already fill the cores and each pay for few replies."""
+    tasks = task_count(stored.sparkSession, count, _PROMPTS_PER_TASK)
+    if endpoint.max_tasks or min(len(stored.inputFiles()), stored.rdd.getNumPartitions()) >= tasks:
+        return stored
+    return stored.repartition(tasks)
+
+
+def was_refused(status: Column) -> Column:
+    return ~status.isin("ok", "skipped", "failed")
+
+
 def _answer(reply: str | Refusal) -> tuple[str, str | None]:
     return (reply.status, None) if isinstance(reply, Refusal) else ("ok", reply)
 
@@ -73,7 +88,7 @@ def _calls(prompts: list[str], endpoint: Endpoint) -> Iterator[list[str]]:
         yield call
 
 
-def _call_with_retries(endpoint: Endpoint, failures: Iterator[int], prompts: list[str]) -> Sequence[str | Refusal]:
+def _call_with_retries(endpoint: Endpoint, prompts: list[str]) -> Sequence[str | Refusal]:
     for attempt in range(endpoint.attempts):
         if attempt:
             time.sleep(endpoint.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
@@ -85,6 +100,6 @@ def _call_with_retries(endpoint: Endpoint, failures: Iterator[int], prompts: lis
         if len(replies) != len(prompts):
             raise ValueError(f"{endpoint.name} gave {len(replies)} replies to {len(prompts)} prompts.")
         return replies
-    if next(failures) > endpoint.tolerated_failures:
-        raise ConnectionError(f"{endpoint.name} is out of service: too many calls have failed for good.")
+    if not endpoint.skip_failed_calls:
+        raise ConnectionError(f"{endpoint.name} is out of service: a call has failed {endpoint.attempts} times.")
     return [Refusal("failed")] * len(prompts)
