@@ -13,6 +13,9 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
+# A string in either kind of quotes, as the opening quote and the rest.
+_STRING = r"""(?s)(")([^"\\]*+(?:\\.[^"\\]*+)*+"?)|(')([^'\\]*+(?:\\.[^'\\]*+)*+'?)"""
+_WAS_STRING = "~"
 
 
 def parse_reply(reply: Column, schema: T.StructType = NAME) -> Column:
@@ -22,7 +25,7 @@ def parse_reply(reply: Column, schema: T.StructType = NAME) -> Column:
     """
     loose = T.StructType()
     for field in schema:
-        loose.add(field.name, T.StringType() if isinstance(field.dataType, T.AtomicType) else field.dataType)
+        loose.add(field.name, _as_text(field.dataType))
     return F.from_json(F.ltrim(reply, F.lit(WHITE_SPACE)), loose.add(_CORRUPT, T.StringType()), _JSON_OPTIONS)
 
 
@@ -44,8 +47,16 @@ def has_invalid_field(parsed: Column, typed: Column, schema: T.StructType) -> Co
     return F.array_contains(F.array(*lost), True)
 
 
+def _as_text(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_as_text(data_type.elementType))
+    return T.StringType() if isinstance(data_type, T.AtomicType) else data_type
+
+
 def _typed(value: Column, data_type: T.DataType) -> Column:
     """Convert without guessing: a plain cast would complete ``2024`` to a date and cut surplus decimals."""
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda element: _typed(element, data_type.elementType))
     if isinstance(data_type, T.DateType):
         value = F.when(value.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), value)
     elif isinstance(data_type, T.NumericType):
@@ -58,10 +69,13 @@ def _typed(value: Column, data_type: T.DataType) -> Column:
 
 
 def embedded_entries(reply: Column) -> Column:
-    """The keys and values of the object that starts at a reply's first brace, in order, repeats kept."""
+    """The keys and values of the object that starts at a reply's first brace, in order, repeats kept.
+
+    Values are read as text, so nothing inside one can spoil another. A mark in front tells strings from the rest.
+    """
     start = F.instr(reply, "{")
-    embedded = F.when(start > 0, F.substr(reply, start))
-    return F.map_entries(F.from_json(embedded, T.MapType(T.StringType(), T.VariantType()), _JSON_OPTIONS))
+    marked = F.regexp_replace(F.when(start > 0, F.substr(reply, start)), _STRING, f"$1$3{_WAS_STRING}$2$4")
+    return F.map_entries(F.from_json(marked, T.MapType(T.StringType(), T.StringType()), _JSON_OPTIONS))
 
 
 def lenient_name(entries: Column) -> Column:
@@ -70,9 +84,12 @@ def lenient_name(entries: Column) -> Column:
 
 
 def _lenient_text(entries: Column, key: str) -> Column:
+    def unlisted(value: Column) -> Column:
+        first = F.get(F.from_json(value, T.ArrayType(T.StringType()), _JSON_OPTIONS), 0)
+        return F.when(value.startswith("["), first).otherwise(value)
+
     def text_of(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", F.nullif(trimmed(value.cast("string")), F.lit("")))
+        return F.when(value.startswith(_WAS_STRING), F.nullif(trimmed(F.substr(value, F.lit(2))), F.lit("")))
 
-    values = F.filter(entries, lambda entry: F.lower(entry["key"]) == key)["value"]
-    unlisted = F.transform(values, lambda value: F.coalesce(F.try_variant_get(value, "$[0]", "variant"), value))
-    return F.try_element_at(F.transform(unlisted, text_of), F.lit(-1))
+    values = F.filter(entries, lambda entry: F.lower(entry["key"]) == _WAS_STRING + key)["value"]
+    return F.try_element_at(F.transform(F.transform(values, unlisted), text_of), F.lit(-1))
