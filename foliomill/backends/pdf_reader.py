@@ -18,8 +18,12 @@ _STREAM_START = re.compile(rb"\s*stream\r?\n")
 _STREAM_END = re.compile(rb"\s*endstream")
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
 _BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
-_DRAWING = re.compile(rb"\((?:(?P<plain>[^()\\]*)\)\s*Tj\b)?|%[^\r\n]*|(?P<drawn>/[^\s()<>\[\]/%]+)\s+Do\b")
-_SHOW = re.compile(rb"\s*Tj\b")
+_DRAWING = re.compile(
+    rb"\((?:(?P<plain>[^()\\]*)\)\s*Tj\b)?|%[^\r\n]*|(?P<drawn>/[^\s()<>\[\]/%]+)\s+Do\b"
+    rb"|(?P<unread>[\]>]\s*(?:T[Jj]\b|['\"])|BI\s*/)"
+)
+_SHOW = re.compile(rb"\s*(?:(Tj)\b|['\"])")
+_NUMBER = re.compile(rb"[+-]?(\d+\.?\d*|\.\d+)")
 _ESCAPE = re.compile(r"\\([0-7]{1,3})|\\(\r\n|.)", re.DOTALL)
 
 # Backslash escapes in literal strings; an escaped line break continues the line.
@@ -27,8 +31,6 @@ _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "f": "\f", "\n": "", "\r
 _INHERITED = (b"/Resources", b"/MediaBox", b"/CropBox", b"/Rotate")
 _LETTER_BOX = [b"0", b"0", b"612", b"792"]
 _POINTS_PER_INCH = 72
-# Beyond these limits a file can only be broken or hostile.
-_MAX_NESTING, _MAX_POINTS, _MAX_DRAWING_BYTES = 100, 10**7, 1 << 29
 _MALFORMED = (ValueError, LookupError, TypeError, AttributeError, ArithmeticError, zlib.error)
 
 
@@ -45,6 +47,14 @@ class Stream(NamedTuple):
     data: bytes
 
 
+class Layers(NamedTuple):
+    """A page's text layer and scan. ``needs_ocr`` says that it shows something which the text does not hold."""
+
+    text: str
+    scan: bytes | None
+    needs_ocr: bool
+
+
 def check_envelope(content: bytes) -> None:
     """Reject what is plainly not a whole PDF file."""
     if not content:
@@ -62,12 +72,9 @@ def read_pages(content: bytes) -> list["Page"]:
         objects = Objects(content)
         if b"/Encrypt" in objects.trailer:
             raise UnreadableFile("encrypted", "the trailer has an /Encrypt entry")
-        pages = [Page(objects, attributes) for attributes in _leaves(objects)]
-        for page in pages:
-            page.drawing()
+        return [Page(objects, attributes) for attributes in _leaves(objects)]
     except _MALFORMED as error:
         raise UnreadableFile("damaged", str(error)) from error
-    return pages
 
 
 class Objects:
@@ -76,6 +83,7 @@ class Objects:
     def __init__(self, content: bytes):
         self._content = content
         self._offsets: dict[int, int] = {}
+        self._parsed: dict[int, object] = {}
         table = int(content[content.rindex(b"startxref") :].split()[1])
         if not content.startswith(b"xref", table):
             raise ValueError("there is no plain xref table")
@@ -91,12 +99,15 @@ class Objects:
         """Follow ``value`` if it points to an object."""
         if not isinstance(value, int):
             return value
+        if value in self._parsed:
+            return self._parsed[value]
         opening = value in self._offsets and _OBJECT.match(self._content, self._offsets[value])
         if not opening or int(opening[1]) != value:
             raise ValueError(f"object {value} is missing")
         found, end = _value_at(self._content, opening.end())
         stream = _STREAM_START.match(self._content, end)
         if not stream:
+            self._parsed[value] = found
             return found
         length = found[b"/Length"]
         if isinstance(length, int):
@@ -125,42 +136,68 @@ class Page:
         sideways = int(objects.resolve(attributes.get(b"/Rotate", b"0"))) % 180 == 90
         self._sides = sides[::-1] if sideways else sides
         contents = objects.resolve(attributes.get(b"/Contents", []))
-        self._streams = [objects.resolve(item) for item in contents] if isinstance(contents, list) else [contents]
+        streams = map(objects.resolve, contents) if isinstance(contents, list) else [contents]
+        self._drawing = b"\n".join(map(_decoded, streams))
 
-    def pixel_size(self, dpi: int) -> tuple[int, int]:
+    def pixel_size(self, dpi: int) -> tuple[int | None, int | None]:
+        """The width and height, each None if it is beyond a 32-bit number."""
         width, height = (ceil(side * dpi / _POINTS_PER_INCH) for side in self._sides)
-        return width, height
-
-    def drawing(self) -> bytes:
-        """The decoded content stream."""
-        return b"\n".join(map(_decoded, self._streams))
-
-    def layers(self) -> tuple[str, bytes | None]:
-        """The strings that the page shows, joined by line feeds, and the image that it draws, if any."""
-        drawing, shown, image, at = self.drawing(), [], None, 0
-        while found := _DRAWING.search(drawing, at):
-            at = found.end()
-            if found["plain"] is not None:
-                shown.append(found["plain"].decode("latin-1"))
-            elif found["drawn"]:
-                drawn = self.objects.find(self.attributes, b"/Resources", b"/XObject", found["drawn"])
-                if isinstance(drawn, Stream) and drawn.header.get(b"/Subtype") == b"/Image":
-                    image = drawn.data
-            elif found[0] == b"(":
-                at = _string_end(drawing, at)
-                if _SHOW.match(drawing, at):
-                    shown.append(_ESCAPE.sub(_unescape, drawing[found.end() : at - 1].decode("latin-1")))
-        return "\n".join(shown), image
+        return width if width < 2**31 else None, height if height < 2**31 else None
+
+    def layers(self) -> Layers:
+        """Text that is shown otherwise than as a literal string before ``Tj`` is not read, but asks for OCR."""
+        shown, names, has_unread = _scanned(self._drawing)
+        drawn = [self.objects.find(self.attributes, b"/Resources", b"/XObject", name) for name in names]
+        drawn = [item for item in drawn if isinstance(item, Stream)]
+        scans = [item.data for item in drawn if item.header.get(b"/Subtype") == b"/Image"]
+        return Layers("\n".join(shown), scans[-1] if scans else None, has_unread or bool(drawn))
+
+    def pruned(self, form: Stream | None = None) -> dict:
+        """The page's attributes, or the header of one of its forms, without the XObjects that it does not draw.
+
+        Pages often share one list of all the file's scans.
+        """
+        owner = self.attributes if form is None else form.header
+        resources = self.objects.find(owner if b"/Resources" in owner else self.attributes, b"/Resources")
+        offered = self.objects.find(resources, b"/XObject")
+        if not isinstance(offered, dict):
+            return owner
+        try:
+            _, names, _ = _scanned(self._drawing if form is None else _decoded(form))
+        except _MALFORMED:
+            names = []
+        drawn = {name: offered[name] for name in names if name in offered}
+        return {**owner, b"/Resources": {**resources, b"/XObject": drawn}}
+
+
+def _scanned(drawing: bytes) -> tuple[list[str], list[bytes], bool]:
+    """The strings that a drawing shows, the names of the XObjects that it draws, and whether it shows more."""
+    shown, names, has_unread, at = [], [], False, 0
+    while found := _DRAWING.search(drawing, at):
+        at = found.end()
+        if found["plain"] is not None:
+            shown.append(found["plain"].decode("latin-1"))
+        elif found["drawn"]:
+            names.append(found["drawn"])
+        elif found["unread"]:
+            has_unread = True
+        elif found[0] == b"(":
+            at = _string_end(drawing, at)
+            operator = _SHOW.match(drawing, at)
+            if operator and operator[1]:
+                shown.append(_ESCAPE.sub(_unescape, drawing[found.end() : at - 1].decode("latin-1")))
+            elif operator:
+                has_unread = True
+    return shown, names, has_unread
 
 
 @lru_cache(maxsize=64)
 def _sides(*box: bytes) -> tuple[Decimal, Decimal]:
     """A box's width and height, as decimals so that rounding up to pixels is exact."""
+    if not all(map(_NUMBER.fullmatch, box)):
+        raise ValueError("a page's size is not a number")
     left, bottom, right, top = (Decimal(edge.decode()) for edge in box)
-    sides = abs(right - left), abs(top - bottom)
-    if not all(side < _MAX_POINTS for side in sides):
-        raise ValueError("a page is impossibly large")
-    return sides
+    return abs(right - left), abs(top - bottom)
 
 
 def _leaves(objects: Objects) -> Iterator[dict]:
@@ -180,7 +217,7 @@ def _leaves(objects: Objects) -> Iterator[dict]:
 
 def _value_at(data: bytes, at: int) -> tuple[object, int]:
     unclosed: list[list] = []
-    while len(unclosed) < _MAX_NESTING and (token := _TOKEN.match(data, at)):
+    while token := _TOKEN.match(data, at):
         at = token.end()
         value = int(token[1]) if token[1] else token[2]
         if value in (b"<<", b"["):
@@ -217,11 +254,7 @@ def _unescape(escape: re.Match) -> str:
 def _decoded(stream: Stream) -> bytes:
     coding = stream.header.get(b"/Filter")
     if coding in (b"/FlateDecode", [b"/FlateDecode"]):
-        inflater = zlib.decompressobj()
-        drawing = inflater.decompress(stream.data, _MAX_DRAWING_BYTES)
-        if not inflater.eof:
-            raise ValueError("a content stream is cut off or has no end")
-        return drawing
+        return zlib.decompress(stream.data)
     if coding:
-        raise ValueError(f"a content stream has the unknown filter {coding}")
+        raise ValueError("a content stream has an unknown filter")
     return stream.data

@@ -1,8 +1,8 @@
 """Write a PDF file page by page, holding nothing but object offsets in memory."""
 
 import io
-from collections.abc import Iterable
-from itertools import count
+from collections.abc import Callable, Iterable
+from itertools import chain, count
 from typing import BinaryIO
 
 from foliomill.backends.pdf_reader import Objects, Page, Stream
@@ -22,39 +22,36 @@ class PdfWriter:
         self._copies: dict[int, int] = {}
         sink.write(b"%PDF-1.4\n")
 
-    def add_object(self, value, number: int | None = None) -> int:
+    def add_object(self, value, number: int | None = None, renumber: Callable[[int], int] = int) -> int:
         number = number or next(self._numbers)
         self._offsets[number] = self._sink.tell()
-        self._sink.write(b"%d 0 obj\n%s\nendobj\n" % (number, _spelled(value)))
+        self._sink.write(b"%d 0 obj\n%s\nendobj\n" % (number, _spelled(value, renumber)))
         return number
 
-    def add_page(self, attributes: dict) -> None:
-        self._pages.append(self.add_object({b"/Type": b"/Page", **attributes, b"/Parent": _PAGE_TREE}))
+    def add_page(self, attributes: dict, renumber: Callable[[int], int] = int) -> None:
+        page = {b"/Type": b"/Page", **attributes, b"/Parent": b"%d 0 R" % _PAGE_TREE}
+        self._pages.append(self.add_object(page, None, renumber))
 
     def copy_page(self, page: Page) -> None:
-        """Add a page of another file with all that it uses. Links to that file's other pages are cut."""
+        """Add a page of another file with all that it uses. That file's other pages and their scans stay behind."""
         if page.objects is not self._source:
             self._source, self._copies = page.objects, {}
         pending = []
 
-        def renumbered(value):
-            if isinstance(value, int):
-                if value not in self._copies:
-                    self._copies[value] = next(self._numbers)
-                    pending.append(value)
-                return self._copies[value]
-            if isinstance(value, Stream):
-                return Stream(renumbered(value.header), value.data)
-            if isinstance(value, dict):
-                return {key: renumbered(item) for key, item in value.items()}
-            return [renumbered(item) for item in value] if isinstance(value, list) else value
-
-        self.add_page(renumbered({**page.attributes, b"/Parent": None}))
+        def renumber(number: int) -> int:
+            if number not in self._copies:
+                self._copies[number] = next(self._numbers)
+                pending.append(number)
+            return self._copies[number]
+
+        self.add_page(page.pruned(), renumber)
         while pending:
             number = pending.pop()
             value = page.objects.find(number)
+            if isinstance(value, Stream) and value.header.get(b"/Subtype") == b"/Form":
+                value = Stream(page.pruned(value), value.data)
             is_page = isinstance(value, dict) and value.get(b"/Type") in (b"/Page", b"/Pages")
-            self.add_object(None if is_page else renumbered(value), self._copies[number])
+            self.add_object(None if is_page else value, self._copies[number], renumber)
 
     def finish(self) -> None:
         tree = {b"/Type": b"/Pages", b"/Kids": self._pages, b"/Count": b"%d" % len(self._pages)}
@@ -77,14 +74,19 @@ def pdf_of(pages: Iterable[Page]) -> bytes:
     return sink.getvalue()
 
 
-def _spelled(value) -> bytes:
-    if isinstance(value, int):
-        return b"%d 0 R" % value
+def _spelled(value, renumber: Callable[[int], int] = int) -> bytes:
+    """Spell a value, however deeply it is nested."""
     if isinstance(value, Stream):
-        header = _spelled({**value.header, b"/Length": b"%d" % len(value.data)})
+        header = _spelled({**value.header, b"/Length": b"%d" % len(value.data)}, renumber)
         return b"%s\nstream\n%s\nendstream" % (header, value.data)
-    if isinstance(value, dict):
-        return b"<<%s>>" % b" ".join(b"%s %s" % (key, _spelled(item)) for key, item in value.items())
-    if isinstance(value, list):
-        return b"[%s]" % b" ".join(map(_spelled, value))
-    return b"null" if value is None else value
+    spelled, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict | list):
+            is_list = isinstance(value, list)
+            items = value if is_list else chain.from_iterable(value.items())
+            spaced = [part for item in items for part in (b" ", item)][:0:-1]
+            pending += [b"]", *spaced, b"["] if is_list else [b">>", *spaced, b"<<"]
+        else:
+            spelled.append(b"%d 0 R" % renumber(value) if isinstance(value, int) else value or b"null")
+    return b"".join(spelled)

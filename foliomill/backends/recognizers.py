@@ -16,7 +16,7 @@ class UnrecognizedPage(Exception):
 def text_layer(payload: bytes) -> str:
     """Read the text layer of a ``SinglePageRenderer`` payload. This is not OCR: a scan gives no text."""
     try:
-        return "\n".join(page.layers()[0] for page in read_pages(payload))
+        return "\n".join(page.layers().text for page in read_pages(payload))
     except UnreadableFile as problem:
         raise UnrecognizedPage(problem.reason) from problem
 

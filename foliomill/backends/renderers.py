@@ -1,17 +1,17 @@
 """Page renderers: they turn a PDF file into one payload per page, for a recogniser to read."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from foliomill.backends.pdf_reader import UnreadableFile, check_envelope, read_pages
+from foliomill.backends.pdf_libraries import BuiltInPdf, MuPdf
+from foliomill.backends.pdf_reader import read_pages
 from foliomill.backends.pdf_writer import pdf_of
 
 
 class RenderedPage(NamedTuple):
-    width_px: int
-    height_px: int
+    width_px: int | None
+    height_px: int | None
     payload: bytes
 
 
@@ -25,55 +25,23 @@ class Renderer(Protocol):
         """Yield the pages one at a time, in document order."""
 
 
-class SinglePageRenderer:
+class SinglePageRenderer(BuiltInPdf):
     """Needs no native library and draws no pixels: each payload is a PDF file of that page alone."""
 
-    def cut(self, content: bytes, pages_per_part: int) -> Iterator[bytes]:
-        pages = read_pages(content)
-        for start in range(0, len(pages), pages_per_part):
-            yield content if len(pages) <= pages_per_part else pdf_of(pages[start : start + pages_per_part])
-
     def render(self, content: bytes, dpi: int) -> Iterator[RenderedPage]:
         for page in read_pages(content):
             yield RenderedPage(*page.pixel_size(dpi), pdf_of([page]))
 
 
 @dataclass(frozen=True)
-class JpegRenderer:
+class JpegRenderer(MuPdf):
     """Draws each page as a JPEG picture. Needs PyMuPDF on the executors."""
 
     quality: int = 75
 
-    def cut(self, content: bytes, pages_per_part: int) -> Iterator[bytes]:
-        import fitz
-
-        with _opened(content) as document:
-            if 0 < document.page_count <= pages_per_part:
-                yield content
-                return
-            for start in range(0, document.page_count, pages_per_part):
-                with fitz.open() as part:
-                    last = min(start + pages_per_part, document.page_count) - 1
-                    part.insert_pdf(document, from_page=start, to_page=last)
-                    yield part.tobytes()
-
     def render(self, content: bytes, dpi: int) -> Iterator[RenderedPage]:
-        with _opened(content) as document:
+        with self.opened(content) as document:
             for page in document:
                 picture = page.get_pixmap(dpi=dpi)
                 jpeg = picture.tobytes("jpeg", jpg_quality=self.quality)
                 yield RenderedPage(picture.width, picture.height, jpeg)
-
-
-@contextmanager
-def _opened(content: bytes) -> Iterator:
-    import fitz
-
-    check_envelope(content)
-    try:
-        with fitz.open(stream=content, filetype="pdf") as document:
-            if document.needs_pass:
-                raise UnreadableFile("encrypted", "the file needs a password")
-            yield document
-    except (RuntimeError, ValueError) as error:
-        raise UnreadableFile("damaged", str(error)) from error

@@ -13,10 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.backends.pdf_reader import UnreadableFile, read_pages
+from foliomill.backends.pdf_libraries import BUILT_IN_PDF, PdfLibrary
+from foliomill.backends.pdf_reader import UnreadableFile
 from foliomill.backends.recognizers import Recognizer, UnrecognizedPage
 from foliomill.backends.renderers import RenderedPage, Renderer
 from foliomill.operators.flat_map import flat_map
+from foliomill.session import task_count
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.files import read_file
 
 OK = "ok"
@@ -29,37 +32,52 @@ PAGES_PER_PART = 32
 PageReader = Callable[[DataFrame], DataFrame]
 
 _TEXT_COLUMNS = "content string, needs_ocr boolean"
+_PAYLOAD_COLUMNS = "page_number int, payload binary"
 
 
-def validate(documents: DataFrame) -> DataFrame:
+def validate(documents: DataFrame, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
     """One outcome per file, with the ``page_count`` of the readable ones."""
-    return _outcomes(documents, lambda content: [{"page_count": len(read_pages(content))}], "page_count int")
+    return _outcomes(documents, lambda content: [{"page_count": pdf.page_count(content)}], "page_count int")
 
 
-def read_text_layers(documents: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TextLayerReader:
     """The ``PageReader`` that takes each page's text layer, without a shuffle.
 
-    ``needs_ocr`` marks the pages that draw an image.
+    ``needs_ocr`` marks the pages that draw an image, or show text in a way that ``pdf`` cannot read.
     """
 
-    def texts(content: bytes) -> Iterator[dict]:
-        for number, page in enumerate(read_pages(content), 1):
-            text, image = page.layers()
-            yield {"page_number": number, "content": text, "needs_ocr": image is not None}
+    pdf: PdfLibrary = BUILT_IN_PDF
+
+    def __call__(self, documents: DataFrame) -> DataFrame:
+        def texts(content: bytes) -> Iterator[dict]:
+            for number, layers in enumerate(self.pdf.layers(content), 1):
+                yield {"page_number": number, "content": layers.text, "needs_ocr": layers.needs_ocr}
+
+        return _outcomes(documents, texts, f"page_number int, {_TEXT_COLUMNS}")
+
 
-    return _outcomes(documents, texts, f"page_number int, {_TEXT_COLUMNS}")
+read_text_layers = TextLayerReader()
 
 
-def embedded_scans(documents: DataFrame) -> DataFrame:
+def embedded_scans(documents: DataFrame, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
     """Outcomes for the pages that draw an image, with its unchanged bytes as ``payload``."""
 
     def scans(content: bytes) -> Iterator[dict]:
-        for number, page in enumerate(read_pages(content), 1):
-            _, image = page.layers()
-            if image is not None:
-                yield {"page_number": number, "payload": image}
+        for number, layers in enumerate(pdf.layers(content), 1):
+            if layers.scan is not None:
+                yield {"page_number": number, "payload": layers.scan}
+
+    return _outcomes(documents, scans, _PAYLOAD_COLUMNS)
+
+
+def single_pages(documents: DataFrame, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
+    """Outcomes whose ``payload`` is a PDF file of that page alone, without a shuffle."""
+
+    def pages(content: bytes) -> Iterator[dict]:
+        return ({"page_number": number, "payload": page} for number, page in enumerate(pdf.cut(content, 1), 1))
 
-    return _outcomes(documents, scans, "page_number int, payload binary")
+    return _outcomes(documents, pages, _PAYLOAD_COLUMNS)
 
 
 def split_pages(
@@ -161,7 +179,10 @@ def _rendered(
 
         return [{"status": status, "reason": reason}] if part is None else _guarded(render, part)
 
-    tasks = tasks or documents.sparkSession.sparkContext.defaultParallelism
+    if not tasks:
+        # A stream bounds the files of each batch itself.
+        spark, files = documents.sparkSession, 0 if documents.isStreaming else documents.count()
+        tasks = task_count(spark, files, FILES_PER_TASK.of(spark))
     dealt = _outcomes(documents, parts, "first_page int, part binary").repartition(tasks, "path", "first_page")
     produce = f"status string, reason string, page_number int, {columns}"
     return flat_map(dealt, ["status", "reason", "first_page", "part"], pages, produce)

@@ -26,10 +26,12 @@ LOOKUP_TILE_ROWS = Setting("spark.foliomill.lookupTileRows", 200_000)
 PAIR_TILE_ROWS = Setting("spark.foliomill.pairTileRows", 10_000)
 # From this many candidates per name on, best matches are sought in passes of falling threshold.
 DENSE_CANDIDATES = Setting("spark.foliomill.denseCandidates", 100)
+# How many files a task opens or renders, and so how much work a lost executor repeats.
+FILES_PER_TASK = Setting("spark.foliomill.filesPerTask", 500)
 
 # These give the reports in ``queries.scans`` real backends: the OCR program on the executors, and a
 # chat-completions endpoint with the executors' environment variable that holds its access key.
-OCR_COMMAND = Setting("spark.foliomill.ocrCommand", "")
+OCR_COMMAND = Setting("spark.foliomill.ocrCommand", "tesseract")
 MODEL_URL = Setting("spark.foliomill.modelUrl", "")
 MODEL_NAME = Setting("spark.foliomill.modelName", "")
 MODEL_KEY_VARIABLE = Setting("spark.foliomill.modelKeyVariable", "")

@@ -33,7 +33,7 @@ CHANGED_BYTE = st.tuples(st.integers(0, len(pdfs.assemble(OBJECTS)) - 1), st.sam
 
 
 def described(content):
-    return [(page.pixel_size(300), *page.layers()) for page in read_pages(content)]
+    return [(page.pixel_size(300), *page.layers()[:2]) for page in read_pages(content)]
 
 
 def with_object(number, body):
@@ -60,7 +60,6 @@ def test_copied_pages_keep_size_rotation_text_and_scan():
         ("damaged", pdfs.assemble(OBJECTS[:-1])),
         ("damaged", with_object(7, pdfs.stream(zlib.compress(b"q Q" * 9)[:-6], b"/Filter /FlateDecode "))),
         ("damaged", with_object(5, b"<</Type /Pages /Kids [2 0 R]>>")),
-        ("damaged", with_object(3, b"<</Type /Page /Deep " + b"[" * 5000 + b"]" * 5000 + b">>")),
         ("damaged", b"%PDF-1.4\n%%EOF"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -71,6 +70,47 @@ def test_bad_files_are_told_apart(status, content):
     assert raised.value.status == status
 
 
+def test_no_sound_file_is_called_damaged_for_its_size():
+    deep = with_object(3, b"<</Type /Page /Deep " + b"[" * 5000 + b"]" * 5000 + b">>")
+    assert len(described(pdf_of(read_pages(deep)))) == 3
+    vast = with_object(3, b"<</Type /Page /MediaBox [0 0 72000000 72000000000]>>")
+    assert described(vast)[2][0] == (300_000_000, None)
+    deflater = zlib.compressobj(1)
+    inflating = b"".join(deflater.compress(b" " * (1 << 20)) for _ in range(513)) + deflater.flush()
+    assert len(read_pages(with_object(4, pdfs.stream(inflating, b"/Filter /FlateDecode ")))) == 3
+
+
+@pytest.mark.parametrize(
+    ("drawing", "needs_ocr"),
+    [
+        (b"[(A) -20 (da)] TJ", True),
+        (b"<416461> Tj", True),
+        (b"(Ada) '", True),
+        (b"BI /W 1 /H 1 ID x EI", True),
+        (b"(Text about [(x)] TJ and <41> Tj) Tj", False),
+    ],
+)
+def test_text_that_is_not_read_asks_for_recognition(drawing, needs_ocr):
+    assert read_pages(with_object(4, pdfs.stream(drawing)))[2].layers().needs_ocr == needs_ocr
+
+
+@pytest.mark.parametrize("form_resources", [None, b"", b"/Resources 3 0 R "])
+def test_a_page_is_copied_with_its_own_scan_alone(form_resources):
+    count, scans = 100, [b"scan %03d " % number * 1000 for number in range(100)]
+    kids = b" ".join(b"%d 0 R" % (4 + 4 * index) for index in range(count))
+    offered = b" ".join(b"/I%d %d 0 R /F%d %d 0 R" % (n, 6 + 4 * n, n, 7 + 4 * n) for n in range(count))
+    objects = [OBJECTS[0], b"<</Type /Pages /Kids [%s] /Resources 3 0 R>>" % kids, b"<</XObject <<%s>>>>" % offered]
+    for index, scan in enumerate(scans):
+        objects.append(b"<</Type /Page /Parent 2 0 R /Contents %d 0 R>>" % (len(objects) + 2))
+        objects.append(pdfs.stream(b"/%s%d Do" % (b"I" if form_resources is None else b"F", index)))
+        objects.append(pdfs.stream(scan, b"/Subtype /Image "))
+        objects.append(pdfs.stream(b"/I%d Do" % index, b"/Subtype /Form " + (form_resources or b"")))
+    content = pdfs.assemble(objects)
+    payloads = [page.payload for page in SinglePageRenderer().render(content, 300)]
+    assert [[scan for scan in scans if scan in payload] for payload in payloads] == [[scan] for scan in scans]
+    assert sum(map(len, payloads)) < 1.1 * len(content)
+
+
 @given(st.lists(CHANGED_BYTE, max_size=4))
 @settings(max_examples=1500, deadline=None)
 def test_damage_never_raises_anything_else(changes):
