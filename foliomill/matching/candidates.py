@@ -7,13 +7,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from foliomill.functions.similarity import UNEVEN_RATIO
 from foliomill.matching.criteria import Criteria
-from foliomill.matching.labels import BOTH, OFFERED, LabelSet
+from foliomill.matching.labels import BOTH, OFFERED, LabelSet, SignedLabels
 from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Signer
 from foliomill.matching.sketches import Sketch
-from foliomill.operators.joins import tiled_join
+from foliomill.operators.joins import Measured, tiled_join
 from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
+from foliomill.steps import store
 
 _FEWEST_MASKS, _MOST_MASKS = 16, 512
+_MASKS_IF_UNCERTAIN = 64
 _TRIAL_LABELS = 2000
 _SIGNED = pa.list_(
     pa.struct(
@@ -27,16 +29,22 @@ _SIGNED = pa.list_(
 )
 
 
-def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
-    """Distinct pairs of ``seeker`` and ``offer`` ids that include every match that has a route."""
-    # Masks cost time in proportion to the labels, and save it in proportion to their square.
-    budget = min(max(int(labels.count ** (1 / 3) / 1.5), _FEWEST_MASKS), _MOST_MASKS)
-    signers = [Signer(criteria, for_host, budget, labels.shortest) for for_host in (False, True)]
+def sign_once(labels: Measured, criteria: Criteria) -> SignedLabels:
+    """Store the signatures of each distinct ``label``, for labels that take part in join after join."""
+    signers = _signers(criteria, labels.count, shortest=1)
+    signed = [_signatures(F.col("label"), signer).alias(_side_of(signer)) for signer in signers]
+    return SignedLabels(store(labels.rows.select("label", *signed)).rows, signers)
+
+
+def meetings(labels: LabelSet, criteria: Criteria) -> DataFrame:
+    """One row for every signature that a guest and a host share."""
+    stored = labels.signed if labels.signed and labels.signed.signers[0].criteria == criteria else None
+    signers = stored.signers if stored else _signers(criteria, labels.count, labels.shortest)
 
     def guests_and_hosts(rows: DataFrame) -> list[DataFrame]:
-        return [_by_signature(rows, signer, labels.roles) for signer in signers]
+        return [_by_signature(rows, signer, labels.roles, stored) for signer in signers]
 
-    meetings = tiled_join(
+    return tiled_join(
         *guests_and_hosts(labels.rows),
         on=["key"],
         tile_rows=PAIR_TILE_ROWS.of(labels.rows.sparkSession),
@@ -44,7 +52,12 @@ def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
         tasks=labels.tasks,
         probe=lambda fraction: guests_and_hosts(labels.rows.sample(fraction, seed=0)),
     )
-    pairs = meetings.where(_plausible(criteria.threshold))
+
+
+def candidate_pairs(labels: LabelSet, criteria: Criteria) -> DataFrame:
+    """Distinct pairs of ``seeker`` and ``offer`` ids that include every match that has a route."""
+    wanted = F.expr("guest_id > host_id") if criteria.rules_out_nothing else _plausible(criteria.threshold)
+    pairs = meetings(labels, criteria).where(wanted)
     if "group" in labels.rows.columns:
         pairs = pairs.where("guest_group != host_group")
     if OFFERED in labels.roles:
@@ -63,23 +76,44 @@ def are_dense(labels: LabelSet, criteria: Criteria) -> bool:
     return expected > DENSE_CANDIDATES.of(spark) * labels.count
 
 
-def _by_signature(rows: DataFrame, signer: Signer, roles: list[int]) -> DataFrame:
-    """One narrow row per signature.
+def _signers(criteria: Criteria, labels: int, shortest: int) -> list[Signer]:
+    """Masks cost time in proportion to the labels, and save it in proportion to their square.
 
-    The key includes the scope and the host's role, and guests ask only for roles that they may match.
-    So a large register is never compared with itself.
+    Their number decides which matches below ``certain_from`` are found, so with that it must not follow the input.
     """
+    budget = min(max(int(labels**0.5 / 4), _FEWEST_MASKS), _MOST_MASKS)
+    budget = _MASKS_IF_UNCERTAIN if criteria.certain_from else budget
+    return [Signer(criteria, for_host, budget, shortest) for for_host in (False, True)]
 
+
+def _side_of(signer: Signer) -> str:
+    return "host" if signer.for_host else "guest"
+
+
+def _signatures(label: Column, signer: Signer) -> Column:
     @F.arrow_udf(from_arrow_type(_SIGNED))
     def sign(batch: pa.Array) -> pa.Array:
-        return pa.array([signer(label) for label in batch.to_pylist()], _SIGNED)
+        return pa.array([None if text is None else signer(text) for text in batch.to_pylist()], _SIGNED)
+
+    return sign(label)
+
 
+def _by_signature(rows: DataFrame, signer: Signer, roles: list[int], stored: SignedLabels | None) -> DataFrame:
+    """One narrow row per signature.
+
+    The key includes the scope and the host's role, and guests ask only for roles that they may match.
+    So a large register is never compared with itself.
+    """
+    side, signatures = _side_of(signer), _signatures(F.col("label"), signer)
+    if stored:
+        rows = rows.join(stored.rows.select("label", side).hint("merge"), "label", "left")
+        signatures = F.coalesce(side, _signatures(F.when(F.col(side).isNull(), F.col("label")), signer))
     partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
-    side, wanted_role, extra = ("host", "role", []) if signer.for_host else ("guest", partners, ["route", "spare"])
+    wanted_role, extra = ("role", []) if signer.for_host else (partners, ["route", "spare"])
     carried = [name for name in ("id", "role", "group") if name in rows.columns]
     own = [f"{name} AS {side}_{name}" for name in (*carried, "size", *Sketch._fields)]
     return (
-        rows.select(*carried, "scope", F.expr("length(label) AS size"), F.inline(sign("label")))
+        rows.select(*carried, "scope", F.expr("length(label) AS size"), F.inline(signatures))
         .selectExpr("*", "sketch.*", f"{wanted_role} AS wanted_role")
         .selectExpr("*", "explode(signatures) AS signature")
         .selectExpr("xxhash64(signature, scope, wanted_role) AS key", *own, *extra)

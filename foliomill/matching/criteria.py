@@ -24,7 +24,8 @@ class Criteria:
     """Two labels match if ``scorer`` gives them ``threshold`` or more.
 
     By default no match is missed. Setting ``certain_from`` above the threshold trades recall for far
-    fewer comparisons: matches that score less than that are then found only most of the time.
+    fewer comparisons: matches that score less than that are then found only most of the time. Whether
+    one is found depends on its two labels alone. At a threshold of 60 or less, all pairs are scored, in tiles.
     """
 
     threshold: float = DEFAULT_THRESHOLD
@@ -32,8 +33,8 @@ class Criteria:
     certain_from: float | None = None
 
     def __post_init__(self):
-        if not _HOPELESS_THRESHOLD < self.threshold <= (self.certain_from or self.threshold) <= 100:
-            raise ValueError(f"Expected {_HOPELESS_THRESHOLD} < threshold <= certain_from <= 100.")
+        if not 0 < self.threshold <= (self.certain_from or self.threshold) <= 100:
+            raise ValueError("Expected 0 < threshold <= certain_from <= 100.")
 
     def reachable_by(self, weight: float) -> bool:
         """True if the weighted score's comparison with this weight can reach the threshold."""
@@ -41,7 +42,11 @@ class Criteria:
 
     @property
     def shared_word_suffices(self) -> bool:
-        return self.reachable_by(SHARED_WORD_WEIGHT)
+        return self.reachable_by(SHARED_WORD_WEIGHT) and not self.rules_out_nothing
+
+    @property
+    def rules_out_nothing(self) -> bool:
+        return self.threshold <= _HOPELESS_THRESHOLD
 
     def score(self, left: Column | str, right: Column | str) -> Column:
         return (weighted_score if self.scorer is Scorer.WEIGHTED else edit_score)(left, right)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.text import sorted_words
+from foliomill.matching.signatures import Signer
 from foliomill.operators.joins import Measured, lookup, measure
 from foliomill.session import materialize, task_count
 
@@ -16,22 +17,31 @@ OFFERED, BOTH, SEEKS = range(3)
 _LABELS_PER_TASK = 20_000
 
 
+@dataclass(frozen=True)
+class SignedLabels:
+    """Stored ``label, guest, host`` rows: the signatures that these two signers gave each label."""
+
+    rows: DataFrame
+    signers: list[Signer]
+
+
 @dataclass(frozen=True)
 class LabelSet:
     """Checkpointed rows with a ``label``, an integer ``scope``, a ``role`` and an ``id``.
 
     Ids rise with rank, so the searches need nothing but numbers: a seeker may match the offers of its
     scope that have a lower id, and the lowest id wins a tie. No label has more than ``most_words`` distinct
-    words, and in none do they span fewer than ``shortest`` characters.
+    words, and in none do they span fewer than ``shortest`` characters. Those in ``signed`` are not signed again.
     """
 
     table: Measured
     roles: list[int]
     shortest: int
     most_words: int
+    signed: SignedLabels | None = None
 
     @classmethod
-    def of(cls, entries: DataFrame) -> "LabelSet":
+    def of(cls, entries: DataFrame, signed: SignedLabels | None = None) -> "LabelSet":
         """Number rows that have a ``label`` and a unique ``rank``, and optionally a ``scope`` and ``role``.
 
         Labels that are only offered rank before all others, and those that only seek behind.
@@ -50,7 +60,7 @@ class LabelSet:
         ]
         table = measure(numbered, *map(F.expr, summary))
         found = table.summary
-        return cls(table, sorted(found["roles"]) or [BOTH], found["shortest"], found["most_words"])
+        return cls(table, sorted(found["roles"]) or [BOTH], found["shortest"], found["most_words"], signed)
 
     @property
     def rows(self) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.names import NAME_PARTS, is_named, label
 from foliomill.functions.text import is_blank
+from foliomill.matching.candidates import sign_once
 from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria
-from foliomill.matching.labels import OFFERED, SEEKS, LabelSet
+from foliomill.matching.labels import OFFERED, SEEKS, LabelSet, SignedLabels
 from foliomill.matching.name_maps import match_names
 from foliomill.matching.search import best_matches, best_matches_with_ties
 from foliomill.operators.joins import lookup, measure
@@ -21,15 +22,35 @@ def identify(
 
     Both are null if nobody matches. ``count_ties`` adds ``tied_people``, the number who reach the score.
     """
+    return _identify(names, _offers(register), criteria, count_ties)
+
+
+class SignedRegister:
+    """A fixed register that is searched again and again, and so is read, grouped and signed only once."""
+
+    def __init__(self, register: DataFrame, criteria: Criteria = DEFAULT_CRITERIA):
+        self._criteria, self._offers = criteria, measure(_offers(register))
+        self._signed = sign_once(self._offers, criteria)
+
+    def identify(self, names: DataFrame) -> DataFrame:
+        return _identify(names, self._offers.rows, self._criteria, False, self._signed)
+
+
+def _offers(register: DataFrame) -> DataFrame:
     person = F.struct(*NAME_PARTS)
-    offers = (
+    return (
         register.where(is_named(person))
         .groupBy(label(person).alias("label"))
         .agg(F.min("person_id").alias("person_id"), F.count("*").alias("people"), F.lit(OFFERED).alias("role"))
     )
+
+
+def _identify(
+    names: DataFrame, offers: DataFrame, criteria: Criteria, count_ties: bool, signed: SignedLabels | None = None
+) -> DataFrame:
     seekers = names.select(F.struct("*").alias("row"), label(F.col("name")).alias("label"), F.lit(SEEKS).alias("role"))
     everyone = offers.unionByName(seekers, allowMissingColumns=True)
-    labels = LabelSet.of(everyone.withColumn("rank", F.struct("person_id", "row.name")))
+    labels = LabelSet.of(everyone.withColumn("rank", F.struct("person_id", "row.name")), signed)
     best = best_matches_with_ties(labels, criteria, "people") if count_ties else best_matches(labels, criteria)
     best = labels.describe(best, "offer", F.col("person_id"))
     linked = labels.seekers.selectExpr("id AS seeker", "row").join(best, "seeker", "left")
@@ -47,15 +68,16 @@ def with_person_ids(pages: DataFrame, identified: DataFrame) -> DataFrame:
     return lookup(pages, measure(identified.select(F.col("name").alias("extract"), "person_id", "score")), ["extract"])
 
 
-def newcomers(names: DataFrame, register: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
-    """The full ``name, rank`` rows that match neither the register nor an earlier such name.
-
-    Each gets a ``person_id`` above all registered ones.
-    """
+def unknown_names(names: DataFrame, register: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
+    """The full ``name, rank`` rows that match nobody in the register, with their ``match, score`` among each other."""
     complete = names.where(~is_blank(F.col("name.firstname")) & ~is_blank(F.col("name.lastname")))
     unknown = identify(complete, register, criteria).where(F.col("person_id").isNull()).select("name", "rank")
-    unmatched = match_names(unknown, criteria).where(F.col("score").isNull())
-    queued = materialize(unmatched.select("name", "rank", F.monotonically_increasing_id().alias("place")))
+    return match_names(unknown, criteria)
+
+
+def with_new_ids(names: DataFrame, register: DataFrame) -> DataFrame:
+    """Give each row a ``person_id`` above all registered ones."""
+    queued = materialize(names.withColumn("place", F.monotonically_increasing_id()))
     highest = register.agg(F.max("person_id")).first()[0] or 0
     numbered = running_sum(queued.withColumn("highest", F.lit(highest)), ["highest"], "place", F.lit(1), "number")
-    return numbered.select("name", "rank", (F.col("highest") + F.col("number")).alias("person_id"))
+    return numbered.select(*names.columns, (F.col("highest") + F.col("number")).alias("person_id"))

@@ -48,7 +48,7 @@ def linked_groups(labels: LabelSet, criteria: Criteria) -> DataFrame:
     weaker ones inside the resulting groups can add nothing, and are never scored.
     """
     for threshold in _EARLY_THRESHOLDS:
-        if threshold <= criteria.threshold or not are_dense(labels, criteria):
+        if threshold <= (criteria.certain_from or criteria.threshold) or not are_dense(labels, criteria):
             break
         labels = _regrouped(labels, Criteria(threshold, criteria.scorer))
     return _regrouped(labels, criteria).rows
@@ -67,11 +67,12 @@ def _closest_first(
     """Where many labels resemble each other, search at high thresholds first.
 
     Thousands of spellings of one name all match one another, but nearly each has a very close match,
-    which is cheap to find and which nothing found later can beat. Only the rest search further.
+    which is cheap to find and which nothing found later can beat. Only the rest search further. No pass
+    looks for matches that the last one might miss, so the passes never change the result.
     """
     settled = []
     for threshold in _EARLY_THRESHOLDS:
-        if threshold <= criteria.threshold or not are_dense(labels, criteria):
+        if threshold <= (criteria.certain_from or criteria.threshold) or not are_dense(labels, criteria):
             break
         found = measure(search(labels, Criteria(threshold, criteria.scorer)))
         settled.append(found.rows)

@@ -15,6 +15,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from foliomill.functions import similarity
+from foliomill.matching import pieces
 from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.matching.sketches import Sketch, covering_masks
 
@@ -24,6 +25,8 @@ LETTERS, WORDS, FRAGMENTS = range(3)
 TOLERANCE = 1e-9
 
 _GRAM_SIZES = (12, 8, 4, 2, 1)
+# From this many edits on, masks would keep too few bits to tell labels apart.
+_EDITS_OF_LONG_LABELS = 12
 
 
 class Signatures(NamedTuple):
@@ -45,14 +48,19 @@ class Signer:
     shortest: int = 1
 
     def __call__(self, label: str) -> list[Signatures]:
+        if self.criteria.rules_out_nothing:
+            return [Signatures(LETTERS, Sketch.of(label), 0, [0])]
         if self.criteria.scorer is Scorer.EDIT_DISTANCE:
-            return [self._by_letters(Sketch.of(label))]
+            return [self._by_letters(Sketch.of(label), [label], None)]
         words = sorted(similarity.words_of(label))
         if not words:
             return []
         in_order, as_set = " ".join(words), " ".join(dict.fromkeys(words))
         sketches = {text: Sketch.of(text) for text in {label, in_order, as_set}}
-        signed = [self._by_letters(sketch) for sketch in set(sketches.values())]
+        signed = [
+            self._by_letters(sketch, [text for text in sketches if sketches[text] == sketch], as_set)
+            for sketch in set(sketches.values())
+        ]
         if self.criteria.reachable_by(similarity.WORDS_WEIGHT):
             signed.append(self._by_words(as_set, sketches[as_set]))
         weights = {in_order: similarity.SHARED_WORD_WEIGHT, label: similarity.WINDOW_WEIGHT}
@@ -63,16 +71,29 @@ class Signer:
             return [*signed, self._by_all_grams(list(weights), either)]
         return signed + [self._by_chosen_grams(text, weight, sketches[text]) for text, weight in weights.items()]
 
-    def _by_letters(self, sketch: Sketch) -> Signatures:
-        """For labels that are alike as a whole, in any order of their words.
+    def _by_letters(self, sketch: Sketch, texts: list[str], as_set: str | None) -> Signatures:
+        """For labels that are alike as a whole, in any order of their words; ``texts`` are the orders compared.
 
         They use nearly the same letters, so their sketches differ in a few bits and agree under one of
-        the masks for the longer one's span.
+        the masks for the longer one's span. Long labels meet on ``pieces`` instead.
         """
-        certain_from = self.criteria.certain_from or self.criteria.threshold
-        masks = _salted_masks(sketch.span, self.for_host, certain_from - TOLERANCE, self.mask_budget)
+        certain_from = (self.criteria.certain_from or self.criteria.threshold) - TOLERANCE
+        masks, sizes = _masks_and_gram_sizes(sketch.span, self.for_host, certain_from, self.mask_budget)
+        grams = [gram for size in sizes for text in texts for gram in self._grams(text, size, certain_from, as_set)]
+        signatures = [(sketch.letters & mask) ^ salt for mask, salt in masks] + _hashed(grams, LETTERS)
         spare = _droppable(sketch.span, self.criteria.threshold / similarity.WHOLE_WEIGHT)
-        return Signatures(LETTERS, sketch, spare, [(sketch.letters & mask) ^ salt for mask, salt in masks])
+        return Signatures(LETTERS, sketch, spare, signatures)
+
+    def _grams(self, text: str, size: int, threshold: float, as_set: str | None) -> list[str]:
+        as_words = text == as_set and threshold <= similarity.WORDS_WEIGHT
+        if not self.for_host:
+            grams = pieces.guest_grams(text, size)
+            return grams + pieces.guest_grams_of_set(text.split(" "), size) if as_words else grams
+        grams = pieces.host_grams(text, _most_edits(len(text), threshold), size)
+        if as_words:
+            edits = _most_edits(len(text), threshold * similarity.WHOLE_WEIGHT / similarity.WORDS_WEIGHT)
+            grams += pieces.host_grams_of_set(text.split(" "), edits, size)
+        return grams
 
     def _by_words(self, as_set: str, sketch: Sketch) -> Signatures:
         """For labels of even length whose shared words make up nearly all of the guest.
@@ -142,12 +163,16 @@ def _gram_shapes(size: int, shortest: int, threshold: float) -> set[tuple[int, b
 
 
 @cache
-def _salted_masks(span: int, for_host: bool, threshold: float, budget: int) -> list[tuple[int, int]]:
-    """A host has the masks for its own span, and a guest those for every span that its host may have."""
+def _masks_and_gram_sizes(
+    span: int, for_host: bool, threshold: float, budget: int
+) -> tuple[list[tuple[int, int]], set[int]]:
+    """A host has salted masks or a gram size for its own span, and a guest those for every span of its hosts."""
     host_spans = [span] if for_host else range(span, int(span * (200 / threshold - 1)) + 1)
-    radii = {_most_edits(host_span, threshold) for host_span in host_spans}
+    edits = {host_span: _most_edits(host_span, threshold) for host_span in host_spans}
+    radii = {radius for radius in edits.values() if radius < _EDITS_OF_LONG_LABELS}
     masks = [(radius, mask) for radius in radii for mask in covering_masks(radius, budget)]
-    return [(mask, *_hashed([f"{radius} {mask}"], LETTERS)) for radius, mask in masks]
+    sizes = {pieces.gram_size(host_span, radius) for host_span, radius in edits.items() if radius not in radii}
+    return [(mask, *_hashed([f"{radius} {mask}"], LETTERS)) for radius, mask in masks], sizes
 
 
 @cache

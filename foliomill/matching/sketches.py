@@ -13,8 +13,6 @@ _BITS = 64
 _REPEAT_STRIDE = 29
 _PAIR_STRIDE = 27
 _SPACE = ord(" ")
-# Sketches of unrelated labels differ in about this many bits, so masks cannot tell more apart.
-_USELESS_RADIUS = 24
 
 
 class Sketch(NamedTuple):
@@ -48,8 +46,6 @@ def covering_masks(radius: int, budget: int) -> tuple[int, ...]:
     the bits are dealt to groups with smaller families: some group gets no more than its share of the
     differing bits.
     """
-    if radius >= _USELESS_RADIUS:
-        return (0,)
     for groups in range(1, radius + 2):
         owners = [slot % groups for slot in range(radius + 1)]
         if sum(2 ** owners.count(group) - 1 for group in range(groups)) <= budget:

@@ -4,13 +4,14 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
-from foliomill.matching import name_maps, people
-from foliomill.matching.candidates import candidate_pairs
+from foliomill.matching import candidates, name_maps, people
+from foliomill.matching.candidates import candidate_pairs, meetings
 from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.matching.evaluation import threshold_sweep
 from foliomill.matching.labels import LabelSet
 from foliomill.matching.search import all_matches
 from foliomill.matching.shared_words import earliest_offers
+from foliomill.matching.signatures import Signer
 from foliomill.plans import reconciliation
 from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
 from foliomill.sources.tables import StoredTable
@@ -60,7 +61,7 @@ def test_reconciling_a_stored_table(spark, table):
     assert_rows(reconciliation.reconcile(spark, table).select("extract", "match"), expected * 2)
 
 
-@pytest.mark.parametrize("threshold", [66, 85, 85.5, 90, 96])
+@pytest.mark.parametrize("threshold", [40, 60, 66, 85, 85.5, 90, 96])
 def test_no_similar_pair_is_missed(spark, threshold):
     result = name_maps.similar_names(ranked(spark, AWKWARD), Criteria(threshold))
     assert_rows(result, plain.similar_pairs(AWKWARD, threshold))
@@ -110,6 +111,18 @@ def test_an_approximate_map_loses_only_weak_matches(spark):
             assert 85 <= score == float(plain.weighted_score(plain.label(name), plain.label(match)))
 
 
+def test_an_approximate_map_depends_on_neither_settings_nor_unrelated_names(spark, configure):
+    def approximate(names):
+        matched = name_maps.match_names(ranked(spark, names), Criteria(certain_from=90))
+        return rows_of(matched.where(f"rank < {len(AWKWARD)}").orderBy("rank"))
+
+    chance, expected = random.Random(0), approximate(AWKWARD)
+    ideographs = [chr(code) for code in range(0x4E00, 0x9000)]
+    assert approximate([*AWKWARD, *(("".join(chance.choices(ideographs, k=6)), "") for _ in range(40_000))]) == expected
+    configure({PAIR_TILE_ROWS.name: 100, DENSE_CANDIDATES.name: 0})
+    assert approximate(AWKWARD) == expected
+
+
 def test_chains_and_clusters(spark):
     jon, john, marshes, nora = ("Jon", "Marsh"), ("John", "Marsh"), ("John", "Marshes"), (None, "Quill")
     name_map = frame(spark, [(jon, jon), (john, jon), (marshes, john), (nora, nora)], f"name {NAME}, match {NAME}")
@@ -142,7 +155,7 @@ def test_doubtful_matches(spark):
     assert_rows(flat, plain.conflicts(AWKWARD))
 
 
-@pytest.mark.parametrize("threshold", [85, 90])
+@pytest.mark.parametrize("threshold", [55, 85, 90])
 def test_ties_in_a_register_count_each_person_once(spark, threshold):
     register = [(900 - index, *name) for index, name in enumerate([*AWKWARD[::2], *AWKWARD[::6], (None, None)])]
     names = ranked(spark, AWKWARD).drop("rank")
@@ -169,6 +182,38 @@ def test_a_word_in_every_name_does_not_pair_them_all(spark):
     assert earliest_offers(labels).count() < 6 * len(surnames)
 
 
+def meetings_of_strangers(spark, count, words):
+    """How often labels of made-up words meet in the join, before any filter."""
+    chance = random.Random(count)
+    texts = [" ".join("".join(chance.choices(ascii_lowercase, k=8)) for _ in range(words)) for _ in range(count)]
+    labels = LabelSet.of(frame(spark, [(text.title(), text) for text in texts], "label string, rank string"))
+    return meetings(labels, Criteria()).where("guest_id != host_id").count()
+
+
+def test_unrelated_long_labels_seldom_meet(spark):
+    assert meetings_of_strangers(spark, 500, words=10) < 0.02 * 500**2
+
+
+def test_the_share_of_strangers_that_meet_falls_as_labels_grow_in_number(spark):
+    few, many = (meetings_of_strangers(spark, count, words=2) / count**2 for count in (1000, 30_000))
+    assert many < few / 4 and few < 0.05
+
+
+def test_a_signed_register_is_not_signed_again(spark, monkeypatch):
+    signed = spark.sparkContext.accumulator(0)
+
+    class Counting(Signer):
+        def __call__(self, label):
+            signed.add(label == "Nora Quill")
+            return super().__call__(label)
+
+    monkeypatch.setattr(candidates, "Signer", Counting)
+    register = people.SignedRegister(frame(spark, [(7, "Nora", "Quill")], REGISTER))
+    for name in (("Nora", "Quil"), ("Quill", "Nora")):
+        assert_rows(register.identify(ranked(spark, [name])).select("name", "person_id"), [(name, 7)])
+    assert signed.value == 2
+
+
 def test_no_names_at_all(spark):
     nobody = ranked(spark, [])
     assert_rows(name_maps.name_roots(name_maps.match_names(nobody)), [])
@@ -194,3 +239,9 @@ def test_registering_twice_adds_nobody_twice(spark, table):
     stored = sorted(rows_of(spark.table(table)))
     assert [person[0] for person in stored] == [7, 8, 9] and stored[0] == (7, "Nora", "Quill")
     assert {person[1:] for person in stored[1:]} == {("Jon", "Marsh"), ("Edie", "Park")}
+
+
+def test_a_name_that_was_held_back_stays_so(spark, table):
+    StoredTable(spark, table).replace(frame(spark, [], REGISTER))
+    chain = pages_with(spark, [("Jon", "Marsh"), ("John", "Marsh"), ("John", "Marshes")])
+    assert [reconciliation.register_people(chain, table, threshold=90).count() for _ in range(2)] == [1, 0]

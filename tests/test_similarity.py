@@ -1,5 +1,7 @@
 from functools import cache
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -99,7 +101,21 @@ def test_matching_labels_share_a_signature(scorer):
     assert checked > 1000
 
 
-@pytest.mark.parametrize("arguments", [{"threshold": 60}, {"threshold": 101}, {"certain_from": 80}])
+@pytest.mark.parametrize("shared", [0, 1, 2])
+def test_long_labels_share_a_signature_whichever_words_they_share(shared):
+    chance, checked = random.Random(shared), 0
+    for _ in range(300):
+        words = ["".join(chance.choices(spellings.ALPHABETS[2], k=chance.randint(4, 30))) for _ in range(5)]
+        others = words[:shared] + [word[:2] + "-" + word[3:] for word in words[shared:]]
+        left, right = " ".join(words), " ".join(chance.sample(others, 5))
+        score = float(plain.weighted_score(left, right))
+        guest, host = (Signer(Criteria(score), for_host, 16) for for_host in (False, True))
+        assert set(guest(left)[0].signatures) & set(host(right)[0].signatures)
+        checked += score > 80
+    assert checked > 250
+
+
+@pytest.mark.parametrize("arguments", [{"threshold": 0}, {"threshold": 101}, {"certain_from": 80}])
 def test_impossible_criteria_are_refused(arguments):
     with pytest.raises(ValueError, match="threshold"):
         Criteria(**arguments)
