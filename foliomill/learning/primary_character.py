@@ -15,6 +15,19 @@ from foliomill.operators.pages import PAGE_KEY
 _TOKENS = ("earlier", "before", "word1", "word2", "word3", "word4")
 _WINDOW = rf" (?=([^ ]++ [^ ]++ {CAPITAL}[^ ]*+(?: [^ ]++){{3}}))"
 
+# For each window, whether its capitalised word and the next two occur once, twice or more often on the page.
+# Sorting the words puts equal ones side by side. The lists of one element keep Spark from sorting once per word.
+_MENTIONS = """transform(
+    transform(
+        array(sort_array(transform(windows, (tokens, place) -> struct(tokens[2] AS word, place AS place)))),
+        words -> sort_array(transform(words, (own, at) -> struct(
+            own.place AS place,
+            least(size(filter(slice(words, greatest(at - 1, 1), 5), near -> near.word = own.word)), 3) AS times
+        ))).times
+    ),
+    times -> transform(times, (own, place) -> slice(times, place + 1, 3))
+)[0]"""
+
 # The candidates that start at ``word1``.
 _DIVISIONS = """stack(5,
     'F',   word1,                 NULL,                  1, word1, word2, word2_capital, word1_mentions,
@@ -59,13 +72,17 @@ def _candidates(pages: DataFrame) -> DataFrame:
     text = F.concat(F.lit(" ^ ^ "), spaced_tokens(F.col("content")), F.lit(" $ $ $"))
     windows = (
         pages.withColumn("text", text)
-        .withColumn("capitals", F.concat_ws("", F.regexp_extract_all("text", F.lit(f" {CAPITAL}[^ ]*+"), 0)))
-        .withColumn("window", F.explode_outer(F.regexp_extract_all("text", F.lit(_WINDOW))))
-        .withColumn("tokens", F.split("window", " "))
+        .withColumn("windows", F.transform(F.regexp_extract_all("text", F.lit(_WINDOW)), lambda own: F.split(own, " ")))
+        .selectExpr(*pages.columns, f"inline_outer(arrays_zip(windows, {_MENTIONS})) AS (tokens, mentions)")
         .selectExpr("*", *[f"tokens[{index}] AS {token}" for index, token in enumerate(_TOKENS)])
         .withColumns({f"{token}_capital": F.col(token).rlike(f"^{CAPITAL}") for token in _TOKENS[1:]})
         .withColumn("unbroken", F.col("word2").rlike(f"^[{WORD_CHARACTERS}]"))
-        .selectExpr("*", *[f"{_mentions(word)} AS {word}_mentions" for word in ("word1", "word2", "word3")])
+        .selectExpr(
+            "*",
+            "get(mentions, 0) AS word1_mentions",
+            "IF(word2_capital, get(mentions, 1), 0) AS word2_mentions",
+            "IF(word3_capital, get(mentions, 1 + int(word2_capital)), 0) AS word3_mentions",
+        )
     )
     name = "IF(word1 IS NULL, NULL, struct(firstname, lastname))"
     clues = ", ".join(f"hash({kind}, {clue})" for kind, clue in enumerate(_CLUES))
@@ -74,8 +91,3 @@ def _candidates(pages: DataFrame) -> DataFrame:
         .where("size = 1 OR (size = 2 AND word2_capital) OR (size = 3 AND word3_capital AND unbroken)")
         .selectExpr(*pages.columns, f"{name} AS name", f"array({clues}) AS clues")
     )
-
-
-def _mentions(word: str) -> str:
-    """SQL for whether a word occurs once, twice or more often among the page's capitalised words."""
-    return f"least((octet_length(capitals) - octet_length(replace(capitals, {word}))) DIV octet_length({word}), 3)"

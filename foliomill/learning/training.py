@@ -44,9 +44,9 @@ def fit(estimator: Pipeline, examples: DataFrame, location: str) -> PipelineMode
     examples = materialize(examples.repartition(order).sortWithinPartitions(order))
     if examples.isEmpty():
         raise ValueError("There are no labelled rows to learn from.")
-    model = estimator.fit(examples)
-    model.save(location)
-    return model
+    estimator.fit(examples).save(location)
+    # The fitted model's summary holds the session, which Spark 4.1 cannot serialise once it has observed metrics.
+    return PipelineModel.load(location)
 
 
 def with_probability(featured: DataFrame, model: PipelineModel) -> DataFrame:
