@@ -6,15 +6,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from foliomill.backends.endpoints import Endpoint, chat_endpoint
+from foliomill.backends.pdf_libraries import BUILT_IN_PDF, MuPdf
 from foliomill.backends.recognizers import TesseractRecognizer
 from foliomill.backends.renderers import JpegRenderer
 from foliomill.backends.stand_ins import stand_in
 from foliomill.matching.criteria import DEFAULT_THRESHOLD
-from foliomill.operators.documents import DEFAULT_DPI, PageReader, ScanReader, read_text_layers
+from foliomill.operators.documents import DEFAULT_DPI, PageReader, ScanReader, TextLayerReader
 from foliomill.operators.extraction import with_extract
 from foliomill.operators.pictures import encode_pictures, recognize_pictures
 from foliomill.plans import ingest, publishing, reconciliation
-from foliomill.session import build_session
+from foliomill.session import build_session, task_count
+from foliomill.settings import FILES_PER_TASK
 from foliomill.shipping import ship_package
 from foliomill.sources.folders import list_folder
 from foliomill.sources.tables import StoredTable, read_table
@@ -46,13 +48,14 @@ def _render(spark: SparkSession, options: Namespace) -> None:
 
 def _recognize(spark: SparkSession, options: Namespace) -> None:
     """Store the recognised text of a table of page pictures."""
-    pictures = read_table(spark, options.source).repartition(spark.sparkContext.defaultParallelism)
+    pictures = read_table(spark, options.source)
+    pictures = pictures.repartition(task_count(spark, pictures.count(), FILES_PER_TASK.of(spark)))
     StoredTable(spark, options.table).replace(recognize_pictures(pictures, TesseractRecognizer(options.tesseract)))
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Store a table of page texts with each page's primary character."""
-    texts = read_table(spark, options.source).drop("extract")
+    texts = read_table(spark, options.source)
     StoredTable(spark, options.table).replace(with_extract(texts, _model(options)))
 
 
@@ -76,7 +79,7 @@ def _write_pdfs(spark: SparkSession, options: Namespace) -> None:
 def _reader(options: Namespace) -> PageReader:
     if options.ocr:
         return ScanReader(JpegRenderer(), TesseractRecognizer(options.tesseract), options.dpi)
-    return read_text_layers
+    return TextLayerReader(MuPdf() if options.mupdf else BUILT_IN_PDF)
 
 
 def _model(options: Namespace) -> Endpoint:
@@ -108,6 +111,7 @@ def _parser() -> ArgumentParser:
 
     ingesting = command("ingest", _ingest, "folder table", rendering, recognizing, asking)
     ingesting.add_argument("--ocr", action="store_true", help="render and recognise pages, ignoring text layers")
+    ingesting.add_argument("--mupdf", action="store_true", help="read text layers with PyMuPDF, which opens any file")
     mode = ingesting.add_mutually_exclusive_group()
     mode.add_argument("--checkpoint", help="append only the files not seen under this checkpoint")
     mode.add_argument("--strict", action="store_true", help="fail on an unreadable file")

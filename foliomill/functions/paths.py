@@ -17,3 +17,8 @@ def file_name_of(path: Column) -> Column:
 def folder_of(path: Column) -> Column:
     """What precedes the last slash; empty if there is none."""
     return F.left(path, F.length(path) - F.length(file_name_of(path)) - 1)
+
+
+def is_hidden(file_name: Column) -> Column:
+    """True for the names that Spark's file sources skip."""
+    return file_name.rlike("^[_.]")

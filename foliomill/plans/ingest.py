@@ -5,19 +5,26 @@ table ``T``, the table ``T_text`` holds the outcome of reading each file, and th
 shows the files that could not be read, with the reason.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from math import ceil
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint
+from foliomill.backends.pdf_libraries import BUILT_IN_PDF, PdfLibrary
 from foliomill.backends.renderers import Renderer
 from foliomill.operators import documents as docs
 from foliomill.operators.documents import PageReader
 from foliomill.operators.extraction import with_extract
+from foliomill.operators.inference import dealt_for_asking
 from foliomill.operators.pages import PAGE_KEY
-from foliomill.session import materialize
-from foliomill.sources.datasets import spread
+from foliomill.session import materialize, task_count
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.folders import Folder, list_folder, locate_paths
 from foliomill.sources.tables import StoredTable, checked_name
+from foliomill.steps import store
 
 
 def text_table_of(table: str) -> str:
@@ -29,24 +36,37 @@ def quarantine_of(table: str) -> str:
 
 
 def ingest_folder(
-    spark: SparkSession, folder: Folder | str, table: str, reader: PageReader, model: Endpoint, strict: bool = False
+    spark: SparkSession,
+    folder: Folder | str,
+    table: str,
+    reader: PageReader,
+    model: Endpoint,
+    strict: bool = False,
+    table_format: str | None = None,
 ) -> DataFrame:
     """Replace ``table`` by the pages of every file directly inside ``folder``, and return it."""
-    return ingest_documents(list_folder(spark, folder), table, reader, model, strict)
+    return ingest_documents(list_folder(spark, folder), table, reader, model, strict, table_format)
 
 
 def ingest_documents(
-    documents: DataFrame, table: str, reader: PageReader, model: Endpoint, strict: bool = False
+    documents: DataFrame,
+    table: str,
+    reader: PageReader,
+    model: Endpoint,
+    strict: bool = False,
+    table_format: str | None = None,
 ) -> DataFrame:
-    """Replace ``table`` by the documents' ``path, page_number, content, extract`` rows, and return it.
+    """Replace ``table`` by the documents' ``path, page_number, content, extract, extract_status``; return it.
 
-    With ``strict``, a bad file stops the job before anything has changed.
+    With ``strict``, a bad file stops the job before anything has changed. A model that is out of service
+    always does so before ``table`` has changed.
     """
     spark = documents.sparkSession
-    outcomes = reader(documents)
-    stored = StoredTable(spark, text_table_of(table)).replace(docs.fail_on_problems(outcomes) if strict else outcomes)
+    outcomes = docs.fail_on_problems(reader(documents)) if strict else reader(documents)
+    stored = StoredTable(spark, text_table_of(table), table_format).replace(outcomes)
     publish_quarantine(spark, quarantine_of(table), text_table_of(table))
-    return StoredTable(spark, table).replace(extracted_pages(spread(stored), model))
+    pages = extracted_pages(dealt_for_asking(stored, stored.count(), model), model)
+    return StoredTable(spark, table, table_format).replace(pages)
 
 
 def extracted_pages(outcomes: DataFrame, model: Endpoint) -> DataFrame:
@@ -54,20 +74,53 @@ def extracted_pages(outcomes: DataFrame, model: Endpoint) -> DataFrame:
     return with_extract(docs.pages_of(outcomes).select(*PAGE_KEY, "content"), model)
 
 
-def store_page_texts(documents: DataFrame, table: str, reader: PageReader, waves: int = 1) -> DataFrame:
+def store_page_texts(
+    documents: DataFrame, table: str, reader: PageReader, waves: int = 4, files_per_wave: int = 200_000
+) -> DataFrame:
     """Read the documents that ``table`` does not hold yet into it, and return all its pages.
 
-    All files are read, and committed in ``waves`` equal shares, so a stop loses the work of one share at most.
+    The work is stored in at least ``waves`` equal shares of about ``files_per_wave`` files at most, so a stop
+    loses one share. What is left to do is decided on paths alone, and the files' bytes are never shuffled.
     """
     spark = documents.sparkSession
     stage = StoredTable(spark, table)
-    if stage.exists():
-        documents = documents.join(stage.read().select("path").distinct(), "path", "left_anti")
-    for wave in range(waves):
-        share = documents.where(F.pmod(F.xxhash64("path"), F.lit(waves)) == wave) if waves > 1 else documents
-        stage.append(reader(share))
+    if not stage.exists():
+        stage.replace(reader(documents.limit(0)))
+    for share in _pending_shares(documents, stage.read().select("path").distinct(), waves, files_per_wave):
+        # A file's pages are written by one task, so that they are stored together or not at all.
+        stage.append(reader(share).repartition("path"))
     publish_quarantine(spark, quarantine_of(table), table)
-    return docs.pages_of(spark.table(table))
+    return docs.pages_of(stage.read())
+
+
+def _pending_shares(documents: DataFrame, done: DataFrame, waves: int, files_per_wave: int) -> Iterator[DataFrame]:
+    """The documents that are not ``done``, share by share.
+
+    If their bytes lie in a table, a share is made of neighbouring rows, so that it scans only its own data
+    files. Its paths are few enough to be broadcast.
+    """
+    spark, has_bytes = documents.sparkSession, "content" in documents.columns
+    placed = documents.withColumn("_place", _data_file_of(documents))
+    pending = store(placed.drop("content").join(done, "path", "left_anti"))
+    dealt = pending.rows.repartitionByRange(max(waves, ceil(pending.count / files_per_wave)), "_place", "path")
+    planned = store(dealt.withColumn("_wave", F.spark_partition_id())).rows
+    shares = planned.groupBy("_wave").agg(F.count("*"), F.min("_place"), F.max("_place")).collect()
+    for wave, files, first, last in sorted(shares):
+        share = planned.where(F.col("_wave") == wave).drop("_place", "_wave")
+        if has_bytes:
+            nearby = placed.where(F.col("_place").between(first, last)).drop("_place")
+            yield nearby.join(F.broadcast(share.select("path")), "path", "left_semi")
+        else:
+            yield share.repartition(task_count(spark, files, FILES_PER_TASK.of(spark)), "path")
+
+
+def _data_file_of(rows: DataFrame) -> Column:
+    """The file that each row is read from, or an empty string if the rows do not come from files."""
+    try:
+        rows.select("_metadata.file_path")
+    except AnalysisException:
+        return F.lit("")
+    return F.col("_metadata.file_path")
 
 
 def store_page_payloads(
@@ -88,12 +141,14 @@ def split_listed_files(
     return outcomes.where(F.col("page_number").isNotNull() | (F.col("status") != docs.OK))
 
 
-def validate_documents(documents: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+def validate_documents(
+    documents: DataFrame, quarantine: str, strict: bool = False, pdf: PdfLibrary = BUILT_IN_PDF
+) -> DataFrame:
     """Return each file's ``status`` and ``page_count``, and replace ``quarantine`` by the bad files.
 
     With ``strict``, a bad file stops the job instead.
     """
-    checked = docs.validate(documents)
+    checked = docs.validate(documents, pdf)
     checked = materialize(docs.fail_on_problems(checked) if strict else checked)
     StoredTable(documents.sparkSession, quarantine).replace(docs.problems_of(checked).hint("rebalance"))
     return checked

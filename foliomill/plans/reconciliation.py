@@ -16,6 +16,7 @@ from foliomill.sources.tables import StoredTable, read_table
 
 def stored_names(spark: SparkSession, table: str) -> DataFrame:
     """Select each stored page's name in SQL. The table's name is bound, not pasted into the text."""
+    read_table(spark, table)
     query = "SELECT path, page_number, extract.firstname, extract.lastname FROM IDENTIFIER(:pages)"
     return spark.sql(query, args={"pages": table})
 
@@ -62,7 +63,7 @@ def extend_name_map(pages: DataFrame, table: str, threshold: float = DEFAULT_THR
         settled = old.select("name", "rank", F.lit(OFFERED).alias("role"))
         new = names.join(old, "name", "left_anti").withColumn("role", F.lit(BOTH))
         added = match_names(settled.union(new), Criteria(threshold), last_namesake=False)
-    return stored.append(added.select("name", "match", "score", "rank"))
+    return stored.upsert(added.select("name", "match", "score", "rank"), ["name"])
 
 
 def link_people(
@@ -78,11 +79,18 @@ def link_people(
 def register_people(pages: DataFrame, register_table: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add the people of ``pages`` whom the stored register lacks, and return them.
 
-    They are added in one commit and from then on match themselves, so no restart adds a name twice.
+    Names that are held back because they resemble an earlier unknown name are kept in ``<register>_held_back``,
+    and are not considered again. The others are then added all at once, so neither a restart nor a second run
+    changes who is registered.
     """
-    register = StoredTable(pages.sparkSession, register_table)
-    added = materialize(people.newcomers(first_seen_names(pages), register.read(), Criteria(threshold)))
-    register.append(added.select("person_id", *name_parts("name")))
+    register, held_back = (StoredTable(pages.sparkSession, f"{register_table}{end}") for end in ("", "_held_back"))
+    names = first_seen_names(pages)
+    if held_back.exists():
+        names = names.join(held_back.read(), "name", "left_anti")
+    unknown = materialize(people.unknown_names(names, register.read(), Criteria(threshold)))
+    added = materialize(people.with_new_ids(unknown.where("score IS NULL").select("name", "rank"), register.read()))
+    held_back.upsert(unknown.where("score IS NOT NULL").select("name", "match", "score"), ["name"])
+    register.upsert(added.select("person_id", *name_parts("name")), ["person_id"])
     return added
 
 

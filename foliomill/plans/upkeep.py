@@ -1,4 +1,4 @@
-"""Jobs that bring a stored page table up to date. Each changes it in one commit."""
+"""Jobs that bring a stored page table up to date. Each changes it all at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from foliomill.operators.extraction import with_extract
 from foliomill.operators.joins import lookup, measure
 from foliomill.operators.pages import FILE_KEY, PAGE_COLUMNS, PAGE_KEY, as_batch_pages, distinct_pages
 from foliomill.plans.ingest import extracted_pages, text_table_of
-from foliomill.session import materialize
+from foliomill.session import materialize, task_count
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.tables import StoredTable
 
 
@@ -23,8 +24,11 @@ def apply_deliveries(deliveries: DataFrame, table: str, reader: PageReader, mode
     """
     spark = deliveries.sparkSession
     pages, texts = StoredTable(spark, table), StoredTable(spark, text_table_of(table))
-    documents = _changed_files(deliveries, texts.read())
-    outcomes = materialize(reader(documents).repartition(spark.sparkContext.defaultParallelism, *PAGE_KEY))
+    wanted = measure(_changed_files(deliveries, texts.read()))
+    documents = lookup(deliveries, wanted, ["arrival_id"], "inner").select("path", "action", "content")
+    # A delivery that comes twice is dropped as text, which is cheaper to shuffle than its bytes.
+    tasks = task_count(spark, wanted.count, FILES_PER_TASK.of(spark))
+    outcomes = materialize(distinct_pages(reader(documents).repartition(tasks, *PAGE_KEY)))
     readable = measure(
         outcomes.groupBy("path", "action")
         .agg(F.every((F.col("status") == OK) | F.col("page_number").isNotNull()).alias("readable"))
@@ -35,17 +39,17 @@ def apply_deliveries(deliveries: DataFrame, table: str, reader: PageReader, mode
     accepted = marked.where(F.col("action").isNotNull()).drop("action")
 
     # The digests are stored last, so after a stop the same deliveries are simply applied again.
-    updated = pages.upsert(extracted_pages(accepted, model), FILE_KEY, remove=readable.rows)
-    texts.upsert(accepted, FILE_KEY)
-    texts.append(marked.where(F.col("action").isNull() & (F.col("status") != OK)).drop("action").hint("rebalance"))
+    updated = pages.upsert(extracted_pages(accepted, model), FILE_KEY, readable.rows)
+    recorded = marked.where(F.col("action").isNotNull() | (F.col("status") != OK)).drop("action")
+    texts.upsert(recorded, FILE_KEY, readable.rows)
     return lookup(updated, readable, ["path"]).fillna("kept", ["action"])
 
 
 def _changed_files(deliveries: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each path's last delivery and its ``action``, unless those bytes are among the stored ``outcomes``."""
+    """Each path's last ``arrival_id`` and its ``action``, unless those bytes are among the stored ``outcomes``."""
     seen = outcomes.select("path", "sha256").distinct()
     known = seen.select("path", F.lit("replaced").alias("action")).distinct()
-    wanted = (
+    return (
         deliveries.groupBy("path")
         .agg(F.max(F.struct("arrival_id", F.sha2("content", 256).alias("sha256"))).alias("last"))
         .select("path", "last.*")
@@ -53,8 +57,6 @@ def _changed_files(deliveries: DataFrame, outcomes: DataFrame) -> DataFrame:
         .join(known, "path", "left")
         .select("arrival_id", F.coalesce("action", F.lit("added")).alias("action"))
     )
-    changed = lookup(deliveries, measure(wanted), ["arrival_id"], "inner")
-    return changed.select("path", "action", "content").dropDuplicates(["path"])
 
 
 def merge_streamed_pages(streamed: DataFrame, table: str, scheme: str) -> DataFrame:
@@ -75,9 +77,9 @@ def retry_nameless_pages(spark: SparkSession, table: str, model: Endpoint) -> Da
     """
     pages = StoredTable(spark, table)
     needs_retry = F.col("content").isNotNull() & ~is_named(F.col("extract"))
-    asked = with_extract(pages.read().where(needs_retry).drop("extract"), model)
+    asked = with_extract(pages.read().where(needs_retry), model)
     recovered = materialize(asked.where(is_named(F.col("extract"))))
     marks = measure(recovered.select(*PAGE_KEY, F.lit(True).alias("recovered")).distinct())
-    marked = lookup(pages.upsert(recovered, PAGE_KEY), marks, PAGE_KEY, rows_per_key=1)
+    marked = lookup(pages.upsert(recovered, PAGE_KEY, marks.rows), marks, PAGE_KEY, rows_per_key=1)
     action = F.when(F.col("recovered"), "recovered").when(needs_retry, "still_nameless").otherwise("kept")
     return marked.select(*PAGE_COLUMNS, action.alias("action"))

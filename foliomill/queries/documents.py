@@ -33,7 +33,8 @@ def split_pages_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_text_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored text layer of every page, with the pages marked that need real recognition."""
-    stored = ingest.store_page_texts(pdf_documents(spark, data_dir), scratch_table(spark, "texts"), read_text_layers)
+    documents = read_dataset(spark, data_dir, "pdf_files").select("path", "content")
+    stored = ingest.store_page_texts(documents, scratch_table(spark, "texts"), read_text_layers)
     return stored.select(*PAGE_KEY, "content", "needs_ocr")
 
 

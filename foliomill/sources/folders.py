@@ -5,7 +5,7 @@ A batch run must account for every file, so the folder is listed here and tasks
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.paths import without_prefix
+from foliomill.operators.joins import measure
+from foliomill.session import qualified, task_count
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources import files
 
 _SCHEME = re.compile(r"[a-z][a-z0-9+.-]*:(//(?=/))?")
@@ -32,8 +35,12 @@ class Folder:
     alias: str | None = None
 
     @classmethod
-    def of(cls, folder: "Folder | str") -> "Folder":
-        return folder if isinstance(folder, cls) else cls(folder)
+    def of(cls, spark: SparkSession, folder: "Folder | str") -> "Folder":
+        """Settle where the folder lies. Without a scheme, that is Spark's default file system, not a task's disk."""
+        folder = folder if isinstance(folder, cls) else cls(folder)
+        if _SCHEME.match(folder.location):
+            return folder
+        return cls(qualified(spark, folder.location), folder.alias or folder.location)
 
     @property
     def scheme(self) -> str:
@@ -50,13 +57,19 @@ class Folder:
         return F.concat(F.lit(self.location.rstrip("/") + "/"), file_name)
 
 
-def list_folder(spark: SparkSession, folder: Folder | str, tasks: int | None = None) -> DataFrame:
+def list_folder(
+    spark: SparkSession,
+    folder: Folder | str,
+    tasks: int | None = None,
+    only: Callable[[DataFrame], DataFrame] = lambda names: names,
+) -> DataFrame:
     """Return ``path`` (without scheme) and ``location`` for every file directly inside ``folder``.
 
     A directory can only be enumerated in sequence, so one task streams the bare names. They are then
-    dealt to ``tasks`` tasks, by default one per core, for all work that touches the files.
+    dealt to ``tasks`` tasks, by default as many as their number calls for, for all work that touches the files.
+    ``only`` may narrow the table of each ``file_name`` before that.
     """
-    folder = Folder.of(folder)
+    folder = Folder.of(spark, folder)
 
     def enumerate_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = files.file_names(folder.location)
@@ -64,12 +77,15 @@ def list_folder(spark: SparkSession, folder: Folder | str, tasks: int | None = N
             yield pa.record_batch({"file_name": batch})
 
     name = F.col("file_name")
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(enumerate_names, "file_name string")
-        .repartition(tasks or spark.sparkContext.defaultParallelism, name)
-        .select(F.concat(F.lit(folder.prefix), name).alias("path"), folder.location_of(name).alias("location"))
-    )
+    names = dealt_to_tasks(only(spark.range(1, numPartitions=1).mapInArrow(enumerate_names, "file_name string")), tasks)
+    return names.select(F.concat(F.lit(folder.prefix), name).alias("path"), folder.location_of(name).alias("location"))
+
+
+def dealt_to_tasks(names: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Count rows that each stand for a file, and deal them to tasks that will each open a bounded number."""
+    spark, counted = names.sparkSession, measure(names)
+    tasks = tasks or task_count(spark, counted.count, FILES_PER_TASK.of(spark))
+    return counted.rows.repartition(tasks, F.xxhash64(*names.columns))
 
 
 def with_file_details(listing: DataFrame) -> DataFrame:
@@ -91,14 +107,9 @@ def locate_paths(paths: DataFrame, folder: Folder | str, tasks: int | None = Non
     The folder is not listed. A path that points anywhere but directly inside it gets no location,
     so a request cannot make a task open some other file.
     """
-    folder = Folder.of(folder)
+    folder = Folder.of(paths.sparkSession, folder)
     path = F.col("path")
     name = without_prefix(path, folder.prefix)
     inside = path.startswith(folder.prefix) & ~name.contains("/")
-    return (
-        paths.where(path.isNotNull())
-        .select(without_prefix(path, folder.scheme).alias("path"))
-        .distinct()
-        .repartition(tasks or paths.sparkSession.sparkContext.defaultParallelism, F.xxhash64(path))
-        .withColumn("location", F.when(inside, folder.location_of(name)))
-    )
+    asked = paths.where(path.isNotNull()).select(without_prefix(path, folder.scheme).alias("path")).distinct()
+    return dealt_to_tasks(asked, tasks).withColumn("location", F.when(inside, folder.location_of(name)))

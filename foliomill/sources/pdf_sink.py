@@ -8,15 +8,18 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.backends.pdf_reader import Stream, read_pages
+from foliomill.backends.pdf_libraries import BUILT_IN_PDF, PdfLibrary
+from foliomill.backends.pdf_reader import Stream
 from foliomill.backends.pdf_writer import PdfWriter
 from foliomill.session import materialize
 from foliomill.sources.files import create_folder, replacing_file
+from foliomill.sources.folders import Folder
 
 # In points: an A4 page, where the first row starts, and the row height of 10 mm.
 _A4 = [b"0", b"0", b"595.28", b"841.89"]
@@ -35,42 +38,45 @@ def write_text_pdfs(rows: DataFrame, folder: str) -> DataFrame:
     show = F.format_string(f"BT /F1 {_FONT_SIZE} Tf {_LEFT} %.2f Td (%s) Tj ET", baseline, escaped)
     shown = F.when(F.col("row_text") != "", F.struct("line_number", show.alias("show")))
     drawing = F.concat_ws("\n", F.sort_array(F.collect_list(shown))["show"])
-    pages = rows.groupBy("file_name", "page_number").agg(F.encode(drawing, "ISO-8859-1").alias("payload"))
-    return _write(pages, folder, _add_drawings)
+    pages = _by_file(rows).groupBy("file_name", "page_number")
+    return _write(pages.agg(F.encode(drawing, "ISO-8859-1").alias("payload")), folder, _bind_drawings)
 
 
-def write_page_pdfs(pages: DataFrame, folder: str) -> DataFrame:
+def write_page_pdfs(pages: DataFrame, folder: str, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
     """Bind ``file_name, page_number, payload`` rows, each payload a one-page PDF; return the manifest."""
-    return _write(pages, folder, _add_copies)
+    return _write(_by_file(pages.select("file_name", "page_number", "payload")), folder, pdf.bind)
 
 
-def _add_drawings(writer: PdfWriter, pages: Iterable[dict]) -> Iterator[dict]:
+def _bind_drawings(drawings: Iterable[bytes], sink: BinaryIO) -> None:
+    writer = PdfWriter(sink)
     resources = writer.add_object({b"/Font": {b"/F1": writer.add_object(_FONT)}})
-    for page in pages:
-        contents = writer.add_object(Stream({b"/Filter": b"/FlateDecode"}, zlib.compress(page["payload"])))
+    for drawing in drawings:
+        contents = writer.add_object(Stream({b"/Filter": b"/FlateDecode"}, zlib.compress(drawing)))
         writer.add_page({b"/MediaBox": _A4, b"/Resources": resources, b"/Contents": contents})
-        yield page
+    writer.finish()
 
 
-def _add_copies(writer: PdfWriter, pages: Iterable[dict]) -> Iterator[dict]:
-    for page in pages:
-        (source,) = read_pages(page["payload"])
-        writer.copy_page(source)
-        yield page
+def _by_file(rows: DataFrame) -> DataFrame:
+    """With the number given, Spark does not merge partitions that are small in bytes but hold many files."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
 
 
-def _write(
-    pages: DataFrame, folder: str, add_pages: Callable[[PdfWriter, Iterable[dict]], Iterator[dict]]
-) -> DataFrame:
+def _write(pages: DataFrame, folder: str, bind: Callable[[Iterable[bytes], BinaryIO], None]) -> DataFrame:
     """Write now. The manifest tells which ``source_page`` became which ``page_number`` of each file."""
+    folder = Folder.of(pages.sparkSession, folder).location
+
+    def payloads(file_pages: Iterable[dict], sources: list[int]) -> Iterator[bytes]:
+        for page in file_pages:
+            sources.append(page["page_number"])
+            yield page["payload"]
 
     def written(rows: Iterator[dict]) -> Iterator[dict]:
         for file_name, file_pages in groupby(rows, itemgetter("file_name")):
+            sources = []
             with replacing_file(folder, file_name) as sink:
-                writer = PdfWriter(sink)
-                for number, page in enumerate(add_pages(writer, file_pages), 1):
-                    yield {"file_name": file_name, "source_page": page["page_number"], "page_number": number}
-                writer.finish()
+                bind(payloads(file_pages, sources), sink)
+            for number, source in enumerate(sources, 1):
+                yield {"file_name": file_name, "source_page": source, "page_number": number}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         manifest = written(row for batch in batches for row in batch.to_pylist())
@@ -78,9 +84,5 @@ def _write(
             yield pa.RecordBatch.from_pylist(entries, _MANIFEST)
 
     create_folder(folder)
-    return materialize(
-        pages.select("file_name", "page_number", "payload")
-        .repartition(pages.sparkSession.sparkContext.defaultParallelism, "file_name")
-        .sortWithinPartitions("file_name", "page_number")
-        .mapInArrow(run, "file_name string, source_page int, page_number int")
-    )
+    in_order = pages.sortWithinPartitions("file_name", "page_number")
+    return materialize(in_order.mapInArrow(run, "file_name string, source_page int, page_number int"))

@@ -1,127 +1,136 @@
-"""Stored tables on plain Parquet whose changes appear whole or not at all.
+"""Catalog tables that a failing job leaves as they were.
 
-Parquet has no ``MERGE``, and overwriting it destroys the old rows before the new ones exist. So each
-change is written as a new partition of a history table, and the table's name is a view of the current
-rows. A change costs only its own rows, a stopped job leaves the table as it was, and nothing is deleted.
+Overwriting a table of plain files destroys the old rows before the new ones exist. So a job's table is a view
+of one of two ordinary tables, ``<name>_a`` and ``<name>_b``: a change overwrites the other one, and then switches
+the view. Formats with transactions of their own need none of this, and are written directly.
 """
 
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from foliomill.session import hadoop_path, new_folder
-from foliomill.sources.files import glob_escaped
+from foliomill.operators.joins import lookup, measure
+from foliomill.session import hadoop_path, materialize, new_folder
+from foliomill.steps import store
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
-
-
-class _Change(NamedTuple):
-    """One write. Its fields, joined by dots, name its folder. An upsert's tag lists its key columns."""
-
-    number: str
-    kind: str
-    tag: str
-    attempt: str
+_FILE_FORMATS = ("parquet", "orc", "avro", "json")
+# Mark finished writes, and take a folder's name literally.
+_FILE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "__globPaths__": "false"}
 
 
 class StoredTable:
-    """A table in its database's folder, readable as ``spark.table(name)``. It has one writer at a time."""
+    """A table that a job writes, readable as ``spark.table(name)``. It has one writer at a time.
+
+    ``table_format`` defaults to Spark's ``spark.sql.sources.default``, which is Parquet unless changed.
+    """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, table_format: str | None = None):
         self.spark = spark
         self.name = checked_name(name)
-        self._folder = table_folder(spark, f"{name}_history")
+        self.format = (table_format or spark.conf.get("spark.sql.sources.default")).lower()
 
     def exists(self) -> bool:
-        return bool(self._finished_changes())
+        """Whether the table has been written. If the catalog has forgotten it since, it is registered again."""
+        if not self.spark.catalog.tableExists(self.name):
+            if _written_at(self.spark, self.name, "_spark_metadata"):
+                self._register(self.name)
+            elif current := self._current_version():
+                self._register(current)
+                self._switch_to(current)
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """Return the current rows. The name is registered again if the catalog has lost it or lags."""
-        changes = _live(self._finished_changes())
-        if changes and self._published_attempt() != changes[-1].attempt:
-            self._publish(changes, self.spark.read.parquet(glob_escaped(self._folder_of(changes[0]))).schema)
+        """The current rows. They stay readable until the table has been changed twice more."""
+        if self.exists():
+            self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._commit(rows, "replace")
-
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows``. An append whose ``tag`` was committed before is a replay and is skipped."""
-        if tag and any(change.tag == tag for change in self._finished_changes()):
-            return self.read()
-        return self._commit(rows, "append", tag)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace all stored rows with the same ``key``, and drop those whose key is in ``remove``."""
-        if remove is not None:
-            tombstones = remove.select(*key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        return self._commit(rows, "upsert", "-".join(key))
-
-    def compact(self) -> list[str]:
-        """Rewrite the current rows as one partition, and return the folders that are no longer read."""
-        self.replace(self.read())
-        return [self._folder_of(change) for change in self._finished_changes()[:-1]]
-
-    def _folder_of(self, change: _Change) -> str:
-        return f"{self._folder}/{'.'.join(change)}"
-
-    def _finished_changes(self) -> list[_Change]:
-        file_system, markers = hadoop_path(self.spark, f"{glob_escaped(self._folder)}/*/_SUCCESS")
-        folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
-        return sorted(_Change(*folder.split(".")) for folder in folders)
-
-    def _published_attempt(self) -> str | None:
-        catalog = self.spark.catalog
-        return catalog.getTable(self.name).description if catalog.tableExists(self.name) else None
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str = "") -> DataFrame:
-        changes = self._finished_changes()
-        if not changes and self.spark.catalog.tableExists(self.name):
-            raise ValueError(f"{self.name} was not stored by this package; copy it to a new name first.")
-        number = int(changes[-1].number) + 1 if changes else 1
-        change = _Change(f"{number:09d}", kind, tag, uuid.uuid4().hex)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder_of(change))
-        self._publish(_live([*changes, change]), rows.schema)
+        """Make ``rows`` the whole table. They may be computed from the table itself.
+
+        An ordinary table of this name stays one. It is overwritten once all rows have been computed, so only a
+        stop during that last copy makes it necessary to run the job again.
+        """
+        if self.format not in _FILE_FORMATS:
+            rows.write.saveAsTable(self.name, self.format, "overwrite", overwriteSchema="true")
+        elif self._is_ordinary():
+            computed = store(rows)
+            computed.rows.write.saveAsTable(self.name, self.format, "overwrite")
+            computed.discard()
+        else:
+            spare = next(version for version in self._versions() if version != self._current_version())
+            writer = rows.write.options(path=table_folder(self.spark, spare), **_FILE_OPTIONS)
+            writer.saveAsTable(spare, self.format, "overwrite")
+            self._switch_to(spare)
         return self.spark.table(self.name)
 
-    def _publish(self, changes: list[_Change], schema: StructType) -> None:
-        """Register the live changes as partitions, then switch the view over to them in one statement."""
-        schema = StructType([field for field in schema.toNullable() if field.name != "_removed"])
-        history = f"{self.name}_history_{int(changes[0].number)}"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {history} ({schema.toDDL()}, _removed BOOLEAN, _change INT) "
-            f"USING parquet PARTITIONED BY (_change) LOCATION {_literal(self._folder)}"
-        )
-        partitions = " ".join(
-            f"PARTITION (_change = {int(change.number)}) LOCATION {_literal(self._folder_of(change))}"
-            for change in changes
-        )
-        self.spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {partitions}")
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name} COMMENT '{changes[-1].attempt}' AS "
-            f"SELECT * EXCEPT (_removed, _change) FROM {history} stored {_superseded(history, changes)} "
-            f"WHERE _change <= {changes[-1].number} AND _removed IS NULL"
-        )
+    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
+        """Add ``rows`` in place of the stored rows with their keys, or else with the keys in ``replacing``.
+
+        The change appears whole or not at all. For that, a file format copies the rows that stay.
+        """
+        if not self.exists():
+            return self.replace(rows)
+        if replacing is None:
+            rows = replacing = materialize(rows)
+        if self.format not in _FILE_FORMATS:
+            return self._merge(rows, replacing.select(*key).distinct())
+        staying = rows_by_key(self.read(), replacing, key, "left_anti")
+        return self.replace(staying.unionByName(rows, allowMissingColumns=True))
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` in place. A stop may leave some tasks' rows added, so a rerun must skip what is stored."""
+        if not self.exists():
+            return self.replace(rows)
+        target = self.name if self._is_ordinary() else self._current_version()
+        rows.select(*self.spark.table(target).columns).write.insertInto(target)
+        return self.read()
+
+    def _versions(self) -> list[str]:
+        return [f"{self.name}_a", f"{self.name}_b"]
+
+    def _current_version(self) -> str | None:
+        """The one that the view shows; without a view, the one that was completed last."""
+        if self.spark.catalog.tableExists(self.name):
+            shown = f"{self.name}_{self.spark.catalog.getTable(self.name).description}"
+            return shown if shown in self._versions() else None
+        written_at, version = max((_written_at(self.spark, name, "_SUCCESS"), name) for name in self._versions())
+        return version if written_at else None
+
+    def _is_ordinary(self) -> bool:
+        catalog = self.spark.catalog
+        return catalog.tableExists(self.name) and catalog.getTable(self.name).tableType in ("MANAGED", "EXTERNAL")
+
+    def _register(self, table: str) -> None:
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, table_folder(self.spark, table), self.format, **_FILE_OPTIONS)
+
+    def _switch_to(self, version: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{version[-1]}' AS SELECT * FROM {version}")
+
+    def _merge(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """One MERGE, in which the ``keys`` match and delete, and the ``rows`` match nothing and are inserted."""
+        outdated = F.col("new._outdated").isNotNull()
+        changes = rows.unionByName(keys.withColumn("_outdated", F.lit(True)), allowMissingColumns=True)
+        same_key = F.expr(" AND ".join(f"{self.name}.{column} <=> new.{column}" for column in keys.columns))
+        merge = changes.alias("new").mergeInto(self.name, same_key & outdated).whenMatched().delete()
+        merge.whenNotMatched(~outdated).insert({column: F.col(f"new.{column}") for column in rows.columns}).merge()
+        return self.spark.table(self.name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read any table or view. One that a job stored is found even if the catalog does not persist."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    folder = table_folder(spark, name)
-    file_system, stream_log = hadoop_path(spark, f"{folder}/_spark_metadata")
-    if file_system.exists(stream_log):
-        return spark.catalog.createTable(name, folder, "parquet")
-    return StoredTable(spark, name).read()
+    return StoredTable(spark, name).read() if _TABLE_NAME.fullmatch(name) else spark.table(name)
+
+
+def rows_by_key(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on ``key``, in which null equals null and hot keys are split."""
+    wanted = measure(keys.select(F.struct(*key).alias("_wanted")).distinct())
+    return lookup(rows.withColumn("_wanted", F.struct(*key)), wanted, ["_wanted"], how).drop("_wanted")
 
 
 def checked_name(name: str) -> str:
@@ -141,32 +150,15 @@ def table_folder(spark: SparkSession, name: str) -> str:
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
     name = f"foliomill_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {_literal(new_folder(spark, 'tables'))}")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_literal(new_folder(spark, 'tables'))}")
     return name
 
 
-def _live(changes: list[_Change]) -> list[_Change]:
-    """The changes from the last replacement on."""
-    start = max((index for index, change in enumerate(changes) if change.kind == "replace"), default=0)
-    return changes[start:]
-
-
-def _superseded(history: str, changes: list[_Change]) -> str:
-    """SQL for the joins that hide rows whose key was upserted later."""
-    upserts = defaultdict(list)
-    for change in changes[1:]:
-        if change.kind == "upsert":
-            upserts[change.tag].append(change.number)
-    joins = []
-    for tag, numbers in upserts.items():
-        key, later = tag.replace("-", ", "), f"later_{numbers[0]}"
-        same_key = " AND ".join(f"stored.{column} <=> {later}.{column}" for column in tag.split("-"))
-        joins.append(
-            f"LEFT ANTI JOIN (SELECT {key}, max(_change) AS _latest FROM {history} "
-            f"WHERE _change IN ({', '.join(numbers)}) GROUP BY {key}) {later} ON {same_key} AND _change < _latest"
-        )
-    return " ".join(joins)
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _written_at(spark: SparkSession, table: str, marker: str) -> int:
+    """When ``marker`` in a table's folder was last written, or 0 if it is not there."""
+    file_system, path = hadoop_path(spark, f"{table_folder(spark, table)}/{marker}")
+    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else 0

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint
-from foliomill.functions.paths import file_name_of, folder_of
-from foliomill.operators.documents import PageReader, pages_of, problems_of, validate
+from foliomill.functions.paths import file_name_of, folder_of, is_hidden
+from foliomill.operators.documents import PageReader, pages_of, validate
 from foliomill.operators.extraction import with_extract
+from foliomill.operators.joins import measure
 from foliomill.plans.ingest import publish_quarantine, quarantine_of, text_table_of
-from foliomill.session import hadoop_path, materialize, overridden
+from foliomill.session import hadoop_path, overridden
 from foliomill.sources.datasets import ANY_FILE_AGE
 from foliomill.sources.files import glob_escaped
 from foliomill.sources.folders import Folder, list_folder, with_file_details
@@ -23,16 +24,22 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _STREAM_COLUMNS = ["path", "modification_time", "length", "content", "file_path", "page_number"]
 
 
+def empty_files_of(table: str) -> str:
+    return f"{table}_empty_files"
+
+
 def stream_folder(spark: SparkSession, folder: Folder | str, files_per_batch: int = 100_000) -> DataFrame:
     """New files as a stream of ``path, modification_time, length, content, file_path``.
 
     ``path`` keeps its scheme, and ``file_path`` is where the file was really read. A path is delivered
     once, even if it is rewritten. Subfolders and names that start with ``_`` or ``.`` are skipped.
     """
-    folder = Folder.of(folder)
+    folder = Folder.of(spark, folder)
     file_system, root = hadoop_path(spark, folder.location)
     file_name = file_name_of(F.col("path"))
-    is_direct_child = folder_of(F.col("path")).endswith(file_system.makeQualified(root).toUri().getPath().rstrip("/"))
+    # Conditions on the metadata keep Spark from opening the files that fail them.
+    file_path = F.col("_metadata.file_path")
+    is_direct_child = folder_of(file_path).endswith(file_system.makeQualified(root).toUri().getRawPath().rstrip("/"))
     return (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
@@ -41,7 +48,7 @@ def stream_folder(spark: SparkSession, folder: Folder | str, files_per_batch: in
         # Without this, Spark 4.1 repeats all files of a batch for each name that holds a character like "[".
         .option("recursiveFileLookup", True)
         .load(glob_escaped(folder.location))
-        .where(is_direct_child & ~file_name.rlike("^[_.]"))
+        .where(is_direct_child & ~is_hidden(file_name_of(file_path)))
         .select(
             F.concat(F.lit(folder.scheme + folder.prefix), file_name).alias("path"),
             F.col("modificationTime").alias("modification_time"),
@@ -60,30 +67,36 @@ def ingest_new_files(
     reader: PageReader,
     model: Endpoint,
     files_per_batch: int = 100_000,
-    table_format: str = "parquet",
+    table_format: str | None = None,
 ) -> DataFrame:
     """Append the pages of all files not seen under ``checkpoint`` to ``table``, and return it."""
-    folder, text_table = Folder.of(folder), text_table_of(table)
+    folder, text_table = Folder.of(spark, folder), text_table_of(table)
     outcomes = reader(stream_folder(spark, folder, files_per_batch))
     # Spark's default cost of 4 MB per opened file would give a task, and an output file, per 32 small PDFs.
     with overridden(spark, {"spark.sql.files.openCostInBytes": "128k"}):
         append_to_table(outcomes, f"{checkpoint}/text", text_table, table_format)
-    publish_quarantine(spark, quarantine_of(table), text_table, _record_empty_files(spark, folder, table))
+    _record_empty_files(folder, spark.table(text_table), StoredTable(spark, empty_files_of(table), table_format))
+    publish_quarantine(spark, quarantine_of(table), text_table, empty_files_of(table))
 
     pages = pages_of(spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(text_table)).select(_STREAM_COLUMNS)
     append_to_table(with_extract(pages, model), f"{checkpoint}/extract", table, table_format)
     return spark.table(table)
 
 
-def _record_empty_files(spark: SparkSession, folder: Folder, table: str) -> str:
-    """The file source marks an empty file as seen without giving a row for it, so look for them."""
-    stored = StoredTable(spark, f"{table}_empty_files")
-    listing = with_file_details(list_folder(spark, folder))
-    empty = listing.where("length = 0").select(F.concat(F.lit(folder.scheme), "path").alias("path"))
+def _record_empty_files(folder: Folder, outcomes: DataFrame, stored: StoredTable) -> None:
+    """The file source marks an empty file as seen without giving a row for it, so look for them.
+
+    Only the files that no table accounts for are asked for their size, so an old file costs no request.
+    """
+    known = outcomes.select("path")
     if stored.exists():
-        empty = materialize(empty.join(stored.read(), "path", "left_anti"))
-        if empty.isEmpty():
-            return stored.name
-    documents = empty.hint("rebalance").withColumn("content", F.lit(b""))
-    stored.append(problems_of(validate(documents)))
-    return stored.name
+        known = known.union(stored.read().select("path"))
+    name = F.col("file_name")
+    known = known.select(file_name_of(F.col("path")).alias("file_name")).distinct()
+    unaccounted = list_folder(
+        stored.spark, folder, only=lambda names: names.where(~is_hidden(name)).join(known, "file_name", "left_anti")
+    )
+    empty = with_file_details(unaccounted).where("length = 0")
+    empty = measure(empty.select(F.concat(F.lit(folder.scheme), "path").alias("path")))
+    if empty.count or not stored.exists():
+        stored.append(validate(empty.rows.hint("rebalance").withColumn("content", F.lit(b""))).drop("page_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.names import is_named
 from foliomill.functions.times import utc_hour
 from foliomill.operators.reply_log import was_answered, with_parsed_names
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import StoredTable, read_table
 from foliomill.streaming.runs import for_each_batch
 
 _REPLY_KINDS = ("failed", "blank", "corrupt", "nameless", "named")
@@ -41,14 +41,14 @@ def maintain_file_ledger(deliveries: DataFrame, originals: DataFrame, checkpoint
         F.max_by("sha256", "arrival_id").alias("sha256"),
     )
 
-    def record(batch: DataFrame, _: str) -> None:
+    def record(batch: DataFrame, _: bool) -> None:
         original = F.col("original")
         state = F.when(original.isNull(), "new").when(original == F.col("sha256"), "unchanged").otherwise("changed")
         entries = batch.join(known, "path", "left").select("path", state.alias("state"), *batch.columns[1:])
         StoredTable(batch.sparkSession, table).upsert(entries, ["path"])
 
     for_each_batch(accounts, checkpoint, record, mode="update")
-    return deliveries.sparkSession.table(table)
+    return read_table(deliveries.sparkSession, table)
 
 
 def maintain_reply_health(log: DataFrame, checkpoint: str, table: str) -> DataFrame:
@@ -68,8 +68,8 @@ def maintain_reply_health(log: DataFrame, checkpoint: str, table: str) -> DataFr
         .agg(F.count("*").alias("requests"), *[F.count_if(F.col("kind") == name).alias(name) for name in _REPLY_KINDS])
     )
 
-    def record(batch: DataFrame, _: str) -> None:
+    def record(batch: DataFrame, _: bool) -> None:
         StoredTable(batch.sparkSession, table).upsert(batch, key)
 
     for_each_batch(counts, checkpoint, record, mode="update")
-    return log.sparkSession.table(table)
+    return read_table(log.sparkSession, table)

@@ -1,5 +1,7 @@
 """Name matching on a stream of pages, whose rows may come late or twice."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from foliomill.matching import people
 from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria
 from foliomill.matching.name_maps import match_names
 from foliomill.session import materialize
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import StoredTable, read_table, rows_by_key
 from foliomill.streaming.runs import for_each_batch
 
 _POSITION = ["modification_time", "path", "page_number"]
@@ -24,34 +26,38 @@ def maintain_daily_name_maps(
     when late rows come, and days without new rows are not touched.
     """
 
-    def revise(batch: DataFrame, _: str) -> None:
+    def revise(batch: DataFrame, _: bool) -> None:
         maps = StoredTable(batch.sparkSession, table)
         day = utc_date(F.col("modification_time")).alias("batch_date")
         sightings = batch.select(day, F.col("extract").alias("name"), F.struct(*_POSITION).alias("rank"))
         names = _first_sightings(sightings.where(is_named(F.col("name"))))
         if maps.exists():
             names = materialize(names)
-            earlier = maps.read().join(names.select("batch_date").distinct(), "batch_date", "left_semi")
+            earlier = rows_by_key(maps.read(), names, ["batch_date"], "left_semi")
             names = _first_sightings(names.union(earlier.select(names.columns)))
         revised = match_names(names.withColumn("scope", F.unix_date("batch_date")), criteria)
         maps.upsert(revised.select("batch_date", "name", "match", "score", "rank"), ["batch_date"])
 
     for_each_batch(pages.select(*_POSITION, "extract"), checkpoint, revise)
-    return pages.sparkSession.table(table)
+    return read_table(pages.sparkSession, table)
 
 
 def link_arriving_pages(
     pages: DataFrame, register: DataFrame, checkpoint: str, table: str, criteria: Criteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """Append each version of each page to ``table`` once, with its ``person_id`` and ``score``; return it."""
+    signed_register = cache(lambda: people.SignedRegister(register, criteria))
 
-    def link(batch: DataFrame, tag: str) -> None:
+    def link(batch: DataFrame, maybe_stored: bool) -> None:
+        stored = StoredTable(batch.sparkSession, table)
+        if maybe_stored and stored.exists():
+            batch = batch.join(stored.read(), _POSITION, "left_anti").select(*batch.columns)
         batch = materialize(batch)
-        linked = people.with_person_ids(batch, people.identify(people.extracted_names(batch), register, criteria))
-        StoredTable(batch.sparkSession, table).append(linked.select(*batch.columns, "person_id", "score"), tag)
+        linked = people.with_person_ids(batch, signed_register().identify(people.extracted_names(batch)))
+        stored.append(linked.select(*batch.columns, "person_id", "score"))
 
     for_each_batch(pages.dropDuplicates(_POSITION), checkpoint, link)
-    return pages.sparkSession.table(table)
+    return read_table(pages.sparkSession, table)
 
 
 def _first_sightings(sightings: DataFrame) -> DataFrame:

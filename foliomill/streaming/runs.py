@@ -1,6 +1,7 @@
 """Run a stream until it has caught up."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,27 +14,28 @@ from foliomill.sources.tables import table_folder
 _TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
-def append_to_table(stream: DataFrame, checkpoint: str, table: str, table_format: str = "parquet") -> None:
+def append_to_table(stream: DataFrame, checkpoint: str, table: str, table_format: str | None = None) -> None:
     """Append everything available to a catalog table. The sink's commit log makes it exactly once."""
     spark = stream.sparkSession
     # With its folder named, the table is found again by a later session whose catalog does not persist.
     options = {} if spark.catalog.tableExists(table) else {"path": table_folder(spark, table)}
+    table_format = table_format or spark.conf.get("spark.sql.sources.default")
     _until_caught_up(stream, checkpoint, lambda writer: writer.toTable(table, table_format, **options))
     spark.catalog.refreshTable(table)
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None], mode: str = "append"
+    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, bool], None], mode: str = "append"
 ) -> None:
-    """Call ``store(rows, tag)`` for each available micro-batch.
+    """Call ``store(rows, maybe_stored)`` for each available micro-batch.
 
-    After a failure the last batch comes again, with the same rows and the same tag, so ``store`` must
-    either upsert or append under that tag.
+    After a failure the last batch comes again. So some rows of a run's first batch are ``maybe_stored``, and
+    ``store`` must either upsert or skip those.
     """
+    calls = count()
 
-    def process(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(rows, f"{query_id}-{batch_id}")
+    def process(rows: DataFrame, _: int) -> None:
+        store(rows, next(calls) == 0)
 
     _until_caught_up(stream, checkpoint, lambda writer: writer.outputMode(mode).foreachBatch(process).start())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.operators.pages import FILE_KEY, PAGE_COLUMNS, distinct_pages, latest_versions
 from foliomill.operators.sections import sections
 from foliomill.session import materialize
-from foliomill.sources.tables import StoredTable
+from foliomill.sources.tables import StoredTable, read_table, rows_by_key
 from foliomill.streaming.runs import for_each_batch
 
 _SECTION_KEY = ["path", "modification_time", "extract"]
@@ -19,13 +19,13 @@ def maintain_sections(pages: DataFrame, checkpoint: str, table: str) -> DataFram
     pages, merged with the new ones, and replaced. Texts therefore never sit in a state store.
     """
 
-    def revise(batch: DataFrame, _: str) -> None:
+    def revise(batch: DataFrame, _: bool) -> None:
         stored = StoredTable(batch.sparkSession, table)
         if stored.exists():
-            touched = stored.read().join(batch.select("path").distinct(), "path", "left_semi")
+            touched = rows_by_key(stored.read(), batch, FILE_KEY, "left_semi")
             unfolded = F.inline(F.arrays_zip("pages", "contents")).alias("page_number", "content")
             batch = materialize(batch.unionByName(touched.select(*_SECTION_KEY, unfolded)))
         stored.upsert(sections(distinct_pages(latest_versions(batch)), _SECTION_KEY), FILE_KEY)
 
     for_each_batch(pages.select(*PAGE_COLUMNS, "modification_time"), checkpoint, revise)
-    return pages.sparkSession.table(table)
+    return read_table(pages.sparkSession, table)

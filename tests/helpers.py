@@ -44,3 +44,11 @@ def assert_rows(result, expected):
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def forget_catalog(spark, table):
+    """Leave of a table's database only the files, as a new session without a metastore finds it."""
+    database = table.partition(".")[0]
+    for entry in spark.catalog.listTables(database):
+        if entry.tableType in ("VIEW", "EXTERNAL"):
+            spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {database}.{entry.name}")

@@ -1,4 +1,5 @@
 import base64
+import io
 import os
 import sys
 from datetime import UTC, datetime
@@ -7,11 +8,13 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from foliomill.backends.pdf_libraries import MuPdf
 from foliomill.backends.pdf_reader import UnreadableFile
 from foliomill.backends.recognizers import TesseractRecognizer, UnrecognizedPage, text_layer
 from foliomill.backends.renderers import JpegRenderer, SinglePageRenderer
 from foliomill.operators import documents, pictures
 from foliomill.plans.ingest import split_listed_files
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.files import replacing_file
 from foliomill.sources.folders import Folder, list_folder, with_file_details
 from tests.helpers import assert_rows, frame, rows_of
@@ -33,6 +36,27 @@ def test_a_listing_leaves_out_no_file(spark, tmp_path):
     assert_rows(listing, [(f"/inbox/{name}", 0 if name == "empty" else 3, written) for name in names])
 
 
+def test_tasks_grow_in_number_with_the_files(spark, tmp_path, configure):
+    configure({FILES_PER_TASK.name: 3})
+    for number in range(60):
+        (tmp_path / str(number)).touch()
+    listing = list_folder(spark, str(tmp_path))
+    assert listing.rdd.getNumPartitions() == 20
+    assert documents.split_pages(listing, SinglePageRenderer()).rdd.getNumPartitions() == 20
+
+
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    default = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.cluster.link./inbox", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        folder = Folder.of(spark, "/inbox")
+    finally:
+        settings.set("fs.defaultFS", default)
+    assert (folder.location, folder.scheme, folder.prefix) == ("viewfs://cluster/inbox", "", "/inbox/")
+
+
 def test_requested_paths_cannot_leave_the_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     contents = {
@@ -119,6 +143,36 @@ def test_the_jpeg_renderer_drives_its_library(monkeypatch):
         list(JpegRenderer().render(content, 300))
 
 
+def test_the_full_pdf_library_is_driven_to_count_read_and_bind(monkeypatch):
+    library, page, sink = MagicMock(), MagicMock(), io.BytesIO()
+    monkeypatch.setitem(sys.modules, "fitz", library)
+    document = library.open.return_value.__enter__.return_value
+    document.configure_mock(needs_pass=False, page_count=1, **{"tobytes.return_value": b"bound"})
+    document.__iter__.return_value, document.xref_stream_raw.side_effect = [page], {8: b"scan"}.get
+    page.get_text.return_value, page.get_image_info.return_value = "Ada\n", [{"xref": 8}, {"xref": 0}]
+    content = pdfs.with_texts("x")
+    assert MuPdf().page_count(content) == 1 and MuPdf().layers(content) == [("Ada\n", b"scan", True)]
+    MuPdf().bind([content, content], sink)
+    assert sink.getvalue() == b"bound" and document.insert_pdf.call_count == 2
+
+
+def test_the_ocr_recogniser_drives_its_libraries(monkeypatch):
+    engine, imaging = MagicMock(), MagicMock()
+    monkeypatch.setitem(sys.modules, "pytesseract", engine)
+    monkeypatch.setitem(sys.modules, "PIL", imaging)
+    engine.image_to_string.return_value = " Nora Quill\n\f"
+    assert TesseractRecognizer("/opt/ocr", "deu")(b"picture") == " Nora Quill\n\f"
+    assert engine.pytesseract.tesseract_cmd == "/opt/ocr"
+    assert imaging.Image.open.call_args.args[0].read() == b"picture"
+    engine.image_to_string.assert_called_once_with(imaging.Image.open.return_value, lang="deu")
+    engine.image_to_string.side_effect = FileNotFoundError
+    with pytest.raises(FileNotFoundError):
+        TesseractRecognizer()(b"picture")
+    imaging.Image.open.side_effect = OSError("half a picture")
+    with pytest.raises(UnrecognizedPage, match="half a picture"):
+        TesseractRecognizer()(b"pict")
+
+
 def test_real_rendering_and_recognition():
     for module in ("fitz", "PIL", "pytesseract"):
         pytest.importorskip(module)
