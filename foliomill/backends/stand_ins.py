@@ -28,12 +28,16 @@ def all_introduced(text: str) -> dict:
 
 def date_and_amount_lines(text: str) -> dict:
     """The rest of the first lines that start with "Date:" and with "Amount:"."""
+    return {name: rests[0] if rests else None for name, rests in all_dates_and_amounts(text).items()}
 
-    def rest_of(opening: str) -> str | None:
-        lines = (line.removeprefix(opening) for line in text.split("\n") if line.startswith(opening))
-        return next((line.strip(WHITE_SPACE) for line in lines), None)
 
-    return {"doc_date": rest_of("Date:"), "amount": rest_of("Amount:")}
+def all_dates_and_amounts(text: str) -> dict:
+    """The rest of every line that starts with "Date:" or with "Amount:"."""
+    return {"doc_date": _rests_of_lines(text, "Date:"), "amount": _rests_of_lines(text, "Amount:")}
+
+
+def _rests_of_lines(text: str, opening: str) -> list[str]:
+    return [line.removeprefix(opening).strip(WHITE_SPACE) for line in text.split("\n") if line.startswith(opening)]
 
 
 def stand_in(rule: Callable[[str], dict] = first_introduced, max_prompt_chars: int | None = None) -> Endpoint:

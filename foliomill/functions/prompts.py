@@ -23,6 +23,11 @@ DATE_AND_AMOUNT = (
     'Return only json in the following format: {"doc_date": "YYYY-MM-DD", "amount": "0.00"}.'
 )
 
+ALL_DATES_AND_AMOUNTS = (
+    "Copy every date and every amount that the following CONTEXT states, repeats too. "
+    'Return only json in the following format: {"doc_date": ["YYYY-MM-DD"], "amount": ["0.00"]}.'
+)
+
 
 def prompt(context: Column, instruction: str = PRIMARY_CHARACTER) -> Column:
     """The instruction followed by the whole, unchanged context. A null context gives a null prompt."""

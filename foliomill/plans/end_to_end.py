@@ -6,36 +6,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint
+from foliomill.backends.pdf_libraries import BUILT_IN_PDF, PdfLibrary
 from foliomill.functions.paths import file_name_of
 from foliomill.matching.criteria import DEFAULT_THRESHOLD
 from foliomill.operators.documents import PageReader
+from foliomill.plans.accounting import account_for_files
 from foliomill.plans.ingest import ingest_folder
-from foliomill.plans.publishing import write_paged_pdfs
-from foliomill.plans.reconciliation import reconciled_sections, stored_sections
-from foliomill.sources.folders import Folder
+from foliomill.plans.publishing import read_back, write_dossiers, write_paged_pdfs
+from foliomill.plans.reconciliation import link_people, reconciled_sections, stored_sections
+from foliomill.sources.folders import Folder, list_folder
+from foliomill.sources.tables import read_table
+from foliomill.streaming.ingest import ingest_new_files
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder of PDF files, the page table made from it, and how it is made."""
+    """A folder of PDF files, the page tables made from it, and how they are made.
+
+    ``table`` is replaced by each batch ingest. Incremental ingest appends to ``stream_table`` under ``checkpoint``.
+    ``reader`` checks the files and gets their text, and ``pdf`` copies their pages into new files.
+    """
 
     folder: Folder
     table: str
     reader: PageReader
     model: Endpoint
     threshold: float = DEFAULT_THRESHOLD
+    stream_table: str | None = None
+    checkpoint: str | None = None
+    pdf: PdfLibrary = BUILT_IN_PDF
+
+    def ingest(self, spark: SparkSession) -> DataFrame:
+        return ingest_folder(spark, self.folder, self.table, self.reader, self.model)
+
+    def ingest_new_files(self, spark: SparkSession) -> DataFrame:
+        if not (self.stream_table and self.checkpoint):
+            raise ValueError("Incremental ingest needs a stream table and a checkpoint.")
+        return ingest_new_files(spark, self.folder, self.checkpoint, self.stream_table, self.reader, self.model)
 
 
 def ingest_and_group(spark: SparkSession, archive: Archive) -> DataFrame:
     """Ingest the folder, then group the table just stored by document and extracted name."""
-    ingest_folder(spark, archive.folder, archive.table, archive.reader, archive.model)
+    archive.ingest(spark)
     return stored_sections(spark, archive.table)
 
 
+def ingest_and_account(spark: SparkSession, archive: Archive) -> DataFrame:
+    """Bring both page tables up to date, and tell for every file of the folder what each of them holds."""
+    archive.ingest_new_files(spark)
+    archive.ingest(spark)
+    return account_for_files(spark, archive.table, archive.stream_table, archive.folder.scheme)
+
+
+def compile_dossiers(archive: Archive, register: DataFrame, folder: str) -> DataFrame:
+    """Ingest the archive, link its pages to the ``register`` as ``<table>_linked``, and write everyone's dossier.
+
+    Returns every page's ``path, source_page, person_id, dossier_page, content, file_name``, with the content as
+    read back from ``folder``. All but the first two are null for a page that is linked to nobody.
+    """
+    spark, linked = register.sparkSession, f"{archive.table}_linked"
+    link_people(archive.ingest(spark), register, linked, archive.threshold)
+    written = write_dossiers(list_folder(spark, archive.folder), linked, folder, archive.pdf)
+    checked = written.join(read_back(written, folder, archive.pdf).hint("merge"), ["file_name", "page_number"])
+    pages = read_table(spark, linked).selectExpr("path", "page_number AS source_page")
+    return pages.join(checked, pages.columns, "left").select(
+        *pages.columns, "person_id", "dossier_page", "content", "file_name"
+    )
+
+
 def publish_and_reconcile(sheets: DataFrame, font: DataFrame, archive: Archive) -> DataFrame:
     """Write drafts to the folder, ingest it, and group each ``file_name``'s pages by preferred name."""
     spark = sheets.sparkSession
     write_paged_pdfs(sheets, font, archive.folder.location)
-    ingest_folder(spark, archive.folder, archive.table, archive.reader, archive.model)
+    archive.ingest(spark)
     grouped = reconciled_sections(spark, archive.table, archive.threshold)
     return grouped.withColumn("file_name", file_name_of(F.col("path")))

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.backends.renderers import SinglePageRenderer
+from foliomill.backends.pdf_libraries import BUILT_IN_PDF, PdfLibrary
 from foliomill.functions.names import name_parts
 from foliomill.functions.paths import file_name_of
-from foliomill.operators.documents import fail_on_problems, pages_of, read_text_layers, split_pages
+from foliomill.operators.documents import TextLayerReader, fail_on_problems, pages_of, single_pages
 from foliomill.operators.layout import flowing_rows, glyph_widths, paged_rows
 from foliomill.operators.pages import PAGE_KEY
-from foliomill.sources.folders import Folder
+from foliomill.operators.running import running_sum
+from foliomill.session import materialize
+from foliomill.sources.folders import Folder, dealt_to_tasks
 from foliomill.sources.pdf_sink import write_page_pdfs, write_text_pdfs
 from foliomill.sources.tables import read_table
 
@@ -26,24 +28,54 @@ def write_paged_pdfs(sheets: DataFrame, font: DataFrame, folder: str) -> DataFra
     return write_text_pdfs(paged_rows(sheets, glyph_widths(font)), folder)
 
 
-def write_person_pdfs(documents: DataFrame, table: str, folder: str) -> DataFrame:
+def write_person_pdfs(documents: DataFrame, table: str, folder: str, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
     """Write one file per document and name in the page ``table``, with those pages copied unchanged.
 
     Returns, for each ``path`` and ``source_page``, its name, its ``file_name`` and its new ``page_number``.
     """
     pages = read_table(documents.sparkSession, table)
     assigned = pages.select(*PAGE_KEY, *name_parts()).withColumn("file_name", _section_file_name())
-    payloads = pages_of(split_pages(documents, SinglePageRenderer()))
-    manifest = write_page_pdfs(payloads.join(assigned.hint("merge"), PAGE_KEY), folder)
+    payloads = pages_of(single_pages(documents, pdf))
+    manifest = write_page_pdfs(payloads.join(assigned.hint("merge"), PAGE_KEY), folder, pdf)
     return assigned.withColumnRenamed("page_number", "source_page").join(manifest, ["file_name", "source_page"])
 
 
-def read_back(manifest: DataFrame, folder: str) -> DataFrame:
+def write_dossiers(
+    documents: DataFrame, table: str, folder: str, pdf: PdfLibrary = BUILT_IN_PDF, pages_per_volume: int = 500
+) -> DataFrame:
+    """Gather each ``person_id``'s pages of the page ``table`` from all documents, ordered by path and page.
+
+    A dossier is written in volumes, so that someone who is on a third of all pages is bound by many tasks.
+    Returns, for each linked ``path`` and ``source_page``, its ``person_id``, ``dossier_page``, ``file_name`` and
+    ``page_number`` there. A rerun replaces the volumes; one that it no longer needs is not listed, and not removed.
+    """
+    order = ["person_id", *PAGE_KEY]
+    linked = read_table(documents.sparkSession, table).select(*order).where("person_id IS NOT NULL").distinct()
+    queued = linked.repartitionByRange(*order).sortWithinPartitions(*order)
+    queued = materialize(queued.withColumn("place", F.monotonically_increasing_id()))
+    volume = f"(dossier_page - 1) DIV {pages_per_volume} + 1"
+    assigned = materialize(
+        running_sum(queued, ["person_id"], "place", F.lit(1), "dossier_page").selectExpr(
+            "path",
+            "page_number AS source_page",
+            "person_id",
+            "dossier_page",
+            f"format_string('person-%d-%04d.pdf', person_id, {volume}) AS file_name",
+            f"int((dossier_page - 1) % {pages_per_volume} + 1) AS page_number",
+        )
+    )
+    payloads = pages_of(single_pages(documents, pdf)).selectExpr("path", "page_number AS source_page", "payload")
+    gone = F.raise_error(F.format_string("Page %d of %s can no longer be read.", "source_page", "path"))
+    placed = assigned.join(payloads.hint("merge"), ["path", "source_page"], "left")
+    write_page_pdfs(placed.withColumn("payload", F.coalesce("payload", gone)), folder, pdf)
+    return assigned
+
+
+def read_back(manifest: DataFrame, folder: str, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
     """Open the files of a manifest again: ``file_name``, ``page_number`` and the text layer as ``content``."""
-    cores = manifest.sparkSession.sparkContext.defaultParallelism
-    written = manifest.where(F.col("page_number") == 1).select("file_name").repartition(cores, "file_name")
-    location = Folder(folder).location_of(F.col("file_name"))
-    outcomes = read_text_layers(written.withColumns({"path": location, "location": location}))
+    written = dealt_to_tasks(manifest.where(F.col("page_number") == 1).select("file_name"))
+    location = Folder.of(manifest.sparkSession, folder).location_of(F.col("file_name"))
+    outcomes = TextLayerReader(pdf)(written.withColumns({"path": location, "location": location}))
     return pages_of(fail_on_problems(outcomes)).select("file_name", "page_number", "content")
 
 

@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.backends.stand_ins import all_introduced, date_and_amount_lines, stand_in
+from foliomill.backends.stand_ins import all_dates_and_amounts, all_introduced, date_and_amount_lines, stand_in
 from foliomill.functions.names import has_extract, name_parts
-from foliomill.functions.prompts import DATE_AND_AMOUNT, prompt
+from foliomill.functions.prompts import ALL_DATES_AND_AMOUNTS, DATE_AND_AMOUNT, prompt
 from foliomill.operators import reply_log, sizing
 from foliomill.operators.extraction import person_mentions, with_extract
 from foliomill.operators.pages import PAGE_KEY, distinct_pages
+from foliomill.plans.records import store_section_records
 from foliomill.plans.replies import rebuild_pages, store_replies
 from foliomill.plans.upkeep import retry_nameless_pages
-from foliomill.queries.inputs import scratch_table, working_copy
+from foliomill.queries.inputs import named_dataset, scratch_table, working_copy
 from foliomill.sources.datasets import read_dataset, spread
 
-_MAX_PROMPT_CHARS = 2000
+MAX_PROMPT_CHARS = 2000
+_PIECE_CHARS = 2000
 
 
 def extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def prompt_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored reply per page, from an endpoint that refuses long prompts."""
-    endpoint = stand_in(max_prompt_chars=_MAX_PROMPT_CHARS)
+    endpoint = stand_in(max_prompt_chars=MAX_PROMPT_CHARS)
     stored = store_replies(read_dataset(spark, data_dir, "page_texts"), scratch_table(spark, "replies"), endpoint)
     return stored.select(*PAGE_KEY, "status", "reply")
 
@@ -48,6 +50,21 @@ def page_typed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select(*PAGE_KEY, "extract.*", "invalid")
 
 
+def section_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of dates and the total amount in each person's whole section of each document."""
+    combine = [
+        F.min("doc_date").alias("earliest_date"),
+        F.max("doc_date").alias("latest_date"),
+        F.sum("amount").alias("total_amount"),
+    ]
+    tables = named_dataset(spark, data_dir, "page_extracts"), scratch_table(spark, "records")
+    model, schema = stand_in(all_dates_and_amounts), "doc_date array<date>, amount array<decimal(12,2)>"
+    records = store_section_records(spark, *tables, model, ALL_DATES_AND_AMOUNTS, schema, combine, _PIECE_CHARS)
+    return records.select(
+        "path", *name_parts("name"), "page_count", "earliest_date", "latest_date", "total_amount", "invalid_values"
+    )
+
+
 def page_person_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person that each page introduces."""
     return person_mentions(distinct_pages(read_dataset(spark, data_dir, "page_texts")), stand_in(all_introduced))

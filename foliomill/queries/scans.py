@@ -1,17 +1,14 @@
 """Reports for the route that scanned pages take: rendering, text recognition and a hosted model.
 
-The real backends are chosen by the session settings in ``settings``. Where a report can fall back on a
-stand-in, a column of its result names what was used.
+All but the last need real backends, which the session settings in ``settings`` choose.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foliomill import settings
 from foliomill.backends.endpoints import Endpoint, chat_endpoint
 from foliomill.backends.recognizers import TesseractRecognizer, text_layer
 from foliomill.backends.renderers import JpegRenderer, SinglePageRenderer
-from foliomill.backends.stand_ins import stand_in
 from foliomill.functions.names import name_parts
 from foliomill.operators.documents import ScanReader, pages_of, split_pages
 from foliomill.operators.pages import PAGE_KEY
@@ -25,38 +22,31 @@ from foliomill.sources.datasets import read_dataset, spread
 
 
 def scanned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render, recognise and extract every page of the files, then do the same for new and changed deliveries.
-
-    Without an OCR command, pages go the same way but their text comes from the text layer.
-    """
-    command, model = settings.OCR_COMMAND.of(spark), _configured_model(spark)
-    if command:
-        text_from, reader = "ocr", ScanReader(JpegRenderer(), TesseractRecognizer(command))
-    else:
-        text_from, reader = "text-layer", ScanReader(SinglePageRenderer(), text_layer)
+    """Render, recognise and extract every page of the files, then do the same for new and changed deliveries."""
+    reader = ScanReader(JpegRenderer(), TesseractRecognizer(settings.OCR_COMMAND.of(spark)))
+    model = _configured_model(spark)
     table = scratch_table(spark, "pages")
     ingest_documents(without_scheme(pdf_documents(spark, data_dir)), table, reader, model)
     pages = apply_deliveries(without_scheme(read_dataset(spark, data_dir, "pdf_arrivals")), table, reader, model)
-    backends = F.lit(text_from).alias("text_from"), F.lit(model.name).alias("endpoint")
-    return pages.select(*PAGE_KEY, "content", *name_parts(), "action", *backends)
+    return pages.select(*PAGE_KEY, "content", *name_parts(), "action")
 
 
 def hosted_model_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the configured model, or else the stand-in, about each page; store its replies and parse them."""
+    """Ask the configured model about each page; store its replies and parse them."""
     texts = read_dataset(spark, data_dir, "page_texts")
     replies = store_replies(texts, scratch_table(spark, "replies"), _configured_model(spark))
     return with_parsed_names(replies).select(*PAGE_KEY, "endpoint", "status", "outcome", *name_parts())
 
 
 def render_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page as a 300 dpi JPEG picture in base64. This needs PyMuPDF, and has no stand-in."""
+    """Every page as a 300 dpi JPEG picture in base64. This needs PyMuPDF."""
     pages = store_page_payloads(pdf_documents(spark, data_dir), scratch_table(spark, "pictures"), JpegRenderer())
     return encode_pictures(pages)
 
 
 def ocr_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recognised text of every stored picture. This needs Tesseract, and has no stand-in."""
-    recognizer = TesseractRecognizer(settings.OCR_COMMAND.of(spark) or TesseractRecognizer.command)
+    """The recognised text of every stored picture. This needs Tesseract."""
+    recognizer = TesseractRecognizer(settings.OCR_COMMAND.of(spark))
     return recognize_pictures(spread(read_dataset(spark, data_dir, "page_images")), recognizer)
 
 
@@ -69,5 +59,5 @@ def recognize_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def _configured_model(spark: SparkSession) -> Endpoint:
     url = settings.MODEL_URL.of(spark)
     if not url:
-        return stand_in()
+        raise ValueError(f"Set {settings.MODEL_URL.name} to a chat-completions endpoint.")
     return chat_endpoint(url, settings.MODEL_NAME.of(spark), settings.MODEL_KEY_VARIABLE.of(spark))

@@ -8,7 +8,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from foliomill.backends.recognizers import text_layer
 from foliomill.backends.renderers import SinglePageRenderer
+from foliomill.backends.stand_ins import stand_in
 from foliomill.queries import documents, scans
 from tests.helpers import assert_rows, dataset, rows_of
 from tests.plain import names, pdfs
@@ -129,7 +131,10 @@ def test_split_pdfs_by_person(spark, data_dir, pages):
 
 
 @pytest.mark.parametrize("report", [documents.reingest_changed_files, scans.scanned_ingest])
-def test_ingest_with_later_deliveries(spark, data_dir, report):
+def test_ingest_with_later_deliveries(spark, data_dir, report, monkeypatch):
+    monkeypatch.setattr(scans, "JpegRenderer", SinglePageRenderer)
+    monkeypatch.setattr(scans, "TesseractRecognizer", Mock(return_value=text_layer))
+    monkeypatch.setattr(scans, "_configured_model", lambda _: stand_in())
     files = {row["path"]: (row["content"], "kept") for row in dataset(data_dir, "pdf_files")}
     arrivals = sorted(dataset(data_dir, "pdf_arrivals"), key=lambda row: row["arrival_id"])
     for path, content in {row["path"]: row["content"] for row in arrivals}.items():
@@ -140,4 +145,4 @@ def test_ingest_with_later_deliveries(spark, data_dir, report):
         for path, (content, action) in files.items()
         for number, page in enumerate(pdfs.read(content)[1], 1)
     ]
-    assert_rows(report(spark, data_dir).drop("text_from", "endpoint"), expected)
+    assert_rows(report(spark, data_dir), expected)

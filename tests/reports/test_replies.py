@@ -3,7 +3,9 @@ from itertools import combinations
 
 import pytest
 
+from foliomill.backends.stand_ins import stand_in
 from foliomill.queries import extraction, scans, streams
+from foliomill.settings import MODEL_URL
 from tests.helpers import assert_rows, dataset
 from tests.plain import replies
 
@@ -27,7 +29,11 @@ def by_page(requests):
     return grouped
 
 
-def test_hosted_model_extraction_names_its_stand_in(spark, data_dir):
+def test_hosted_model_extraction_needs_a_model_and_names_it(spark, data_dir, configure, monkeypatch):
+    with pytest.raises(ValueError, match=MODEL_URL.name):
+        scans.hosted_model_extraction(spark, data_dir)
+    configure({MODEL_URL.name: "https://models.example/chat"})
+    monkeypatch.setattr(scans, "chat_endpoint", lambda *_: stand_in())
     texts = {(row["path"], row["page_number"]): row["content"] for row in dataset(data_dir, "page_texts")}
     expected = [
         (*page, "stand-in", *(("skipped", "blank") if text is None else ("ok", "parsed")), *name)

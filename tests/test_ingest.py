@@ -1,21 +1,25 @@
 """Batch and incremental ingest, with stops and restarts. The bad files are made up for the tests."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
-from foliomill.backends.endpoints import Endpoint
+from foliomill.backends.endpoints import Endpoint, PassingFailure
+from foliomill.backends.pdf_libraries import BuiltInPdf
 from foliomill.backends.recognizers import text_layer
 from foliomill.backends.renderers import SinglePageRenderer
 from foliomill.backends.stand_ins import stand_in
 from foliomill.cli import main
-from foliomill.operators.documents import ScanReader, read_text_layers
+from foliomill.operators.documents import ScanReader, TextLayerReader, read_text_layers
 from foliomill.plans import ingest, upkeep
-from foliomill.plans.publishing import write_person_pdfs
+from foliomill.plans.end_to_end import Archive
+from foliomill.plans.publishing import write_dossiers, write_person_pdfs
+from foliomill.sources.folders import Folder, list_folder, with_file_details
 from foliomill.sources.tables import StoredTable, read_table
 from foliomill.streaming.ingest import ingest_new_files
-from tests.helpers import PAGES, assert_rows, frame, rows_of
+from tests.helpers import PAGES, assert_rows, forget_catalog, frame, plan_of, rows_of
 from tests.plain.pdfs import read, with_texts
 
 DOCUMENTS = "path string, content binary"
@@ -61,21 +65,64 @@ def test_a_batch_run_replaces_the_table_or_leaves_it_alone(spark, tmp_path, tabl
     assert_rows(names_in(spark.table(table)), expected)
 
 
-def test_the_text_stage_resumes_where_it_stopped(spark, table):
-    files = frame(spark, [(str(number), with_texts("x") if number else b"") for number in range(12)], DOCUMENTS)
+@pytest.mark.parametrize("incremental", [False, True])
+def test_an_outage_fails_the_run_and_a_refusal_is_stored(spark, tmp_path, table, incremental):
+    def down(_):
+        raise PassingFailure
+
+    def run(model):
+        archive = Archive(Folder(str(inbox)), table, read_text_layers, model, 85, table, str(tmp_path / "checkpoint"))
+        return archive.ingest_new_files(spark) if incremental else archive.ingest(spark)
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a").write_bytes(with_texts("named Ada"))
+    run(stand_in())
+    commits = set(tmp_path.glob("checkpoint/extract/commits/*"))
+    (inbox / "b").write_bytes(with_texts("named Bo", "named Cy" + "." * 500))
+    with pytest.raises(PySparkException, match="out of service"):
+        run(Endpoint("down", down))
+    forget_catalog(spark, table)
+    assert_rows(names_in(read_table(spark, table)), [("a", 1, "Ada")])
+    assert set(tmp_path.glob("checkpoint/extract/commits/*")) == commits
+    stored = run(stand_in(max_prompt_chars=500)).selectExpr("length(content)", "extract.firstname", "extract_status")
+    assert_rows(stored, [(9, "Ada", "ok"), (8, "Bo", "ok"), (508, None, "too_long")])
+
+
+def test_ingest_replaces_an_ordinary_table(spark, table):
+    spark.range(3).write.saveAsTable(table)
+    files = frame(spark, [("a", with_texts("named Ada"))], DOCUMENTS)
+    assert_rows(names_in(ingest.ingest_documents(files, table, read_text_layers, stand_in())), [("a", 1, "Ada")])
+
+
+@pytest.mark.parametrize("source", ["rows", "table", "folder"])
+def test_the_text_stage_resumes_where_it_stopped(spark, table, tmp_path, source, as_if_huge):
+    contents = {str(number): with_texts("x") if number else b"" for number in range(12)}
+    files = frame(spark, [(f"/{name}", content) for name, content in contents.items()], DOCUMENTS)
+    if source == "table":
+        files.repartition(5).write.parquet(str(tmp_path / "files"))
+        files = spark.read.parquet(str(tmp_path / "files"))
+    elif source == "folder":
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content)
+        files = list_folder(spark, Folder(str(tmp_path), alias="/"))
     shares = []
 
     def reader(documents):
-        shares.append(rows_of(documents.select("path")))
-        if len(shares) == 2:
-            raise KeyboardInterrupt
+        if source != "folder":
+            assert not re.search(r"\bExchange", plan_of(documents))
+        if paths := rows_of(documents.select("path")):
+            shares.append(paths)
+            if len(shares) == 3:
+                raise KeyboardInterrupt
         return read_text_layers(documents)
 
     with pytest.raises(KeyboardInterrupt):
-        ingest.store_page_texts(files, table, reader, waves=2)
+        ingest.store_page_texts(files, table, reader)
+    forget_catalog(spark, table)
     resumed = ingest.store_page_texts(files, table, reader)
-    assert_rows(resumed, [(str(number), 1, "x", False) for number in range(1, 12)])
-    assert shares[0] and sorted(shares[2]) == sorted(shares[1])
+    assert_rows(resumed, [(f"/{number}", 1, "x", False) for number in range(1, 12)])
+    assert sum(map(len, shares)) - len(shares[2]) == 12
     assert_rows(quarantined(spark, table), [("0", "empty")])
 
 
@@ -127,6 +174,41 @@ def test_sections_that_look_alike_get_files_of_their_own(spark, table, tmp_path)
     assert written == sorted([[""], ["named Zoé", "named Zoé"], ["named Zoë"]] * 2)
 
 
+def test_a_callers_pdf_library_checks_reads_and_copies(spark, table, tmp_path):
+    class Mirrored(BuiltInPdf):
+        """Opens a made-up kind of file that the built-in reader cannot."""
+
+        def page_count(self, content):
+            return super().page_count(content[::-1])
+
+        def layers(self, content):
+            return super().layers(content[::-1])
+
+        def cut(self, content, pages_per_part):
+            return super().cut(content[::-1], pages_per_part)
+
+    files = frame(spark, [("a", with_texts("named Ada", "named Bo")[::-1])], DOCUMENTS)
+    assert_rows(ingest.validate_documents(files, f"{table}_bad", pdf=Mirrored()).select("page_count"), [(2,)])
+    ingest.ingest_documents(files, table, TextLayerReader(Mirrored()), stand_in())
+    write_person_pdfs(files, table, str(tmp_path), Mirrored())
+    assert sorted(read(path.read_bytes())[1][0].text for path in tmp_path.glob("*.pdf")) == ["named Ada", "named Bo"]
+
+
+def test_a_long_dossier_is_bound_in_volumes(spark, table, tmp_path):
+    files = frame(spark, [(path, with_texts(*(path + number for number in "1234"))) for path in "ba"], DOCUMENTS)
+    links = [(path, number, person) for path in "ba" for number, person in enumerate([7, None, 7, 8], 1)]
+    StoredTable(spark, table).replace(frame(spark, links * 2, "path string, page_number int, person_id long"))
+    for _ in range(2):
+        write_dossiers(files, table, str(tmp_path), pages_per_volume=3)
+    assert {path.name: [page.text for page in read(path.read_bytes())[1]] for path in tmp_path.glob("*.pdf")} == {
+        "person-7-0001.pdf": ["a1", "a3", "b1"],
+        "person-7-0002.pdf": ["b3"],
+        "person-8-0001.pdf": ["a4", "b4"],
+    }
+    with pytest.raises(PySparkException, match="can no longer be read"):
+        write_dossiers(files.where("path = 'a'"), table, str(tmp_path))
+
+
 def test_only_nameless_pages_are_asked_again(spark, table):
     stored = [
         ("a", 1, "named Kept", ("", None)),
@@ -140,7 +222,7 @@ def test_only_nameless_pages_are_asked_again(spark, table):
     actions = ["kept", "recovered", "still_nameless", "kept"]
     assert_rows(result, [(*row, action) for row, action in zip(mended, actions, strict=True)])
     upkeep.retry_nameless_pages(spark, table, failing_on("named"))
-    assert_rows(spark.table(table), mended)
+    assert_rows(spark.table(table).drop("extract_status"), mended)
 
 
 @pytest.mark.parametrize("reader", [read_text_layers, SCAN_READER], ids=["layers", "scans"])
@@ -172,6 +254,24 @@ def test_incremental_runs_read_each_file_once(spark, tmp_path, table, reader):
     assert_rows(names_in(read_table(spark, table)), expected)
 
 
+def test_an_incremental_run_touches_neither_old_files_nor_subfolders(spark, tmp_path, table, monkeypatch, configure):
+    inbox, asked = tmp_path / "inbox é", []
+    (inbox / "inner").mkdir(parents=True)
+    # Spark fails if it opens a file of this size.
+    configure({"spark.sql.sources.binaryFile.maxLength": 5000})
+    for name, content in {"a": with_texts("x"), "bad": b"?", "empty": b"", "_b": b"", "inner/c": b"?" * 9000}.items():
+        (inbox / name).write_bytes(content)
+
+    def recording(listing):
+        asked.append([path.rpartition("/")[2] for (path,) in rows_of(listing.select("path"))])
+        return with_file_details(listing)
+
+    monkeypatch.setattr("foliomill.streaming.ingest.with_file_details", recording)
+    for _ in range(2):
+        pages = ingest_new_files(spark, str(inbox), str(tmp_path / "checkpoint"), table, read_text_layers, stand_in())
+    assert asked == [["empty"], []] and pages.count() == 1
+
+
 def test_the_command_line(spark, tmp_path, table):
     lines = ["A pilot named Jon Marsh flew."], ["Nothing happened."], ["The pilot named John Marsh landed."]
     sheets, font, folder = (str(tmp_path / name) for name in ("sheets", "font", "pdfs"))
