@@ -73,7 +73,7 @@ def test_quality_on_held_out_and_odd_rows_does_not_depend_on_partitioning(spark)
 def test_quality_without_examples_of_both_labels(spark):
     docs = documents(spark, [(1, "a"), (2, "b c!")])
     assert_rows(score_quality(docs, frame(spark, [], LABELS)), [(1, 0.5), (2, 0.5)])
-    assert [score for _, score in rows_of(score_quality(docs, frame(spark, [(1, 1)], LABELS)))] == pytest.approx([2 / 3] * 2)
+    assert dict(rows_of(score_quality(docs, frame(spark, [(1, 1)], LABELS)))) == pytest.approx({1: 2 / 3, 2: 2 / 3})
     assert_rows(score_quality(documents(spark, []), frame(spark, [(1, 1)], LABELS)), [])
 
 
@@ -123,15 +123,21 @@ def test_wide_filters_learn_the_order_of_words():
 def test_toxic_texts_are_rejected_and_odd_rows_kept(spark):
     texts, labels = toxic_examples(400)
     docs = with_clashing_columns(in_english(documents(spark, [*enumerate(texts), *ODD_ROWS, (None, texts[0])])))
-    accepted = ToxicityFilter(frame(spark, list(enumerate(labels.tolist()))[:300] + ODD_LABELS[:3], LABELS)).accepted(docs)
+    taught = frame(spark, list(enumerate(labels.tolist()))[:300] + ODD_LABELS[:3], LABELS)
+    accepted = ToxicityFilter(taught).accepted(docs)
     assert accepted.columns == docs.columns
     assert_rows(accepted.select("doc_id", "text"), [row for row in enumerate(texts) if not labels[row[0]]] + ODD_ROWS)
 
 
-def test_the_training_sample_is_bounded_and_does_not_depend_on_partitioning(spark, monkeypatch, network):
+def test_the_training_sample_is_bounded_and_does_not_depend_on_partitioning(spark, monkeypatch):
     texts, labels = toxic_examples(200)
     samples = []
-    monkeypatch.setattr(toxicity, "encode", lambda sample: samples.append(sample.to_pylist()) or convolution.encode(sample))
+
+    def recording(sample):
+        samples.append(sample.to_pylist())
+        return convolution.encode(sample)
+
+    monkeypatch.setattr(toxicity, "encode", recording)
     taught = frame(spark, list(enumerate(labels.tolist())) + ODD_LABELS, LABELS)
     for partitions, sample_bytes in ((1, 1 << 20), (4, 1 << 20), (4, 9000)):
         docs = documents(spark, [*enumerate(texts), *ODD_ROWS], partitions)
@@ -143,7 +149,8 @@ def test_the_training_sample_is_bounded_and_does_not_depend_on_partitioning(spar
 def test_each_language_with_enough_examples_gets_its_best_threshold(spark):
     scores = {"high": (0.605, 0.9), "low": (0.01, 0.125), "plain": (0.1, 0.8), "rare": (0.7, 0.9), None: (0.7, 0.9)}
     rows = [(lang, own[n % 2], n % 2) for lang, own in scores.items() for n in range(8 if lang == "rare" else 10)]
-    examples = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, label int")
+    schema = "doc_id long, lang string, score double, label int"
+    examples = frame(spark, [(number, *row) for number, row in enumerate(rows)], schema)
     thresholds = ToxicityFilter(examples, calibration_folds=1, least_examples=5).thresholds(examples.drop("label"))
     assert_rows(thresholds, [("high", 0.61), ("low", 0.12), ("plain", 0.3)])
 

@@ -36,7 +36,8 @@ def test_strong_spans_are_those_of_a_sequential_scan(spark):
 def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     alone = [KEY, "user: alice", "pin=4711", "see https://example.org/x", "user: alice at https://example.org"]
     assert findings(spark, alone) == [[]] * len(alone)
-    assert findings(spark, [f"{ACCESS},{KEY}", "Server=db.example;Uid=sam;Pwd=hunter2", "x://bo:s3cr@db.example:54/"]) == [
+    together = [f"{ACCESS},{KEY}", "Server=db.example;Uid=sam;Pwd=hunter2", "x://bo:s3cr@db.example:54/"]
+    assert findings(spark, together) == [
         [("access", ACCESS, ("key",)), ("key", KEY, ("access",))],
         [("host", "db.example", ("pass",)), ("user", "sam", ("pass",)), ("pass", "hunter2", ("host", "user"))],
         [("url_pass", "s3cr", ("url",)), ("url", "db.example:54", ("url_pass",))],

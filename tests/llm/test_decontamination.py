@@ -19,7 +19,8 @@ HITS = ["doc_id", "n_words", "hit_words", "item_ids"]
 def test_finds_what_trying_every_position_finds(spark, window, block_bytes):
     rng = random.Random(window)
     items = [(number, prose(rng, rng.randrange(4, 25), vocabulary=2)) for number in range(30)]
-    items += [(100, "Needle"), (101, "two, WORDS"), (101, "É_b"), (None, "no id"), (7, None), (8, "?!"), (102, items[0][1])]
+    items += [(100, "Needle"), (101, "two, WORDS"), (101, "É_b"), (None, "no id"), (7, None), (8, "?!")]
+    items += [(102, items[0][1])]
     texts = [prose(rng, rng.randrange(400), vocabulary=2) for _ in range(40)]
     texts += [f"{prose(rng, 125)} {text.upper()}; {text}-{prose(rng, 3)}" for _, text in items if text]
     texts += ["needles", "two", "words", "é b", prose(rng, 300_000) + " needle"]

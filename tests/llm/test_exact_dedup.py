@@ -17,7 +17,8 @@ def verdicts(index, rows):
 
 
 def test_the_longest_then_the_first_of_equal_texts_stays(spark, folder):
-    rows = [(1, "ab"), (3, "a\tb"), (2, "a b"), (4, "AB"), (5, "a\xa0b"), (6, "é\x0b\x0c\r\n" * 400_000), (7, "é" * 400_000)]
+    rows = [(1, "ab"), (3, "a\tb"), (2, "a b"), (4, "AB"), (5, "a\xa0b")]
+    rows += [(6, "é\x0b\x0c\r\n" * 400_000), (7, "é" * 400_000)]
     result = DigestIndex(spark, folder).deduplicate(documents(spark, rows))
     kept_as = {1: (2, 3), 2: (2, 3), 3: (2, 3), 4: (4, 1), 5: (5, 1), 6: (6, 2), 7: (6, 2)}
     digests = {doc_id: sha256(b"".join(text.encode().split())).digest() for doc_id, text in rows}
@@ -56,7 +57,5 @@ def test_odd_rows_and_tables(spark, folder):
     index = DigestIndex(spark, folder)
     assert_rows(verdicts(index, []), [])
     rows = [(1, None), (2, ""), (3, " "), (4, "twice"), (4, "twice"), (None, "twice"), (None, "lone")]
-    assert_rows(
-        verdicts(index, rows),
-        [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True), (4, 4, 2, True), (None, 4, 2, False), (None, None, 1, True)],
-    )
+    blank = [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True)]
+    assert_rows(verdicts(index, rows), [*blank, (4, 4, 2, True), (None, 4, 2, False), (None, None, 1, True)])

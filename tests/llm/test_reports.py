@@ -69,8 +69,8 @@ def test_repeated_passages(spark, data_dir, texts):
 
 
 def test_token_counts(spark, data_dir, texts):
-    ids = token_ids(texts)
-    expected = [(doc_id, len((text or "").encode()), len(ids[doc_id]), len(ids[doc_id]) > 2048) for doc_id, text in texts]
+    counts = {doc_id: len(ids) for doc_id, ids in token_ids(texts).items()}
+    expected = [(doc_id, len((text or "").encode()), counts[doc_id], counts[doc_id] > 2048) for doc_id, text in texts]
     assert_rows(queries.token_counts(spark, data_dir), expected)
 
 

@@ -77,7 +77,7 @@ def test_long_texts(spark):
 
 def test_odd_rows_and_tables(spark):
     text = prose(random.Random(0), 40)
-    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, text), (1, text), (None, text), (2, text), (2, text)]))
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + [(doc_id, text) for doc_id in (1, 1, None, 2, 2)]))
     result = remove_repeated_passages(docs)
     assert result.columns == docs.columns
     whole = [(doc_id, (own or "").encode(), []) for doc_id, own in [*ODD_ROWS, (1, text), (1, text)]]
