@@ -6,7 +6,6 @@ parity bits; only then are they expanded into members, whose whole sets are comp
 """
 
 from fractions import Fraction
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from foliomill.llm.corpus import KEY, id_of, join_groups, one_row_each
 from foliomill.llm.shingles import PARITY_WORDS, describe_sets
 from foliomill.operators.graph import connected_components
 from foliomill.operators.joins import tiled_join
-from foliomill.settings import PAIR_TILE_ROWS
+from foliomill.settings import LOOKUP_TILE_ROWS, PAIR_TILE_ROWS, Setting
 from foliomill.steps import Step, store
 
 
@@ -50,7 +49,7 @@ class JaccardJoin:
         members = _grouped(self._members.rows.withColumn("component", F.lit(0)))
         groups = _groups(members)
         postings = self._postings(groups.rows, "all_set", "any_set")
-        pairs = self._group_pairs(postings, postings, F.expr("a.group <= b.group"), None)
+        pairs = self._group_pairs(postings, postings, F.expr("a.group <= b.group"))
         each_once = F.expr("a.group != b.group OR a.node < b.node")
         return self._verified(self._member_pairs(pairs, members, each_once)).select(
             id_of(F.least("a.first", "b.first")["doc"]).alias("doc_id"),
@@ -101,7 +100,7 @@ class JaccardJoin:
         links = self._stored_links(self._pivot_pairs(self._postings(_groups(members).rows), members, 0)).rows
         meetings_before = float("inf")
         for attempt in count(1):
-            components = store(connected_components(links)).rows
+            components = connected_components(links)
             members = _grouped(_labelled(self._members.rows, components))
             groups = _groups(members)
             contested = _contested_shingles(self._postings(groups.rows))
@@ -114,11 +113,11 @@ class JaccardJoin:
             links = links.union(self._stored_links(self._pivot_pairs(postings, members, attempt)).rows)
             meetings_before = meetings
 
-        postings = store(postings.join(groups.rows.select("leader", "all_set", "any_set"), "leader")).rows
+        postings = postings.join(groups.rows.select("leader", "all_set", "any_set"), "leader")
         apart = F.expr("b.component = b.main OR a.component < b.component")
-        pairs = self._group_pairs(postings.where("component != main"), postings, apart, largest)
+        pairs = self._group_pairs(postings.where("component != main"), postings, apart)
         last = self._stored_links(self._member_pairs(pairs, members, F.lit(True)))
-        return store(connected_components(links.union(last.rows))).rows if last.count else components
+        return connected_components(links.union(last.rows)) if last.count else components
 
     def _prefixes(self) -> Step:
         """Store ``node, size, parity, prefix`` for the sets whose prefix holds a shingle that another set has.
@@ -175,47 +174,42 @@ class JaccardJoin:
             .where(F.expr("a.component != b.component") | F.lit(attempt == 0))
             .select("a.group", F.col("b.leader").alias("other"))
         )
-        expanded = self._expanded(store(pairs.distinct()), members.select("group", "node"), "group")
+        expanded = self._join(pairs.distinct(), members.select("group", "node"), "group", PAIR_TILE_ROWS)
         return expanded.where("node != other").select("node", "other")
 
-    def _group_pairs(self, left: DataFrame, right: DataFrame, wanted: Column, largest: int | None) -> Step:
-        """Store the ``group, other_group`` pairs that share a prefix shingle and pass all filters."""
-        a, b = (side.select("shingle", F.struct("*").alias(name)) for side, name in ((left, "a"), (right, "b")))
-        met = tiled_join(a, b, ["shingle"], PAIR_TILE_ROWS.of(left.sparkSession), rows_per_key=largest)
-        return store(
-            met.where(wanted & self._suffices(F.least("a.remaining", "b.remaining")))
+    def _group_pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+        """The ``group, other_group`` pairs that share a prefix shingle and pass all filters."""
+        a, b = (side.select("shingle", "leader", F.struct("*").alias(name)) for side, name in ((left, "a"), (right, "b")))
+        return (
+            self._join(a, b.withColumnRenamed("leader", "other_leader"), "shingle", PAIR_TILE_ROWS)
+            .where(wanted & self._suffices(F.least("a.remaining", "b.remaining")))
             .where(self._may_differ_in("a.all_set[{0}] & ~b.any_set[{0}] | b.all_set[{0}] & ~a.any_set[{0}]"))
             .select("a.group", F.col("b.group").alias("other_group"))
             .distinct()
         )
 
-    def _member_pairs(self, pairs: Step, members: DataFrame, wanted: Column) -> DataFrame:
+    def _member_pairs(self, pairs: DataFrame, members: DataFrame, wanted: Column) -> DataFrame:
         """Expand pairs of groups into the ``node, other`` pairs that their own parity bits allow."""
-        member = F.struct("group", "node", "size", "parity")
-        half = store(self._expanded(pairs, members.select("group", member.alias("a")), "group"))
-        others = members.select(F.col("group").alias("other_group"), member.alias("b"))
-        return (
-            self._expanded(half, others, "other_group")
-            .where(wanted & self._may_differ_in("a.parity[{0}] ^ b.parity[{0}]"))
-            .select("a.node", F.col("b.node").alias("other"))
-        )
-
-    def _expanded(self, pairs: Step, members: DataFrame, on: str) -> DataFrame:
-        tile_rows = PAIR_TILE_ROWS.of(members.sparkSession)
-        return tiled_join(pairs.rows, members, [on], tile_rows, rows_per_key=max(pairs.count, self._members.count))
+        members = members.select("group", "node", F.struct("group", "node", "size", "parity"))
+        for names in (("group", "node", "a"), ("other_group", "other", "b")):
+            pairs = self._join(pairs, members.toDF(*names), names[0], PAIR_TILE_ROWS)
+        return pairs.where(wanted & self._may_differ_in("a.parity[{0}] ^ b.parity[{0}]")).select("node", "other")
+
+    def _join(self, left: DataFrame, right: DataFrame, on: str, tile: Setting) -> DataFrame:
+        """Join with hot keys cut into tiles. No key has more rows on either side than there are members."""
+        tile_rows = tile.of(left.sparkSession)
+        if self._members.count <= tile_rows:
+            return left.join(right, on)
+        return tiled_join(store(left).rows, right, [on], tile_rows)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Fetch both sets of each ``node, other`` pair as ``a`` and ``b``, and keep the similar ones."""
-        candidates = store(pairs)
-
-        def with_set(rows: DataFrame, end: tuple[str, str]) -> DataFrame:
-            sets = self._sets.rows.select("node", F.struct("first", "size", "shingles")).toDF(*end)
-            return join_groups(rows, sets, end[:1], candidates.count)
-
-        both = reduce(with_set, [("node", "a"), ("other", "b")], candidates.rows)
+        sets = self._sets.rows.select("node", F.struct("first", "size", "shingles"))
+        for names in (("node", "a"), ("other", "b")):
+            pairs = self._join(pairs, sets.toDF(*names), names[0], LOOKUP_TILE_ROWS)
         overlap = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
         similarity = overlap / (F.col("a.size") + F.col("b.size") - overlap)
-        return both.where(self._suffices(overlap)).withColumn("similarity", similarity)
+        return pairs.where(self._suffices(overlap)).withColumn("similarity", similarity)
 
     def _stored_links(self, pairs: DataFrame) -> Step:
         return store(self._verified(pairs).select("node", "other"))
