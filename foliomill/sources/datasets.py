@@ -1,13 +1,18 @@
 """Parquet datasets that lie side by side in one folder, each a file or a directory ``<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from foliomill.session import hadoop_path
 from foliomill.shipping import ship_package
 from foliomill.sources.files import glob_escaped
 
 # By default a file stream ignores files dated a week before the newest one that it has seen.
 ANY_FILE_AGE = "365000d"
 
+_SPLIT_BYTES = 128 << 20
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a dataset."""
@@ -30,9 +35,15 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batc
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few files to all cores, ahead of work that costs far more than reading.
 
-    A scan with at least one file per core is left alone, so large inputs are not shuffled.
+    A scan with a file or a full split for every core is left alone, so large inputs are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(_size_of(spark, file) for file in files) >= cores * _SPLIT_BYTES:
         return scan
-    return scan.repartition(max(cores, scan.rdd.getNumPartitions()))
+    return scan.repartition(cores)
+
+
+def _size_of(spark: SparkSession, uri: str) -> int:
+    file_system, path = hadoop_path(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
