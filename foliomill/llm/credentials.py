@@ -54,7 +54,13 @@ PARTS = (
         r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=]))(?=.{0,39}[a-z])(?=.{0,39}[A-Z])(.{40})",
         _LINKABLE,
     ),
-    Part("pass", "secret", False, rf"""{_NAME_START}(?:pwd|pw|pass|passphrase|pin){_IS_SET_TO}([^\s"',;&]{{4,}})""", _ASSIGNED),
+    Part(
+        "pass",
+        "secret",
+        False,
+        rf"""{_NAME_START}(?:pwd|pw|pass|passphrase|pin){_IS_SET_TO}([^\s"',;&]{{4,}})""",
+        _ASSIGNED,
+    ),
     Part("url_pass", "secret", False, r"://[^\s/:@]{1,128}:([^\s/@]{3,256})(?=@)", ("://",)),
     Part(
         "user",

@@ -29,7 +29,9 @@ _ITEM_OVERHEAD_BYTES = 16
 _WINDOWS_AT_A_TIME = 50_000
 
 
-def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20) -> DataFrame:
+def with_benchmark_hits(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
+) -> DataFrame:
     """Add ``n_words``, the sorted numbers of the ``hit_words``, and the sorted ``item_ids`` (strings) that hit them.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item of ``benchmark``

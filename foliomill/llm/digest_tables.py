@@ -4,7 +4,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliomill.session import hadoop_path
+from foliomill.session import hadoop_path, qualified
+from foliomill.sources.tables import sql_literal
 
 _BUCKETS_PREFIX = "buckets-"
 
@@ -25,13 +26,12 @@ class DigestTable:
         recorded = [int(name.removeprefix(_BUCKETS_PREFIX)) for name in names if name.startswith(_BUCKETS_PREFIX)]
         self.spark = spark
         self.buckets = recorded[0] if recorded else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        location = f"{file_system.makeQualified(path).toString()}/{_BUCKETS_PREFIX}{self.buckets}"
+        location = f"{qualified(spark, folder)}/{_BUCKETS_PREFIX}{self.buckets}"
         file_system.mkdirs(hadoop_path(spark, location)[1])
         self.name = f"digests_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest binary, {schema}) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {sql_literal(location)}"
         )
 
     def read(self) -> DataFrame:

@@ -179,9 +179,10 @@ class JaccardJoin:
 
     def _group_pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
         """The ``group, other_group`` pairs that share a prefix shingle and pass all filters."""
-        a, b = (side.select("shingle", "leader", F.struct("*").alias(name)) for side, name in ((left, "a"), (right, "b")))
+        a = left.selectExpr("shingle", "leader", "struct(*) AS a")
+        b = right.selectExpr("shingle", "leader AS other_leader", "struct(*) AS b")
         return (
-            self._join(a, b.withColumnRenamed("leader", "other_leader"), "shingle", PAIR_TILE_ROWS)
+            self._join(a, b, "shingle", PAIR_TILE_ROWS)
             .where(wanted & self._suffices(F.least("a.remaining", "b.remaining")))
             .where(self._may_differ_in("a.all_set[{0}] & ~b.any_set[{0}] | b.all_set[{0}] & ~a.any_set[{0}]"))
             .select("a.group", F.col("b.group").alias("other_group"))
@@ -205,8 +206,8 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Fetch both sets of each ``node, other`` pair as ``a`` and ``b``, and keep the similar ones."""
         sets = self._sets.rows.select("node", F.struct("first", "size", "shingles"))
-        for names in (("node", "a"), ("other", "b")):
-            pairs = self._join(pairs, sets.toDF(*names), names[0], LOOKUP_TILE_ROWS)
+        pairs = self._join(pairs, sets.toDF("other", "b"), "other", PAIR_TILE_ROWS)
+        pairs = self._join(pairs, sets.toDF("node", "a"), "node", LOOKUP_TILE_ROWS)
         overlap = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
         similarity = overlap / (F.col("a.size") + F.col("b.size") - overlap)
         return pairs.where(self._suffices(overlap)).withColumn("similarity", similarity)

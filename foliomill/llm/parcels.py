@@ -11,15 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from foliomill.llm.arrays import binary_column, changes, text_bytes
+from foliomill.session import task_count
+from foliomill.settings import Setting
 
 PARCELS = "bucket int, records binary"
 
-_RECORDS_PER_BUCKET = 1_000_000
+# A task needs about 100 bytes of memory for each record of its bucket. This never changes a result.
+RECORDS_PER_BUCKET = Setting("spark.foliomill.recordsPerBucket", 1_000_000)
 
 
 def bucket_count(spark: SparkSession, records: float) -> int:
     """So many buckets that one fits in a task's memory, and that every core has one."""
-    return max(spark.sparkContext.defaultParallelism, int(records // _RECORDS_PER_BUCKET) + 1)
+    return task_count(spark, int(records), RECORDS_PER_BUCKET.of(spark))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, segments_per
     """
     if min_bytes < 1:
         raise ValueError("A repeat has at least one byte.")
-    pieces = keyed(docs).select(*KEY, F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("content"))
+    pieces = keyed(docs).selectExpr(*KEY, "0L AS start", "binary(text) AS content")
     found = _find_repeats(pieces, min_bytes, max(2 * min_bytes // 5, 1), segments_per_bucket)
     repeats = found.rows.where("content IS NULL")
     if found.summary["put_off"]:
@@ -84,6 +84,7 @@ def _find_repeats(pieces: DataFrame, window: int, gram: int, crowd: int | None)
     if candidates.summary["crowded"]:
         crowded = measure(chosen.where("crowded").select("check", "crowded").distinct())
         chosen = lookup(chosen.drop("crowded"), crowded, ["check"])
+    # A choice is a segment's number, followed by one bit that says whether it is crowded.
     choice = 2 * F.col("segment") + F.coalesce("crowded", F.lit(False)).cast("long")
     choices = chosen.repartition("owner").groupBy("owner").agg(F.collect_set(choice).alias("choices"))
 
@@ -133,8 +134,11 @@ def _chosen_segments(batches: Iterator[pa.RecordBatch], window: int, gram: int)
         data, offsets = text_bytes(chunk["content"])
         segments = cut_segments(data, offsets, window, gram)
         choices = pc.list_flatten(chunk["choices"]).to_numpy()
-        first_of_row = np.searchsorted(segments.row, owners_of(pc.list_value_length(chunk["choices"]).to_numpy()))
-        chosen, crowded = np.divmod(np.sort(2 * first_of_row + choices), 2)
+        piece = owners_of(pc.list_value_length(chunk["choices"]).to_numpy())
+        bounds = 2 * np.searchsorted(segments.row, np.arange(len(chunk) + 1))
+        # Two pieces whose ``owner`` hashes collide get each other's choices too, which may not exist.
+        choices = choices + bounds[piece]
+        chosen, crowded = np.divmod(np.sort(choices[choices < bounds[piece + 1]]), 2)
         for part in slices(segments.windows[chosen] + window, _SEGMENT_BYTES_AT_A_TIME):
             row, start, windows, fingerprint = (column[chosen[part]] for column in segments)
             span, is_crowded = (offsets[row] + start, windows + window - 1), crowded[part] == 1

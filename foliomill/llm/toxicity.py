@@ -22,10 +22,10 @@ class ToxicityFilter:
     """Learns from ``labels`` (``doc_id, label``), and applies what it learned to ``docs``, which have a ``lang``.
 
     The network is fitted in one process, on a sample of whole labelled texts: at most ``sample_rows``, half of them
-    per label, and at most ``sample_bytes``. One labelled document in ``calibration_folds`` is never sampled. All of
-    those set the thresholds: a language with ``least_examples`` of either label gets the one with the best F1, and
-    any other language, also a null one, ``default_threshold``. Of equally good thresholds, the nearest to the
-    default wins.
+    per label, and at most ``sample_bytes``, of which no text takes over a quarter. One labelled document in
+    ``calibration_folds`` is never sampled. All of those set the thresholds: a language with ``least_examples`` of
+    each label gets the one with the best F1, and any other language, also a null one, ``default_threshold``. Of
+    equally good thresholds, the nearest to the default wins.
 
     A score depends on the text alone; null texts score as empty ones. Without examples of both labels, all texts
     get the same score and none is rejected. See ``settled_labels`` for odd labels.
@@ -53,7 +53,8 @@ class ToxicityFilter:
         clean, toxic = (
             offered.rows.where(F.col("label") == label).orderBy("lot").limit(self.sample_rows // 2) for label in (0, 1)
         )
-        texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= self.sample_bytes)
+        longest = self.sample_bytes // 4
+        texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= longest)
         drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
         drawn = store(drawn.groupBy("lot", "label").agg(F.min("text").alias("text")))
         sizes = drawn.rows.select("lot", F.octet_length("text").alias("bytes")).toArrow().sort_by("lot")
