@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from foliomill.llm.arrays import text_function
 from foliomill.llm.convolution import Network, encode, train
-from foliomill.llm.corpus import key_columns, whole_text, without
+from foliomill.llm.corpus import whole_text
 from foliomill.llm.labels import settled_labels
 from foliomill.operators.joins import lookup, measure
 from foliomill.steps import store
 
 _THRESHOLD_STEPS = 100
+_VERDICT = ["score", "threshold", "rejected"]
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,9 @@ class ToxicityFilter:
 
     A score depends on the text alone; null texts score as empty ones. Without examples of both labels, all texts
     get the same score and none is rejected. See ``settled_labels`` for odd labels.
+
+    Texts are scored and filtered where they are read. They are shuffled only if the calibration labels are too
+    many to broadcast.
     """
 
     labels: DataFrame
@@ -39,12 +43,12 @@ class ToxicityFilter:
     least_examples: int = 20
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, lang, score, threshold, rejected`` for every row, repeated ones too."""
-        return self._verdicts(docs).select("doc_id", "lang", "score", "threshold", "rejected")
+        """Add ``score``, ``threshold`` and ``rejected`` to every row, repeated ones too."""
+        return self._judged(docs.drop(*_VERDICT)).select("row.*", *_VERDICT)
 
     def accepted(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not rejected, unchanged."""
-        return without(docs, store(self._verdicts(docs).where("rejected").select("doc", "variant")).rows)
+        return self._judged(docs).where(~F.col("rejected")).select("row.*")
 
     def fit(self, docs: DataFrame) -> Network:
         """Train on the sample, and correct the output for the share of each label that it left out."""
@@ -69,9 +73,8 @@ class ToxicityFilter:
         network.output_bias += np.diff(np.log((available + 1) / (np.bincount(labels, minlength=2) + 1)))
         return network
 
-    def thresholds(self, scored: DataFrame) -> DataFrame:
-        """``lang, threshold`` for the languages with enough calibration rows among ``doc_id, lang, score``."""
-        examples = scored.join(settled_labels(self.labels).where(self._calibrates()), "doc_id")
+    def thresholds(self, examples: DataFrame) -> DataFrame:
+        """``lang, threshold`` for the languages that have enough rows of ``lang, score, label``."""
         step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
         histogram = examples.groupBy("lang", step).agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
         # A row is rejected at every threshold up to its own step.
@@ -91,14 +94,18 @@ class ToxicityFilter:
     def _calibrates(self) -> Column:
         return F.pmod(F.hash("doc_id"), self.calibration_folds) == 0
 
-    def _verdicts(self, docs: DataFrame) -> DataFrame:
+    def _judged(self, docs: DataFrame) -> DataFrame:
+        """Each whole ``row``, with its verdict."""
         network = self.fit(docs)
-        score = toxicity_score(docs.sparkSession, network, whole_text())
-        scored = store(docs.select(*key_columns(), "doc_id", F.col("lang").cast("string"), score.alias("score"))).rows
-        threshold = F.coalesce("threshold", F.lit(self.default_threshold))
-        rejected = (F.col("score") >= threshold) & F.lit(bool(network.output.any()))
-        judged = lookup(scored, measure(self.thresholds(scored)), ["lang"])
-        return judged.withColumns({"threshold": threshold, "rejected": rejected})
+        score = toxicity_score(docs.sparkSession, network, F.col("row.text").cast("string"))
+        rows = docs.select("doc_id", F.col("lang").cast("string"), F.struct("*").alias("row"))
+        examples = lookup(rows, measure(settled_labels(self.labels).where(self._calibrates())), ["doc_id"], "inner")
+        thresholds = measure(self.thresholds(examples.withColumn("score", score)))
+        return (
+            lookup(rows, thresholds, ["lang"])
+            .withColumns({"score": score, "threshold": F.coalesce("threshold", F.lit(self.default_threshold))})
+            .withColumn("rejected", F.expr("score >= threshold") & F.lit(bool(network.output.any())))
+        )
 
 
 def toxicity_score(spark: SparkSession, network: Network, text: Column) -> Column:

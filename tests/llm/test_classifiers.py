@@ -9,7 +9,7 @@ from foliomill.llm import convolution, toxicity
 from foliomill.llm.quality import score_quality
 from foliomill.llm.text_statistics import text_statistics
 from foliomill.llm.toxicity import ToxicityFilter
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns, words
 
 LABELS = "doc_id long, label int"
@@ -126,6 +126,7 @@ def test_toxic_texts_are_rejected_and_odd_rows_kept(spark):
     taught = frame(spark, list(enumerate(labels.tolist()))[:300] + ODD_LABELS[:3], LABELS)
     accepted = ToxicityFilter(taught).accepted(docs)
     assert accepted.columns == docs.columns
+    assert plan_of(accepted).count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan_of(accepted)
     assert_rows(accepted.select("doc_id", "text"), [row for row in enumerate(texts) if not labels[row[0]]] + ODD_ROWS)
 
 
@@ -149,13 +150,12 @@ def test_the_training_sample_is_bounded_and_does_not_depend_on_partitioning(spar
 def test_each_language_with_enough_examples_gets_its_best_threshold(spark):
     scores = {"high": (0.605, 0.9), "low": (0.01, 0.125), "plain": (0.1, 0.8), "rare": (0.7, 0.9), None: (0.7, 0.9)}
     rows = [(lang, own[n % 2], n % 2) for lang, own in scores.items() for n in range(8 if lang == "rare" else 10)]
-    schema = "doc_id long, lang string, score double, label int"
-    examples = frame(spark, [(number, *row) for number, row in enumerate(rows)], schema)
-    thresholds = ToxicityFilter(examples, calibration_folds=1, least_examples=5).thresholds(examples.drop("label"))
+    examples = frame(spark, rows, "lang string, score double, label int")
+    thresholds = ToxicityFilter(examples, least_examples=5).thresholds(examples)
     assert_rows(thresholds, [("high", 0.61), ("low", 0.12), ("plain", 0.3)])
 
 
 def test_nothing_is_rejected_without_examples(spark):
     untaught = ToxicityFilter(frame(spark, [], LABELS))
-    assert_rows(untaught.verdicts(in_english(documents(spark, [(1, "a")]))), [(1, "en", 0.5, 0.3, False)])
+    assert_rows(untaught.verdicts(in_english(documents(spark, [(1, "a")]))), [(1, "a", "en", 0.5, 0.3, False)])
     assert_rows(untaught.verdicts(in_english(documents(spark, []))), [])
