@@ -52,19 +52,23 @@ class Encoded(NamedTuple):
 
     def take(self, texts: np.ndarray) -> "Encoded":
         sizes = self.bounds[texts + 1] - self.bounds[texts]
-        return Encoded(self.buckets.take(ranges(self.bounds[texts], sizes), axis=1), offsets_of(sizes))
+        words = ranges(self.bounds[texts], sizes)
+        return Encoded(np.stack([row[words] for row in self.buckets]), offsets_of(sizes))
 
 
 def encode(texts: pa.Array) -> Encoded:
-    buckets, sizes = [np.zeros((len(_STEM_BYTES) + 1, 0), np.int32)], [np.zeros(0, np.int64)]
+    # There is room for a word in every second byte. What is not filled takes no memory.
+    buckets = np.empty((len(_STEM_BYTES) + 1, texts.nbytes // 2 + (_SPAN + 1) * len(texts)), np.int32)
+    bounds = np.zeros(len(texts) + 1, np.int64)
     for part in text_slices(texts):
         words = split_words(texts[part], NON_ALPHANUMERIC)
         heads = eight_bytes(words.data)[words.starts]
         stems = [low_bytes(heads, np.minimum(words.lengths, size)) | np.uint64(size << 56) for size in _STEM_BYTES]
-        hashed = (np.stack([words.hashes(), *stems]) * ODD_MULTIPLIER >> 64 - _BUCKET_BITS).astype(np.int32)
-        buckets.append(np.stack([np.insert(row, np.repeat(words.bounds[1:], _SPAN), _PADDING) for row in hashed]))
-        sizes.append(np.diff(words.bounds) + _SPAN)
-    return Encoded(np.concatenate(buckets, axis=1), offsets_of(np.concatenate(sizes)))
+        bounds[part.start : part.stop + 1] = bounds[part.start] + offsets_of(np.diff(words.bounds) + _SPAN)
+        for row, hashes in zip(buckets, [words.hashes(), *stems], strict=True):
+            own = hashes * ODD_MULTIPLIER >> 64 - _BUCKET_BITS
+            row[bounds[part.start] : bounds[part.stop]] = np.insert(own, np.repeat(words.bounds[1:], _SPAN), _PADDING)
+    return Encoded(buckets[:, : bounds[-1]], bounds)
 
 
 @dataclass
