@@ -10,6 +10,7 @@ from foliomill.backends.endpoints import Endpoint, chat_endpoint
 from foliomill.backends.recognizers import TesseractRecognizer, text_layer
 from foliomill.backends.renderers import JpegRenderer, SinglePageRenderer
 from foliomill.functions.names import name_parts
+from foliomill.operators.accuracy import error_rates
 from foliomill.operators.documents import ScanReader, pages_of, split_pages
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.operators.pictures import encode_pictures, recognize_pictures
@@ -23,8 +24,7 @@ from foliomill.sources.datasets import read_dataset, spread
 
 def scanned_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render, recognise and extract every page of the files, then do the same for new and changed deliveries."""
-    reader = ScanReader(JpegRenderer(), TesseractRecognizer(settings.OCR_COMMAND.of(spark)))
-    model = _configured_model(spark)
+    reader, model = _configured_reader(spark), _configured_model(spark)
     table = scratch_table(spark, "pages")
     ingest_documents(without_scheme(pdf_documents(spark, data_dir)), table, reader, model)
     pages = apply_deliveries(without_scheme(read_dataset(spark, data_dir, "pdf_arrivals")), table, reader, model)
@@ -50,12 +50,21 @@ def ocr_page_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return recognize_pictures(spread(read_dataset(spark, data_dir, "page_images")), recognizer)
 
 
+def recognition_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's error rates when its pages without scans are rendered and recognised."""
+    return error_rates(pdf_documents(spark, data_dir), _configured_reader(spark))
+
+
 def recognize_page_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two steps above in turn, on one-page PDF files and their text layers instead of pictures and OCR."""
+    """Splitting and recognition in turn, on one-page PDF files and their text layers instead of pictures and OCR."""
     stored_form = encode_pictures(pages_of(split_pages(pdf_documents(spark, data_dir), SinglePageRenderer())))
     return recognize_pictures(stored_form, text_layer).select(*PAGE_KEY, "status", "content")
 
 
+def _configured_reader(spark: SparkSession) -> ScanReader:
+    return ScanReader(JpegRenderer(), TesseractRecognizer(settings.OCR_COMMAND.of(spark)))
+
+
 def _configured_model(spark: SparkSession) -> Endpoint:
     url = settings.MODEL_URL.of(spark)
     if not url:

@@ -13,6 +13,7 @@ from foliomill.backends.pdf_reader import UnreadableFile
 from foliomill.backends.recognizers import TesseractRecognizer, UnrecognizedPage, text_layer
 from foliomill.backends.renderers import JpegRenderer, SinglePageRenderer
 from foliomill.operators import documents, pictures
+from foliomill.operators.accuracy import error_rates
 from foliomill.plans.ingest import split_listed_files
 from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.files import replacing_file
@@ -101,6 +102,20 @@ def test_a_long_file_is_recognised_by_several_tasks(spark):
     assert outcomes.where("path = 'long'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_error_rates_count_edits_of_characters_and_of_words(spark):
+    def misreading(payload):
+        if text_layer(payload) == "smudged":
+            raise UnrecognizedPage("smudged")
+        return text_layer(payload).replace("m", "rn").replace("very ", "") + "\n\f"
+
+    texts = {"a": ["a very  warm home", "fine"], "b": ["smudged"], "blank": [""], "scan": ["m) Tj <41> Tj (m"]}
+    files = frame(spark, [(path, pdfs.with_texts(*own)) for path, own in texts.items()] + [("bad", b"")], DOCUMENTS)
+    assert_rows(
+        error_rates(files, documents.ScanReader(SinglePageRenderer(), misreading)),
+        [("a", 2, 20, 5, 9 / 20, 3 / 5), ("b", 1, 7, 1, 1, 1), ("blank", 1, 0, 0, None, None)],
+    )
+
+
 def test_pictures_are_told_apart(spark):
     # Made-up JPEG data: a thumbnail of 1 by 1 inside a segment, then a frame header of 640 by 40.
     thumbnail = b"\xff\xe1\x00\x0b\xff\xc0\x00\x0b\x08\x00\x01\x00\x01"
