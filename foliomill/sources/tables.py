@@ -1,8 +1,8 @@
 """Catalog tables that a failing job leaves as they were.
 
 Overwriting a table of plain files destroys the old rows before the new ones exist. So a job's table is a view
-of one of two ordinary tables, ``<name>_a`` and ``<name>_b``: a change overwrites the other one, and then switches
-the view. Formats with transactions of their own need none of this, and are written directly.
+of one of two ordinary tables, ``<name>__version_a`` and ``__version_b``: a change overwrites the other one, and then
+switches the view. Formats with transactions of their own need none of this, and are written directly.
 """
 
 import re
@@ -50,11 +50,12 @@ class StoredTable:
         return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. They may be computed from the table itself.
+        """Make ``rows`` the whole table.
 
         An ordinary table of this name stays one. It is overwritten once all rows have been computed, so only a
         stop during that last copy makes it necessary to run the job again.
         """
+        self._refuse_stream_table()
         if self.format not in _FILE_FORMATS:
             rows.write.saveAsTable(self.name, self.format, "overwrite", overwriteSchema="true")
         elif self._is_ordinary():
@@ -62,17 +63,16 @@ class StoredTable:
             computed.rows.write.saveAsTable(self.name, self.format, "overwrite")
             computed.discard()
         else:
-            spare = next(version for version in self._versions() if version != self._current_version())
-            writer = rows.write.options(path=table_folder(self.spark, spare), **_FILE_OPTIONS)
-            writer.saveAsTable(spare, self.format, "overwrite")
-            self._switch_to(spare)
+            self._switch_to(self._write_version(rows))
         return self.spark.table(self.name)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` in place of the stored rows with their keys, or else with the keys in ``replacing``.
 
-        The change appears whole or not at all. For that, a file format copies the rows that stay.
+        The change appears whole or not at all. For that, a file format copies the rows that stay, and an
+        ordinary table makes way for the view: it is kept, unchanged, as ``<name>__original``.
         """
+        self._refuse_stream_table()
         if not self.exists():
             return self.replace(rows)
         if replacing is None:
@@ -80,7 +80,11 @@ class StoredTable:
         if self.format not in _FILE_FORMATS:
             return self._merge(rows, replacing.select(*key).distinct())
         staying = rows_by_key(self.read(), replacing, key, "left_anti")
-        return self.replace(staying.unionByName(rows, allowMissingColumns=True))
+        version = self._write_version(staying.unionByName(rows, allowMissingColumns=True))
+        if self._is_ordinary():
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}__original")
+        self._switch_to(version)
+        return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` in place. A stop may leave some tasks' rows added, so a rerun must skip what is stored."""
@@ -90,13 +94,23 @@ class StoredTable:
         rows.select(*self.spark.table(target).columns).write.insertInto(target)
         return self.read()
 
+    def _refuse_stream_table(self) -> None:
+        if _written_at(self.spark, self.name, "_spark_metadata"):
+            raise ValueError(f"A stream appends to {self.name}; merge it into another table and change that one.")
+
     def _versions(self) -> list[str]:
-        return [f"{self.name}_a", f"{self.name}_b"]
+        return [f"{self.name}__version_{letter}" for letter in "ab"]
+
+    def _write_version(self, rows: DataFrame) -> str:
+        current = self._current_version()
+        spare = next(version for version in self._versions() if version != current)
+        rows.write.saveAsTable(spare, self.format, "overwrite", path=table_folder(self.spark, spare), **_FILE_OPTIONS)
+        return spare
 
     def _current_version(self) -> str | None:
         """The one that the view shows; without a view, the one that was completed last."""
         if self.spark.catalog.tableExists(self.name):
-            shown = f"{self.name}_{self.spark.catalog.getTable(self.name).description}"
+            shown = f"{self.name}__version_{self.spark.catalog.getTable(self.name).description}"
             return shown if shown in self._versions() else None
         written_at, version = max((_written_at(self.spark, name, "_SUCCESS"), name) for name in self._versions())
         return version if written_at else None

@@ -252,6 +252,8 @@ def test_incremental_runs_read_each_file_once(spark, tmp_path, table, reader):
     assert_rows(quarantined(spark, table), [("empty", "empty"), ("bad", "not_pdf")])
     spark.sql(f"DROP TABLE {table}")
     assert_rows(names_in(read_table(spark, table)), expected)
+    with pytest.raises(ValueError, match="A stream appends"):
+        StoredTable(spark, table).replace(spark.range(1))
 
 
 def test_an_incremental_run_touches_neither_old_files_nor_subfolders(spark, tmp_path, table, monkeypatch, configure):
