@@ -11,7 +11,7 @@ from foliomill.llm.arrays import text_function
 from foliomill.llm.convolution import Network, encode, train
 from foliomill.llm.corpus import whole_text
 from foliomill.llm.labels import settled_labels
-from foliomill.operators.joins import lookup, measure
+from foliomill.operators.joins import Measured, lookup, measure
 from foliomill.steps import store
 
 _THRESHOLD_STEPS = 100
@@ -24,22 +24,22 @@ class ToxicityFilter:
 
     The network is fitted in one process, on a sample of whole labelled texts: at most ``sample_rows``, half of them
     per label, and at most ``sample_bytes``, of which no text takes over a quarter. One labelled document in
-    ``calibration_folds`` is never sampled. All of those set the thresholds: a language with ``least_examples`` of
-    each label gets the one with the best F1, and any other language, also a null one, ``default_threshold``. Of
-    equally good thresholds, the nearest to the default wins.
+    ``spare_one_in`` is never sampled.
 
-    A score depends on the text alone; null texts score as empty ones. Without examples of both labels, all texts
-    get the same score and none is rejected. See ``settled_labels`` for odd labels.
+    All labelled documents outside the sample set the thresholds. A language with ``least_examples`` of each label
+    gets the one with the best F1, and any other language, also a null one, ``default_threshold``. Of equally good
+    thresholds, the nearest to the default wins.
 
-    Texts are scored and filtered where they are read. They are shuffled only if the calibration labels are too
-    many to broadcast.
+    A score depends on the text alone; null texts score as empty ones. Without examples of both labels, all texts
+    get the same score and none is rejected. See ``settled_labels`` for odd labels. Texts are scored and filtered
+    where they are read, without a shuffle.
     """
 
     labels: DataFrame
     default_threshold: float = 0.3
     sample_rows: int = 12_000
     sample_bytes: int = 32 << 20
-    calibration_folds: int = 10
+    spare_one_in: int = 10
     least_examples: int = 20
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
@@ -50,64 +50,76 @@ class ToxicityFilter:
         """The rows of ``docs`` that are not rejected, unchanged."""
         return self._judged(docs).where(~F.col("rejected")).select("row.*")
 
-    def fit(self, docs: DataFrame) -> Network:
-        """Train on the sample, and correct the output for the share of each label that it left out."""
-        offered = settled_labels(self.labels).where(~self._calibrates()).join(docs.select("doc_id"), "doc_id", "semi")
-        offered = store(offered.withColumn("lot", F.xxhash64("doc_id")), toxic=F.count_if(F.col("label") == 1))
-        clean, toxic = (
-            offered.rows.where(F.col("label") == label).orderBy("lot").limit(self.sample_rows // 2) for label in (0, 1)
-        )
-        longest = self.sample_bytes // 4
+    def sample(self, docs: DataFrame, labelled: DataFrame) -> pa.Table:
+        """Draw ``doc_id, label, text`` rows by the hash of their id, so that partitioning does not matter."""
+        lot = F.xxhash64("doc_id")
+        offered = labelled.where(F.pmod(F.hash("doc_id"), self.spare_one_in) != 0)
+        per_label, longest = self.sample_rows // 2, self.sample_bytes // 4
+        clean, toxic = (offered.where(F.col("label") == label).orderBy(lot).limit(per_label) for label in (0, 1))
         texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= longest)
         drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
-        drawn = store(drawn.groupBy("lot", "label").agg(F.min("text").alias("text")))
-        sizes = drawn.rows.select("lot", F.octet_length("text").alias("bytes")).toArrow().sort_by("lot")
+        drawn = store(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+        sizes = drawn.rows.select(lot.alias("lot"), F.octet_length("text").alias("bytes")).toArrow().sort_by("lot")
         lots = sizes["lot"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= self.sample_bytes]
-        sample = drawn.rows.where(F.col("lot") <= int(lots.max(initial=-(2**63)))).toArrow().sort_by("lot")
-        offered.discard()
+        sample = drawn.rows.where(lot <= int(lots.max(initial=-(2**63)))).toArrow()
         drawn.discard()
-
-        labels = sample["label"].to_numpy().astype(np.int64)
-        network = train(encode(sample["text"].combine_chunks()), labels)
-        available = np.array([offered.count - offered.summary["toxic"], offered.summary["toxic"]])
-        network.output_bias += np.diff(np.log((available + 1) / (np.bincount(labels, minlength=2) + 1)))
-        return network
+        return sample.sort_by("doc_id")
 
     def thresholds(self, examples: DataFrame) -> DataFrame:
-        """``lang, threshold`` for the languages that have enough rows of ``lang, score, label``."""
+        """``lang, threshold`` for the languages that have enough rows of ``lang, score, label, weight``."""
         step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1)).alias("step")
-        histogram = examples.groupBy("lang", step).agg(F.sum("label").alias("toxic"), F.count("*").alias("rows"))
-        # A row is rejected at every threshold up to its own step.
-        tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
+        histogram = examples.where("lang IS NOT NULL").groupBy("lang", step, "label", "weight").count()
+        # Decimal sums do not depend on the order of the rows, so equally good thresholds tie exactly.
+        weighed = histogram.withColumn("mass", F.expr("CAST(count * weight AS decimal(24, 4))"))
+        tried = weighed.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
         outcomes = tried.groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold")).agg(
-            F.expr("try_divide(2 * sum(if(step >= cut, toxic, 0)), sum(if(step >= cut, rows, 0)) + sum(toxic)) AS f1"),
-            F.expr("least(sum(toxic), sum(rows - toxic)) AS examples"),
+            F.expr("double(sum(IF(step >= cut, label * mass, 0))) AS caught"),
+            F.expr("double(sum(IF(step >= cut, mass, 0)) + sum(label * mass)) AS rejected_plus_toxic"),
+            F.expr("least(sum(label * count), sum((1 - label) * count)) AS examples"),
         )
-        best_first = [F.desc("f1"), F.abs(F.col("threshold") - self.default_threshold), "threshold"]
+        f1 = F.expr("try_divide(2 * caught, rejected_plus_toxic)")
+        best_first = [f1.desc(), F.abs(F.col("threshold") - self.default_threshold), "threshold"]
         return (
-            outcomes.where(F.col("lang").isNotNull() & (F.col("examples") >= self.least_examples))
+            outcomes.where(F.col("examples") >= self.least_examples)
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*best_first)))
             .where("place = 1")
             .select("lang", "threshold")
         )
 
-    def _calibrates(self) -> Column:
-        return F.pmod(F.hash("doc_id"), self.calibration_folds) == 0
-
     def _judged(self, docs: DataFrame) -> DataFrame:
         """Each whole ``row``, with its verdict."""
-        network = self.fit(docs)
-        score = toxicity_score(docs.sparkSession, network, F.col("row.text").cast("string"))
+        present = settled_labels(self.labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+        labelled = store(present, toxic=F.count_if(F.col("label") == 1))
+        sample = self.sample(docs, labelled.rows)
+        labels = sample["label"].to_numpy().astype(np.int64)
+        network = train(encode(sample["text"].combine_chunks()), labels)
+
+        # The sample has its own mix of labels, and so has the rest. Both are weighted back to the true one.
+        total = np.array([labelled.count - labelled.summary["toxic"], labelled.summary["toxic"]])
+        sampled = np.bincount(labels, minlength=2)
+        network.output_bias += np.diff(np.log((total + 1) / (sampled + 1)))
+        weight = F.lit((total / np.maximum(total - sampled, 1)).tolist())[F.col("label")]
+        fitted_on = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["doc_id"])))
+        rest = measure(labelled.rows.join(fitted_on, "doc_id", "left_anti"))
+        labelled.discard()
+
+        score = toxicity_score(docs.sparkSession, network, F.col("row.text").cast("string")).alias("score")
         rows = docs.select("doc_id", F.col("lang").cast("string"), F.struct("*").alias("row"))
-        examples = lookup(rows, measure(settled_labels(self.labels).where(self._calibrates())), ["doc_id"], "inner")
-        thresholds = measure(self.thresholds(examples.withColumn("score", score)))
+        thresholds = measure(self.thresholds(_scored_examples(rows, score, rest).withColumn("weight", weight)))
         return (
             lookup(rows, thresholds, ["lang"])
-            .withColumns({"score": score, "threshold": F.coalesce("threshold", F.lit(self.default_threshold))})
+            .select("row", score, F.coalesce("threshold", F.lit(self.default_threshold)).alias("threshold"))
             .withColumn("rejected", F.expr("score >= threshold") & F.lit(bool(network.output.any())))
         )
 
 
+def _scored_examples(rows: DataFrame, score: Column, labels: Measured) -> DataFrame:
+    """Few labels pick the texts to score. Many are joined to the scores of all, which spares shuffling the texts."""
+    if labels.is_small:
+        return rows.join(labels.join_side(), "doc_id").select("lang", score, "label")
+    return rows.select("doc_id", "lang", score).join(labels.join_side(), "doc_id")
+
+
 def toxicity_score(spark: SparkSession, network: Network, text: Column) -> Column:
     """The probability of label 1. The network is broadcast; it takes 17 MB, whatever it was trained on."""
     shared = spark.sparkContext.broadcast(network)

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foliomill.llm import convolution, toxicity
+from foliomill.llm import convolution
 from foliomill.llm.quality import score_quality
 from foliomill.llm.text_statistics import text_statistics
 from foliomill.llm.toxicity import ToxicityFilter
+from foliomill.settings import BROADCAST_BYTES
 from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashing_columns, words
 
@@ -130,19 +131,24 @@ def test_toxic_texts_are_rejected_and_odd_rows_kept(spark):
     assert_rows(accepted.select("doc_id", "text"), [row for row in enumerate(texts) if not labels[row[0]]] + ODD_ROWS)
 
 
-def test_the_training_sample_is_bounded_and_does_not_depend_on_partitioning(spark, monkeypatch):
-    texts, labels = toxic_examples(200)
-    samples = []
+def test_thresholds_are_calibrated_on_the_labels_outside_the_sample(spark, configure):
+    texts, labels = toxic_examples(400)
+    docs, taught = in_english(documents(spark, enumerate(texts))), frame(spark, enumerate(labels.tolist()), LABELS)
+    cautious = ToxicityFilter(taught, default_threshold=0, sample_rows=100)
+    verdicts = cautious.verdicts(docs).select("doc_id", "rejected", "threshold")
+    assert_rows(verdicts.drop("threshold"), enumerate(labels == 1))
+    expected = rows_of(verdicts)
+    configure({BROADCAST_BYTES.name: -1})
+    assert_rows(cautious.verdicts(docs).select(verdicts.columns), expected)
 
-    def recording(sample):
-        samples.append(sample.to_pylist())
-        return convolution.encode(sample)
 
-    monkeypatch.setattr(toxicity, "encode", recording)
-    taught = frame(spark, list(enumerate(labels.tolist())) + ODD_LABELS, LABELS)
+def test_the_training_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
+    texts, labels = toxic_examples(200)
+    taught, samples = frame(spark, enumerate(labels.tolist()), LABELS), []
     for partitions, sample_bytes in ((1, 1 << 20), (4, 1 << 20), (4, 9000)):
-        docs = documents(spark, [*enumerate(texts), *ODD_ROWS], partitions)
-        ToxicityFilter(taught, sample_rows=30, sample_bytes=sample_bytes).fit(docs)
+        docs = documents(spark, [*enumerate(texts)] * 2, partitions)
+        sample = ToxicityFilter(taught, sample_rows=30, sample_bytes=sample_bytes).sample(docs, taught)
+        samples.append(sample["text"].to_pylist())
     assert samples[0] == samples[1] and len(samples[0]) == 30
     assert 5000 < len("".join(samples[2]).encode()) <= 9000 and set(samples[2]) < set(samples[0])
 
@@ -151,7 +157,7 @@ def test_each_language_with_enough_examples_gets_its_best_threshold(spark):
     scores = {"high": (0.605, 0.9), "low": (0.01, 0.125), "plain": (0.1, 0.8), "rare": (0.7, 0.9), None: (0.7, 0.9)}
     rows = [(lang, own[n % 2], n % 2) for lang, own in scores.items() for n in range(8 if lang == "rare" else 10)]
     examples = frame(spark, rows, "lang string, score double, label int")
-    thresholds = ToxicityFilter(examples, least_examples=5).thresholds(examples)
+    thresholds = ToxicityFilter(examples, least_examples=5).thresholds(examples.withColumn("weight", F.lit(1 / 3)))
     assert_rows(thresholds, [("high", 0.61), ("low", 0.12), ("plain", 0.3)])
 
 
