@@ -3,8 +3,12 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the Parquet datasets ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns of ``docs``. Odd rows fare as the operators
 describe; in particular, null and empty texts pass the filters and are packed as one end token.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from foliomill.llm.packing import cut_into_pieces, pack
 from foliomill.llm.queries import END_ID, SEQUENCE_TOKENS, TOKENIZER_FILE, toxicity_labels
 from foliomill.llm.tokenizing import Vocabulary
 from foliomill.llm.toxicity import ToxicityFilter
+from foliomill.session import build_session
 from foliomill.shipping import ship_package
 from foliomill.sources.datasets import read_dataset, spread
 from foliomill.steps import store
@@ -76,3 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _prepared(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     return spread(docs)
+
+
+if __name__ == "__main__":
+    data_folder, output_folder = sys.argv[1:]
+    run(build_session(), data_folder).write.parquet(output_folder)
