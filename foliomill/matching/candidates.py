@@ -79,9 +79,10 @@ def are_dense(labels: LabelSet, criteria: Criteria) -> bool:
 def _signers(criteria: Criteria, labels: int, shortest: int) -> list[Signer]:
     """Masks cost time in proportion to the labels, and save it in proportion to their square.
 
+    Chance meetings fall a little faster than masks grow, so this power of the labels keeps both in balance.
     Their number decides which matches below ``certain_from`` are found, so with that it must not follow the input.
     """
-    budget = min(max(int(labels**0.5 / 4), _FEWEST_MASKS), _MOST_MASKS)
+    budget = min(max(int(labels**0.45 / 3), _FEWEST_MASKS), _MOST_MASKS)
     budget = _MASKS_IF_UNCERTAIN if criteria.certain_from else budget
     return [Signer(criteria, for_host, budget, shortest) for for_host in (False, True)]
 
