@@ -43,12 +43,6 @@ def attach(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], dict
     return joined.withColumns(derive(F.col(found))).drop(key, found)
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not among ``keys``."""
-    joined, key, _ = _joined(docs, keys.select(*KEY), "left_anti")
-    return joined.drop(key)
-
-
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of ``keys``."""
     joined, key, _ = _joined(docs, keys.select(*KEY), "left_semi")
@@ -69,6 +63,7 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _joined(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str, str]:
+    """Findings grow with the corpus, so they are never broadcast."""
     key, found = (f"_{uuid.uuid4().hex}" for _ in range(2))
     packed = findings.select(F.struct(*KEY).alias(key), F.struct("*").alias(found))
-    return docs.withColumn(key, F.struct(*key_columns())).join(packed, key, how), key, found
+    return docs.withColumn(key, F.struct(*key_columns())).join(packed.hint("merge"), key, how), key, found

@@ -29,14 +29,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     lines = store(keyed(docs).select(*KEY, _lines(F.col("text")).alias("lines")))
     selected = lines.rows.select(*KEY, F.inline(_fingerprints(F.col("lines"), min_lines, min_chars)))
     shared = _repeated(selected, "fingerprint")
-    seeds = join_groups(selected, shared.rows.select("fingerprint"), ["fingerprint"], shared.summary["largest"])
+    seeds = _among(selected, shared, "fingerprint")
 
     runs = store(seeds.select(*KEY, F.inline(_extensions(min_lines, min_chars))))
     position = F.struct(*KEY, F.col("numbers")[0].alias("number"))
     earliest = _repeated(runs.rows, "run", F.min(position).alias("earliest"))
-    later = join_groups(runs.rows, earliest.rows, ["run"], earliest.summary["largest"]).where(
-        position > F.col("earliest")
-    )
+    later = _among(runs.rows, earliest, "run").where(position > F.col("earliest"))
     numbers = later.select(*KEY, F.explode("numbers").alias("number"))
     doomed = store(numbers.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")))
     for step in (lines, shared, runs, earliest):
@@ -109,6 +107,10 @@ def _repeated(rows: DataFrame, key: str, *aggregates: Column) -> Step:
     return store(counted.where("copies > 1"), largest=F.max("copies"))
 
 
+def _among(rows: DataFrame, repeated: Step, key: str) -> DataFrame:
+    return join_groups(rows, repeated.rows.hint("merge"), [key], repeated.summary["largest"])
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
