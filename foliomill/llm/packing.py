@@ -17,6 +17,7 @@ from foliomill.llm.tokenizing import Vocabulary
 from foliomill.steps import store
 
 _ID_BYTES = 4
+_LEAST_PARTS = 1000
 _BYTES_PER_CHUNK = 2 << 20
 
 
@@ -52,8 +53,9 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 100_000) -> Da
 
     The result is that of one sequential best-fit-decreasing pass over all pieces: it is planned on their
     histogram of lengths, and each piece finds its place from its rank. Sequences are numbered from 0 and have
-    no gaps. Pieces of one length are ranked in parts of about ``pieces_per_task``, in an order that scatters
-    neighbouring documents and does not depend on partitioning. A length outside 1 to ``capacity`` is an error.
+    no gaps. Pieces of one length are ranked in parts of about ``pieces_per_task`` at most, in an order that
+    scatters neighbouring documents and does not depend on partitioning.
+    A length outside 1 to ``capacity`` is an error.
     """
     length = F.col("length").cast("long")
     misfits = F.count_if(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
@@ -98,7 +100,8 @@ def assemble(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
 def _ranked(pieces: DataFrame, histogram: np.ndarray, pieces_per_task: int) -> DataFrame:
     """Number the pieces from 0: by falling ``length``, then by a part chosen by ``lot``, then by ``lot``."""
     longer = histogram.sum() - np.cumsum(histogram)
-    dealt = pieces.withColumn("part", F.pmod("lot", _by_length(histogram // pieces_per_task + 1)))
+    part_size = min(histogram.sum() // _LEAST_PARTS + 1, pieces_per_task)
+    dealt = pieces.withColumn("part", F.pmod("lot", _by_length(histogram // part_size + 1)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     sizes = dealt.groupBy("length", "part").count()
     firsts = store(sizes.select("length", "part", (_by_length(longer) + so_far).alias("first"))).rows
@@ -107,4 +110,5 @@ def _ranked(pieces: DataFrame, histogram: np.ndarray, pieces_per_task: int) -> D
 
 
 def _by_length(numbers: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[int(length)]")
+    """Look up each row's ``length``. As one string, the list reaches Spark far faster than number by number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")[F.col("length").cast("int")]
