@@ -1,7 +1,7 @@
 """Prepare text for training language models: filter, deduplicate, decontaminate, count and pack it.
 
-Operators take ``docs``, a table with a whole-number ``doc_id`` and a string ``text``. Unless an operator says
-otherwise, odd input has these results:
+Operators take ``docs``, a table with a whole-number ``doc_id`` and a string ``text``. Most read it more than once,
+so it should be stored. Unless an operator says otherwise, odd input has these results:
 
 - A null text counts as the empty text. Texts of any length are processed whole.
 - Documents are ordered by ``doc_id``, null last, and texts that share an id by their hash.
