@@ -18,11 +18,12 @@ class TokenCountCache(DigestTable):
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder, "n_tokens long", buckets)
 
-    def count_tokens(self, docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def count_tokens(self, docs: DataFrame, vocabulary: Vocabulary, waves: int = 2) -> DataFrame:
         """Return ``doc_id, n_bytes, n_tokens`` for every row, repeated ones too. A null text has none of either.
 
         Only one document of each text that the cache lacks is encoded, and its count is appended to the cache.
-        If there is none, the texts are read once and never shuffled.
+        That happens in ``waves``: each reads the texts again, but shuffles only its share, and is kept if a later
+        one fails. Few misses are broadcast instead, and without any the texts are read only once.
         """
         text = whole_text()
         digest = F.unhex(F.sha2(F.concat(F.lit(vocabulary.version), F.sha2(vocabulary.normalised(text), 256)), 256))
@@ -33,9 +34,13 @@ class TokenCountCache(DigestTable):
         contents = store(grouped, largest=F.max("rows"))
 
         misses = store(self.missing(contents.rows).select("digest", "first.*"))
-        if misses.count:
-            count = text_function(lambda texts: pa.array(np.diff(vocabulary.encode(texts)[1])), "long")
-            self.append(keyed(docs).join(misses.rows, KEY).select("digest", count("text").alias("n_tokens")).distinct())
+        count = text_function(lambda texts: pa.array(np.diff(vocabulary.encode(texts)[1])), "long")
+        for wave in range(waves if misses.count else 0):
+            in_wave = F.pmod("variant", waves) == wave
+            missed = keyed(docs).where(in_wave).join(misses.rows.where(in_wave), KEY)
+            encoded = store(missed.select("digest", count("text").alias("n_tokens")))
+            self.append(encoded.rows.distinct())
+            encoded.discard()
         counts = store(self.joined(contents.rows.select("digest")))
         misses.discard()
         contents.discard()
