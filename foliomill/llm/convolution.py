@@ -41,7 +41,7 @@ _TEXTS_PER_STEP = 32
 _LEAST_STEPS = 300
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.05
-_PRIOR_TEXTS = 10
+_PRIOR_TEXTS = 30
 
 
 class Encoded(NamedTuple):
