@@ -46,6 +46,7 @@ def test_the_extractor_finds_unseen_names_by_their_surroundings(spark, tmp_path,
     train_extractor(pages, str(tmp_path / "model"))
     cases = {
         "A copy went to Bo Lind. The tenant called Zoë\r\nO'Hara signed.": ("Zoë", "O'Hara"),
+        "A copy went to Bo Lind. " * 20_000 + "The tenant called Ada Byron signed.": ("Ada", "Byron"),
         "The rest is blank.": None,
         "": None,
         None: None,
