@@ -18,6 +18,10 @@ from foliomill.operators.joins import tiled_join
 from foliomill.settings import LOOKUP_TILE_ROWS, PAIR_TILE_ROWS, Setting
 from foliomill.steps import Step, store
 
+# A round of pivots costs about as much per posting as this many meetings do in the join.
+_MEETINGS_PER_POSTING = 512
+_PIVOT_CLASSES = 4
+
 
 class JaccardJoin:
     """The documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
@@ -49,7 +53,7 @@ class JaccardJoin:
         members = _grouped(self._members.rows.withColumn("component", F.lit(0)))
         groups = _groups(members)
         postings = self._postings(groups.rows, "all_set", "any_set")
-        pairs = self._group_pairs(postings, postings, F.expr("a.group <= b.group"))
+        pairs = self._group_pairs(postings, postings, F.lit(True))
         each_once = F.expr("a.group != b.group OR a.node < b.node")
         return self._verified(self._member_pairs(pairs, members, each_once)).select(
             id_of(F.least("a.first", "b.first")["doc"]).alias("doc_id"),
@@ -61,7 +65,7 @@ class JaccardJoin:
         """For every row, its ``doc_id`` and the ``set_id``: the first document with the same shingles."""
         return self._led_by(self._sets.rows).select(_id("doc", "doc_id"), _id("first.doc", "set_id"))
 
-    def components(self, meetings_per_posting: int = 32) -> DataFrame:
+    def components(self, meetings_per_posting: int = _MEETINGS_PER_POSTING) -> DataFrame:
         """For every row: ``doc_id, n_shingles`` and ``component_id``, the first document that links lead to.
 
         Pairs that are already connected are not compared; see ``_connect`` for ``meetings_per_posting``.
@@ -70,7 +74,7 @@ class JaccardJoin:
             _id("doc", "doc_id"), F.col("size").alias("n_shingles"), _id("first.doc", "component_id")
         )
 
-    def deduplicated(self, meetings_per_posting: int = 32) -> DataFrame:
+    def deduplicated(self, meetings_per_posting: int = _MEETINGS_PER_POSTING) -> DataFrame:
         """The first document of each component, with all its columns. Of a repeated row, one stays."""
         led = self._led_by(self._leaders(meetings_per_posting))
         return one_row_each(self._docs, store(led.where(F.struct(*KEY) == F.col("first")).select(*KEY)).rows)
@@ -93,8 +97,8 @@ class JaccardJoin:
         """Label linked sets as ``node, component`` without listing all pairs of a family of near copies.
 
         Each set is first compared with one pivot per prefix shingle, which connects most families. That is
-        repeated with other pivots while it pays and more than ``meetings_per_posting`` remain. Then all pairs
-        that are still in different components are joined, so the number of rounds never changes the result.
+        repeated with other pivots as long as a round spares, and leaves, more than ``meetings_per_posting``. Then
+        all pairs that are still in different components are joined, so the rounds never change the result.
         """
         members = _grouped(self._members.rows.withColumn("component", F.lit(0)))
         links = self._stored_links(self._pivot_pairs(self._postings(_groups(members).rows), members, 0)).rows
@@ -108,14 +112,17 @@ class JaccardJoin:
                 return components
             largest, meetings = contested.summary["largest"], contested.summary["meetings"]
             postings = join_groups(self._postings(groups.rows), contested.rows, ["shingle"], largest)
-            if meetings <= meetings_per_posting * contested.summary["postings"] or 2 * meetings > meetings_before:
+            postings = postings.where(self._suffices(F.col("remaining"), "size + smallest"))
+            if min(meetings, meetings_before - meetings) <= meetings_per_posting * contested.summary["postings"]:
                 break
             links = links.union(self._stored_links(self._pivot_pairs(postings, members, attempt)).rows)
             meetings_before = meetings
 
+        # A shingle's main component has a lane of its own, in which only the other components look.
         postings = postings.join(groups.rows.select("leader", "all_set", "any_set"), "leader")
-        apart = F.expr("b.component = b.main OR a.component < b.component")
-        pairs = self._group_pairs(postings.where("component != main"), postings, apart)
+        smaller = postings.withColumn("lane", F.expr("component = main"))
+        larger = postings.withColumn("lane", F.expr("explode(IF(component = main, array(false), array(false, true)))"))
+        pairs = self._group_pairs(smaller, larger, F.expr("a.component != b.component"), "lane")
         last = self._stored_links(self._member_pairs(pairs, members, F.lit(True)))
         return connected_components(links.union(last.rows)) if last.count else components
 
@@ -144,16 +151,21 @@ class JaccardJoin:
         return F.expr(f"(size * {above} + {below - 1}) DIV {below}")
 
     def _postings(self, groups: DataFrame, *more: str) -> DataFrame:
-        """One row per group and prefix ``shingle``, with the number of shingles ``remaining`` from that one on."""
+        """One row per group and prefix ``shingle``, with the number of shingles ``remaining`` from that one on.
+
+        At the first shingle that two similar sets share, the smaller one has enough left to be ``indexed``.
+        """
         shared = (F.size("prefix") + self._least_overlap() - 1).alias("shared")
         columns = ["group", "leader", "component", "members", "size", *more]
         listed = groups.select(*columns, shared, "prefix").select("*", F.posexplode("prefix").alias("place", "shingle"))
-        return listed.select("shingle", *columns, "shared", F.expr("shared - place AS remaining"))
+        remaining = F.expr("shared - place")
+        indexed = self._suffices(remaining, "2 * size").alias("indexed")
+        return listed.select("shingle", *columns, "shared", remaining.alias("remaining"), indexed)
 
-    def _suffices(self, overlap: Column) -> Column:
-        """Whether sets ``a`` and ``b`` are similar if they have ``overlap`` shingles in common."""
+    def _suffices(self, overlap: Column, sizes: str = "a.size + b.size") -> Column:
+        """Whether two sets of these summed ``sizes`` are similar if they have ``overlap`` shingles in common."""
         above, below = self._threshold.as_integer_ratio()
-        return overlap * (above + below) >= (F.col("a.size") + F.col("b.size")) * above
+        return overlap * (above + below) >= F.expr(sizes) * above
 
     def _may_differ_in(self, bits: str) -> Column:
         """Whether ``a`` and ``b`` can be similar although each of ``bits`` stands for a shingle of just one."""
@@ -161,12 +173,15 @@ class JaccardJoin:
         return self._suffices(F.expr(f"(a.size + b.size - ({differing})) DIV 2"))
 
     def _pivot_pairs(self, postings: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
-        """Pair members with a pivot of each prefix shingle: at first the set with the least of its own, later any."""
-        own = F.lit(0) if attempt else F.expr("1 - shared / size")
-        lot = F.struct(own.alias("own"), F.xxhash64("leader", F.lit(attempt)).alias("lot"))
-        pivot = F.min_by(F.struct("leader", "component", "size", "remaining"), lot)
+        """Pair members with a pivot of each prefix shingle.
+
+        At first that is the set with the least of its own. Later it is drawn by lot, in several classes of shingles.
+        """
+        drawn = F.xxhash64("leader", F.lit(attempt), F.pmod("shingle", _PIVOT_CLASSES))
+        lot = drawn if attempt else F.struct(F.expr("1 - shared / size AS own"), "leader")
+        pivot = F.min_by(F.struct("leader", "component", "size", "remaining"), F.when(F.col("indexed"), lot))
         pivots = postings.groupBy("shingle").agg(pivot.alias("b"), F.sum("members").alias("sets"))
-        pivots = store(pivots.where("sets > 1"), largest=F.max("sets"))
+        pivots = store(pivots.where("sets > 1 AND b IS NOT NULL"), largest=F.max("sets"))
         met = postings.select("shingle", F.struct("group", "component", "size", "remaining").alias("a"))
         pairs = (
             join_groups(met, pivots.rows, ["shingle"], pivots.summary["largest"])
@@ -177,12 +192,15 @@ class JaccardJoin:
         expanded = self._join(pairs.distinct(), members.select("group", "node"), "group", PAIR_TILE_ROWS)
         return expanded.where("node != other").select("node", "other")
 
-    def _group_pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-        """The ``group, other_group`` pairs that share a prefix shingle and pass all filters."""
-        a = left.selectExpr("shingle", "leader", "struct(*) AS a")
-        b = right.selectExpr("shingle", "leader AS other_leader", "struct(*) AS b")
+    def _group_pairs(self, smaller: DataFrame, larger: DataFrame, wanted: Column, *on: str) -> DataFrame:
+        """The ``group, other_group`` pairs that share a prefix shingle and pass all filters, the smaller first."""
+        key = F.xxhash64("shingle", *on).alias("key")
+        posting = F.struct("size", "group", "component", "remaining", "all_set", "any_set")
+        a = smaller.where("indexed").select(key, "leader", posting.alias("a"))
+        b = larger.select(key, F.col("leader").alias("other_leader"), posting.alias("b"))
         return (
-            self._join(a, b, "shingle", PAIR_TILE_ROWS)
+            self._join(a, b, "key", PAIR_TILE_ROWS)
+            .where("a.size < b.size OR a.size = b.size AND a.group <= b.group")
             .where(wanted & self._suffices(F.least("a.remaining", "b.remaining")))
             .where(self._may_differ_in("a.all_set[{0}] & ~b.any_set[{0}] | b.all_set[{0}] & ~a.any_set[{0}]"))
             .select("a.group", F.col("b.group").alias("other_group"))
@@ -239,14 +257,17 @@ def _groups(members: DataFrame) -> Step:
 
 
 def _contested_shingles(postings: DataFrame) -> Step:
-    """The prefix shingles of several components, each with its ``main`` one, and how many pairs meet on them."""
-    sets = F.sum("members").cast("double").alias("sets")
-    by_component = postings.groupBy("shingle", "component").agg(sets)
+    """The prefix shingles on which components meet, each with its ``main`` one and its ``smallest`` indexed size."""
+    by_component = postings.groupBy("shingle", "component").agg(
+        F.expr("double(sum(members)) AS sets"),
+        F.expr("sum(IF(indexed, members, 0)) AS indexed"),
+        F.expr("min(IF(indexed, size, NULL)) AS smallest"),
+    )
     shingles = by_component.groupBy("shingle").agg(
         F.max(F.struct("sets", "component"))["component"].alias("main"),
+        F.min("smallest").alias("smallest"),
         F.sum("sets").alias("sets"),
-        F.expr("(pow(sum(sets), 2) - sum(sets * sets)) / 2").alias("meetings"),
-        F.count("*").alias("components"),
+        F.expr("sum(indexed) * sum(sets) - sum(indexed * sets) AS meetings"),
+        F.expr("count(*) > 1 AND sum(indexed) > 0 AS contested"),
     )
-    contested = shingles.where("components > 1").drop("components")
-    return store(contested, largest=F.max("sets"), postings=F.sum("sets"), meetings=F.sum("meetings"))
+    return store(shingles.where("contested"), largest=F.max("sets"), postings=F.sum("sets"), meetings=F.sum("meetings"))
