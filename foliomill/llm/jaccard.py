@@ -42,6 +42,7 @@ class JaccardJoin:
         same = [F.first(name).alias(name) for name in ("size", "parity", "shingles")]
         sets = self._described.rows.where("digest IS NOT NULL").groupBy("digest")
         sets = sets.agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"), *same)
+        sets = sets.where("copies > 1 OR size(shingles) > 0")
         self._sets = store(sets.withColumn("node", F.monotonically_increasing_id()), largest=F.max("copies"))
         self._members = self._prefixes()
 
@@ -82,9 +83,10 @@ class JaccardJoin:
     def _led_by(self, leaders: DataFrame) -> DataFrame:
         """Each row's key and ``size``, with the ``first`` key that ``leaders`` has for its digest, or its own."""
         rows = self._described.rows.select(*KEY, "size", "digest")
-        alone = rows.where("digest IS NULL").withColumn("first", F.struct(*KEY))
-        others, largest = rows.where("digest IS NOT NULL"), self._sets.summary["largest"]
-        return alone.unionByName(join_groups(others, leaders.select("digest", "first"), ["digest"], largest))
+        worded, largest = rows.where("digest IS NOT NULL"), self._sets.summary["largest"]
+        led = join_groups(worded, leaders.select("digest", "first"), ["digest"], largest, "left")
+        everyone = led.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
+        return everyone.withColumn("first", F.coalesce("first", F.struct(*KEY)))
 
     def _leaders(self, meetings_per_posting: int) -> DataFrame:
         """Each set's ``digest``, with the ``first`` document of its component."""

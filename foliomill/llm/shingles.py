@@ -21,7 +21,7 @@ from foliomill.llm.arrays import (
     sort_each,
     split_words,
 )
-from foliomill.llm.corpus import KEY, keyed
+from foliomill.llm.corpus import KEY, join_groups, keyed
 from foliomill.llm.parcels import PARCELS, bucket_count, bucket_of, parcels, per_bucket
 from foliomill.steps import Step, store
 
@@ -50,14 +50,18 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def describe_sets(docs: DataFrame, size: int, threshold: Fraction) -> Step:
-    """Store each row's key and set ``size`` and, if it may resemble another, ``digest, parity, shingles``.
+    """Store each row's key, its set's ``size`` and ``digest``, and if need be its ``parity`` and ``shingles``.
 
-    A document resembles none if more than ``1 - threshold`` of its shingles occur nowhere else. That holds for
-    most, and a fixed share of all possible shingles is enough to prove it, so their sets are never stored.
-    ``parity`` tells for each of 512 classes of shingles whether the set has an odd number of them.
+    A text resembles no other if more than ``1 - threshold`` of its shingles occur only in it and its exact copies.
+    That holds for most, and a fixed share of all possible shingles is enough to prove it, so their sets are
+    never stored. ``parity`` tells for each of 512 classes of shingles whether the set has an odd number of them.
     """
-    texts = keyed(docs).withColumn("owner", F.xxhash64(*KEY))
-    unshared = store(_unshared_counts(texts, size, min(float(1 - threshold) * _SCREEN_MARGIN, 1.0)))
+    texts = keyed(docs)
+    sizes = texts.groupBy("variant").agg(F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes"))
+    most_copies, total_bytes = sizes.agg(F.max("copies"), F.sum("bytes")).first()
+    share = min(float(1 - threshold) * _SCREEN_MARGIN, 1.0)
+    buckets = bucket_count(docs.sparkSession, share * (total_bytes or 0) / _BYTES_PER_WORD)
+    unshared = store(_unshared_counts(texts, size, share, buckets))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -65,8 +69,8 @@ def describe_sets(docs: DataFrame, size: int, threshold: Fraction) -> Step:
             sizes = np.diff(offsets)
             shared = sizes - chunk["unshared"].fill_null(0).to_numpy()
             ruled_out = (sizes == 0) | (shared * threshold.denominator < sizes * threshold.numerator)
-            shingles, offsets = shingles[np.repeat(~ruled_out, sizes)], offsets_of(sizes * ~ruled_out)
             digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in np.split(shingles, offsets[1:-1])]
+            shingles, offsets = shingles[np.repeat(~ruled_out, sizes)], offsets_of(sizes * ~ruled_out)
             parity = _parity(shingles, sizes[~ruled_out])
             yield pa.record_batch(
                 {
@@ -79,7 +83,7 @@ def describe_sets(docs: DataFrame, size: int, threshold: Fraction) -> Step:
             )
 
     schema = "doc long, variant long, size long, digest binary, parity array<long>, shingles array<long>"
-    described = store(texts.join(unshared.rows, "owner", "left").mapInArrow(describe, schema))
+    described = store(join_groups(texts, unshared.rows, ["variant"], most_copies, "left").mapInArrow(describe, schema))
     unshared.discard()
     return described
 
@@ -90,16 +94,14 @@ def _parity(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(counts & 1).view(np.int64)
 
 
-def _unshared_counts(texts: DataFrame, size: int, share: float) -> DataFrame:
-    """Per ``owner``, how many of its shingles are ``unshared``, among a ``share`` of them chosen by hash."""
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts.sparkSession, share * total_bytes / _BYTES_PER_WORD)
+def _unshared_counts(texts: DataFrame, size: int, share: float, buckets: int) -> DataFrame:
+    """Per ``variant`` of text, how many of its shingles are ``unshared``, among a ``share`` chosen by hash."""
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _BYTES_PER_CHUNK):
             shingles, offsets = shingle_sets(chunk["text"], size)
             chosen = (shingles >> 32) < int(share * 2**32)
-            owners = np.repeat(chunk["owner"].to_numpy().view(np.uint64), np.diff(offsets))
+            owners = np.repeat(chunk["variant"].to_numpy().view(np.uint64), np.diff(offsets))
             hashes, owners = _sole_owners(mix(shingles[chosen]), owners[chosen])
             yield parcels(bucket_of(hashes, buckets), _SIGHTING, check=hashes, owner=owners)
 
@@ -110,11 +112,11 @@ def _unshared_counts(texts: DataFrame, size: int, share: float) -> DataFrame:
 
     def counted(records: np.ndarray) -> Iterator[pa.RecordBatch]:
         owners, counts = np.unique(records["owner"], return_counts=True)
-        yield pa.record_batch({"owner": owners.view(np.int64), "unshared": counts})
+        yield pa.record_batch({"variant": owners.view(np.int64), "unshared": counts})
 
-    seen = texts.select("owner", "text").mapInArrow(sightings, PARCELS)
+    seen = texts.select("variant", "text").mapInArrow(sightings, PARCELS)
     by_owner = per_bucket(seen, buckets, _SIGHTING, unshared, PARCELS)
-    return per_bucket(by_owner, buckets, _OWNER, counted, "owner long, unshared long")
+    return per_bucket(by_owner, buckets, _OWNER, counted, "variant long, unshared long")
 
 
 def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
