@@ -92,12 +92,14 @@ def test_packed_pieces(spark, data_dir, texts):
 
 @pytest.mark.parametrize(
     ("report", "label", "folds", "fold", "accuracy"),
-    [(queries.quality_scores, "quality", 3, 1, 0.98), (queries.toxicity_scores, "toxic", 4, 2, 0.95)],
+    [(queries.quality_scores, "quality", 3, 1, 0.99), (queries.toxicity_scores, "toxic", 4, 2, 0.97)],
 )
-def test_classifiers_on_held_out_rows(spark, data_dir, texts, report, label, folds, fold, accuracy):
+def test_classifiers_on_held_out_rows(spark, report, label, folds, fold, accuracy):
+    # The smaller datasets hold out too few toxic rows to measure anything.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = {row[0]: row for row in rows_of(report(spark, data_dir))}
     assert {doc_id: row[1] for doc_id, row in scored.items()} == {
-        doc_id: zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id, _ in texts
+        doc_id: zlib.crc32(str(doc_id).encode()) % folds == fold for (doc_id,) in pairs(data_dir, "documents", "doc_id")
     }
     truths = pairs(data_dir, "labels", "doc_id", label)
     right = [scored[doc_id][3] == truth for doc_id, truth in truths if truth is not None and scored[doc_id][1]]
