@@ -84,11 +84,12 @@ def store_page_texts(
     """
     spark = documents.sparkSession
     stage = StoredTable(spark, table)
-    if not stage.exists():
-        stage.replace(reader(documents.limit(0)))
-    for share in _pending_shares(documents, stage.read().select("path").distinct(), waves, files_per_wave):
+    done = (stage.read() if stage.exists() else documents.limit(0)).select("path").distinct()
+    for share in _pending_shares(documents, done, waves, files_per_wave):
         # A file's pages are written by one task, so that they are stored together or not at all.
         stage.append(reader(share).repartition("path"))
+    if not stage.exists():
+        stage.replace(reader(documents.limit(0)))
     publish_quarantine(spark, quarantine_of(table), table)
     return docs.pages_of(stage.read())
 
