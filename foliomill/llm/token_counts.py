@@ -19,7 +19,7 @@ class TokenCountCache(DigestTable):
         super().__init__(spark, folder, "n_tokens long", buckets)
 
     def count_tokens(self, docs: DataFrame, vocabulary: Vocabulary, waves: int = 2) -> DataFrame:
-        """Return ``doc_id, n_bytes, n_tokens`` for every row, repeated ones too. A null text has none of either.
+        """Return ``doc_id, n_bytes, n_tokens`` for every row, repeated ones too. A null text has 0 of both.
 
         Only one document of each text that the cache lacks is encoded, and its count is appended to the cache.
         That happens in ``waves``: each reads the texts again, but shuffles only its share, and is kept if a later
