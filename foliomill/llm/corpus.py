@@ -40,13 +40,13 @@ def attach(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], dict
     ``derive`` gets that row as a struct, null where there is none, and names the columns to add.
     """
     joined, key, found = _joined(docs, findings, "left")
-    return joined.withColumns(derive(F.col(found))).drop(key, found)
+    return joined.withColumns(derive(F.col(found))).drop(*key, found)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of ``keys``."""
     joined, key, _ = _joined(docs, keys.select(*KEY), "left_semi")
-    return joined.dropDuplicates([key]).drop(key)
+    return joined.dropDuplicates(key).drop(*key)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], largest: int | None, how="inner") -> DataFrame:
@@ -62,8 +62,9 @@ def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _joined(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str, str]:
-    """Findings grow with the corpus, so they are never broadcast."""
-    key, found = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    packed = findings.select(F.struct(*KEY).alias(key), F.struct("*").alias(found))
-    return docs.withColumn(key, F.struct(*key_columns())).join(packed.hint("merge"), key, how), key, found
+def _joined(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, list[str], str]:
+    """Join under names that ``docs`` cannot have. Findings grow with the corpus, so they are never broadcast."""
+    *key, found = (f"_{name}_{uuid.uuid4().hex}" for name in (*KEY, "found"))
+    packed = findings.select(*KEY, F.struct("*")).toDF(*key, found)
+    marked = docs.withColumns(dict(zip(key, key_columns(), strict=True)))
+    return marked.join(packed.hint("merge"), key, how), key, found
