@@ -17,9 +17,10 @@ from foliomill.steps import store
 
 
 class Part(NamedTuple):
-    """One kind of part. The span is the pattern's first group, which must end where the match ends.
+    """One kind of part. Its value is the pattern's first group, which must end where the match ends.
 
-    Matches whose span is shorter than ``shortest`` are dropped. Only texts with one of the ``cues`` are searched.
+    The span is that value, or with ``whole_match`` all of the match. Matches whose value is shorter than
+    ``shortest`` are dropped. Only texts with one of the ``cues`` are searched.
     """
 
     kind: str
@@ -28,6 +29,7 @@ class Part(NamedTuple):
     pattern: str
     cues: tuple[str, ...] = ("",)
     shortest: int = 1
+    whole_match: bool = False
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -44,6 +46,7 @@ PARTS = (
         rf"(?i)(?:password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)",
         _ASSIGNED,
         shortest=6,
+        whole_match=True,
     ),
     Part("access", "identifier", True, r"(AKIA[A-Z0-9]{16,})", ("AKIA",)),
     Part("hex", "secret", True, r"([0-9a-f]{24,})"),
@@ -114,7 +117,7 @@ def _matches(number: int, part: Part) -> Column:
     pieces = F.arrays_zip(
         F.split(text, part.pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.regexp_extract_all(text, pattern, 1).alias("span"),
+        F.regexp_extract_all(text, pattern, 1).alias("value"),
     )
     measured = F.transform(
         F.filter(pieces, lambda piece: piece["match"].isNotNull()),
@@ -122,8 +125,8 @@ def _matches(number: int, part: Part) -> Column:
             F.lit(number).alias("part"),
             index.alias("index"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
-            F.length(piece["span"]).alias("length"),
-            F.lit(part.shortest).alias("shortest"),
+            F.length(piece["match" if part.whole_match else "value"]).alias("length"),
+            (F.length(piece["value"]) >= part.shortest).alias("long_enough"),
         ),
     )
     cued = reduce(or_, (text.contains(cue) for cue in part.cues))
@@ -139,7 +142,7 @@ def _located_parts(texts: DataFrame) -> DataFrame:
         .distinct()
         .repartition(*KEY)
         .withColumn("end", F.sum("advance").over(Window.partitionBy(*KEY, "part").orderBy("index")))
-        .where("length >= shortest")
+        .where("long_enough")
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy(*KEY).orderBy("start")))
         .where(~ends_scope)

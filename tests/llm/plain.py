@@ -16,7 +16,7 @@ _STRONG_SECRETS = [
 def strong_secrets(text):
     """``kind, start, end`` by start."""
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in _STRONG_SECRETS
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= shortest

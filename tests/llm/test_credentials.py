@@ -33,6 +33,15 @@ def test_strong_spans_are_those_of_a_sequential_scan(spark):
     )
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark):
+    texts = [f'\U0001f600 my_Token" = "{HEX}"', "password=12345", "password=12345 apikey:123456"]
+    assert findings(spark, texts) == [
+        [("assign", f'Token" = "{HEX}', ()), ("hex", HEX, ())],
+        [],
+        [("assign", "apikey:123456", ())],
+    ]
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     alone = [KEY, "user: alice", "pin=4711", "see https://example.org/x", "user: alice at https://example.org"]
     assert findings(spark, alone) == [[]] * len(alone)
@@ -54,7 +63,11 @@ def test_links_end_with_the_scope_and_the_reach(spark):
 def test_a_long_text_full_of_credentials(spark):
     (found,) = findings(spark, [f"user=alice token={HEX} " * 20_000])
     assert len(found) == 60_000
-    assert set(found) == {("user", "alice", ("assign", "hex")), ("assign", HEX, ("user",)), ("hex", HEX, ("user",))}
+    assert set(found) == {
+        ("user", "alice", ("assign", "hex")),
+        ("assign", f"token={HEX}", ("user",)),
+        ("hex", HEX, ("user",)),
+    }
 
 
 def test_odd_rows_and_tables(spark):
