@@ -80,9 +80,8 @@ def with_matches(pages: DataFrame, name_map: DataFrame) -> DataFrame:
 
 def similar_names(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """Every ``name`` with every ``earlier`` one that matches it, and their ``score``."""
-    labels = LabelSet.of(_labelled(names))
-    pairs = labels.describe(all_matches(labels, criteria), "seeker", F.col("name"))
-    return labels.describe(pairs, "offer", F.expr("name AS earlier")).select("name", "earlier", "score")
+    pairs = all_matches(LabelSet.of(_labelled(names)), criteria, carried=["name"])
+    return pairs.selectExpr("seeker_name AS name", "offer_name AS earlier", "score")
 
 
 def doubtful_matches(names: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:

@@ -1,9 +1,9 @@
 """Similarity searches over a set of labels. A match is a ``seeker`` id, an ``offer`` id and their ``score``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.similarity import SHARED_WORD_WEIGHT, are_uneven
@@ -12,20 +12,25 @@ from foliomill.matching.candidates import are_dense, candidate_pairs
 from foliomill.matching.criteria import Criteria
 from foliomill.matching.labels import LabelSet
 from foliomill.operators.graph import connected_components
-from foliomill.operators.joins import lookup, measure
+from foliomill.operators.joins import measure
+from foliomill.session import materialize
 
 _EARLY_THRESHOLDS = (93, 89)
 _WINNER = "max_by(offer, struct(score, -offer))"
 
 
-def all_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
-    """Every match, once."""
-    scored = _scored_matches(labels, criteria)
+def all_matches(labels: LabelSet, criteria: Criteria, carried: Sequence[str] = ()) -> DataFrame:
+    """Every match, once, with each ``carried`` column of its labels as ``seeker_<column>`` and ``offer_<column>``.
+
+    The matches of a common word grow with its square. They leave their join complete, so ask for columns here
+    rather than joining them on afterwards.
+    """
     if not criteria.shared_word_suffices:
-        return scored
-    close = measure(scored)
-    sharing = lookup(shared_words.all_offers(labels), close, ["seeker", "offer"], rows_per_key=1)
-    return close.rows.union(_at_shared_word_score(sharing.where("score IS NULL")))
+        return _described(labels, _scored_matches(labels, criteria), carried)
+    sizes = {f"{side}_size": F.length(f"{side}_label") for side in ("seeker", "offer")}
+    close = materialize(_scored_matches(labels, criteria, **sizes))
+    sharing = shared_words.all_offers(labels, carried, without=close).withColumn("score", F.lit(SHARED_WORD_WEIGHT))
+    return _described(labels, close.drop(*sizes), carried).unionByName(sharing)
 
 
 def best_matches(labels: LabelSet, criteria: Criteria, flag_ties: bool = False) -> DataFrame:
@@ -114,14 +119,24 @@ def _best_with_ties(labels: LabelSet, criteria: Criteria, weight: str) -> DataFr
     )
 
 
-def _scored_matches(labels: LabelSet, criteria: Criteria) -> DataFrame:
-    """The candidates of the signature join that reach the threshold, with their true scores."""
+def _scored_matches(labels: LabelSet, criteria: Criteria, **derived: Column) -> DataFrame:
+    """The candidates of the signature join that reach the threshold, with their true scores.
+
+    Further columns may be ``derived`` from ``seeker_label`` and ``offer_label``.
+    """
     pairs = candidate_pairs(labels, criteria)
     for side in ("seeker", "offer"):
         pairs = labels.describe(pairs, side, F.expr(f"label AS {side}_label"))
-    scored = pairs.select("seeker", "offer", criteria.score("seeker_label", "offer_label").alias("score"))
+    score = criteria.score("seeker_label", "offer_label").alias("score")
+    scored = pairs.withColumns(derived).select("seeker", "offer", score, *derived)
     return scored.where(F.col("score") >= criteria.threshold)
 
 
+def _described(labels: LabelSet, matches: DataFrame, carried: Sequence[str]) -> DataFrame:
+    for side in ("seeker", "offer") if carried else ():
+        matches = labels.describe(matches, side, *(F.col(name).alias(f"{side}_{name}") for name in carried))
+    return matches
+
+
 def _at_shared_word_score(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("seeker", "offer", f"{SHARED_WORD_WEIGHT}D AS score")

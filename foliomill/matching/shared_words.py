@@ -5,6 +5,8 @@ too. A common word makes very many of them, so they are reduced by word and leng
 listed one by one only for a caller who wants the pairs themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,13 @@ def earliest_offers(labels: LabelSet, keep: int = 1) -> DataFrame:
     return pairs.where("offer < seeker").select("seeker", "offer")
 
 
-def all_offers(labels: LabelSet) -> DataFrame:
-    """Every pair of ``seeker`` and ``offer`` ids, once."""
-    return _pairs(labels, labels.seekers, labels.offers)
+def all_offers(labels: LabelSet, carried: Sequence[str] = (), without: DataFrame | None = None) -> DataFrame:
+    """Every pair of ``seeker`` and ``offer`` ids, once, with both labels' ``carried`` columns.
+
+    ``without`` lists pairs to leave out, as ``seeker, offer, seeker_size, offer_size``. Both are brought to the
+    labels ahead of the join that multiplies them, so the pairs themselves are never shuffled.
+    """
+    return _pairs(labels, labels.seekers, labels.offers, carried, without)
 
 
 def offer_totals(labels: LabelSet, weight: str) -> DataFrame:
@@ -51,20 +57,34 @@ def offer_totals(labels: LabelSet, weight: str) -> DataFrame:
     return totals.groupBy("seeker").agg(F.sum("total").alias("total"))
 
 
-def _pairs(labels: LabelSet, seekers: DataFrame, offers: DataFrame) -> DataFrame:
+def _pairs(
+    labels: LabelSet,
+    seekers: DataFrame,
+    offers: DataFrame,
+    carried: Sequence[str] = (),
+    without: DataFrame | None = None,
+) -> DataFrame:
     """Seekers first learn which lengths suit them, so that the join meets no labels of even length."""
-    offered = _by_word(offers, "offer")
+    offered = _by_word(offers, "offer", carried)
     sizes = offered.select("scope", "word", "offer_size").distinct()
+    seeking = _uneven_classes(labels, _by_word(seekers, "seeker", carried), sizes)
+    # Two labels meet once for each word that they share, and the first of those counts.
+    wanted = "offer < seeker AND NOT arrays_overlap(seeker_words_before, offer_words_before)"
+    if without is not None:
+        key, uneven = ["seeker", "offer_size"], without.where(are_uneven("seeker_size", "offer_size"))
+        left_out = uneven.groupBy(*key).agg(F.collect_list("offer").alias("left_out"))
+        seeking = seeking.join(left_out.hint("merge"), key, "left")
+        wanted += " AND (left_out IS NULL OR NOT array_contains(left_out, offer))"
     pairs = tiled_join(
-        _uneven_classes(labels, _by_word(seekers, "seeker"), sizes),
+        seeking,
         offered,
         ["scope", "word", "offer_size"],
         PAIR_TILE_ROWS.of(seekers.sparkSession),
         rows_per_key=labels.count,
         tasks=labels.tasks,
     )
-    is_first_shared = "word = array_min(array_intersect(seeker_words, offer_words))"
-    return pairs.where(f"offer < seeker AND {is_first_shared}").select("seeker", "offer")
+    details = [f"{side}_{name}" for side in ("seeker", "offer") for name in carried]
+    return pairs.where(wanted).select("seeker", "offer", *details)
 
 
 def _uneven_classes(labels: LabelSet, seekers: DataFrame, classes: DataFrame) -> DataFrame:
@@ -74,9 +94,11 @@ def _uneven_classes(labels: LabelSet, seekers: DataFrame, classes: DataFrame) ->
     return joined.where(are_uneven("seeker_size", "offer_size"))
 
 
-def _by_word(rows: DataFrame, side: str) -> DataFrame:
-    own = f"id AS {side}", f"length(label) AS {side}_size", f"words AS {side}_words"
-    return rows.selectExpr("scope", "explode(words) AS word", *own)
+def _by_word(rows: DataFrame, side: str, carried: Sequence[str] = ()) -> DataFrame:
+    own = f"id AS {side}", f"length(label) AS {side}_size", f"slice(words, 1, _place) AS {side}_words_before"
+    details = [f"{name} AS {side}_{name}" for name in carried]
+    placed = rows.selectExpr("*", "posexplode(words) AS (_place, _word)")
+    return placed.selectExpr("scope", "_word AS word", *own, *details)
 
 
 def _by_word_set(rows: DataFrame, side: str) -> DataFrame:

@@ -46,6 +46,20 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result):
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def forget_catalog(spark, table):
     """Leave of a table's database only the files, as a new session without a metastore finds it."""
     database = table.partition(".")[0]

@@ -13,10 +13,10 @@ from foliomill.matching.search import all_matches
 from foliomill.matching.shared_words import earliest_offers
 from foliomill.matching.signatures import Signer
 from foliomill.plans import reconciliation
-from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
+from foliomill.settings import BROADCAST_BYTES, DENSE_CANDIDATES, PAIR_TILE_ROWS
 from foliomill.sources.tables import StoredTable
 from tests import spellings
-from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of
+from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of, shuffled_rows
 from tests.plain import names as plain
 
 AWKWARD = spellings.families(seed=3, count=22, size=8)
@@ -182,6 +182,16 @@ def test_a_word_in_every_name_does_not_pair_them_all(spark):
     assert earliest_offers(labels).count() < 6 * len(surnames)
 
 
+def test_the_pairs_of_a_common_word_are_not_shuffled(spark, configure):
+    configure({BROADCAST_BYTES.name: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    chance = random.Random(6)
+    names = [("Maria", "".join(chance.choices(ascii_lowercase, k=size)).title()) for size in (4, 10) * 70]
+    names += [("Maria", "Lind"), ("Maria", "Lindenbaum"), ("Maria Lind", "Berg"), ("Lind", "Maria"), ("Maria", "Lin")]
+    result, expected = name_maps.similar_names(ranked(spark, names)), list(plain.similar_pairs(names))
+    assert_rows(result, expected)
+    assert 0 < shuffled_rows(result) < len(expected) / 2
+
+
 def meetings_of_strangers(spark, count, words):
     """How often labels of made-up words meet in the join, before any filter."""
     chance = random.Random(count)
