@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
 _REMOTE = re.compile(r"(?!file:)([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 _LOCAL_SCHEME = re.compile(r"^file:(//)?")
+_UNFIT_FOR_URIS = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _UNFINISHED = "_unfinished"
 
@@ -37,6 +39,11 @@ def glob_escaped(location: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
 
 
+def uri_of(location: str) -> str:
+    """Spell a location that has a scheme as Spark does in ``_metadata.file_path``."""
+    return _UNFIT_FOR_URIS.sub(lambda unfit: quote(unfit.group()), _LOCAL_SCHEME.sub("file:", location))
+
+
 def file_names(folder: str) -> Iterator[str]:
     """Yield the name of every file directly inside ``folder``."""
     file_system, path = locate(folder)

@@ -4,59 +4,67 @@ It has the stages and table names of the batch job. Each stage is a stream with
 a failing model never causes a file to be read again.
 """
 
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.backends.endpoints import Endpoint
-from foliomill.functions.paths import file_name_of, folder_of, is_hidden
+from foliomill.functions.paths import file_name_of, is_hidden
 from foliomill.operators.documents import PageReader, pages_of, validate
 from foliomill.operators.extraction import with_extract
+from foliomill.operators.flat_map import flat_map
 from foliomill.operators.joins import measure
 from foliomill.plans.ingest import publish_quarantine, quarantine_of, text_table_of
 from foliomill.session import hadoop_path, overridden
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.datasets import ANY_FILE_AGE
-from foliomill.sources.files import glob_escaped
+from foliomill.sources.files import file_info, glob_escaped, read_file, uri_of
 from foliomill.sources.folders import Folder, list_folder, with_file_details
 from foliomill.sources.tables import StoredTable
 from foliomill.streaming.runs import append_to_table
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LIST_SCHEMA = "path string, location string"
+_FILE_COLUMNS = "modification_time timestamp, length bigint, content binary, file_path string"
 _STREAM_COLUMNS = ["path", "modification_time", "length", "content", "file_path", "page_number"]
+# Hadoop's tools give a file this suffix until all of it has been uploaded.
+_UPLOADING = "._COPYING_"
 
 
 def empty_files_of(table: str) -> str:
     return f"{table}_empty_files"
 
 
-def stream_folder(spark: SparkSession, folder: Folder | str, files_per_batch: int = 100_000) -> DataFrame:
-    """New files as a stream of ``path, modification_time, length, content, file_path``.
+def stream_folder(
+    spark: SparkSession,
+    folder: Folder | str,
+    ledger: str,
+    files_per_batch: int = 100_000,
+    done: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """The files that have arrived by now as a stream of ``path, modification_time, length, content, file_path``.
 
     ``path`` keeps its scheme, and ``file_path`` is where the file was really read. A path is delivered
-    once, even if it is rewritten. Subfolders and names that start with ``_`` or ``.`` are skipped.
+    once, even if it is rewritten, and not at all if it is a ``path`` of a table in ``done``. Empty files,
+    subfolders and names that start with ``_`` or ``.`` are skipped. A file that has vanished has null content.
+
+    Spark's ``binaryFile`` stream would bring every file's status to the driver, in every run. So tasks write
+    lists of the new files into the folder ``ledger``, which belongs with the stream's checkpoint. The stream
+    follows those lists, and its tasks open the files.
     """
     folder = Folder.of(spark, folder)
-    file_system, root = hadoop_path(spark, folder.location)
-    file_name = file_name_of(F.col("path"))
-    # Conditions on the metadata keep Spark from opening the files that fail them.
-    file_path = F.col("_metadata.file_path")
-    is_direct_child = folder_of(file_path).endswith(file_system.makeQualified(root).toUri().getRawPath().rstrip("/"))
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+    # Files are dealt by hash, so a task's list may be somewhat longer than its even share.
+    longest_list = min(2 * FILES_PER_TASK.of(spark), files_per_batch)
+    _list_new_files(spark, folder, ledger, longest_list, done)
+    listed = (
+        spark.readStream.schema(_LIST_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch // longest_list)
         .option("maxFileAge", ANY_FILE_AGE)
-        # Without this, Spark 4.1 repeats all files of a batch for each name that holds a character like "[".
-        .option("recursiveFileLookup", True)
-        .load(glob_escaped(folder.location))
-        .where(is_direct_child & ~is_hidden(file_name_of(file_path)))
-        .select(
-            F.concat(F.lit(folder.scheme + folder.prefix), file_name).alias("path"),
-            F.col("modificationTime").alias("modification_time"),
-            "length",
-            "content",
-            "_metadata.file_path",
-        )
+        .parquet(glob_escaped(ledger), recursiveFileLookup=True)
     )
+    return flat_map(listed, ["location"], _opened, _FILE_COLUMNS)
 
 
 def ingest_new_files(
@@ -71,11 +79,14 @@ def ingest_new_files(
 ) -> DataFrame:
     """Append the pages of all files not seen under ``checkpoint`` to ``table``, and return it."""
     folder, text_table = Folder.of(spark, folder), text_table_of(table)
-    outcomes = reader(stream_folder(spark, folder, files_per_batch))
-    # Spark's default cost of 4 MB per opened file would give a task, and an output file, per 32 small PDFs.
-    with overridden(spark, {"spark.sql.files.openCostInBytes": "128k"}):
+    texts, empty_files = (StoredTable(spark, name, table_format) for name in (text_table, empty_files_of(table)))
+    # A checkpoint may be older than its ledger, and then only the tables know what has been read.
+    done = [stored.read() for stored in (texts, empty_files) if stored.exists()]
+    outcomes = reader(stream_folder(spark, folder, f"{checkpoint}/files", files_per_batch, done))
+    # A list is tiny but stands for a whole task's work, so Spark must not pack several into one task.
+    with overridden(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}):
         append_to_table(outcomes, f"{checkpoint}/text", text_table, table_format)
-    _record_empty_files(folder, spark.table(text_table), StoredTable(spark, empty_files_of(table), table_format))
+    _record_empty_files(folder, spark.table(text_table), empty_files)
     publish_quarantine(spark, quarantine_of(table), text_table, empty_files_of(table))
 
     pages = pages_of(spark.readStream.option("maxFileAge", ANY_FILE_AGE).table(text_table)).select(_STREAM_COLUMNS)
@@ -83,8 +94,38 @@ def ingest_new_files(
     return spark.table(table)
 
 
+def _list_new_files(
+    spark: SparkSession, folder: Folder, ledger: str, longest_list: int, done: Sequence[DataFrame]
+) -> None:
+    """Add the files that are neither in ``ledger`` nor ``done``. What a stop leaves out is added by the next run."""
+    file_system, root = hadoop_path(spark, ledger)
+    file_system.mkdirs(root)
+    listed = spark.read.schema(_LIST_SCHEMA).parquet(glob_escaped(ledger), recursiveFileLookup=True)
+    known = reduce(DataFrame.union, (rows.select("path") for rows in (listed, *done)))
+
+    def unknown(names: DataFrame) -> DataFrame:
+        name = F.col("file_name")
+        is_known = F.concat(F.lit(folder.scheme + folder.prefix), name) == F.col("path")
+        return names.where(~is_hidden(name) & ~name.endswith(_UPLOADING)).join(known.hint("merge"), is_known, "anti")
+
+    new = list_folder(spark, folder, only=unknown).withColumn("path", F.concat(F.lit(folder.scheme), "path"))
+    if not new.isEmpty():
+        # In a folder of its own, this write cannot commit what the tasks of a failed one left behind.
+        new.write.option("maxRecordsPerFile", longest_list).parquet(f"{ledger}/{uuid.uuid4().hex}")
+
+
+def _opened(location: str) -> Iterator[dict]:
+    info = file_info(location)
+    content = read_file(location) if info else None
+    if content is None:
+        yield {"file_path": uri_of(location)}
+    elif content:
+        details = {"modification_time": info.mtime_ns // 1000, "length": len(content)}
+        yield {**details, "content": content, "file_path": uri_of(location)}
+
+
 def _record_empty_files(folder: Folder, outcomes: DataFrame, stored: StoredTable) -> None:
-    """The file source marks an empty file as seen without giving a row for it, so look for them.
+    """The stream marks an empty file as seen without giving a row for it, so look for them.
 
     Only the files that no table accounts for are asked for their size, so an old file costs no request.
     """
@@ -92,7 +133,7 @@ def _record_empty_files(folder: Folder, outcomes: DataFrame, stored: StoredTable
     if stored.exists():
         known = known.union(stored.read().select("path"))
     name = F.col("file_name")
-    known = known.select(file_name_of(F.col("path")).alias("file_name")).distinct()
+    known = known.select(file_name_of(F.col("path")).alias("file_name")).distinct().hint("merge")
     unaccounted = list_folder(
         stored.spark, folder, only=lambda names: names.where(~is_hidden(name)).join(known, "file_name", "left_anti")
     )

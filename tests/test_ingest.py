@@ -12,13 +12,14 @@ from foliomill.backends.recognizers import text_layer
 from foliomill.backends.renderers import SinglePageRenderer
 from foliomill.backends.stand_ins import stand_in
 from foliomill.cli import main
-from foliomill.operators.documents import ScanReader, TextLayerReader, read_text_layers
+from foliomill.operators.documents import ScanReader, TextLayerReader, fail_on_problems, read_text_layers
 from foliomill.plans import ingest, upkeep
 from foliomill.plans.end_to_end import Archive
 from foliomill.plans.publishing import write_dossiers, write_person_pdfs
 from foliomill.sources.folders import Folder, list_folder, with_file_details
 from foliomill.sources.tables import StoredTable, read_table
 from foliomill.streaming.ingest import ingest_new_files
+from foliomill.streaming.runs import append_to_table
 from tests.helpers import PAGES, assert_rows, forget_catalog, frame, plan_of, rows_of
 from tests.plain.pdfs import read, with_texts
 
@@ -274,6 +275,58 @@ def test_an_incremental_run_touches_neither_old_files_nor_subfolders(spark, tmp_
     assert asked == [["empty"], []] and pages.count() == 1
 
 
+def test_the_stream_keeps_track_of_lists_and_not_of_single_files(spark, tmp_path, table):
+    inbox, checkpoint = tmp_path / "inbox", tmp_path / "checkpoint"
+    inbox.mkdir()
+    for number in range(200):
+        (inbox / str(number)).write_bytes(with_texts("named Ada"))
+    pages = ingest_new_files(spark, str(inbox), str(checkpoint), table, read_text_layers, stand_in())
+    assert_rows(names_in(pages), [(str(number), 1, "Ada") for number in range(200)])
+    tracked = sum(log.read_text().count('"path"') for log in checkpoint.glob("text/sources/0/[0-9]*"))
+    assert 0 < tracked <= spark.sparkContext.defaultParallelism
+
+
+def test_a_stop_while_files_are_read_loses_and_repeats_none(spark, tmp_path, table):
+    inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "check [point]")
+    inbox.mkdir()
+
+    def run(reader):
+        return ingest_new_files(spark, str(inbox), checkpoint, table, reader, stand_in(), files_per_batch=2)
+
+    for name in "abcde":
+        (inbox / name).write_bytes(with_texts("named Ada"))
+    (inbox / "withdrawn").write_bytes(b"?")
+    with pytest.raises(PySparkException, match="Cannot read"):
+        run(lambda files: fail_on_problems(read_text_layers(files)))
+    (inbox / "withdrawn").unlink()
+    for name in ("f", "g._COPYING_"):
+        (inbox / name).write_bytes(with_texts("named Ada"))
+    forget_catalog(spark, table)
+    assert_rows(names_in(run(read_text_layers)), [(name, 1, "Ada") for name in "abcdef"])
+    assert_rows(quarantined(spark, table), [("withdrawn", "missing")])
+
+
+def test_the_checkpoint_of_a_binary_file_stream_is_continued_with_the_same_columns(spark, tmp_path, table):
+    inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
+    inbox.mkdir()
+
+    def binary_files(source):
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        columns = "substr(path, 6) AS path", "modificationTime AS modification_time", "length", "content"
+        return source.load(str(inbox), "binaryFile", schema).selectExpr(*columns, "_metadata.file_path")
+
+    def deliver(name):
+        (inbox / name).write_bytes(with_texts("named Ada"))
+        os.utime(inbox / name, (86400.5, 86400.5))
+
+    deliver("early")
+    append_to_table(read_text_layers(binary_files(spark.readStream)), f"{checkpoint}/text", ingest.text_table_of(table))
+    deliver("late é\u00a0{1}+%20#[2]?&'.pdf")
+    pages = ingest_new_files(spark, str(inbox), checkpoint, table, read_text_layers, stand_in())
+    expected = binary_files(spark.read).drop("content")
+    assert_rows(pages.select(*expected.columns), rows_of(expected))
+
+
 def test_the_command_line(spark, tmp_path, table):
     lines = ["A pilot named Jon Marsh flew."], ["Nothing happened."], ["The pilot named John Marsh landed."]
     sheets, font, folder = (str(tmp_path / name) for name in ("sheets", "font", "pdfs"))
