@@ -7,6 +7,7 @@ problem, ``reason`` explains it, and ``sha256`` identifies the version of the fi
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -80,6 +81,18 @@ def single_pages(documents: DataFrame, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFr
     return _outcomes(documents, pages, _PAYLOAD_COLUMNS)
 
 
+def page_notes(rows: DataFrame, file: str, page: str) -> DataFrame:
+    """Gather ``rows`` about pages into one row per ``file``, with their other columns listed in ``page_notes``.
+
+    From documents with that column, ``single_pages`` and ``TextLayerReader`` give a page once for each of its
+    rows, which comes along as ``note``; a page that cannot be had is ``missing``. Unlike a join of the rows to
+    the outcomes, this shuffles no page.
+    """
+    # Pages count from 1, so a row without a number asks for one that is missing.
+    entry = F.struct(F.coalesce(page, F.lit(0)).alias("page_number"), F.struct(*rows.drop(file).columns).alias("note"))
+    return rows.groupBy(file).agg(F.collect_list(entry).alias("page_notes"))
+
+
 def split_pages(
     documents: DataFrame, renderer: Renderer, dpi: int = DEFAULT_DPI, tasks: int | None = None
 ) -> DataFrame:
@@ -145,7 +158,26 @@ def _outcomes(documents: DataFrame, read: Callable[[bytes], Iterable[dict]], col
         for row in _guarded(read, content):
             yield {"sha256": digest, **row}
 
-    return flat_map(documents, [source], outcomes, f"sha256 string, status string, reason string, {columns}")
+    produce = f"sha256 string, status string, reason string, {columns}"
+    if "page_notes" not in documents.columns:
+        return flat_map(documents, [source], outcomes, produce)
+    note = documents.schema["page_notes"].dataType.elementType["note"]
+    produce += f", note {note.dataType.simpleString()}"
+    return flat_map(documents, [source, "page_notes"], lambda value, notes: _noted(outcomes(value), notes), produce)
+
+
+def _noted(outcomes: Iterable[dict], entries: list[dict]) -> Iterator[dict]:
+    """Pair one file's pages with their notes. An outcome for the file as a whole is passed on as it is."""
+    waiting = defaultdict(list)
+    for entry in entries:
+        waiting[entry["page_number"]].append(entry)
+    for outcome in outcomes:
+        if "page_number" in outcome:
+            yield from ({**outcome, **entry} for entry in waiting.pop(outcome["page_number"], ()))
+        else:
+            yield outcome
+    for unmet in waiting.values():
+        yield from ({"status": "missing", "reason": "there is no such page", **entry} for entry in unmet)
 
 
 def _guarded(read: Callable[[bytes], Iterable[dict]], content: bytes) -> Iterator[dict]:

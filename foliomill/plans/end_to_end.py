@@ -67,10 +67,10 @@ def compile_dossiers(archive: Archive, register: DataFrame, folder: str) -> Data
     spark, linked = register.sparkSession, f"{archive.table}_linked"
     link_people(archive.ingest(spark), register, linked, archive.threshold)
     written = write_dossiers(list_folder(spark, archive.folder), linked, folder, archive.pdf)
-    checked = written.join(read_back(written, folder, archive.pdf).hint("merge"), ["file_name", "page_number"])
-    pages = read_table(spark, linked).selectExpr("path", "page_number AS source_page")
-    return pages.join(checked, pages.columns, "left").select(
-        *pages.columns, "person_id", "dossier_page", "content", "file_name"
+    checked = read_back(written, folder, archive.pdf, keep_rows=True)
+    unlinked = read_table(spark, linked).where("person_id IS NULL").selectExpr("path", "page_number AS source_page")
+    return checked.unionByName(unlinked, allowMissingColumns=True).select(
+        *unlinked.columns, "person_id", "dossier_page", "content", "file_name"
     )
 
 

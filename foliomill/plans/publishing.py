@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from foliomill.backends.pdf_libraries import BUILT_IN_PDF, PdfLibrary
 from foliomill.functions.names import name_parts
 from foliomill.functions.paths import file_name_of
-from foliomill.operators.documents import TextLayerReader, fail_on_problems, pages_of, single_pages
+from foliomill.operators.documents import TextLayerReader, fail_on_problems, page_notes, pages_of, single_pages
+from foliomill.operators.joins import measure
 from foliomill.operators.layout import flowing_rows, glyph_widths, paged_rows
 from foliomill.operators.pages import PAGE_KEY
 from foliomill.operators.running import running_sum
-from foliomill.session import materialize
+from foliomill.session import materialize, task_count
+from foliomill.settings import FILES_PER_TASK
 from foliomill.sources.folders import Folder, dealt_to_tasks
 from foliomill.sources.pdf_sink import write_page_pdfs, write_text_pdfs
 from foliomill.sources.tables import read_table
@@ -49,12 +51,12 @@ def write_dossiers(
     Returns, for each linked ``path`` and ``source_page``, its ``person_id``, ``dossier_page``, ``file_name`` and
     ``page_number`` there. A rerun replaces the volumes; one that it no longer needs is not listed, and not removed.
     """
-    order = ["person_id", *PAGE_KEY]
-    linked = read_table(documents.sparkSession, table).select(*order).where("person_id IS NOT NULL").distinct()
+    spark, order = documents.sparkSession, ["person_id", *PAGE_KEY]
+    linked = read_table(spark, table).select(*order).where("person_id IS NOT NULL").distinct()
     queued = linked.repartitionByRange(*order).sortWithinPartitions(*order)
     queued = materialize(queued.withColumn("place", F.monotonically_increasing_id()))
     volume = f"(dossier_page - 1) DIV {pages_per_volume} + 1"
-    assigned = materialize(
+    assigned = measure(
         running_sum(queued, ["person_id"], "place", F.lit(1), "dossier_page").selectExpr(
             "path",
             "page_number AS source_page",
@@ -62,21 +64,32 @@ def write_dossiers(
             "dossier_page",
             f"format_string('person-%d-%04d.pdf', person_id, {volume}) AS file_name",
             f"int((dossier_page - 1) % {pages_per_volume} + 1) AS page_number",
-        )
+        ),
+        F.approx_count_distinct("path").alias("files"),
     )
-    payloads = pages_of(single_pages(documents, pdf)).selectExpr("path", "page_number AS source_page", "payload")
+    # Each file learns where its pages go before it is cut, so they are shuffled only once: to their volume.
+    tasks = task_count(spark, assigned.summary["files"], FILES_PER_TASK.of(spark))
+    wanted = page_notes(assigned.rows.repartition(tasks, "path"), "path", "source_page")
+    sources = wanted.join(documents.repartition(tasks, "path").hint("merge"), "path", "left")
+    placed = pages_of(single_pages(sources, pdf)).select("path", "note.*", "payload")
     gone = F.raise_error(F.format_string("Page %d of %s can no longer be read.", "source_page", "path"))
-    placed = assigned.join(payloads.hint("merge"), ["path", "source_page"], "left")
     write_page_pdfs(placed.withColumn("payload", F.coalesce("payload", gone)), folder, pdf)
-    return assigned
+    return assigned.rows
 
 
-def read_back(manifest: DataFrame, folder: str, pdf: PdfLibrary = BUILT_IN_PDF) -> DataFrame:
-    """Open the files of a manifest again: ``file_name``, ``page_number`` and the text layer as ``content``."""
-    written = dealt_to_tasks(manifest.where(F.col("page_number") == 1).select("file_name"))
+def read_back(manifest: DataFrame, folder: str, pdf: PdfLibrary = BUILT_IN_PDF, keep_rows: bool = False) -> DataFrame:
+    """Open the files of a manifest again: ``file_name``, ``page_number`` and the text layer as ``content``.
+
+    ``keep_rows`` returns the manifest's own rows with their ``content``, without shuffling any text.
+    """
+    if keep_rows:
+        files, details = page_notes(manifest, "file_name", "page_number"), "note.*"
+    else:
+        files, details = manifest.where(F.col("page_number") == 1).select("file_name"), "page_number"
+    written = dealt_to_tasks(files)
     location = Folder.of(manifest.sparkSession, folder).location_of(F.col("file_name"))
     outcomes = TextLayerReader(pdf)(written.withColumns({"path": location, "location": location}))
-    return pages_of(fail_on_problems(outcomes)).select("file_name", "page_number", "content")
+    return pages_of(fail_on_problems(outcomes)).select("file_name", details, "content")
 
 
 def _section_file_name() -> Column:

@@ -60,6 +60,18 @@ def shuffled_rows(result):
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def shuffled_columns(result):
+    """The names of all columns that a DataFrame's plan sends through a shuffle."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.initialPlan())
+        own = set(node.schema().fieldNames()) if node.nodeName() == "Exchange" else set()
+        return own.union(*(below(node.children().apply(index)) for index in range(node.children().size())))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def forget_catalog(spark, table):
     """Leave of a table's database only the files, as a new session without a metastore finds it."""
     database = table.partition(".")[0]

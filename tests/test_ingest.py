@@ -13,17 +13,18 @@ from foliomill.backends.renderers import SinglePageRenderer
 from foliomill.backends.stand_ins import stand_in
 from foliomill.cli import main
 from foliomill.operators.documents import ScanReader, TextLayerReader, fail_on_problems, read_text_layers
-from foliomill.plans import ingest, upkeep
-from foliomill.plans.end_to_end import Archive
+from foliomill.plans import ingest, publishing, upkeep
+from foliomill.plans.end_to_end import Archive, compile_dossiers
 from foliomill.plans.publishing import write_dossiers, write_person_pdfs
 from foliomill.sources.folders import Folder, list_folder, with_file_details
 from foliomill.sources.tables import StoredTable, read_table
 from foliomill.streaming.ingest import ingest_new_files
 from foliomill.streaming.runs import append_to_table
-from tests.helpers import PAGES, assert_rows, forget_catalog, frame, plan_of, rows_of
+from tests.helpers import PAGES, assert_rows, forget_catalog, frame, plan_of, rows_of, shuffled_columns
 from tests.plain.pdfs import read, with_texts
 
 DOCUMENTS = "path string, content binary"
+LINKS = "path string, page_number int, person_id long"
 SCAN_READER = ScanReader(SinglePageRenderer(), text_layer)
 
 
@@ -210,6 +211,48 @@ def test_a_long_dossier_is_bound_in_volumes(spark, table, tmp_path):
         write_dossiers(files.where("path = 'a'"), table, str(tmp_path))
 
 
+def test_a_dossier_page_is_shuffled_only_to_its_volume(spark, table, tmp_path, monkeypatch):
+    write, on_the_way = publishing.write_page_pdfs, set()
+
+    def watched(pages, *arguments):
+        on_the_way.update(shuffled_columns(pages))
+        return write(pages, *arguments)
+
+    monkeypatch.setattr(publishing, "write_page_pdfs", watched)
+    (tmp_path / "a").write_bytes(with_texts("named Bo Lind", "named Nora Quill", "", "named Nora Quil"))
+    (tmp_path / "b").write_bytes(b"?")
+    archive = Archive(Folder(f"file:{tmp_path}", alias="/inbox"), table, read_text_layers, stand_in())
+    register = frame(spark, [(7, "Nora", "Quill")], "person_id long, firstname string, lastname string")
+    result = compile_dossiers(archive, register, str(tmp_path / "out"))
+    assert "path" in on_the_way and "payload" not in on_the_way and "content" not in shuffled_columns(result)
+    expected = [
+        ("/inbox/a", 1, None, None, None, None),
+        ("/inbox/a", 2, 7, 1, "named Nora Quill", "person-7-0001.pdf"),
+        ("/inbox/a", 3, None, None, None, None),
+        ("/inbox/a", 4, 7, 2, "named Nora Quil", "person-7-0001.pdf"),
+    ]
+    assert_rows(result, expected)
+    nobody = compile_dossiers(archive, register.limit(0), str(tmp_path / "none"))
+    assert_rows(nobody, [(*row[:2], None, None, None, None) for row in expected])
+
+
+def test_a_page_of_two_people_is_in_both_dossiers(spark, table, tmp_path):
+    files = frame(spark, [("a", with_texts("one", "two")), ("b", b"?"), (None, None)], DOCUMENTS)
+    StoredTable(spark, table).replace(frame(spark, [("a", 2, 7), ("a", 2, 8), ("a", 1, 8), ("b", 1, None)], LINKS))
+    written = write_dossiers(files, table, str(tmp_path))
+    found = publishing.read_back(written, str(tmp_path), keep_rows=True)
+    assert_rows(found.select("person_id", "dossier_page", "content"), [(7, 1, "two"), (8, 1, "one"), (8, 2, "two")])
+
+
+@pytest.mark.parametrize("page", [("a", 2), ("a", None), ("bad", 1), ("null", 1), (None, 1)])
+def test_a_linked_page_that_is_not_there_stops_the_dossiers(spark, table, tmp_path, page):
+    files = frame(spark, [("a", with_texts("one")), ("bad", b"?"), ("null", None), (None, with_texts(""))], DOCUMENTS)
+    StoredTable(spark, table).replace(frame(spark, [("a", 1, 7), (*page, 7)], LINKS))
+    with pytest.raises(PySparkException, match="can no longer be read"):
+        write_dossiers(files, table, str(tmp_path))
+    assert not list(tmp_path.glob("*.pdf"))
+
+
 def test_only_nameless_pages_are_asked_again(spark, table):
     stored = [
         ("a", 1, "named Kept", ("", None)),
