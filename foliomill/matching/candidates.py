name_map_update: sign labels only for partners they can have

Symptom: name_map_update shuffled 290 MB for 0.04 GB of pages, and more per name as names grow.
Evidence: The two signature joins took 246 MB in 15.2 million rows: a mask family of its own for every radius, stored names on both sides of the join, and two-letter grams that no label asks for.
Fix: A label now gets only what its possible partners need: nested mask families chosen by both lengths, masks on one side for stored names, and no grams below the shortest text. Approximate matching keeps its masks, on which its result depends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1462 -> 1218 s, shuffle 6.60 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 8491 -> 5964 s, shuffle 54.51 -> 32.77 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 150 -> 68 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1374 -> 1098 s, shuffle 6.60 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -1,5 +1,7 @@
 """Find the pairs of labels worth scoring with one equi-join on their signatures."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from foliomill.functions.similarity import UNEVEN_RATIO
 from foliomill.matching.criteria import Criteria
 from foliomill.matching.labels import BOTH, OFFERED, LabelSet, SignedLabels
-from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Signer
+from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Partners, Signer
 from foliomill.matching.sketches import Sketch
 from foliomill.operators.joins import Measured, tiled_join
 from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
@@ -30,10 +32,11 @@ _SIGNED = pa.list_(
 
 
 def sign_once(labels: Measured, criteria: Criteria) -> SignedLabels:
-    """Store the signatures of each distinct ``label``, for labels that take part in join after join."""
+    """Store the signatures of each distinct ``label``, for labels that are only offered, in join after join."""
     signers = _signers(criteria, labels.count, shortest=1)
-    signed = [_signatures(F.col("label"), signer).alias(_side_of(signer)) for signer in signers]
-    return SignedLabels(store(labels.rows.select("label", *signed)).rows, signers)
+    offered = labels.rows.select("label", F.lit(OFFERED).alias("role"))
+    signed = {_side_of(signer): _signatures(F.col("label"), signer, [OFFERED]) for signer in signers}
+    return SignedLabels(store(offered.withColumns(signed)).rows, signers)
 
 
 def meetings(labels: LabelSet, criteria: Criteria) -> DataFrame:
@@ -91,12 +94,22 @@ def _side_of(signer: Signer) -> str:
     return "host" if signer.for_host else "guest"
 
 
-def _signatures(label: Column, signer: Signer) -> Column:
+def _in_role(signer: Signer, role: int, roles: list[int]) -> Signer:
+    """Masks work either way round, so a label that is only offered hosts all its partners and visits none."""
+    if OFFERED not in roles or (role == BOTH and signer.for_host):
+        return signer
+    return replace(signer, partners=Partners.ALL if signer.for_host == (role == OFFERED) else Partners.NONE)
+
+
+def _signatures(label: Column, signer: Signer, roles: list[int]) -> Column:
+    signers = {role: _in_role(signer, role, roles) for role in roles}
+
     @F.arrow_udf(from_arrow_type(_SIGNED))
-    def sign(batch: pa.Array) -> pa.Array:
-        return pa.array([None if text is None else signer(text) for text in batch.to_pylist()], _SIGNED)
+    def sign(texts: pa.Array, their_roles: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), their_roles.to_pylist(), strict=True)
+        return pa.array([None if text is None else signers[role](text) for text, role in rows], _SIGNED)
 
-    return sign(label)
+    return sign(label, F.col("role"))
 
 
 def _by_signature(rows: DataFrame, signer: Signer, roles: list[int], stored: SignedLabels | None) -> DataFrame:
@@ -105,10 +118,10 @@ def _by_signature(rows: DataFrame, signer: Signer, roles: list[int], stored: Sig
     The key includes the scope and the host's role, and guests ask only for roles that they may match.
     So a large register is never compared with itself.
     """
-    side, signatures = _side_of(signer), _signatures(F.col("label"), signer)
+    side, signatures = _side_of(signer), _signatures(F.col("label"), signer, roles)
     if stored:
-        rows = rows.join(stored.rows.select("label", side).hint("merge"), "label", "left")
-        signatures = F.coalesce(side, _signatures(F.when(F.col(side).isNull(), F.col("label")), signer))
+        rows = rows.join(stored.rows.select("label", "role", side).hint("merge"), ["label", "role"], "left")
+        signatures = F.coalesce(side, _signatures(F.when(F.col(side).isNull(), F.col("label")), signer, roles))
     partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
     wanted_role, extra = ("role", []) if signer.for_host else (partners, ["route", "spare"])
     carried = [name for name in ("id", "role", "group") if name in rows.columns]

@@ -19,7 +19,7 @@ _LABELS_PER_TASK = 20_000
 
 @dataclass(frozen=True)
 class SignedLabels:
-    """Stored ``label, guest, host`` rows: the signatures that these two signers gave each label."""
+    """Stored ``label, role, guest, host`` rows: the signatures that these two signers gave each label in that role."""
 
     rows: DataFrame
     signers: list[Signer]
@@ -31,7 +31,8 @@ class LabelSet:
 
     Ids rise with rank, so the searches need nothing but numbers: a seeker may match the offers of its
     scope that have a lower id, and the lowest id wins a tie. No label has more than ``most_words`` distinct
-    words, and in none do they span fewer than ``shortest`` characters. Those in ``signed`` are not signed again.
+    words, and in none do all its words span fewer than ``shortest`` characters. Those in ``signed`` are not
+    signed again.
     """
 
     table: Measured
@@ -53,12 +54,13 @@ class LabelSet:
             .sortWithinPartitions("role", "rank")
             .withColumns({"id": F.monotonically_increasing_id(), "words": F.array_distinct(sorted_words("label"))})
         )
+        span = F.nullifzero(F.length(F.concat_ws(" ", sorted_words("label"))))
         summary = [
-            "collect_set(role) AS roles",
-            "coalesce(min(nullif(length(concat_ws(' ', words)), 0)), 1) AS shortest",
-            "coalesce(max(size(words)), 0) AS most_words",
+            F.expr("collect_set(role) AS roles"),
+            F.coalesce(F.min(span), F.lit(1)).alias("shortest"),
+            F.expr("coalesce(max(size(words)), 0) AS most_words"),
         ]
-        table = measure(numbered, *map(F.expr, summary))
+        table = measure(numbered, *summary)
         found = table.summary
         return cls(table, sorted(found["roles"]) or [BOTH], found["shortest"], found["most_words"], signed)
 

@@ -8,7 +8,9 @@ Labels of uneven length that merely share a word have no route; see ``shared_wor
 """
 
 from dataclasses import dataclass
+from enum import Flag, auto
 from functools import cache
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -38,14 +40,27 @@ class Signatures(NamedTuple):
     signatures: list[int]
 
 
+class Partners(Flag):
+    """The texts that a text must meet under its masks. Either kind includes those of its own length."""
+
+    NONE = 0
+    SHORTER = auto()
+    LONGER = auto()
+    ALL = SHORTER | LONGER
+
+
 @dataclass(frozen=True)
 class Signer:
-    """Signs the guests or the hosts among labels whose words span at least ``shortest`` characters."""
+    """Signs the guests or the hosts among labels whose words span at least ``shortest`` characters.
+
+    Unless ``partners`` says otherwise, a guest has masks for longer texts and a host for shorter ones.
+    """
 
     criteria: Criteria
     for_host: bool
     mask_budget: int
     shortest: int = 1
+    partners: Partners | None = None
 
     def __call__(self, label: str) -> list[Signatures]:
         if self.criteria.rules_out_nothing:
@@ -75,10 +90,10 @@ class Signer:
         """For labels that are alike as a whole, in any order of their words; ``texts`` are the orders compared.
 
         They use nearly the same letters, so their sketches differ in a few bits and agree under one of
-        the masks for the longer one's span. Long labels meet on ``pieces`` instead.
+        the masks for their two spans. Long labels meet on ``pieces`` instead.
         """
         certain_from = (self.criteria.certain_from or self.criteria.threshold) - TOLERANCE
-        masks, sizes = _masks_and_gram_sizes(sketch.span, self.for_host, certain_from, self.mask_budget)
+        masks, sizes = _masks_and_gram_sizes(self, sketch.span, certain_from)
         grams = [gram for size in sizes for text in texts for gram in self._grams(text, size, certain_from, as_set)]
         signatures = [(sketch.letters & mask) ^ salt for mask, salt in masks] + _hashed(grams, LETTERS)
         spare = _droppable(sketch.span, self.criteria.threshold / similarity.WHOLE_WEIGHT)
@@ -163,16 +178,42 @@ def _gram_shapes(size: int, shortest: int, threshold: float) -> set[tuple[int, b
 
 
 @cache
-def _masks_and_gram_sizes(
-    span: int, for_host: bool, threshold: float, budget: int
-) -> tuple[list[tuple[int, int]], set[int]]:
-    """A host has salted masks or a gram size for its own span, and a guest those for every span of its hosts."""
-    host_spans = [span] if for_host else range(span, int(span * (200 / threshold - 1)) + 1)
+def _masks_and_gram_sizes(signer: Signer, span: int, threshold: float) -> tuple[list[tuple[int, int]], set[int]]:
+    """A text's salted masks, and its gram sizes for the pairs whose longer text is too long for masks."""
+    host_spans = [span] if signer.for_host else _partner_spans(span, Partners.LONGER, threshold)
     edits = {host_span: _most_edits(host_span, threshold) for host_span in host_spans}
     radii = {radius for radius in edits.values() if radius < _EDITS_OF_LONG_LABELS}
-    masks = [(radius, mask) for radius in radii for mask in covering_masks(radius, budget)]
     sizes = {pieces.gram_size(host_span, radius) for host_span, radius in edits.items() if radius not in radii}
-    return [(mask, *_hashed([f"{radius} {mask}"], LETTERS)) for radius, mask in masks], sizes
+    if signer.criteria.certain_from:
+        # A whole family for every host's radius is more than certainty takes, and finds most of the weaker matches.
+        masks = {f"{radius} {mask}": mask for radius in radii for mask in covering_masks(radius, signer.mask_budget)}
+    else:
+        masks = {str(mask): mask for mask in _needed_masks(signer, span, threshold)}
+    return [(mask, *_hashed([name], LETTERS)) for name, mask in masks.items()], sizes
+
+
+def _needed_masks(signer: Signer, span: int, threshold: float) -> set[int]:
+    """Both texts of a pair derive its radius from their summed spans, and so have the same family of masks."""
+    usual = Partners.SHORTER if signer.for_host else Partners.LONGER
+    radii = {
+        _edits_within(span + other, threshold)
+        for other in _partner_spans(span, usual if signer.partners is None else signer.partners, threshold)
+        if _most_edits(max(span, other), threshold) < _EDITS_OF_LONG_LABELS
+    }
+    return {mask for radius in radii for mask in covering_masks(radius, signer.mask_budget, nested=True)}
+
+
+def _partner_spans(span: int, partners: Partners, threshold: float) -> range:
+    """The spans of those ``partners`` that can match a text as a whole."""
+    stretch = 200 / threshold - 1
+    least = ceil(span / stretch) if Partners.SHORTER in partners else span
+    most = int(span * stretch) if Partners.LONGER in partners else span
+    return range(least, most + 1) if partners else range(0)
+
+
+def _edits_within(total: int, threshold: float) -> int:
+    """The most insertions and deletions between two matching texts that span no more than ``total`` together."""
+    return max(summed - 2 * ceil(threshold * summed / 200) for summed in (total - 1, total))
 
 
 @cache

@@ -13,6 +13,8 @@ _BITS = 64
 _REPEAT_STRIDE = 29
 _PAIR_STRIDE = 27
 _SPACE = ord(" ")
+# Below this radius, a family of its own keeps well over half of the bits, which short texts cannot do without.
+_LEAST_NESTED_RADIUS = 3
 
 
 class Sketch(NamedTuple):
@@ -39,27 +41,32 @@ class Sketch(NamedTuple):
 
 
 @cache
-def covering_masks(radius: int, budget: int) -> tuple[int, ...]:
+def covering_masks(radius: int, budget: int, nested: bool = False) -> tuple[int, ...]:
     """Masks of which at least one hides any given ``radius`` bits.
 
     More masks each keep more bits, and so let fewer strangers through. If one family exceeds ``budget``,
     the bits are dealt to groups with smaller families: some group gets no more than its share of the
     differing bits.
+
+    A ``nested`` family is part of those for wider radii, as far as they fit the budget undivided. A text that needs
+    several of them then has only the masks of the widest.
     """
     for groups in range(1, radius + 2):
         owners = [slot % groups for slot in range(radius + 1)]
         if sum(2 ** owners.count(group) - 1 for group in range(groups)) <= budget:
             break
-    masks = set()
+    masks, nested = set(), nested and groups == 1 and radius >= _LEAST_NESTED_RADIUS
     for group in range(groups):
         bits = [bit for bit in range(_BITS) if owners[bit % len(owners)] == group]
-        masks.update(_family(bits, owners.count(group)))
+        masks.update(_family(bits, owners.count(group), nested))
     return tuple(sorted(map(_signed, masks)))
 
 
-def _family(bits: list[int], dimension: int) -> list[int]:
+def _family(bits: list[int], dimension: int, nested: bool) -> list[int]:
     """Give each bit a binary vector. Fewer than ``dimension`` vectors always have a common normal."""
-    shuffler, vectors = random.Random(dimension), []
+    shuffler = random.Random(0 if nested else dimension)
+    # A normal sees only the last digits of a vector. Ending in the bit's number keeps those even in any dimension.
+    vectors = [shuffler.getrandbits(_BITS) * _BITS + bit for bit in bits] if nested else []
     while len(vectors) < len(bits):
         vectors += shuffler.sample(range(1, 2**dimension), min(2**dimension - 1, len(bits) - len(vectors)))
     return [

@@ -8,10 +8,10 @@ from foliomill.matching import candidates, name_maps, people
 from foliomill.matching.candidates import candidate_pairs, meetings
 from foliomill.matching.criteria import Criteria, Scorer
 from foliomill.matching.evaluation import threshold_sweep
-from foliomill.matching.labels import LabelSet
+from foliomill.matching.labels import BOTH, OFFERED, LabelSet
 from foliomill.matching.search import all_matches
 from foliomill.matching.shared_words import earliest_offers
-from foliomill.matching.signatures import Signer
+from foliomill.matching.signatures import LETTERS, Signer
 from foliomill.plans import reconciliation
 from foliomill.settings import BROADCAST_BYTES, DENSE_CANDIDATES, PAIR_TILE_ROWS
 from foliomill.sources.tables import StoredTable
@@ -209,6 +209,26 @@ def test_the_share_of_strangers_that_meet_falls_as_labels_grow_in_number(spark):
     assert many < few / 4 and few < 0.05
 
 
+def test_a_stored_label_is_not_sent_out_under_its_masks(spark):
+    entries = [("Nora Quil", 0, OFFERED), ("Nora Quill", 1, BOTH)]
+    met = meetings(LabelSet.of(frame(spark, entries, "label string, rank int, role int")), Criteria())
+    by_letters = met.where(f"route = {LETTERS} AND guest_id != host_id")
+    assert_rows(by_letters.select("guest_role", "host_role").distinct(), [(BOTH, OFFERED)])
+
+
+def test_a_repeated_word_counts_towards_the_shortest_span(spark):
+    entries = [("Li  Li", 0), ("Nora Quill", 1), (" ", 2), (None, 3)]
+    assert LabelSet.of(frame(spark, entries, "label string, rank int")).shortest == len("Li Li")
+
+
+def test_a_map_extended_by_odd_and_repeated_rows_equals_one_made_in_sequence(spark, table):
+    old, new = AWKWARD[:100], pages_with(spark, [None, *AWKWARD[80:], (None, None)])
+    reconciliation.extend_name_map(pages_with(spark, old), table)
+    expected = plain.name_map(AWKWARD, last_namesake=False) | plain.name_map(old)
+    assert_map(reconciliation.extend_name_map(new.union(new), table), expected)
+    assert_map(reconciliation.extend_name_map(new.limit(0), table), expected)
+
+
 def test_a_signed_register_is_not_signed_again(spark, monkeypatch):
     signed = spark.sparkContext.accumulator(0)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from foliomill.functions.similarity import edit_score, weighted_score
 from foliomill.functions.subsequence import lcs_ratios
 from foliomill.matching.criteria import Criteria, Scorer
-from foliomill.matching.signatures import Signer
+from foliomill.matching.signatures import Partners, Signer
 from foliomill.matching.sketches import Sketch, covering_masks
 from tests import spellings
 from tests.helpers import assert_rows, frame, rows_of
@@ -72,6 +72,38 @@ def test_some_mask_hides_any_bits_within_its_radius(bits, budget):
     assert any(not mask & differing for mask in covering_masks(len(bits), budget))
 
 
+@given(st.sets(st.integers(0, 63), max_size=11), st.sampled_from([16, 64, 512]))
+@settings(deadline=None)
+def test_some_nested_mask_hides_any_bits_within_its_radius(bits, budget):
+    differing = sum(1 << bit for bit in bits)
+    assert any(not mask & differing for mask in covering_masks(len(bits), budget, nested=True))
+
+
+def test_a_nested_family_adds_no_mask_to_a_wider_one():
+    for radius in range(3, 8):
+        assert set(covering_masks(radius, 512, nested=True)) < set(covering_masks(radius + 1, 512, nested=True))
+
+
+@pytest.mark.parametrize("budget", [16, 41, 512])
+@pytest.mark.parametrize("threshold", [66, 85, 93, 100])
+def test_texts_of_any_two_lengths_meet_with_as_many_edits_as_still_match(threshold, budget):
+    def signatures(text, for_host, partners=None):
+        return set(Signer(Criteria(threshold), for_host, budget, partners=partners)(text)[0].signatures)
+
+    chance, distinct_bits = random.Random(budget), [chr(0x4E00 + bit) for bit in range(64)]
+    for long in range(1, 45):
+        for short in range(1, long + 1):
+            common = -(-threshold * (short + long) // 200)
+            if common > short:
+                continue
+            letters = "".join(chance.sample(distinct_bits, short + long - common))
+            one, other = letters[:short], letters[-long:]
+            assert signatures(one, False) & signatures(other, True)
+            for seeker, offer in (one, other), (other, one):
+                visits = signatures(seeker, False, Partners.ALL) & signatures(offer, True, Partners.ALL)
+                assert visits or signatures(offer, False, Partners.NONE) & signatures(seeker, True, Partners.NONE)
+
+
 @given(TEXTS, st.characters(), TEXTS)
 def test_one_more_letter_changes_few_bits(start, letter, end):
     def lacking(bits, others):
