name_map_update: make signature rows compress better

Symptom: name_map_update still shuffled 235 MB for 0.04 GB of pages.
Evidence: Its 11.6 million signature rows took 192 MB, and half of each compressed row was a random 64-bit key.
Fix: Keys of one scope and role now differ in 32 bits only and stand next to the sketches. A collision is one more chance meeting, which the exact score turns away; approximate matching keeps the whole key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1462 -> 1218 s, shuffle 6.60 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 8491 -> 5964 s, shuffle 54.51 -> 32.77 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 150 -> 68 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1374 -> 1098 s, shuffle 6.60 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -11,7 +11,6 @@ from foliomill.functions.similarity import UNEVEN_RATIO
 from foliomill.matching.criteria import Criteria
 from foliomill.matching.labels import BOTH, OFFERED, LabelSet, SignedLabels
 from foliomill.matching.signatures import LETTERS, TOLERANCE, WORDS, Partners, Signer
-from foliomill.matching.sketches import Sketch
 from foliomill.operators.joins import Measured, tiled_join
 from foliomill.settings import DENSE_CANDIDATES, PAIR_TILE_ROWS
 from foliomill.steps import store
@@ -125,15 +124,27 @@ def _by_signature(rows: DataFrame, signer: Signer, roles: list[int], stored: Sig
     partners = f"explode(filter(array({', '.join(map(str, roles))}), other -> other != role OR role = {BOTH}))"
     wanted_role, extra = ("role", []) if signer.for_host else (partners, ["route", "spare"])
     carried = [name for name in ("id", "role", "group") if name in rows.columns]
-    own = [f"{name} AS {side}_{name}" for name in (*carried, "size", *Sketch._fields)]
+    # Rows compress better with the columns that look random side by side, and the repetitive ones after them.
+    own = [f"{name} AS {side}_{name}" for name in ("letters", "pairs", *carried, "size", "span")]
     return (
         rows.select(*carried, "scope", F.expr("length(label) AS size"), F.inline(signatures))
         .selectExpr("*", "sketch.*", f"{wanted_role} AS wanted_role")
         .selectExpr("*", "explode(signatures) AS signature")
-        .selectExpr("xxhash64(signature, scope, wanted_role) AS key", *own, *extra)
+        .selectExpr(f"{_join_key(signer.criteria)} AS key", *own, *extra)
     )
 
 
+def _join_key(criteria: Criteria) -> str:
+    """Keys do not compress, so those of one scope and role differ in 32 bits only.
+
+    A collision is one more chance meeting, which the score turns away. With ``certain_from`` it could find
+    a weak match that is otherwise missed, so there the key stays whole.
+    """
+    if criteria.certain_from:
+        return "xxhash64(signature, scope, wanted_role)"
+    return "shiftleft(xxhash64(signature), 32) ^ xxhash64(scope, wanted_role)"
+
+
 def _plausible(threshold: float) -> Column:
     """A few machine instructions on sketches and lengths, which turn away nearly all chance meetings."""
 

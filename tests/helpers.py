@@ -48,13 +48,21 @@ def plan_of(result):
 
 def shuffled_rows(result):
     """How many rows the shuffles of a DataFrame wrote when it was collected."""
+    return _shuffled(result, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(result):
+    """How many bytes they wrote, after compression."""
+    return _shuffled(result, "shuffleBytesWritten")
+
+
+def _shuffled(result, metric):
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
         return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
 
     return below(result._jdf.queryExecution().executedPlan())

@@ -16,7 +16,7 @@ from foliomill.plans import reconciliation
 from foliomill.settings import BROADCAST_BYTES, DENSE_CANDIDATES, PAIR_TILE_ROWS
 from foliomill.sources.tables import StoredTable
 from tests import spellings
-from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of, shuffled_rows
+from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of, shuffled_bytes, shuffled_rows
 from tests.plain import names as plain
 
 AWKWARD = spellings.families(seed=3, count=22, size=8)
@@ -216,6 +216,17 @@ def test_a_stored_label_is_not_sent_out_under_its_masks(spark):
     assert_rows(by_letters.select("guest_role", "host_role").distinct(), [(BOTH, OFFERED)])
 
 
+def test_signature_rows_compress_well_and_keep_scopes_apart(spark):
+    chance = random.Random(7)
+    texts = [" ".join("".join(chance.choices(ascii_lowercase, k=7)) for _ in range(2)) for _ in range(300)]
+    entries = [(text, f"{scope} {text}", scope) for scope in (-1, 0, 1) for text in [*texts, texts[0][1:], "", None]]
+    labels = LabelSet.of(frame(spark, entries, "label string, rank string, scope int"))
+    pairs = candidate_pairs(labels, Criteria())
+    scopes, found = dict(rows_of(labels.rows.select("id", "scope"))), rows_of(pairs)
+    assert {(scopes[seeker], scopes[offer]) for seeker, offer in found} == {(-1, -1), (0, 0), (1, 1)}
+    assert shuffled_bytes(pairs) < 12 * shuffled_rows(pairs)
+
+
 def test_a_repeated_word_counts_towards_the_shortest_span(spark):
     entries = [("Li  Li", 0), ("Nora Quill", 1), (" ", 2), (None, 3)]
     assert LabelSet.of(frame(spark, entries, "label string, rank int")).shortest == len("Li Li")
