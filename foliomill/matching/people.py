register_new_people: settle exact spellings before the search

Symptom: register_new_people shuffled 122 MB for 0.03 GB of input.
Evidence: The search of the register took 83 MB for 40,039 names, of which 15,561 are spelled exactly as a registered person.
Fix: Only an equal label scores 100, so one sort-merge join on the label now settles those names and their ties. Only the others are signed and searched.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1422 -> 885 s, shuffle 5.36 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 160 -> 107 MB; at 6 GB of input CPU 6807 -> 2784 s, shuffle 37.14 -> 10.49 GB, spill 1.62 -> 0.00 GB, read 0.24 -> 0.28 GB, longest task 133 -> 44 s, peak JVM execution memory of a task 906 -> 253 MB; with hot keys, at 1 GB of input CPU 1079 -> 896 s, shuffle 5.28 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 160 -> 107 MB.

@@ -48,14 +48,18 @@ def _offers(register: DataFrame) -> DataFrame:
 def _identify(
     names: DataFrame, offers: DataFrame, criteria: Criteria, count_ties: bool, signed: SignedLabels | None = None
 ) -> DataFrame:
-    seekers = names.select(F.struct("*").alias("row"), label(F.col("name")).alias("label"), F.lit(SEEKS).alias("role"))
+    """Only an equal label scores 100, so a name that has a word and is spelled as in the register needs no search."""
+    labelled = names.select(F.struct("*").alias("row"), label(F.col("name")).alias("label"))
+    looked_up = materialize(labelled.join(offers.where(~is_blank(F.col("label"))).hint("merge"), "label", "left"))
+    equal = looked_up.where("people IS NOT NULL").selectExpr("row", "person_id", "100D AS score", "people AS ties")
+    seekers = looked_up.where("people IS NULL").select("row", "label", F.lit(SEEKS).alias("role"))
     everyone = offers.unionByName(seekers, allowMissingColumns=True)
     labels = LabelSet.of(everyone.withColumn("rank", F.struct("person_id", "row.name")), signed)
     best = best_matches_with_ties(labels, criteria, "people") if count_ties else best_matches(labels, criteria)
     best = labels.describe(best, "offer", F.col("person_id"))
     linked = labels.seekers.selectExpr("id AS seeker", "row").join(best, "seeker", "left")
     ties = ["coalesce(ties, 0) AS tied_people"] if count_ties else []
-    return linked.selectExpr("row.*", "person_id", "score", *ties)
+    return linked.unionByName(equal, allowMissingColumns=True).selectExpr("row.*", "person_id", "score", *ties)
 
 
 def extracted_names(pages: DataFrame) -> DataFrame:

@@ -255,6 +255,30 @@ def test_a_signed_register_is_not_signed_again(spark, monkeypatch):
     assert signed.value == 2
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """Collects the labels for which a register is searched."""
+    seen, search = [], people.best_matches
+
+    def watched(labels, criteria):
+        seen.extend(text for (text,) in rows_of(labels.seekers.select("label")))
+        return search(labels, criteria)
+
+    monkeypatch.setattr(people, "best_matches", watched)
+    return seen
+
+
+def test_a_name_spelled_as_in_the_register_is_not_searched_for(spark, searched):
+    register = [(7, "Nora", "Quill"), (7, "Nora", "Quill"), (5, "Edie Rose", "Park"), (4, "Edie", "Rose Park")]
+    register += [(3, "Ibsen", None), (2, "", ""), (1, None, None)]
+    names = [("Nora", "Quill"), ("Edie Rose", "Park"), ("Ibsen", "None"), ("Nora", "Quil"), ("", ""), ("None", None)]
+    expected = [(name, *plain.identify(name, register, 85)) for name in names]
+    asked, stored = ranked(spark, names).drop("rank"), frame(spark, register, REGISTER)
+    assert_rows(people.identify(asked, stored, count_ties=True), expected)
+    assert_rows(people.identify(asked, stored), [row[:-1] for row in expected])
+    assert sorted(searched) == [" ", "None None", "Nora Quil"]
+
+
 def test_no_names_at_all(spark):
     nobody = ranked(spark, [])
     assert_rows(name_maps.name_roots(name_maps.match_names(nobody)), [])
