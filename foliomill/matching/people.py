@@ -10,6 +10,7 @@ from foliomill.matching.criteria import DEFAULT_CRITERIA, Criteria
 from foliomill.matching.labels import OFFERED, SEEKS, LabelSet, SignedLabels
 from foliomill.matching.name_maps import match_names
 from foliomill.matching.search import best_matches, best_matches_with_ties
+from foliomill.matching.shared_words import labels_with_offer
 from foliomill.operators.joins import lookup, measure
 from foliomill.operators.running import running_sum
 from foliomill.session import materialize
@@ -75,10 +76,23 @@ def with_person_ids(pages: DataFrame, identified: DataFrame) -> DataFrame:
 def unknown_names(names: DataFrame, register: DataFrame, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """The full ``name, rank`` rows that match nobody in the register, with their ``match, score`` among each other."""
     complete = names.where(~is_blank(F.col("name.firstname")) & ~is_blank(F.col("name.lastname")))
-    unknown = identify(complete, register, criteria).where(F.col("person_id").isNull()).select("name", "rank")
+    doubtful = _not_known_by_word(complete, register, criteria)
+    unknown = identify(doubtful, register, criteria).where(F.col("person_id").isNull()).select("name", "rank")
     return match_names(unknown, criteria)
 
 
+def _not_known_by_word(names: DataFrame, register: DataFrame, criteria: Criteria) -> DataFrame:
+    """Leave out the names that match somebody by a shared word: they are known, whoever their best match is.
+
+    That holds only if everybody in the register has an id.
+    """
+    if not criteria.shared_word_suffices or not register.where("person_id IS NULL").isEmpty():
+        return names
+    labelled = materialize(names.withColumn("label", label(F.col("name"))))
+    known = labels_with_offer(labelled, _offers(register))
+    return labelled.join(known.hint("merge"), "label", "left_anti").drop("label")
+
+
 def with_new_ids(names: DataFrame, register: DataFrame) -> DataFrame:
     """Give each row a ``person_id`` above all registered ones."""
     queued = materialize(names.withColumn("place", F.monotonically_increasing_id()))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.similarity import are_uneven
+from foliomill.functions.text import sorted_words
 from foliomill.matching.labels import LabelSet
 from foliomill.operators.joins import tiled_join
 from foliomill.settings import LOOKUP_TILE_ROWS, PAIR_TILE_ROWS
@@ -27,6 +28,15 @@ def earliest_offers(labels: LabelSet, keep: int = 1) -> DataFrame:
     return pairs.where("offer < seeker").select("seeker", "offer")
 
 
+def labels_with_offer(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each distinct ``label`` of ``seekers`` that makes such a pair with some ``label`` of ``offers``."""
+    word = F.explode(F.array_distinct(sorted_words("label"))).alias("word")
+    seeking = seekers.select("label", word, F.length("label").alias("seeker_size"))
+    sizes = offers.select(word, F.length("label").alias("offer_size")).distinct()
+    joined = tiled_join(seeking, sizes, ["word"], LOOKUP_TILE_ROWS.of(seekers.sparkSession))
+    return joined.where(are_uneven("seeker_size", "offer_size")).select("label").distinct()
+
+
 def all_offers(labels: LabelSet, carried: Sequence[str] = (), without: DataFrame | None = None) -> DataFrame:
     """Every pair of ``seeker`` and ``offer`` ids, once, with both labels' ``carried`` columns.
 

@@ -13,7 +13,7 @@ from foliomill.matching.search import all_matches
 from foliomill.matching.shared_words import earliest_offers
 from foliomill.matching.signatures import LETTERS, Signer
 from foliomill.plans import reconciliation
-from foliomill.settings import BROADCAST_BYTES, DENSE_CANDIDATES, PAIR_TILE_ROWS
+from foliomill.settings import BROADCAST_BYTES, DENSE_CANDIDATES, LOOKUP_TILE_ROWS, PAIR_TILE_ROWS
 from foliomill.sources.tables import StoredTable
 from tests import spellings
 from tests.helpers import NAME, PAGES, assert_rows, frame, plan_of, rows_of, shuffled_bytes, shuffled_rows
@@ -279,6 +279,29 @@ def test_a_name_spelled_as_in_the_register_is_not_searched_for(spark, searched):
     assert sorted(searched) == [" ", "None None", "Nora Quil"]
 
 
+def test_a_name_known_by_a_shared_word_is_not_searched_for(spark, searched):
+    names = ranked(spark, [("Nora", "Featherstone"), ("Nora", "Marsh"), ("Nora", None), None])
+    unknown = people.unknown_names(names, frame(spark, [(7, "Nora", "Quill")] * 2, REGISTER))
+    assert_rows(unknown.select("name.*"), [("Nora", "Marsh")])
+    assert searched == ["Nora Marsh"]
+
+
+def test_a_best_match_without_an_id_leaves_a_name_unknown(spark):
+    name = ("Nora", "Featherstone")
+    register = frame(spark, [(7, "Nora", "Quill"), (None, *name)], REGISTER)
+    assert_rows(people.unknown_names(ranked(spark, [name]), register).select("name.*"), [name])
+
+
+@pytest.mark.parametrize("threshold", [85, 86])
+def test_exactly_the_full_names_without_a_match_are_unknown(spark, configure, threshold):
+    configure({LOOKUP_TILE_ROWS.name: 2})
+    register = [(index, *name) for index, name in enumerate([*AWKWARD[::5], (None, None)])]
+    full = [name for name in AWKWARD if all(part and part.strip() for part in name)]
+    unknown = people.unknown_names(ranked(spark, AWKWARD), frame(spark, register, REGISTER), Criteria(threshold))
+    expected = [name for name in full if plain.identify(name, register, threshold)[0] is None]
+    assert_rows(unknown.select("name.*"), expected)
+
+
 def test_no_names_at_all(spark):
     nobody = ranked(spark, [])
     assert_rows(name_maps.name_roots(name_maps.match_names(nobody)), [])
