@@ -69,7 +69,8 @@ def write_dossiers(
     )
     # Each file learns where its pages go before it is cut, so they are shuffled only once: to their volume.
     tasks = task_count(spark, assigned.summary["files"], FILES_PER_TASK.of(spark))
-    wanted = page_notes(assigned.rows.repartition(tasks, "path"), "path", "source_page")
+    destinations = assigned.rows.select("path", "source_page", "file_name", "page_number")
+    wanted = page_notes(destinations.repartition(tasks, "path"), "path", "source_page")
     sources = wanted.join(documents.repartition(tasks, "path").hint("merge"), "path", "left")
     placed = pages_of(single_pages(sources, pdf)).select("path", "note.*", "payload")
     gone = F.raise_error(F.format_string("Page %d of %s can no longer be read.", "source_page", "path"))

@@ -236,6 +236,15 @@ def test_a_dossier_page_is_shuffled_only_to_its_volume(spark, table, tmp_path, m
     assert_rows(nobody, [(*row[:2], None, None, None, None) for row in expected])
 
 
+def test_a_source_file_learns_only_the_volume_and_place_of_its_pages(spark, table, tmp_path, monkeypatch):
+    on_the_way = set()
+    monkeypatch.setattr(publishing, "write_page_pdfs", lambda pages, *_: on_the_way.update(shuffled_columns(pages)))
+    files = frame(spark, [("a", with_texts("one", "two")), (None, None)], DOCUMENTS)
+    StoredTable(spark, table).replace(frame(spark, [("a", 2, 7), ("a", 2, 7), ("a", 1, None)], LINKS))
+    assert_rows(write_dossiers(files, table, str(tmp_path)), [("a", 2, 7, 1, "person-7-0001.pdf", 1)])
+    assert "file_name" in on_the_way and not on_the_way & {"person_id", "dossier_page"}
+
+
 def test_a_page_of_two_people_is_in_both_dossiers(spark, table, tmp_path):
     files = frame(spark, [("a", with_texts("one", "two")), ("b", b"?"), (None, None)], DOCUMENTS)
     StoredTable(spark, table).replace(frame(spark, [("a", 2, 7), ("a", 2, 8), ("a", 1, 8), ("b", 1, None)], LINKS))
